@@ -1,0 +1,20 @@
+"""Keeping fitted models beside the tables."""
+
+from pyspark.ml import PipelineModel
+
+from tallyhouse.sources.store import TableStore
+
+
+def store_model(model: PipelineModel, store: TableStore, name: str) -> PipelineModel:
+    """Replace a stored model and return it as read back.
+
+    Scoring with the stored copy proves that later jobs can use it, and leaves the training summary
+    behind, which holds on to the session and cannot be sent to executors.
+    """
+    model.write().overwrite().save(store.path(name))
+    return load_model(store, name)
+
+
+def load_model(store: TableStore, name: str) -> PipelineModel:
+    """A model that an earlier job stored."""
+    return PipelineModel.load(store.path(name))

@@ -1,0 +1,111 @@
+"""Tables that are too large to rewrite for every change."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.errors import MissingTableError
+from tallyhouse.functions.quoting import schema_text
+from tallyhouse.session import run_together
+from tallyhouse.sources.store import TableStore
+
+
+def write_partitioned(
+    rows: DataFrame, path: str, columns: Sequence[str], *, keep_others: bool = False
+) -> None:
+    """Write one folder per value of `columns`, replacing the whole table or just those folders.
+
+    Rebalancing gives a small partition one file and splits a large one among many tasks.
+    """
+    (
+        rows.hint("rebalance", *columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+
+
+def in_partitions(column: str, values: Sequence[int]) -> str:
+    """The condition that lets a scan skip all but the given partitions."""
+    return f"{column} IN ({', '.join(map(str, values))})" if values else "false"
+
+
+class PartitionedTable:
+    """A Parquet table in a store, partitioned by a whole number and changed partition by partition.
+
+    Spark swaps partitions one after the other, so a job stopped midway could lose one. The new
+    content is therefore published as a pending table first, and then copied into place, which can
+    be repeated any number of times.
+    """
+
+    def __init__(self, store: TableStore, name: str, partition: str):
+        self.store = store
+        self.name = name
+        self.partition = partition
+        self.path = store.path(name)
+        self._pending_table = f"{name}_pending"
+
+    def exists(self) -> bool:
+        """Whether the table has been loaded."""
+        return bool(self.store.release().notes.get(self.name))
+
+    def properties(self) -> dict[str, Any]:
+        """What the table was loaded with, its column ``types`` and its ``pending`` partitions."""
+        properties = self.store.release().notes.get(self.name)
+        if not properties:
+            raise MissingTableError(self.store.folder, [self.name])
+        return properties
+
+    def load(
+        self, rows: DataFrame, along_with: Mapping[str, DataFrame] | None = None, **properties: Any
+    ) -> None:
+        """Start the table afresh. It counts as absent until it and `along_with` are complete."""
+        if self.exists():
+            self.store.publish({}, {self.name: None})
+        writes = {
+            "table": partial(write_partitioned, rows, self.path, [self.partition]),
+            "others": partial(self.store.write, along_with or {}),
+        }
+        written = run_together(self.store.spark, writes)["others"]
+        properties.update(types=dict(rows.dtypes), pending=[])
+        self.store.publish(written, {self.name: properties})
+
+    def read(self) -> DataFrame:
+        """The table with every published change, even one that was stopped while being copied."""
+        properties = self.properties()
+        rows = self.store.spark.read.schema(schema_text(properties["types"])).parquet(self.path)
+        if not properties["pending"]:
+            return rows
+        settled = rows.where(f"NOT {in_partitions(self.partition, properties['pending'])}")
+        return settled.unionByName(self.store.read(self._pending_table))
+
+    def replace_partitions(
+        self,
+        partitions: Sequence[int],
+        rows: DataFrame,
+        along_with: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Make `rows` the content of `partitions`, in one release with the tables `along_with`.
+
+        Call `finish_pending` before reading the table to derive the rows from it.
+        """
+        written = self.store.write({self._pending_table: rows, **(along_with or {})})
+        self.store.publish(written, {self.name: {**self.properties(), "pending": list(partitions)}})
+        self.finish_pending()
+
+    def finish_pending(self) -> None:
+        """Copy a published change into place, if there is one."""
+        properties = self.properties()
+        if not properties["pending"]:
+            return
+        rows = self.store.read(self._pending_table)
+        write_partitioned(rows, self.path, [self.partition], keep_others=True)
+        (filled,) = rows.agg(F.collect_set(self.partition)).first()
+        for emptied in set(properties["pending"]) - set(filled):
+            folder = self.store.path(self.name, f"{self.partition}={emptied:d}")
+            rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder)
+        self.store.publish({}, {self.name: {**properties, "pending": []}})
