@@ -5,19 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.groups import stack
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.warehouse.delivery import Delivery
 
 MIN_ORDERS = 5
-BUNDLE_SIZES = (3, 4)
+BUNDLE_SIZES = range(3, 5)
 CENTRALITY_ITERATIONS = 20
 CENTRALITY_DAMPING = 0.85
 
 
-def basket_contents(sales: DataFrame) -> DataFrame:
-    """Each order, as ``basket``, with each of its products, as ``item``, once."""
-    lines = sales.selectExpr("order_number AS basket", "product_key AS item")
-    return checkpoint(lines.dropna().distinct())
+def _basket_lines(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr("order_number AS basket", "product_key AS item").dropna()
 
 
 def product_pairs(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -25,20 +22,16 @@ def product_pairs(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
 
     ``lift`` is how many times more often they meet than they would by chance.
     """
-    contents = basket_contents(sales)
-    pairs = frequent_itemsets(contents, min_orders, max_size=2)[2]
-    in_order = "item_1.item < item_2.item"
-    return (
-        pairs.withColumn("baskets", contents.selectExpr("count(DISTINCT basket)").scalar())
-        .selectExpr("*", f"IF({in_order}, item_1, item_2) AS a", f"IF({in_order}, item_2, item_1) AS b")
-        .selectExpr(
-            "a.item AS product_a",
-            "b.item AS product_b",
-            "support AS pair_orders",
-            "a.support AS orders_a",
-            "b.support AS orders_b",
-            "double(support) * baskets / a.support / b.support AS lift",
-        )
+    lines = _basket_lines(sales)
+    pairs = frequent_itemsets(lines, min_orders, range(2, 3))[2]
+    baskets = lines.selectExpr("count(DISTINCT basket)").scalar()
+    return pairs.withColumn("baskets", baskets).selectExpr(
+        "least(item_1, item_2) AS product_a",
+        "greatest(item_1, item_2) AS product_b",
+        "support AS pair_orders",
+        "IF(item_1 < item_2, support_1, support_2) AS orders_a",
+        "IF(item_1 < item_2, support_2, support_1) AS orders_b",
+        "double(support) * baskets / support_1 / support_2 AS lift",
     )
 
 
@@ -49,15 +42,14 @@ def bought_together(spark: SparkSession, source: str) -> DataFrame:
 
 def product_bundles(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The sets of three or four products in at least `min_orders` baskets, keys ascending."""
-    largest = max(BUNDLE_SIZES)
-    itemsets = frequent_itemsets(basket_contents(sales), min_orders, largest)
 
-    def bundles_of(size: int) -> DataFrame:
-        keys = ", ".join(f"item_{place + 1}.item" for place in range(size))
-        return itemsets[size].selectExpr(f"sort_array(array({keys})) AS products", "support")
+    def as_arrays(size: int, itemsets: DataFrame) -> DataFrame:
+        keys = ", ".join(f"item_{place + 1}" for place in range(size))
+        return itemsets.selectExpr(f"sort_array(array({keys})) AS products", "support")
 
-    return stack(map(bundles_of, BUNDLE_SIZES)).selectExpr(
-        *(f"get(products, {place}) AS product_{place + 1}" for place in range(largest)),
+    found = frequent_itemsets(_basket_lines(sales), min_orders, BUNDLE_SIZES)
+    return stack(as_arrays(size, itemsets) for size, itemsets in found.items()).selectExpr(
+        *(f"get(products, {place}) AS product_{place + 1}" for place in range(BUNDLE_SIZES[-1])),
         "support AS order_count",
     )
 

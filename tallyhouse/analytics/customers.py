@@ -88,9 +88,8 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
         reached = "".join(f", IF({_MERITS[name]} >= {least}, {step}, 1)" for step, least in steps)
         return f"array_max(array(1{reached})) AS {name}"
 
-    return measures.selectExpr(
-        "customer_id", "recency_days", "frequency", "double(monetary) AS monetary", *map(score, _MERITS)
-    )
+    scored = measures.selectExpr("*", *map(score, _MERITS))
+    return scored.withColumn("monetary", F.expr("double(monetary)"))
 
 
 def customer_rfm(spark: SparkSession, source: str, cutoff: date = REPORTING_DAY) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Fast answers from sketches and samples, where an exact one would shuffle the whole fact table."""
+"""Answers from sketches and samples, where exact ones would shuffle the whole fact table."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch of this size miscounts by less than 0.1% of all lines.
 TRACKED_KEYS = 4_096
 SKETCH_MERGERS = 256
+# Halfway between the share that must be reported and the share that must not.
+HEAVY_SHARE = 0.0075
 SAMPLE_PER_MONTH = 20
 
 _MONTH = f"{month_start('order_date')} AS month_start"
@@ -112,19 +116,23 @@ def heavy_keys(sales: DataFrame) -> DataFrame:
     keys = {"customer": "customer_id", "product": "product_key"}
     sketches = sales.groupBy(F.expr(f"pmod(spark_partition_id(), {SKETCH_MERGERS})")).agg(
         F.expr("count(*) AS lines"),
-        *(F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS {key}") for key in keys.values()),
+        *(
+            F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS {dimension}")
+            for dimension, key in keys.items()
+        ),
     )
 
     def leaders(dimension: str) -> str:
-        counted = f"approx_top_k_estimate(approx_top_k_combine({keys[dimension]}, {TRACKED_KEYS}), 200)"
-        row = f"'{dimension}' AS dimension, string(key.item) AS key_value, key.count AS approx_lines"
-        return f"transform({counted}, key -> struct({row}))"
+        sketch = f"approx_top_k_combine({dimension}, {TRACKED_KEYS})"
+        counted = f"approx_top_k_estimate({sketch}, {ceil(1 / HEAVY_SHARE)})"
+        return f"transform({counted}, key -> struct('{dimension}', string(key.item), key.count))"
 
+    all_leaders = F.expr(f"concat({', '.join(map(leaders, keys))}) AS leaders")
     return (
         sketches.groupBy(F.lit("all"))
-        .agg(F.expr(f"concat({', '.join(map(leaders, keys))}) AS leaders"), F.sum("lines").alias("total_lines"))
-        .selectExpr("inline(leaders)", "total_lines")
-        .where("key_value IS NOT NULL AND approx_lines >= 0.0075 * total_lines")
+        .agg(all_leaders, F.expr("sum(lines) AS total_lines"))
+        .selectExpr("inline(leaders) AS (dimension, key_value, approx_lines)", "total_lines")
+        .where(f"key_value IS NOT NULL AND approx_lines >= {HEAVY_SHARE} * total_lines")
     )
 
 
@@ -144,8 +152,9 @@ def monthly_sample(sales: DataFrame, size: int = SAMPLE_PER_MONTH, seed: int = 0
     lines = sales.selectExpr(_MONTH, *FACT_COLUMNS, lot)
     drawn = top_rows(lines, size, [F.asc("lot")], "draw", within=["month_start"])
     months = sales.groupBy(F.expr(_MONTH)).count().toDF("month", "month_lines")
+    weight = f"month_lines / least(month_lines, {size:d}) AS weight"
     return drawn.join(F.broadcast(months), F.expr("month_start <=> month")).selectExpr(
-        "month_start", "month_lines", f"month_lines / least(month_lines, {size:d}) AS weight", *FACT_COLUMNS
+        "month_start", "month_lines", weight, *FACT_COLUMNS
     )
 
 

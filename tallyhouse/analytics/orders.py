@@ -6,24 +6,40 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.context import with_customer
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import money_sum
+from tallyhouse.operators.groups import stack
+from tallyhouse.operators.skew import Part, split_by_weight
 from tallyhouse.warehouse.delivery import Delivery
 
 
 def summarise_orders(sales: DataFrame) -> DataFrame:
     """One row per order number. Where its lines disagree, the least id and first date count."""
-    return (
-        sales.where("order_number IS NOT NULL")
-        .groupBy("order_number")
-        .agg(
-            F.expr("min(customer_id) AS customer_id"),
-            F.expr("min(order_date) AS order_date"),
-            F.expr("max(ship_date) AS last_ship_date"),
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT product_key) AS product_count"),
-            F.expr("count(DISTINCT customer_id) AS customer_count"),
-            F.expr("sum(quantity) AS total_quantity"),
-            F.expr(f"CAST({money_sum('sales_amount')} AS DOUBLE) AS total_sales"),
-        )
+    parts = split_by_weight(sales.where("order_number IS NOT NULL"), ["order_number"])
+    return stack(map(_summarise, parts))
+
+
+def _summarise(part: Part) -> DataFrame:
+    """Summarise either the ordinary or the heavy orders.
+
+    Two distinct counts spread a heavy order over all tasks, at three times the shuffle. Ordinary
+    orders are shuffled once and have their values ranked instead.
+    """
+    lines, distinct = part.rows, {}
+    for name in ("product_key", "customer_id"):
+        if part.is_heavy:
+            distinct[name] = f"count(DISTINCT {name})"
+        else:
+            rank = f"dense_rank() OVER (PARTITION BY order_number ORDER BY {name} NULLS LAST)"
+            lines = lines.selectExpr("*", f"IF({name} IS NULL, 0, {rank}) AS {name}_rank")
+            distinct[name] = f"bigint(max({name}_rank))"
+    return lines.groupBy("order_number").agg(
+        F.expr("min(customer_id) AS customer_id"),
+        F.expr("min(order_date) AS order_date"),
+        F.expr("max(ship_date) AS last_ship_date"),
+        F.expr("count(*) AS line_count"),
+        F.expr(f"{distinct['product_key']} AS product_count"),
+        F.expr(f"{distinct['customer_id']} AS customer_count"),
+        F.expr("sum(quantity) AS total_quantity"),
+        F.expr(f"CAST({money_sum('sales_amount')} AS DOUBLE) AS total_sales"),
     )
 
 

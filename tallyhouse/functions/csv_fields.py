@@ -10,7 +10,7 @@ _FIELD_AND_COMMA = literal(f"({_FIELD}),")
 
 _WHOLE_FORM = literal(r"^-?[0-9]{1,18}(?:\.0+)?\z")
 _AMOUNT_FORM = literal(r"^-?[0-9]{1,18}(?:\.[0-9]+)?\z")
-_EIGHT_DIGITS = literal(r"^[0-9]{8}(?:\.0+)?\z")
+_UNPADDED_WHOLE = literal(r"^-?[1-9][0-9]{0,17}(?:\.0+)?\z")
 _ZERO_FRACTION = literal(r"^[^.]*\.0* *\z")
 
 
@@ -31,7 +31,7 @@ def split_fields(line: str) -> str:
 def unquote(field: str) -> str:
     """The text of one field of `split_fields`."""
     inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"') ELSE {field} END"""
+    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
 def is_plain_whole(text: str) -> str:
@@ -54,5 +54,6 @@ def parse_whole(text: str) -> str:
 
 
 def parse_date_number(text: str) -> str:
-    """The yyyyMMdd number in a field of eight digits; 0, which is no day, for other text."""
-    return f"CASE WHEN {text} RLIKE {_EIGHT_DIGITS} THEN CAST(left({text}, 8) AS BIGINT) ELSE 0 END"
+    """The number in a yyyyMMdd field; 0, which is no day, for padded or unreadable text."""
+    number = f"CAST(substring_index({text}, '.', 1) AS BIGINT)"
+    return f"IF({text} RLIKE {_UNPADDED_WHOLE}, {number}, 0)"

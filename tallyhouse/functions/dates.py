@@ -37,14 +37,9 @@ def parse_compact_date(number: str) -> str:
     This runs three times for every order line, so it uses integer arithmetic, which is several
     times faster than formatting the number and parsing the text.
     """
-    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
     supported = f"{number} >= {EARLIEST_DAY:%Y%m%d} AND {number} <= {LATEST_DAY:%Y%m%d}"
-    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
-    return (
-        f"CASE WHEN {supported} AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 THEN "
-        f"CASE WHEN {day} <= 28 OR {day} <= {month_length} "
-        f"THEN make_date({year}, {month}, {day}) END END"
-    )
+    midnight = f"{number} div 10000, {number} div 100 % 100, {number} % 100, 0, 0, 0"
+    return f"CASE WHEN {supported} THEN CAST(try_make_timestamp_ntz({midnight}) AS DATE) END"
 
 
 def month_start(day: str) -> str:

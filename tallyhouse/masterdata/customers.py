@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import greatest_per_key
-from tallyhouse.operators.joins import key_sizes, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import key_sizes
 from tallyhouse.schemas import CUSTOMER_LINEAGE, CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tallyhouse.sources.store import store_table
 from tallyhouse.warehouse.delivery import Delivery

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.masterdata.customers import latest_records
 from tallyhouse.operators.groups import greatest_per_key, stack
-from tallyhouse.operators.running import Reach, Running, accumulate, as_of
+from tallyhouse.operators.running import Running, accumulate, as_of
+from tallyhouse.operators.skew import Part, key_sizes, split_by_weight
 from tallyhouse.schemas import CUSTOMER_LINEAGE, CUSTOMER_UPDATES, CUSTOMERS, SALES_UPDATES
 from tallyhouse.sources.store import store_table
 from tallyhouse.warehouse.delivery import Delivery
@@ -13,50 +14,47 @@ from tallyhouse.warehouse.updates import screen_updates
 
 TRACKED = ("cst_firstname", "cst_lastname", "cst_marital_status")
 
+_STATE = f"struct({', '.join(f'{name} AS {CUSTOMER_LINEAGE[name]}' for name in TRACKED)}) AS state"
 
-def open_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each customer's numbered versions and when they began, from staged rows and their updates.
+
+def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each customer's numbered versions and their periods, from staged rows and their updates.
 
     The latest staged record has always been valid. An update opens a version only if it changes a
     tracked column; of updates with one time, only the last counts.
     """
-    state = f"struct({', '.join(f'{name} AS {CUSTOMER_LINEAGE[name]}' for name in TRACKED)}) AS state"
-    first = latest_records(customers, *TRACKED).selectExpr("cst_id AS customer_id", state)
+    first = latest_records(customers, *TRACKED).selectExpr("cst_id", _STATE)
     later = greatest_per_key(
-        updates.selectExpr("cst_id AS customer_id", state, "extracted_at AS valid_from", "update_id"),
-        ["customer_id", "valid_from"],
-        ["update_id"],
+        updates.selectExpr("cst_id", _STATE, "extracted_at AS valid_from", "update_id"),
+        keys=["cst_id", "valid_from"],
+        precedence=["update_id"],
     )
     records = stack([first, later.drop("update_id")])
+    parts = split_by_weight(records, ["cst_id"], key_sizes(updates, ["cst_id"]))
+    return stack(map(_versions, parts))
 
-    previous = Running("max", "struct(valid_from, state)", Reach.BEFORE)
-    changes = (
-        accumulate(records, ["customer_id"], ["valid_from"], previous=previous)
-        .where("previous.state IS DISTINCT FROM state")
-        .drop("previous")
-    )
-    return accumulate(changes, ["customer_id"], ["valid_from"], version=Running("sum", "1")).selectExpr(
-        "customer_id", "CAST(version AS INT) AS version", "state.*", "valid_from"
-    )
 
+def _versions(records: Part) -> DataFrame:
+    def in_time(rows: DataFrame, **aggregates: Running) -> DataFrame:
+        return accumulate(rows, ["cst_id"], ["valid_from"], sliced=records.is_heavy, **aggregates)
 
-def close_versions(versions: DataFrame) -> DataFrame:
-    """Add ``valid_to``: when the next version began, null for the last."""
-    ends = versions.where("version > 1").selectExpr(
-        "customer_id", "version - 1 AS version", "valid_from AS valid_to"
+    compared = in_time(records.rows, previous=Running("max", "struct(valid_from, state)", "before"))
+    changes = compared.where("previous.state IS DISTINCT FROM state").drop("previous")
+    return in_time(
+        changes, version=Running("sum", "1"), valid_to=Running("min", "valid_from", "after")
+    ).selectExpr(
+        "cst_id AS customer_id", "int(version) AS version", "state.*", "valid_from", "valid_to"
     )
-    return versions.join(ends, ["customer_id", "version"], "left")
 
 
 def _delivered_versions(delivery: Delivery) -> DataFrame:
     updates = screen_updates(delivery.raw(CUSTOMER_UPDATES), CUSTOMER_UPDATES, delivery.rules)
-    return open_versions(delivery.staged(CUSTOMERS), updates.accepted)
+    return customer_versions(delivery.staged(CUSTOMERS), updates.accepted)
 
 
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the table ``customer_history`` in `target` and return its rows."""
-    history = close_versions(_delivered_versions(Delivery(spark, source)))
-    return store_table(history, "customer_history", target)
+    return store_table(_delivered_versions(Delivery(spark, source)), "customer_history", target)
 
 
 def sales_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +63,7 @@ def sales_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
     sales = sales_fact(delivery.staged(SALES_UPDATES))
     return as_of(
         sales.select("update_id", "extracted_at", "customer_id", "sales_amount").distinct(),
-        _delivered_versions(delivery).drop("first_name"),
+        _delivered_versions(delivery).drop("first_name", "valid_to"),
         "customer_id",
         at="extracted_at",
         since="valid_from",

@@ -3,17 +3,11 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    CountVectorizer,
-    IndexToString,
-    SQLTransformer,
-    StringIndexer,
-)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.storage import store_model
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
@@ -32,12 +26,12 @@ _WORDS = r"""
 
 
 def learn_categories(products: DataFrame) -> PipelineModel:
-    """Fit a model that gives a ``predicted_category`` from the words of a ``product_name`` alone."""
+    """Fit naive Bayes, giving a ``predicted_category`` from the words of a ``product_name``."""
     labels = StringIndexer(inputCol="known_category", outputCol="label").fit(products)
     stages = [
         SQLTransformer(statement=_WORDS),
         CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30),
+        NaiveBayes(smoothing=0.5),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(products))
@@ -45,7 +39,8 @@ def learn_categories(products: DataFrame) -> PipelineModel:
 
 def accuracy(products: DataFrame, model: PipelineModel) -> float | None:
     """The share of products that are predicted as their ``known_category``; None without any."""
-    return model.transform(products).selectExpr("avg(int(predicted_category = known_category))").first()[0]
+    predicted = model.transform(products)
+    return predicted.selectExpr("avg(int(predicted_category = known_category))").first()[0]
 
 
 def product_category_model(
@@ -65,6 +60,6 @@ def product_category_model(
 
     training, held_out = known.randomSplit([1 - HELD_OUT_SHARE, HELD_OUT_SHARE], seed=0)
     model = learn_categories(known if training.isEmpty() else training)
-    model = store_model(model, TableStore(spark, target), MODEL_NAME)
+    model.write().overwrite().save(TableStore(spark, target).path(MODEL_NAME))
     log.info("accuracy on held-out products: %s", accuracy(held_out, model))
     return model.transform(products).select(*products.columns, "predicted_category")

@@ -39,4 +39,5 @@ def elasticity_by_category(sales: DataFrame, categories: DataFrame) -> DataFrame
 def price_elasticity(spark: SparkSession, source: str) -> DataFrame:
     """The price elasticity of each category in the delivered sales."""
     delivery = Delivery(spark, source)
-    return elasticity_by_category(delivery.fact_sales(), product_categories(delivery.dim_products()))
+    categories = product_categories(delivery.dim_products())
+    return elasticity_by_category(delivery.fact_sales(), categories)

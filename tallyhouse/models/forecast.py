@@ -36,7 +36,7 @@ def forecast_months(sales: DataFrame, cutoff: date, months: int = HOLDOUT_MONTHS
         .groupBy("category", F.expr(f"{months_apart(first_month, 'order_date')} AS month"))
         .agg(F.expr(f"{or_zero(money_sum('sales_amount'))} AS sales"))
     )
-    by_season = ", ".join(f"sum(IF(pmod(month, 12) = {month}, sales, 0))" for month in range(months))
+    by_season = ", ".join(f"sum(IF(pmod(month, 12) = {step}, sales, 0))" for step in range(months))
     years = (
         monthly.where("month < 0")
         .groupBy("category", F.expr("floor(month / 12) AS year"))

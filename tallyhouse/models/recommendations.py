@@ -8,6 +8,7 @@ whole catalogue without pairing every customer with every product.
 
 import logging
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyhouse.models.holdout import HOLDOUT_START
 from tallyhouse.operators.groups import stack, top_rows
 from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.running import Running, accumulate
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, scratch_table
 from tallyhouse.sources.store import store_table
 from tallyhouse.warehouse.delivery import Delivery
@@ -25,78 +27,109 @@ from tallyhouse.warehouse.delivery import Delivery
 log = logging.getLogger(__name__)
 
 PER_CUSTOMER = 5
-# A rule holds if this share of the orders with one product also have the other.
-MIN_CONFIDENCE = 0.02
+# A rule holds if this share of the orders with one product also have the other, and if that is
+# this many times what chance would give.
+MIN_CONFIDENCE = 0.05
+MIN_LIFT = 2
 # A rule that always holds counts as much as this share of all purchases.
 RULE_WEIGHT = 0.01
 
 
 def association_rules(sales: DataFrame) -> DataFrame:
-    """From ``product_key`` to ``companion``: the share of the first's orders that have both."""
+    """From ``product_key`` to ``companion``: the share of the first's orders that have both.
+
+    The ``confidence`` is a decimal, so that its sums, and with them the ranks, are repeatable.
+    """
     directions = "stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)"
+    confidence = "CAST(pair_orders / orders AS DECIMAL(7, 6)) AS confidence"
     return (
         product_pairs(sales)
+        .where(f"lift >= {MIN_LIFT}")
         .selectExpr(f"{directions} AS (product_key, companion, orders)", "pair_orders")
-        .selectExpr("product_key", "companion", "pair_orders / orders AS confidence")
+        .selectExpr("product_key", "companion", confidence)
         .where(f"confidence >= {MIN_CONFIDENCE}")
     )
 
 
-def recommend(purchases: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
-    """For each customer the `count` best products that others bought and they did not.
+class _Ownership(NamedTuple):
+    """Who bought what.
 
-    ``score`` is the product's weight relative to the share of all products the customer lacks.
+    Attributes:
+        products: Each product's ``buyers``, its ``place`` by them, from 1, and ``all_buyers``.
+        owned: Each customer's products, with those columns.
+        customers: Each customer's ``owned_count``, and the ``other_buyers`` of all other products.
     """
+
+    products: DataFrame
+    owned: DataFrame
+    customers: DataFrame
+
+
+def _ownership(purchases: DataFrame) -> _Ownership:
     bought = checkpoint(purchases.select("customer_id", "product_key").distinct())
-    products = scratch_table(_by_popularity(bought))
-    places = products.select("product_key", "place")
-    owned = checkpoint(lookup(bought, products, ["product_key"], "inner"))
-    customers = scratch_table(
-        owned.groupBy("customer_id").agg(
-            F.expr("count(*) AS owned_count"), F.expr("1 - sum(share) AS lacking_share")
-        )
+    buyers = bought.groupBy("product_key").agg(
+        F.expr("count(*) AS buyers"), F.expr("-count(*) AS most_first")
     )
-    rules = scratch_table(
-        lookup(association_rules(purchases), places.toDF("companion", "place"), ["companion"], "inner")
+    ranked = accumulate(buyers, [], ["most_first", "product_key"], place=Running("sum", "1"))
+    all_buyers = ranked.selectExpr("sum(buyers)").scalar().alias("all_buyers")
+    products = scratch_table(ranked.select("product_key", "place", "buyers", all_buyers))
+    owned = checkpoint(lookup(bought, products, ["product_key"], "inner"))
+    customers = owned.groupBy("customer_id").agg(
+        F.expr("count(*) AS owned_count"), F.expr("max(all_buyers) - sum(buyers) AS other_buyers")
     )
+    return _Ownership(products, owned, scratch_table(customers))
 
-    evidence = stack(
-        [
-            owned.selectExpr("customer_id", "place", "true AS is_owned"),
-            join_all(bought, rules, ["product_key"]).select("customer_id", "place", "confidence"),
-            _popular_places(owned, customers, count),
-        ]
-    )
-    candidates = checkpoint(
-        evidence.groupBy("customer_id", "place")
-        .agg(F.expr("count(is_owned) AS owned"), F.expr("coalesce(sum(confidence), 0) AS bonus"))
-        .where("owned = 0")
+
+def recommend(purchases: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
+    """For each customer the `count` best products that others bought and they did not.
+
+    ``score`` is the product's weight relative to the purchases of all products the customer lacks.
+    """
+    ownership, rules = run_together(
+        purchases.sparkSession,
+        lambda: _ownership(purchases),
+        lambda: scratch_table(association_rules(purchases)),
     )
-    weighed = lookup(candidates, products, ["place"], "inner").selectExpr(
-        "customer_id", "product_key", f"share + {RULE_WEIGHT} * bonus AS weight"
+    candidates = checkpoint(_candidates(ownership, rules, count))
+    weighed = lookup(candidates, ownership.products, ["place"], "inner").selectExpr(
+        "customer_id", "product_key", f"buyers + {RULE_WEIGHT}D * all_buyers * bonus AS weight"
     )
-    best = top_rows(weighed, count, [F.desc("weight"), F.asc("product_key")], "rec_rank", ["customer_id"])
-    return best.join(customers, "customer_id").selectExpr(
-        "customer_id", "rec_rank", "product_key", "weight / lacking_share AS score"
+    order = [F.desc("weight"), F.asc("product_key")]
+    return (
+        top_rows(weighed, count, order, "rec_rank", within=["customer_id"])
+        .join(ownership.customers, "customer_id")
+        .selectExpr("customer_id", "rec_rank", "product_key", "weight / other_buyers AS score")
     )
 
 
-def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases and its ``place``, from 1 for the most bought."""
-    buyers = bought.groupBy("product_key").count().selectExpr("*", "-count AS most_first")
-    ranked = accumulate(buyers, [], ["most_first", "product_key"], place=Running("sum", "1"))
-    share = F.col("count") / ranked.selectExpr("sum(count)").scalar()
-    return ranked.select("product_key", "place", share.alias("share"))
+def _candidates(ownership: _Ownership, rules: DataFrame, count: int) -> DataFrame:
+    """The places worth scoring for each customer, with the summed confidence of their rules."""
+    products, owned, _ = ownership
+    places = products.selectExpr("product_key AS companion", "place")
+    leads = scratch_table(lookup(rules, places, ["companion"], "inner").drop("companion"))
+    suggested = join_all(owned.select("customer_id", "product_key"), leads, ["product_key"])
+    excluded = owned.selectExpr("customer_id", "place", "true AS is_owned")
+    return (
+        stack([suggested, _popular_places(ownership, count), excluded])
+        .groupBy("customer_id", "place")
+        .agg(F.expr("count(is_owned) AS owned"), F.expr("coalesce(sum(confidence), 0) AS bonus"))
+        .where("owned = 0")
+    )
 
 
-def _popular_places(owned: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+def _popular_places(ownership: _Ownership, count: int) -> DataFrame:
     """Places among which are the `count` best that a customer does not own.
 
     Each of those follows the start of the list or an owned place within `count` steps.
     """
-    near_the_top = lookup(owned, customers, ["customer_id"], "inner").where(f"place < owned_count + {count:d}")
-    starts = customers.selectExpr("customer_id", "0L AS place").union(near_the_top.select("customer_id", "place"))
-    return starts.selectExpr("customer_id", f"explode(sequence(place + 1, place + {count:d})) AS place")
+    near_the_top = (
+        lookup(ownership.owned, ownership.customers, ["customer_id"], "inner")
+        .where(f"place < owned_count + {count:d}")
+        .select("customer_id", "place")
+    )
+    starts = near_the_top.union(ownership.customers.selectExpr("customer_id", "0"))
+    following = f"explode(sequence(place + 1, place + {count:d})) AS place"
+    return starts.selectExpr("customer_id", following)
 
 
 def count_hits(recommendations: DataFrame, later_purchases: DataFrame) -> int:

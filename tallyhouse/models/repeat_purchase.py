@@ -7,8 +7,7 @@ a year before it, which is the most recent, and a year before it, which has the
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.customers import purchase_days
 from tallyhouse.functions.dates import day_literal
 from tallyhouse.models.holdout import HOLDOUT_MONTHS, HOLDOUT_START
-from tallyhouse.models.storage import store_model
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
@@ -60,19 +58,25 @@ def snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def learn_repeat_purchases(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to labelled `snapshots`."""
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.001, tol=1e-4, probabilityCol="chances"),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+def _with_features(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows)
 
 
-def with_probability(customers: DataFrame, model: PipelineModel) -> DataFrame:
+def learn_repeat_purchases(examples: DataFrame, path: str) -> LogisticRegressionModel:
+    """Fit a logistic regression to labelled `snapshots`, store it, and return it as read back.
+
+    The stored copy lacks the training summary, which holds the session and cannot be sent to
+    executors.
+    """
+    regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
+    regression.fit(_with_features(examples)).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def with_probability(customers: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the ``probability`` of another purchase to `snapshots`."""
-    scored = model.transform(customers)
-    return scored.select(*customers.columns, vector_to_array("chances")[1].alias("probability"))
+    scored = model.transform(_with_features(customers))
+    return scored.select(*customers.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def holdout_quality(scored: DataFrame) -> dict[str, float]:
@@ -96,7 +100,7 @@ def repeat_purchase_model(
         log.warning("no sales half a year before %s: no model is learned", cutoff)
         scored = customers.selectExpr("*", "0.5D AS probability")
     else:
-        model = store_model(learn_repeat_purchases(examples), TableStore(spark, target), MODEL_NAME)
+        model = learn_repeat_purchases(examples, TableStore(spark, target).path(MODEL_NAME))
         scored = with_probability(customers, model)
         log.info("repeat purchases from %s on: %s", cutoff, holdout_quality(scored))
     return scored.selectExpr("customer_id", "probability", "label = 1 AS bought_again")

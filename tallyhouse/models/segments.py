@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import REPORTING_DAY, rfm_measures
-from tallyhouse.models.storage import store_model
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
@@ -20,9 +19,9 @@ MODEL_NAME = "customer_segments_model"
 # All three measures have long tails, which would otherwise claim the segments for a few customers.
 _LOGARITHMS = """
     SELECT *,
-           log1p(recency_days) AS log_recency,
-           log1p(frequency) AS log_frequency,
-           log1p(greatest(monetary, 0)) AS log_monetary
+           log1p(recency_days) AS log_r,
+           log1p(frequency) AS log_f,
+           log1p(greatest(monetary, 0)) AS log_m
     FROM __THIS__
 """
 
@@ -31,7 +30,7 @@ def learn_segments(measures: DataFrame, segments: int = SEGMENTS) -> PipelineMod
     """Cluster the standardised logarithms of the measures. The model includes the scaling."""
     stages = [
         SQLTransformer(statement=_LOGARITHMS),
-        VectorAssembler(inputCols=["log_recency", "log_frequency", "log_monetary"], outputCol="logs"),
+        VectorAssembler(inputCols=["log_r", "log_f", "log_m"], outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.005, seed=0),
     ]
@@ -46,10 +45,15 @@ def assign_segments(measures: DataFrame, model: PipelineModel) -> DataFrame:
 def customer_segments(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = REPORTING_DAY
 ) -> DataFrame:
-    """Segment everyone who bought before the cutoff, and store the model in `target`."""
+    """Segment everyone who bought before the cutoff, and store the model in `target`.
+
+    If no two customers differ, they form segment 0 and there is no model to store.
+    """
     measures = rfm_measures(Delivery(spark, source).fact_sales(), cutoff)
     measures = checkpoint(measures.withColumn("monetary", F.expr("double(monetary)")))
-    if measures.isEmpty():
+    point = "struct(recency_days, frequency, greatest(monetary, 0))"
+    if not measures.selectExpr(f"min({point}) < max({point})").first()[0]:
         return measures.selectExpr("*", "0 AS segment")
-    model = store_model(learn_segments(measures), TableStore(spark, target), MODEL_NAME)
+    model = learn_segments(measures)
+    model.write().overwrite().save(TableStore(spark, target).path(MODEL_NAME))
     return assign_segments(measures, model)

@@ -1,6 +1,6 @@
 """Connected components and PageRank of undirected graphs given as edge tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import ROWS_PER_TILE, lookup
@@ -62,23 +62,28 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     for each tile, so that no iteration waits for one task.
     """
     links = _both_ways(scratch_table(edges.toDF("node", "other", "weight")), "weight")
-    degrees = (F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    nodes = links.groupBy("node").agg(*degrees)
+    nodes = links.groupBy("node").agg(*_degrees())
     node_count = max(nodes.count(), 1)
 
     last_tile = f"(neighbours - 1) div {ROWS_PER_TILE}"
-    tiled = scratch_table(
-        lookup(links, nodes.drop("strength"), ["node"], "inner").selectExpr(
-            "node AS sender", f"pmod(xxhash64(other), {last_tile} + 1) AS tile", "other AS node", "weight"
-        )
-    )
-    offer = ("node AS sender", f"explode(sequence(0, {last_tile})) AS tile", "score / strength AS rate")
-    score = F.expr(f"{(1 - damping) / node_count}D + {damping}D * sum(weight * rate) AS score")
+    tile = f"pmod(xxhash64(other), {last_tile} + 1) AS tile"
+    with_degree = lookup(links, nodes.drop("strength"), ["node"], "inner")
+    tiled = scratch_table(with_degree.selectExpr("node AS sender", tile, "other AS node", "weight"))
 
+    next_score = f"{(1 - damping) / node_count}D + {damping}D * sum(weight * rate) AS score"
     scores = nodes.selectExpr("*", f"{1 / node_count}D AS score")
     for iteration in range(1, iterations + 1):
-        received = tiled.join(scores.selectExpr(*offer), ["sender", "tile"])
-        scores = received.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"), score)
+        offers = scores.selectExpr(
+            "node AS sender",
+            f"explode(sequence(0, {last_tile})) AS tile",
+            "score / strength AS rate",
+        )
+        received = tiled.join(offers, ["sender", "tile"])
+        scores = received.groupBy("node").agg(*_degrees(), F.expr(next_score))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores.drop("strength")
+
+
+def _degrees() -> list[Column]:
+    return [F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")]

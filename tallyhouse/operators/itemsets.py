@@ -1,90 +1,115 @@
 """Exact frequent itemsets, without ever holding a basket in one task.
 
 Sets grow one item at a time, as in AprioriTid (Agrawal and Srikant, 1994): a basket proposes a set
-only if it holds two frequent sets that differ in their last item. Three things keep that small:
+only if it holds two frequent sets that differ in their last item. Four things keep that small:
 
 * Infrequent items and sets are dropped before they can propose anything.
 * Items are ordered from rare to common, so a best-seller is extended only by the few items that
   are more common still.
-* The largest baskets, whose pairs would outnumber all others, are counted through one bit per
-  basket on each item instead of being listed.
+* The largest baskets, whose pairs would outnumber all others, are not listed at all but counted
+  through one bit per basket on each item.
+* What any other large basket proposes is spread over many tasks.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import top_rows
 from tallyhouse.operators.joins import join_all, lookup
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.operators.skew import key_sizes
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 # The largest baskets share the bits of one signed 64-bit number.
 MASKED_BASKETS = 63
 
 
-def frequent_itemsets(contents: DataFrame, min_support: int, max_size: int) -> dict[int, DataFrame]:
-    """The sets of 2 to `max_size` items that at least `min_support` baskets hold, by size.
+def frequent_itemsets(lines: DataFrame, min_support: int, sizes: range) -> dict[int, DataFrame]:
+    """The sets of items that at least `min_support` baskets hold, for each of `sizes`, from 2 up.
 
     Args:
-        contents: Distinct rows of non-null ``basket`` and ``item``. They are read several times.
+        lines: Rows of a non-null ``basket`` and ``item``. Repeats count once.
 
     Returns:
-        For each size, one row per set with its ``support`` and its members ``item_1``, ``item_2``
-        and so on, rarest first. A member is a struct of its own ``support`` and the ``item``.
+        For each size, one row per set with its ``support``. Its items, rarest first, are
+        ``item_1``, ``item_2`` and so on, and their own supports ``support_1``, ``support_2``...
     """
+    distinct, bits = run_together(
+        lines.sparkSession, partial(checkpoint, lines.distinct()), partial(_basket_bits, lines)
+    )
+    contents = distinct.join(F.broadcast(bits), "basket", "left")
+    items = _frequent_items(contents, min_support)
+    occurrences = _proposing_items(contents, items, min_support)
+
     found = {}
-    occurrences = _frequent_items_in_baskets(contents, min_support)
-    for size in range(2, max_size + 1):
-        members = [f"item_{place}" for place in range(1, size + 1)]
-        proposals = _extend(scratch_table(occurrences), members)
-        frequent = (
-            proposals.groupBy(*members)
-            .agg(F.expr("count_if(NOT masked) + bit_count(max(mask)) AS support"))
-            .where(f"support >= {min_support:d}")
+    for size in range(2, sizes.stop):
+        codes = [f"code_{place}" for place in range(1, size + 1)]
+        proposals = _extend(checkpoint(occurrences), codes)
+        frequent = scratch_table(
+            proposals.groupBy(*codes)
+            .agg(F.expr("count_if(NOT masked) + bit_count(max(mask)) AS row_count"))
+            .where(f"row_count >= {min_support:d}")
         )
-        if size < max_size:
-            frequent = scratch_table(frequent)
-            sizes = frequent.withColumnRenamed("support", "row_count")
-            occurrences = lookup(proposals, frequent.select(*members), members, "left_semi", sizes=sizes)
-        found[size] = frequent
+        if size in sizes:
+            found[size] = _decoded(frequent, items, size)
+        if size < sizes[-1]:
+            occurrences = lookup(proposals, frequent.select(codes), codes, "semi", sizes=frequent)
     return found
 
 
-def _frequent_items_in_baskets(contents: DataFrame, min_support: int) -> DataFrame:
-    """The occurrences of frequent items that have to propose sets.
+def _basket_bits(lines: DataFrame) -> DataFrame:
+    """The largest baskets, each with its own ``bit``; a larger basket has a lower bit."""
+    by_size = [F.desc("count"), F.asc("basket")]
+    largest = top_rows(lines.groupBy("basket").count(), MASKED_BASKETS, by_size, "place")
+    return checkpoint(largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit"))
 
-    An item's ``mask`` has a bit for each of the largest baskets that holds it, so the masks of a
-    set's items tell how many of those hold the set. A ``masked`` basket need only propose sets
-    that no other basket does. Such a set is frequent only if enough larger baskets hold it too, so
-    the basket keeps only the items for which that is so.
+
+def _frequent_items(contents: DataFrame, min_support: int) -> DataFrame:
+    """Each frequent item with a ``code`` that rises with its support, and its ``mask``.
+
+    The mask has the bit of each large basket that holds the item, so the masks of a set's items
+    tell how many of those baskets hold the set.
     """
-    by_size = [F.desc("count"), F.asc("basket")]
-    largest = top_rows(contents.groupBy("basket").count(), MASKED_BASKETS, by_size, "place")
-    bits = largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
-    marked = contents.join(F.broadcast(scratch_table(bits)), "basket", "left")
-    items = scratch_table(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("row_count"), F.expr("coalesce(bit_or(bit), 0L) AS mask"))
+    return scratch_table(
+        contents.groupBy("item")
+        .agg(F.expr("count(*) AS row_count"), F.expr("coalesce(bit_or(bit), 0L) AS mask"))
         .where(f"row_count >= {min_support:d}")
+        .orderBy("row_count", "item")
+        .withColumn("code", F.monotonically_increasing_id())
     )
+
+
+def _proposing_items(contents: DataFrame, items: DataFrame, min_support: int) -> DataFrame:
+    """The occurrences of frequent items from which sets have to be proposed.
+
+    A ``masked`` basket need only propose sets that no smaller basket holds. Such a set is frequent
+    only if enough larger baskets hold it, so the basket keeps only items for which that is so.
+    """
     return (
-        lookup(marked, items, ["item"], "inner", sizes=items)
+        lookup(contents, items, ["item"], "inner", sizes=items)
         .where(f"bit IS NULL OR bit_count(mask & (bit - 1)) + 1 >= {min_support:d}")
-        .selectExpr(
-            "basket",
-            "bit IS NOT NULL AS masked",
-            "mask",
-            "struct(row_count AS support, item) AS item_1",
-        )
+        .selectExpr("basket", "code AS code_1", "mask", "bit IS NOT NULL AS masked")
     )
 
 
-def _extend(occurrences: DataFrame, members: list[str]) -> DataFrame:
+def _extend(occurrences: DataFrame, codes: list[str]) -> DataFrame:
     """Join the frequent sets of a basket that differ in their last item into sets one larger."""
-    *prefix, last, added = members
-    shared = ["basket", *prefix]
-    siblings = occurrences.selectExpr(*shared, f"{last} AS {added}", "mask AS added_mask")
+    *prefix, last, added = codes
+    siblings = occurrences.withColumnsRenamed({last: added, "mask": "mask_2", "masked": "masked_2"})
     return (
-        join_all(occurrences, siblings, shared)
+        join_all(occurrences, siblings, ["basket", *prefix])
         .where(f"{last} < {added}")
-        .selectExpr("basket", "masked", "mask & added_mask AS mask", *members)
+        .selectExpr("basket", *codes, "mask & mask_2 AS mask", "masked AND masked_2 AS masked")
     )
+
+
+def _decoded(frequent: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    dictionary = items.select("code", "item", "row_count")
+    sets = frequent.withColumnRenamed("row_count", "support")
+    for place in range(1, size + 1):
+        code = f"code_{place}"
+        names = dictionary.toDF(code, f"item_{place}", f"support_{place}")
+        sets = lookup(sets, names, [code], sizes=key_sizes(frequent, [code])).drop(code)
+    return sets

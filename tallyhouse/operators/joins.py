@@ -11,15 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import heaviest, key_sizes
 from tallyhouse.session import shuffle_partitions, size_setting
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import checkpoint
 
-SAMPLE_FRACTION = 0.01
 ROWS_PER_TILE = 2_000
-# Bounds the list of tiled keys, which is broadcast. A key that misses the list is joined whole,
-# and is lighter than each of the ten thousand on it.
-MAX_TILED_KEYS = 10_000
 
 
 def lookup(
@@ -33,7 +29,7 @@ def lookup(
     """Join rows with a table that has at most one row per key.
 
     Args:
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        how: ``left``, ``inner``, ``semi`` or ``anti``.
         sizes: The keys with about how many `rows` each has, as ``row_count``. Pass it where it is
             known or cheaper to get than by sampling `rows`.
     """
@@ -67,12 +63,6 @@ def join_all(
     return _join_in_tiles(left, right, keys, how, sides, match_nulls)
 
 
-def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Estimated rows per key. The estimate only spreads the work and never changes a result."""
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return sample.groupBy(*keys).agg(F.expr(f"count(*) / {SAMPLE_FRACTION}D AS row_count"))
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether the files that a table is read or condensed from are within the broadcast limit."""
     spark = table.sparkSession
@@ -119,19 +109,16 @@ def _join_in_tiles(
 
 
 def _grids(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Height and width of each heavy key's grid, fixed once so that both sides agree on it."""
+    """The height and width of each heavy key's grid."""
     longest = 4 * shuffle_partitions(sides.sparkSession)
 
     def strips(rows: str) -> str:
         return f"CAST(least(greatest(ceil({rows} / {ROWS_PER_TILE}), 1), {longest}) AS INT)"
 
-    heaviest = (
-        sides.where(f"greatest(left_rows, right_rows) > {ROWS_PER_TILE}")
-        .orderBy(F.expr("left_rows * right_rows").desc())
-        .limit(MAX_TILED_KEYS)
+    heavy = sides.where(f"greatest(left_rows, right_rows) > {ROWS_PER_TILE}")
+    return heaviest(heavy, "left_rows * right_rows").selectExpr(
+        *keys, f"{strips('left_rows')} AS _height", f"{strips('right_rows')} AS _width"
     )
-    height, width = f"{strips('left_rows')} AS _height", f"{strips('right_rows')} AS _width"
-    return checkpoint(heaviest.selectExpr(*keys, height, width))
 
 
 def _spread(

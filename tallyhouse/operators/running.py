@@ -6,93 +6,97 @@ a slice can continue elsewhere, so two subtotals per slice are all that has to b
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from enum import Enum
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import stack
+from tallyhouse.operators.skew import split_by_weight
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 
-class Reach(Enum):
-    """Which rows of its group a running aggregate covers, seen from a row."""
-
-    THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
 @dataclass(frozen=True)
 class Running:
-    """A running ``sum`` or ``max`` of a SQL expression. Nulls are skipped."""
+    """An aggregate of a SQL expression over the rows of a group through, before or after a row.
 
-    function: Literal["sum", "max"]
-    value: str
-    reach: Reach = Reach.THROUGH
+    Nulls are skipped, and no rows give null.
+    """
 
-    def over(self, window: str) -> str:
-        """The aggregate as a window function."""
-        return f"{self.function}({self.value}) OVER ({window})"
+    function: Literal["sum", "min", "max"]
+    value: str
+    reach: Literal["through", "before", "after"] = "through"
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        """The aggregate as an ordinary window function."""
+        direction = "DESC" if self.reach == "after" else "ASC"
+        last_row = "CURRENT ROW" if self.reach == "through" else "1 PRECEDING"
+        return f"""{self.function}({self.value}) OVER (
+            PARTITION BY {", ".join(keys)}
+            ORDER BY {", ".join(f"{name} {direction}" for name in order)}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}
+        )"""
 
     def combine(self, one: str, other: str) -> str:
         """The aggregate of two partial results, either of which may be null."""
         if self.function == "sum":
             return f"coalesce({one} + {other}, {one}, {other})"
-        return f"greatest({one}, {other})"
+        return f"{'least' if self.function == 'min' else 'greatest'}({one}, {other})"
 
 
 def accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    sliced: bool = True,
+    **aggregates: Running,
 ) -> DataFrame:
     """Add running aggregates per group of `keys`, ascending by the `order` columns, nulls first.
 
-    Without keys the whole table is one group.
+    Without keys the whole table is one group. Groups known to be light need not be `sliced`.
     """
-    group = f"PARTITION BY {', '.join(['_slice', *keys])}"
-    in_order = f"{group} ORDER BY {', '.join(order)}"
-    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    sliced = checkpoint(
+    if not sliced:
+        windows = (f"{each.over(keys, order)} AS {name}" for name, each in aggregates.items())
+        return rows.selectExpr("*", *windows)
+
+    local = ["_slice", *keys]
+    slices = checkpoint(
         rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         .selectExpr("*", "spark_partition_id() AS _slice")
+        .transform(accumulate, local, order, sliced=False, **aggregates)
         .selectExpr(
             "*",
             f"struct({', '.join(keys) or 0}) AS _group",
             *(
-                f"{running.over(f'{in_order} {running.reach.value}')} AS {name}"
-                for name, running in aggregates.items()
+                f"{each.function}({each.value}) OVER (PARTITION BY {', '.join(local)}) AS _{name}"
+                for name, each in aggregates.items()
             ),
-            *(f"{running.over(whole)} AS _subtotal_{name}" for name, running in aggregates.items()),
         )
     )
-    carried = F.broadcast(_carried_into_slices(sliced, aggregates))
-    return sliced.join(carried, ["_slice", "_group"], "left").selectExpr(
+    carried = F.broadcast(_carried_into_slices(slices, aggregates))
+    return slices.join(carried, ["_slice", "_group"], "left").selectExpr(
         *rows.columns,
-        *(
-            f"{running.combine(name, f'_carried_{name}')} AS {name}"
-            for name, running in aggregates.items()
-        ),
+        *(f"{each.combine(name, f'_carry_{name}')} AS {name}" for name, each in aggregates.items()),
     )
 
 
-def _carried_into_slices(sliced: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-    """What earlier slices contribute to the groups at a slice's ends: two rows a slice at most."""
-    subtotals = f"struct(_group, {', '.join(f'_subtotal_{name}' for name in aggregates)})"
-    earlier = f"PARTITION BY _group ORDER BY _slice {Reach.BEFORE.value}"
+def _carried_into_slices(slices: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+    """What other slices contribute to the groups at a slice's ends: two rows a slice at most."""
+    subtotals = f"struct(_group, {', '.join(f'_{name}' for name in aggregates)})"
+
+    def carry(name: str, each: Running) -> str:
+        other_slices = "after" if each.reach == "after" else "before"
+        across = replace(each, value=f"_{name}", reach=other_slices)
+        return f"{across.over(['_group'], ['_slice'])} AS _carry_{name}"
+
     return (
-        sliced.groupBy("_slice")
+        slices.groupBy("_slice")
         .agg(F.expr(f"array_distinct(array(min({subtotals}), max({subtotals}))) AS ends"))
         .selectExpr("_slice", "inline(ends)")
-        .selectExpr(
-            "_slice",
-            "_group",
-            *(
-                f"{running.function}(_subtotal_{name}) OVER ({earlier}) AS _carried_{name}"
-                for name, running in aggregates.items()
-            ),
-        )
+        .selectExpr("_slice", "_group", *(carry(*aggregate) for aggregate in aggregates.items()))
     )
 
 
@@ -101,26 +105,24 @@ def as_of(
 ) -> DataFrame:
     """Give each event the columns of its key's latest state that began no later than the event.
 
-    Events and states are sorted into one sequence and the state is carried forward, so the cost
-    is that of a sort, however many events and states a key has. A null `since` means "always",
-    a null key matches nothing, and no event is dropped or multiplied.
+    Events and states are sorted into one timeline and the state is carried forward, so the cost
+    is that of a sort, however many events and states a key has. Of states that begin together the
+    greatest counts. A null key matches nothing, and no event is dropped or multiplied.
 
     Args:
         at: The column with an event's time.
-        since: The column with the time at which a state began.
+        since: The column with the time at which a state began; null means "always".
         event_id: A column that tells events of one time apart, so that slices can divide them.
     """
     attributes = [name for name in states.columns if name not in (key, since)]
     state = f"struct({', '.join([since, *attributes])}) AS _state"
-    timeline = stack(
-        [
-            events.selectExpr("*", f"{at} AS _time", "true AS _is_event"),
-            states.dropna(subset=key).selectExpr(key, f"{since} AS _time", state, "false AS _is_event"),
-        ]
-    )
-    order = ["_time", "_is_event", event_id]
-    return (
-        accumulate(timeline, [key], order, _current=Running("max", "_state"))
-        .where("_is_event")
-        .selectExpr(*events.columns, *(f"_current.{name} AS {name}" for name in attributes))
+    beginnings = states.dropna(subset=key).selectExpr(key, f"{since} AS _time", state)
+    timeline = stack([events.selectExpr("*", f"{at} AS _time", "true AS _is_event"), beginnings])
+
+    order, latest = ["_time", "_is_event", event_id], Running("max", "_state")
+    carried = stack(
+        accumulate(part.rows, [key], order, sliced=part.is_heavy, in_force=latest)
+        for part in split_by_weight(checkpoint(timeline), [key])
     )
+    found = (f"in_force.{name} AS {name}" for name in attributes)
+    return carried.where("_is_event").selectExpr(*events.columns, *found)

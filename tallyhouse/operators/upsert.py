@@ -34,11 +34,11 @@ class Changes:
 
     def removed(self) -> DataFrame:
         """The stored rows that give way."""
-        return lookup(self.affected, self.added.select(*self.keys), self.keys, "left_semi")
+        return lookup(self.affected, self.added.select(*self.keys), self.keys, "semi")
 
     def merged(self) -> DataFrame:
         """The new content of the changed partitions."""
-        kept = lookup(self.affected, self.added.select(*self.keys), self.keys, "left_anti")
+        kept = lookup(self.affected, self.added.select(*self.keys), self.keys, "anti")
         return self.added.unionByName(kept)
 
 
@@ -49,13 +49,17 @@ def find_changes(
 
     Stored rows remember their version, null if no update has touched them, and give way only to a
     newer one. So updates may come twice and in any order, within a batch or across batches.
+    Finding them reads only the key and version columns of the table.
     """
     version = f"struct({', '.join(VERSION)})"
     winners = scratch_table(greatest_per_key(updates, keys, VERSION))
     present = (
-        lookup(stored.select(*keys, *VERSION, partition), winners.select(*keys), keys, "left_semi")
+        lookup(stored.select(*keys, *VERSION, partition), winners.select(*keys), keys, "semi")
         .groupBy(*keys)
-        .agg(F.expr(f"max({version}) AS stored_version"), F.collect_set(partition).alias("stored_in"))
+        .agg(
+            F.expr(f"max({version}) AS stored_version"),
+            F.expr(f"collect_set({partition}) AS stored_in"),
+        )
     )
     effective = scratch_table(
         winners.join(present, list(keys), "left").where(
@@ -71,4 +75,5 @@ def find_changes(
         .first()
     )
     affected = stored.where(in_partitions(partition, partitions))
-    return Changes(keys, partitions, affected, effective.select(*stored.columns), inserted, replaced)
+    added = effective.select(*stored.columns)
+    return Changes(keys, partitions, affected, added, inserted, replaced)

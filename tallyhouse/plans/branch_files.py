@@ -5,6 +5,7 @@ each line is joined with the header of its own file, and is either loaded or qua
 place and a reason. No record of these files spans lines.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +78,14 @@ def parse_lines(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> D
             *(f"int(array_position(names, '{name}')) AS place_{name}" for name in feed.columns),
         )
     )
-    values = {name: f"try_element_at(fields, place_{name})" for name in feed.columns}
+    values = [
+        f"{csv_fields.unquote(f'try_element_at(fields, place_{name})')} AS {name}"
+        for name in feed.columns
+    ]
     return scratch_table(
         lookup(lines.where(_IS_DATA_LINE), layouts, ["file_name"])
         .selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
-        .selectExpr("*", *(f"{csv_fields.unquote(field)} AS {name}" for name, field in values.items()))
+        .selectExpr("*", *values)
         .selectExpr("*", f"{_reason(feed, rules)} AS reason")
         .selectExpr(
             "file_name",
@@ -128,30 +132,34 @@ def load_branch_files(
     """Replace the tables ``<name>_rows`` and ``<name>_rejects``. Returns the lines in each."""
     feed = BRANCH_FEEDS[name]
     parsed = parse_lines(read_lines(store.spark, source, name), feed, rules)
-    return store.replace(
-        {f"{name}_rows": accepted_rows(parsed, feed, rules), f"{name}_rejects": rejected_lines(parsed)}
-    )
+    accepted, rejected = accepted_rows(parsed, feed, rules), rejected_lines(parsed)
+    return store.replace({f"{name}_rows": accepted, f"{name}_rejects": rejected})
+
+
+def _for_all_files(
+    spark: SparkSession, source: str, examine: Callable[[DataFrame, Feed], DataFrame]
+) -> DataFrame:
+    """What `examine` makes of the lines of each kind of branch file, under its ``table_name``."""
 
+    def findings(name: str) -> DataFrame:
+        found = examine(read_lines(spark, source, name), BRANCH_FEEDS[name])
+        return found.selectExpr(f"{literal(name)} AS table_name", "*")
 
-def _by_table(tables: dict[str, DataFrame]) -> DataFrame:
-    return stack(rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in tables.items())
+    return stack(run_together(spark, *(partial(findings, name) for name in BRANCH_FEEDS)))
 
 
 def csv_header_check(spark: SparkSession, source: str) -> DataFrame:
     """Check the header of every branch file against its feed's columns, before loading."""
-    return _by_table(
-        {name: check_headers(read_lines(spark, source, name), feed) for name, feed in BRANCH_FEEDS.items()}
-    )
+    return _for_all_files(spark, source, check_headers)
 
 
 def csv_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine the faulty lines of all branch files in ``csv_rejects``, and return them."""
-    parsing = {
-        name: partial(parse_lines, read_lines(spark, source, name), feed)
-        for name, feed in BRANCH_FEEDS.items()
-    }
-    rejects = {name: rejected_lines(parsed) for name, parsed in run_together(spark, parsing).items()}
-    return store_table(_by_table(rejects), "csv_rejects", target)
+
+    def rejects(lines: DataFrame, feed: Feed) -> DataFrame:
+        return rejected_lines(parse_lines(lines, feed))
+
+    return store_table(_for_all_files(spark, source, rejects), "csv_rejects", target)
 
 
 def csv_sales_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -25,6 +25,13 @@ class Dashboard:
         MissingTableError: Naming every warehouse table that has not been loaded.
     """
 
+    TABLE_NAMES = (
+        *(view.removeprefix("vw_") for view in views.VIEWS),
+        "customers",
+        "products",
+        "sales",
+    )
+
     def __init__(self, warehouse: Area):
         self._warehouse = warehouse
         self.star = Star(**warehouse.read_all(STAR_TABLES))
@@ -37,9 +44,7 @@ class Dashboard:
 
     def tables(self) -> dict[str, DataFrame]:
         """The three sales reports and the three detail tables, by name."""
-        reports = {view.removeprefix("vw_"): self._report(view) for view in views.VIEWS}
-        customers, products, sales = self.star
-        return reports | {"customers": customers, "products": products, "sales": sales}
+        return dict(zip(self.TABLE_NAMES, [*map(self._report, views.VIEWS), *self.star]))
 
     def _report(self, view: str) -> DataFrame:
         if self.has_views:
@@ -54,19 +59,21 @@ class Dashboard:
         customers, products, sales = self.star
         key_figures = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in figures.KPI_FIGURES)
         headline = figures.headline_figures(self.star).selectExpr(f"explode(map({key_figures}))")
-        month = "date_format(month_start, 'yyyy-MM')"
-        return stack(
-            [
-                _panel("kpi", headline, "key", figure="value"),
-                _panel("trend", figures.monthly_trend(sales), month),
-                _panel("category_sales", figures.category_sales(sales, products), "category"),
-                _panel("top_customers", figures.best_customers(sales, customers), "customer_name", "country"),
-                _panel("top_products", figures.best_products(sales, products), "product_name", "category"),
-                _panel("demographics", figures.demographic_counts(customers), "attribute", "value", "count"),
-                _panel("countries", figures.country_counts(customers), "country", figure="count"),
-                _panel("categories", figures.subcategory_counts(products), "category", "subcategory", "count"),
-            ]
-        )
+        best_customers = figures.best_customers(sales, customers)
+        best_products = figures.best_products(sales, products)
+        demographics = figures.demographic_counts(customers)
+        subcategories = figures.subcategory_counts(products)
+        panels = [
+            _panel("kpi", headline, "key", figure="value"),
+            _panel("trend", figures.monthly_trend(sales), "left(string(month_start), 7)"),
+            _panel("category_sales", figures.category_sales(sales, products), "category"),
+            _panel("top_customers", best_customers, "customer_name", "country"),
+            _panel("top_products", best_products, "product_name", "category"),
+            _panel("demographics", demographics, "attribute", "value", figure="count"),
+            _panel("countries", figures.country_counts(customers), "country", figure="count"),
+            _panel("categories", subcategories, "category", "subcategory", figure="count"),
+        ]
+        return stack(panels)
 
 
 def _panel(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.quoting import identifier
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import (
     CATEGORIES,
@@ -56,6 +57,18 @@ def publish_views(warehouse: Area) -> None:
     warehouse.create_views({view: text.format(**names) for view, text in VIEWS.items()})
 
 
+def query_warehouse(warehouse: Area, statement: str) -> DataFrame:
+    """The result of a SQL statement that names warehouse tables and views without a namespace."""
+    publish_views(warehouse)
+    catalog = warehouse.spark.catalog
+    previous = catalog.currentDatabase()
+    catalog.setCurrentDatabase(identifier(warehouse.namespace))
+    try:
+        return warehouse.spark.sql(statement)
+    finally:
+        catalog.setCurrentDatabase(previous)
+
+
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace just the customer dimension in `target`, straight from the feeds, and return it."""
     return store_table(Delivery(spark, source).dim_customers(), "dim_customers", target)

@@ -5,8 +5,10 @@ updates may be delivered twice or out of order.
 """
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.operators.groups import stack
 from tallyhouse.operators.upsert import Changes, find_changes
 from tallyhouse.rules import DEFAULT_RULES, Rules
-from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, FACT_COLUMNS, SALES_UPDATES
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, FACT_COLUMNS, SALES_UPDATES, Feed
+from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.store import TableStore
@@ -28,8 +30,8 @@ log = logging.getLogger(__name__)
 
 UNDATED_MONTH = 0
 
-_NEVER_UPDATED = ("CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS extracted_at")
-_ORDER_MONTH = f"coalesce(year(order_date) * 100 + month(order_date), {UNDATED_MONTH}) AS order_month"
+_NEVER_UPDATED = ("bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS extracted_at")
+_MONTH = f"coalesce(year(order_date) * 100 + month(order_date), {UNDATED_MONTH}) AS order_month"
 
 
 @dataclass(frozen=True)
@@ -41,42 +43,70 @@ class MergeCounts:
     rejected: int
 
 
-class _MergedTable:
+class MergedTable(ABC):
     """A partitioned table that takes updates, and the quarantine of those that it rejected."""
 
-    def __init__(self, store: TableStore, name: str, partition: str, keys: Sequence[str]):
+    name: str
+    partition: str
+    keys: Sequence[str]
+    update_feed: Feed
+
+    def __init__(self, store: TableStore):
         self.store = store
-        self.table = PartitionedTable(store, name, partition)
-        self._keys = keys
-        self._quarantine_path = store.path(f"{name}_rejects")
+        self.table = PartitionedTable(store, self.name, self.partition)
+        self._quarantine_path = store.path(f"{self.name}_rejects")
+
+    def read(self) -> DataFrame:
+        """The rows, with the ``update_id`` and ``extracted_at`` of those that were updated."""
+        return self.table.read().drop(self.partition)
 
     def rejects(self) -> DataFrame:
         """Every update that was ever rejected, once, as delivered and with its reasons."""
         return self.store.spark.read.parquet(self._quarantine_path)
 
-    def _changes(self, updates: DataFrame) -> Changes:
+    def merge(self, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> MergeCounts:
+        """Apply delivered updates: the latest one of a key replaces all stored rows of that key."""
+        accepted, rejected = screen_updates(updates, self.update_feed, rules)
+        changes, rejected_count = run_together(
+            self.store.spark, partial(self._apply, accepted), partial(self._quarantine, rejected)
+        )
+        counts = MergeCounts(changes.inserted_keys, changes.replaced_keys, rejected_count)
+        log.info("merged into %s: %s", self.name, counts)
+        return counts
+
+    def _apply(self, accepted: DataFrame) -> Changes:
         self.table.finish_pending()
-        return find_changes(self.table.read(), updates, self._keys, self.table.partition)
+        updates = self._as_rows(accepted)
+        changes = find_changes(self.table.read(), updates, self.keys, self.partition)
+        if changes.partitions:
+            derived = self._derived_tables(changes)
+            self.table.replace_partitions(changes.partitions, changes.merged(), derived)
+        return changes
 
     def _quarantine(self, rejected: DataFrame) -> int:
         rejected = unseen = rejected.distinct()
         if files.exists(self.store.spark, self._quarantine_path):
             seen = self.store.spark.read.schema("update_id bigint").parquet(self._quarantine_path)
-            unseen = rejected.join(seen, "update_id", "left_anti")
+            unseen = rejected.join(seen, "update_id", "anti")
         unseen.write.mode("append").parquet(self._quarantine_path)
         return rejected.count()
 
-    def _report(self, changes: Changes, rejected: int) -> MergeCounts:
-        counts = MergeCounts(changes.inserted_keys, changes.replaced_keys, rejected)
-        log.info("merged into %s: %s", self.table.name, counts)
-        return counts
+    @abstractmethod
+    def _as_rows(self, accepted: DataFrame) -> DataFrame:
+        """Cleaned updates in the columns of the table, its partition column included."""
+
+    def _derived_tables(self, changes: Changes) -> dict[str, DataFrame]:
+        """The new state of the tables that must change in the same release."""
+        return {}
 
 
-class CustomerRecords(_MergedTable):
+class CustomerRecords(MergedTable):
     """Staged customers, kept current by their updates and stored in buckets of their id."""
 
-    def __init__(self, store: TableStore):
-        super().__init__(store, "customer_records", "bucket", ["cst_id"])
+    name = "customer_records"
+    partition = "bucket"
+    keys = ("cst_id",)
+    update_feed = CUSTOMER_UPDATES
 
     def load(self, customers: DataFrame, buckets: int | None = None) -> None:
         """Start from staged customers. More `buckets` mean less to rewrite for a few updates."""
@@ -84,57 +114,41 @@ class CustomerRecords(_MergedTable):
         rows = customers.selectExpr(*CUSTOMERS.columns, *_NEVER_UPDATED, _bucket(buckets))
         self.table.load(rows, buckets=buckets)
 
-    def merge(self, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> MergeCounts:
-        """Apply delivered updates: the latest record of an id replaces all its stored rows."""
-        accepted, rejected = screen_updates(updates, CUSTOMER_UPDATES, rules)
-        rejected_count = self._quarantine(rejected)
-        changes = self._changes(accepted.selectExpr("*", _bucket(self.table.properties()["buckets"])))
-        if changes.partitions:
-            self.table.replace_partitions(changes.partitions, changes.merged())
-        return self._report(changes, rejected_count)
-
-    def read(self) -> DataFrame:
-        """The records, with the ``update_id`` and ``extracted_at`` of those that were updated."""
-        return self.table.read().drop("bucket")
+    def _as_rows(self, accepted: DataFrame) -> DataFrame:
+        return accepted.selectExpr("*", _bucket(self.table.properties()["buckets"]))
 
 
 def _bucket(buckets: int) -> str:
     return f"CAST(pmod(xxhash64(cst_id), {buckets:d}) AS INT) AS bucket"
 
 
-class SalesLedger(_MergedTable):
+class SalesLedger(MergedTable):
     """The fact table by order month, with monthly totals that always agree with it."""
 
-    def __init__(self, store: TableStore):
-        super().__init__(store, "sales_ledger", "order_month", ["order_number", "product_key"])
+    name = "sales_ledger"
+    partition = "order_month"
+    keys = ("order_number", "product_key")
+    update_feed = SALES_UPDATES
 
     def load(self, sales: DataFrame) -> None:
         """Start from the rows of the fact table."""
-        lines = sales.selectExpr(*FACT_COLUMNS, *_NEVER_UPDATED, _ORDER_MONTH)
-        self.table.load(lines, {"monthly_totals": _add_up([_monthly_totals(lines)])})
-
-    def merge(self, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> MergeCounts:
-        """Apply delivered updates: the latest one of an order and product replaces that line.
-
-        The totals move by the lines that come and go; they are not added up again.
-        """
-        accepted, rejected = screen_updates(updates, SALES_UPDATES, rules)
-        rejected_count = self._quarantine(rejected)
-        changes = self._changes(sales_fact(accepted).selectExpr("*", _ORDER_MONTH))
-        if changes.partitions:
-            moves = [_monthly_totals(changes.added), _monthly_totals(changes.removed(), sign="-")]
-            totals = {"monthly_totals": _add_up([self.monthly_totals(), *moves])}
-            self.table.replace_partitions(changes.partitions, changes.merged(), totals)
-        return self._report(changes, rejected_count)
-
-    def read(self) -> DataFrame:
-        """The lines, with the ``update_id`` and ``extracted_at`` of those that were updated."""
-        return self.table.read().drop("order_month")
+        lines = sales.selectExpr(*FACT_COLUMNS, *_NEVER_UPDATED, _MONTH)
+        self.table.load(lines, {"monthly_totals": _monthly_totals(lines)})
 
     def monthly_totals(self) -> DataFrame:
         """Lines and sales per ``order_month``, a yyyyMM number or 0 for undated lines."""
         return self.store.read("monthly_totals")
 
+    def _as_rows(self, accepted: DataFrame) -> DataFrame:
+        return sales_fact(accepted).selectExpr("*", _MONTH)
+
+    def _derived_tables(self, changes: Changes) -> dict[str, DataFrame]:
+        """The totals move by the lines that come and go; they are not added up again."""
+        moves = [_monthly_totals(changes.added), _monthly_totals(changes.removed(), sign="-")]
+        sums = (F.sum(name).alias(name) for name in ("line_count", "order_count", "sales"))
+        totals = stack([self.monthly_totals(), *moves]).groupBy("order_month").agg(*sums)
+        return {"monthly_totals": totals.where("line_count > 0")}
+
 
 def _monthly_totals(lines: DataFrame, sign: str = "+") -> DataFrame:
     return lines.groupBy("order_month").agg(
@@ -144,11 +158,6 @@ def _monthly_totals(lines: DataFrame, sign: str = "+") -> DataFrame:
     )
 
 
-def _add_up(totals: Sequence[DataFrame]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("line_count", "order_count", "sales"))
-    return stack(totals).groupBy("order_month").agg(*sums).where("line_count > 0")
-
-
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the monthly totals side by side, with 0 where a month had no lines."""
     month = f"nullif(order_month, {UNDATED_MONTH})"

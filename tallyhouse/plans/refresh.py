@@ -97,10 +97,9 @@ class _Run:
     def _record(self, job: str, outcome: str, level: int = logging.INFO) -> None:
         log.log(level, "run %d: %s %s", self._number, job, outcome)
         finished = [asdict(record) for record in self._finished.values()]
+        entry = {"run": self._number, "job": job, "outcome": outcome, "finished": finished}
         self._entries += 1
-        self._journal.add(
-            self._entries, {"run": self._number, "job": job, "outcome": outcome, "finished": finished}
-        )
+        self._journal.add(self._entries, entry)
 
 
 def refresh_steps(
@@ -151,7 +150,8 @@ def refresh(
 def replace_products(path: str, layout: Layout, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
     """Put a new full product extract in place of the old one, leaving customers and sales alone."""
     staged = stage_files({PRODUCTS: path}, layout.crm, rules)
-    return staged | load_warehouse(layout.crm, layout.erp, layout.warehouse, rules, ["dim_products"])
+    loaded = load_warehouse(layout.crm, layout.erp, layout.warehouse, rules, ["dim_products"])
+    return staged | loaded
 
 
 def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -89,18 +89,17 @@ def audit_key(rows: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> Data
     if feed is LOCATIONS:
         rows = rows.withColumn(feed.key, F.expr(strip_token(feed.key, "-")))
     keyed = f"{feed.key} IS NOT NULL"
+    values = f"struct({', '.join(name for name in feed.columns if name != feed.key)})"
     return (
-        rows.groupBy(*feed.columns)
-        .count()
-        .groupBy(feed.key)
-        .agg(F.sum("count").alias("key_rows"), F.count("*").alias("variants"))
+        rows.groupBy(feed.key)
+        .agg(F.expr("count(*) AS key_rows"), F.expr(f"min({values}) < max({values}) AS conflicts"))
         .selectExpr(
             f"{literal(feed.name)} AS table_name",
             "coalesce(sum(key_rows), 0) AS row_count",
             f"coalesce(sum(IF({keyed}, 0, key_rows)), 0) AS null_key_rows",
             f"count_if({keyed}) AS distinct_keys",
             f"count_if({keyed} AND key_rows > 1) AS repeated_keys",
-            f"count_if({keyed} AND variants > 1) AS conflicting_keys",
+            f"count_if({keyed} AND conflicts) AS conflicting_keys",
             f"coalesce(max(IF({keyed}, key_rows, 0)), 0) AS max_rows_per_key",
         )
         .selectExpr("*", "null_key_rows = 0 AND repeated_keys = 0 AS key_holds")
@@ -136,7 +135,7 @@ def audit_dates(rows: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def date_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Show, before loading, which dates would silently become null and which would stop the load."""
+    """Show, before loading, which dates would become null and which would stop the load."""
     delivery = Delivery(spark, source)
     dated_feeds = [feed for feed in (*FEEDS, CUSTOMER_UPDATES) if feed.date_columns]
     return stack(audit_dates(delivery.raw(feed), feed) for feed in dated_feeds)

@@ -28,15 +28,13 @@ def split_sales(sales: DataFrame, store: TableStore) -> dict[str, int]:
     Together the two tables hold exactly the sales. Quarantined lines list all their ``reasons``.
     """
     judged = sales.selectExpr("*", f"{labels_that_apply(SALES_RULES)} AS reasons")
-    breaches = Observation()
-    counts = (F.expr(f"count_if(find_in_set('{rule}', reasons) > 0) AS {rule}") for rule in SALES_RULES)
-    store.replace(
-        {
-            "sales_accepted": judged.where("reasons = ''").drop("reasons"),
-            "sales_quarantined": judged.where("reasons != ''").observe(breaches, *counts),
-        }
-    )
-    log.info("order lines per broken rule: %s", breaches.get)
+    # Counting ahead of the filters also stops Spark from parsing the dates anew for each rule.
+    checked, breaches = Observation(), Observation()
+    counts = (F.expr(f"count_if({broken}) AS {rule}") for rule, broken in SALES_RULES.items())
+    accepted = judged.observe(checked, F.expr("count(*) AS lines")).where("reasons = ''")
+    quarantined = judged.observe(breaches, *counts).where("reasons != ''")
+    store.replace({"sales_accepted": accepted.drop("reasons"), "sales_quarantined": quarantined})
+    log.info("rules broken by %d order lines: %s", checked.get["lines"], breaches.get)
     return breaches.get
 
 

@@ -1,15 +1,13 @@
 """Building a Spark session for the jobs, and working with one that the caller built."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -32,16 +30,11 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** _UNITS.index(unit)
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
 
-    Every action has ended by the time this returns or raises.
+    Returns their results in order. Every action has ended by the time this returns or raises.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

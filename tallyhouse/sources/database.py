@@ -13,6 +13,7 @@ from tallyhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 ROWS_PER_INSERT = 10_000
 WRITE_ATTEMPTS = 2
 
@@ -31,11 +32,24 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database that the session names: ``url``, ``connections`` and any JDBC options."""
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in options:
+            raise WarehouseError(f"name the database in the setting {SETTINGS_PREFIX}url")
+        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
+        return cls(url, options, connections)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside the session's own process, for trials on one machine."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise WarehouseError("executors cannot reach an embedded database; name a real one")
+            raise WarehouseError(f"a cluster needs a database in the setting {SETTINGS_PREFIX}url")
         folder = files.qualified(spark, scratch_folder(spark)).removeprefix("file:")
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/database;create=true", connections=2)

@@ -66,11 +66,11 @@ class PartitionedTable:
         """Start the table afresh. It counts as absent until it and `along_with` are complete."""
         if self.exists():
             self.store.publish({}, {self.name: None})
-        writes = {
-            "table": partial(write_partitioned, rows, self.path, [self.partition]),
-            "others": partial(self.store.write, along_with or {}),
-        }
-        written = run_together(self.store.spark, writes)["others"]
+        written, _ = run_together(
+            self.store.spark,
+            partial(self.store.write, along_with or {}),
+            partial(write_partitioned, rows, self.path, [self.partition]),
+        )
         properties.update(types=dict(rows.dtypes), pending=[])
         self.store.publish(written, {self.name: properties})
 

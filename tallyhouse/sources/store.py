@@ -85,11 +85,11 @@ class TableStore:
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
         """Write tables where no reader looks, ready for `publish`."""
         published = self.release().tables
-        writes = {
-            name: partial(self._write_beside, published.get(name), name, rows)
+        writes = (
+            partial(self._write_beside, published.get(name), name, rows)
             for name, rows in tables.items()
-        }
-        return run_together(self.spark, writes)
+        )
+        return dict(zip(tables, run_together(self.spark, *writes)))
 
     def _write_beside(self, live: StoredTable | None, name: str, rows: DataFrame) -> StoredTable:
         side = GREEN if live and live.side == BLUE else BLUE

@@ -21,7 +21,7 @@ def upsert_customers(inbox: Inbox, store: TableStore) -> StreamingQuery:
         records.load(store.spark.createDataFrame([], schema_text(CUSTOMERS.staged_types)))
 
     def merge(updates: DataFrame, _batch_id: int) -> None:
-        CustomerRecords(TableStore(updates.sparkSession, store.folder)).merge(updates, inbox.rules)
+        records.merge(updates, inbox.rules)
 
     writer = inbox.raw(store.spark, CUSTOMER_UPDATES).writeStream.foreachBatch(merge)
     return start(writer, records.table.name, store, inbox)

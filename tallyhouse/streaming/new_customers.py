@@ -48,10 +48,10 @@ def match_new_customers(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folder = f"batch={batch_id}"
-        arrived = lookup(checkpoint(batch.distinct()), known, ["customer_id"], "left_anti")
+        arrived = lookup(checkpoint(batch.distinct()), known, ["customer_id"], "anti")
         arrived.write.mode("overwrite").parquet(store.path(_EVENTS, folder))
-        events = spark.read.schema(arrived.schema)
-        nearby = _near(events.parquet(store.path(_EVENTS)), events.parquet(store.path(_EVENTS, folder)))
+        logged = spark.read.schema(arrived.schema).parquet
+        nearby = _near(logged(store.path(_EVENTS)), logged(store.path(_EVENTS, folder)))
         _decide(nearby).write.mode("overwrite").parquet(store.path(_DECISIONS, folder))
 
     writer = sales.union(records).where("customer_id IS NOT NULL").writeStream.foreachBatch(process)
@@ -89,7 +89,8 @@ def _decide(events: DataFrame) -> DataFrame:
         "~update_id AS smallest_id_first",
         "struct(extracted_at AS customer_at, update_id AS customer_update_id) AS record",
     )
-    return as_of(sales, records, "customer_id", at="opening", since="since", event_id="update_id").selectExpr(
+    found = as_of(sales, records, "customer_id", at="opening", since="since", event_id="update_id")
+    return found.selectExpr(
         "update_id",
         "customer_id",
         "sale_at",
@@ -104,5 +105,5 @@ def new_customer_sales(store: TableStore) -> DataFrame:
         .parquet(store.path(_DECISIONS))
         .groupBy("update_id", "customer_id", "sale_at")
         .agg(F.min("record").alias("record"))
-        .select("update_id", "customer_id", "sale_at", "record.customer_update_id", "record.customer_at")
+        .selectExpr("* EXCEPT (record)", "record.customer_update_id", "record.customer_at")
     )

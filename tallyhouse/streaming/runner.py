@@ -44,7 +44,8 @@ class Inbox:
         if self.file_format == "parquet":
             return reader.schema(schema_text(feed.delivered_types)).parquet(self.folder)
         reader = reader.schema(schema_text(dict.fromkeys(feed.columns, "string")))
-        return typed_fields(reader.csv(self.folder, multiLine=True, **CSV_OPTIONS), feed, self.rules)
+        fields = reader.csv(self.folder, multiLine=True, **CSV_OPTIONS)
+        return typed_fields(fields, feed, self.rules)
 
     def staged(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The stream of the feed's rows, cleaned."""
@@ -52,14 +53,20 @@ class Inbox:
 
 
 def start(
-    writer: DataStreamWriter, name: str, store: TableStore, inbox: Inbox, *, large_state: bool = False
+    writer: DataStreamWriter,
+    name: str,
+    store: TableStore,
+    inbox: Inbox,
+    *,
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Start the job that maintains the table `name`, from its stored progress if there is any.
 
     A job with `large_state`, state that grows with the data, keeps it in RocksDB on the executors'
     disks rather than on their heap, unless the session has chosen a state store itself.
     """
-    pace = {"processingTime": inbox.poll_interval} if inbox.poll_interval else {"availableNow": True}
+    interval = inbox.poll_interval
+    pace = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path("_progress", name)).trigger(**pace)
     settings = store.spark.conf
     borrowed = _STATE_ON_DISK if large_state and not settings.get(_STATE_SETTING, None) else {}

@@ -73,7 +73,6 @@ def with_nulls(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def invalid_date_tests(feed: Feed, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
     """For each date column that must be valid, the condition that a delivered value is not."""
-    return {
-        name: f"({has_value(name, rules.null_tokens)} AND {cleaned_value(feed, name, rules)} IS NULL)"
-        for name in feed.columns_of(Kind.STRICT_DATE)
-    }
+    days = {name: cleaned_value(feed, name, rules) for name in feed.columns_of(Kind.STRICT_DATE)}
+    tokens = rules.null_tokens
+    return {name: f"({has_value(name, tokens)} AND {day} IS NULL)" for name, day in days.items()}

@@ -93,7 +93,8 @@ def subcategory_counts(products: DataFrame) -> DataFrame:
 
 def best_customers(sales: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The customers with the highest sales."""
-    return rank_customers(views.evaluate(views.SOLD_PER_CUSTOMER, fact_sales=sales), customers, count)
+    sold = views.evaluate(views.SOLD_PER_CUSTOMER, fact_sales=sales)
+    return rank_customers(sold, customers, count)
 
 
 def rank_customers(sold: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:

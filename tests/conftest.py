@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import joins, skew
 from tests.odd_rows import odd_tables
 from tests.support import settings, write_feeds
 
@@ -49,8 +49,9 @@ def empty_feeds(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiled(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make joins of a few rows behave like those of huge tables: no broadcast, heavy keys tiled."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
+    """Make a few rows behave like huge tables: nothing is broadcast and heavy keys are split."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 8)
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

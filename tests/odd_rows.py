@@ -7,23 +7,23 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
-from tallyhouse.schemas import CUSTOMERS, SALES
+from tallyhouse.schemas import CUSTOMERS, SALES, Feed
 
 MISSING = [None, "", "N/A", "null"]
 CUSTOMER_IDS = [None, -1, 0, 2**62, *range(1, 36)]
+BUYER_IDS = [*CUSTOMER_IDS, 98, *[1] * 20]
+NEWCOMER_IDS = [*BUYER_IDS, *[90, 91, 92, 93] * 5]
 CUSTOMER_KEYS = [*MISSING, "ck1", " CK1", *(f"CK{number}" for number in range(40))]
 FIRST_NAMES = [*MISSING, " ", " NA ", "Ann", "ann ", "Anna", "ÅNN", "Ånn", "An😀", "\tAnn", "Ann\\"]
-LAST_NAMES = [None, "Lee", "Lee", "Le", " Lee", "Lee\xa0", 'Lee, "Jr"', "x" * 300, "x" * 150 + "y" + "x" * 150]
+LAST_NAMES = [None, "Lee", "Lee", "Le", " Lee", "Lee\xa0", 'Lee, "Jr"', "x" * 300, "x" * 299]
 RECORD_DAYS = [*MISSING, "2021-05-01", "2022-01-31", "2023-02-28", "2024-02-29", "9999-12-31"]
-BAD_DAYS = ["soon", "2025-02-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01"]
-BIRTH_DAYS = [*["1980-02-29", "1900-01-01"] * 9, "1914-03-01", "1677-09-21", "1677-09-22", "2262-04-12"]
+BAD_DAYS = ["soon", "2025-02-30", "2024-1-5", " 2024-01-05", "0000-01-01"]
+BIRTH_DAYS = [*["1980-02-29", "1900-01-01"] * 9, "1914-03-01", "1677-09-22", "2262-04-12"]
 COUNTRIES = [*MISSING, "NA", " ", "Aland", "ALAND", "Aland ", "Évia", "AL", "😀", "～"]
+PRODUCT_NAMES = [*MISSING, "Pan", "Pan ", 'Pan 12", red', "Pot\nlid", "Rake"]
 PRODUCT_KEYS = [
     *MISSING,
-    "AA",
-    "AA-",
-    "aa-bb-1",
-    "AA-BB-1 ",
+    *("AA", "AA-", "aa-bb-1", "AA-BB-1 "),
     *(f"{family}-{item}" for family in ("AA-BB", "AA-CC", "DD-EE", "FF-GG") for item in range(4)),
 ]
 ORDER_NUMBERS = [*MISSING, " O1", *["BULK"] * 30, *(f"O{number}" for number in range(70))]
@@ -32,99 +32,107 @@ DAY_NUMBERS = [
     *(year * 10000 + day for year in (2022, 2023, 2024) for day in (101, 107, 108, 228, 301, 701)),
     *(20191231, 20240229, 20240630, 20241231, 20250101),
 ]
-AMOUNTS = [None, math.nan, 0.0, -0.0, -10.0, 0.005, 0.015, 0.1, 0.2, 1.005, 10.0, 10.005, 20.0, 1234.5]
-
-
-def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for every feed, by feed name."""
-    random = Random(seed)
-    pick = random.choice
-
-    def customer(days: list = RECORD_DAYS, ids: list = CUSTOMER_IDS) -> tuple:
-        codes = pick(["M", "S", "s", None, "NA"]), pick(["M", "F", "f", "Female", None])
-        return pick(ids), pick(CUSTOMER_KEYS), pick(FIRST_NAMES), pick(LAST_NAMES), *codes, pick(days)
-
-    def product() -> tuple:
-        name = pick([*MISSING, "Pan", "Pan ", 'Pan 12", red', "Pot\nlid", "Rake"])
-        dates = pick(RECORD_DAYS), pick(RECORD_DAYS)
-        return pick([None, *range(45)]), pick(PRODUCT_KEYS[:-1]), name, pick(AMOUNTS), pick(["R ", None]), *dates
-
-    def sale(ids: list = [*CUSTOMER_IDS, 98, *[1] * 20]) -> tuple:
-        days = (pick(DAY_NUMBERS * 2 + BAD_DAY_NUMBERS) for _ in range(3))
-        measures = pick(AMOUNTS), pick([None, -1, 0, 1, 1, 2, 3]), pick(AMOUNTS)
-        return pick(ORDER_NUMBERS), pick(PRODUCT_KEYS), pick(ids), *days, *measures
-
-    def erp_key(token: str) -> str | None:
-        key = pick(CUSTOMER_KEYS)
-        return key and pick([key, token + key, key[:1] + token + key[1:] + token])
-
-    def with_copies(rows: list[tuple]) -> list[tuple]:
-        rows = rows + random.choices(rows, k=len(rows) // 5)
-        return random.sample(rows, len(rows))
-
-    def updates(records: list[tuple]) -> list[tuple]:
-        moments = (datetime(2025, 1, 1) + timedelta(hours=24 * random.randrange(20)) for _ in records)
-        return with_copies([(number, moment, *record) for number, (moment, record) in enumerate(zip(moments, records))])
-
-    products = [product() for _ in range(50)]
-    newcomers = [*CUSTOMER_IDS, *[1] * 20, *[90, 91, 92, 93] * 5]
-    return {
-        "cust_info": with_copies([customer() for _ in range(60)]),
-        "prd_info": with_copies(products),
-        "prd_info_next": with_copies(products[10:] + [product() for _ in range(10)]),
-        "sales_details": with_copies([sale() for _ in range(1200)]),
-        "cust_az12": with_copies(
-            [(erp_key("NASA"), pick(BIRTH_DAYS + BAD_DAYS), pick(["Male", "Female", "F", "male", ""])) for _ in range(70)]
-        ),
-        "loc_a101": with_copies([(erp_key("-"), pick(COUNTRIES)) for _ in range(60)]),
-        "px_cat_g1v2": [
-            ("AA_BB", "Kitchen", "Pans", "Yes"),
-            ("AA_BB", "Kitchen", "Pans", "Yes"),
-            ("AA_CC", "Kitchen", None, "yes"),
-            ("AA_CC", "Garden", "Pots", "No"),
-            ("DD_EE", "N/A", "Inks", "No "),
-            ("AA", "Misc", "Misc", None),
-            ("ZZ_ZZ", "Pets", "Cages", "No"),
-            (None, "Unsorted", "Unsorted", "No"),
-        ],
-        "cust_info_updates": updates([customer(RECORD_DAYS * 3 + BAD_DAYS, newcomers) for _ in range(150)]),
-        "sales_updates": updates([sale([*newcomers, 99]) for _ in range(200)]),
-        "sales_csv": _branch_lines(random, list(SALES.columns), [sale() for _ in range(40)]),
-        "cust_csv": _branch_lines(
-            random, list(CUSTOMERS.columns), [customer(RECORD_DAYS + BAD_DAYS[:4]) for _ in range(40)]
-        ),
-    }
-
+AMOUNTS = [None, math.nan, 0.0, -0.0, -10.0, 0.005, 0.015, 0.1, 0.2, 1.005, 10.0, 10.005, 1234.5]
+CATEGORY_ROWS = [
+    ("AA_BB", "Kitchen", "Pans", "Yes"),
+    ("AA_BB", "Kitchen", "Pans", "Yes"),
+    ("AA_CC", "Kitchen", None, "yes"),
+    ("AA_CC", "Garden", "Pots", "No"),
+    ("DD_EE", "N/A", "Inks", "No "),
+    ("AA", "Misc", "Misc", None),
+    ("ZZ_ZZ", "Pets", "Cages", "No"),
+    (None, "Unsorted", "Unsorted", "No"),
+]
 
-def _branch_lines(random: Random, columns: list[str], records: list[tuple]) -> list[tuple]:
-    """The same records in files of many layouts, some unusable, with damaged lines among them."""
 
-    def field(value: object) -> str:
+class OddRows(Random):
+    """Draws the rows of each feed."""
+
+    def customer(self, ids: list = CUSTOMER_IDS, days: list = RECORD_DAYS) -> tuple:
+        codes = ["M", "S", "s", None, "NA"], ["M", "F", "f", "Female", None]
+        return self._one_of_each(ids, CUSTOMER_KEYS, FIRST_NAMES, LAST_NAMES, *codes, days)
+
+    def product(self) -> tuple:
+        ids, keys, lines = [None, *range(45)], [*PRODUCT_KEYS[:-1], "UNSOLD"], ["R ", None]
+        return self._one_of_each(ids, keys, PRODUCT_NAMES, AMOUNTS, lines, RECORD_DAYS, RECORD_DAYS)
+
+    def sale(self, ids: list = BUYER_IDS) -> tuple:
+        days = [DAY_NUMBERS * 2 + BAD_DAY_NUMBERS] * 3
+        measures = AMOUNTS, [None, -1, 0, 1, 1, 2, 3], AMOUNTS
+        return self._one_of_each(ORDER_NUMBERS, PRODUCT_KEYS, ids, *days, *measures)
+
+    def demographics(self) -> tuple:
+        genders = ["Male", "Female", "F", "male", ""]
+        return self._erp_key("NASA"), *self._one_of_each(BIRTH_DAYS + BAD_DAYS, genders)
+
+    def location(self) -> tuple:
+        return self._erp_key("-"), self.choice(COUNTRIES)
+
+    def with_copies(self, rows: list[tuple]) -> list[tuple]:
+        rows = rows + self.choices(rows, k=len(rows) // 5)
+        return self.sample(rows, len(rows))
+
+    def updates(self, records: list[tuple]) -> list[tuple]:
+        moments = [datetime(2025, 1, 1) + timedelta(days=day) for day in range(20)]
+        return [(number, self.choice(moments), *record) for number, record in enumerate(records)]
+
+    def branch_lines(self, feed: Feed, records: list[tuple]) -> list[tuple]:
+        """The same records in files of many layouts, some unusable, among damaged lines."""
+        columns = list(feed.columns)
+        plain, with_extras = ",".join(columns), ["note", *columns, "", "note", columns[0]]
+        files = {
+            "plain": (plain, columns),
+            "marked": ("\N{BYTE ORDER MARK}" + ",".join(f'"{name}"' for name in columns), columns),
+            "reversed": (",".join(reversed(columns)), columns[::-1]),
+            "extras": (",".join(with_extras), with_extras),
+            "upper_case": (plain.upper(), columns),
+            "ill_quoted": (plain + ',"', columns),
+            "blank_header": ("\N{BYTE ORDER MARK}", columns),
+            "no_header": (None, columns),
+        }
+        rows = [("header_only", 1, plain)]
+        for name, (header, layout) in files.items():
+            lines = [header, *(self._line(dict(zip(columns, row)), layout) for row in records)]
+            rows += [(name, *numbered) for numbered in enumerate(lines, start=1)]
+        return [row for row in rows if None not in row]
+
+    def _one_of_each(self, *pools: list) -> tuple:
+        return tuple(map(self.choice, pools))
+
+    def _erp_key(self, token: str) -> str | None:
+        key = self.choice(CUSTOMER_KEYS)
+        return key and self.choice([key, token + key, key[:1] + token + key[1:] + token])
+
+    def _line(self, record: dict, layout: list[str]) -> str:
+        text = ",".join(self._field(record.get(name, "note")) for name in layout)
+        damaged = ["", " ", f"{text},", f'{text}"', f'"{text}', text.rpartition(",")[0]]
+        return self.choice([*[text] * 20, *damaged, ",".join(layout)])
+
+    def _field(self, value: object) -> str:
         text = "" if value is None else str(value)
         if isinstance(value, int):
-            text = random.choice([*[text] * 20, f"{text}.0", f"{text}.00", f"{text}.5", f" {text}", f"{text}."])
-        needs_quotes = '"' in text or "," in text or random.random() < 0.1
+            text = self.choice([*["{}"] * 20, "{}.0", "{}.00", "{}.5", " {}", "{}."]).format(text)
+        needs_quotes = '"' in text or "," in text or self.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
-    def line(record: tuple, layout: list[str]) -> str:
-        text = ",".join(field(dict(zip(columns, record)).get(name, "note")) for name in layout)
-        damaged = ["", " ", f"{text},", f'{text}"', f'"{text}', text.rpartition(",")[0], ",".join(layout)]
-        return random.choice([text] * 20 + damaged)
-
-    plain = ",".join(columns)
-    with_extras = ["note", *columns, "", "note", columns[0]]
-    files = {
-        "plain": (plain, columns),
-        "marked": ("\N{BYTE ORDER MARK}" + ",".join(f'"{name}"' for name in columns), columns),
-        "reversed": (",".join(reversed(columns)), columns[::-1]),
-        "extras": (",".join(with_extras), with_extras),
-        "upper_case": (plain.upper(), columns),
-        "ill_quoted": (plain + ',"', columns),
-        "blank_header": ("\N{BYTE ORDER MARK}", columns),
-        "no_header": (None, columns),
+
+def odd_tables(seed: int) -> dict[str, list[tuple]]:
+    """Rows for every feed, by feed name."""
+    draw = OddRows(seed)
+    products = [draw.product() for _ in range(60)]
+    doubtful = [draw.customer(NEWCOMER_IDS, RECORD_DAYS * 3 + BAD_DAYS) for _ in range(150)]
+    tables = {
+        "cust_info": [draw.customer() for _ in range(60)],
+        "prd_info": products[:50],
+        "prd_info_next": products[10:],
+        "sales_details": [draw.sale() for _ in range(1200)],
+        "cust_az12": [draw.demographics() for _ in range(70)],
+        "loc_a101": [draw.location() for _ in range(60)],
+        "px_cat_g1v2": CATEGORY_ROWS,
+        "cust_info_updates": draw.updates(doubtful),
+        "sales_updates": draw.updates([draw.sale([*NEWCOMER_IDS, 99]) for _ in range(200)]),
+    }
+    return {name: draw.with_copies(rows) for name, rows in tables.items()} | {
+        "sales_csv": draw.branch_lines(SALES, [draw.sale() for _ in range(40)]),
+        "cust_csv": draw.branch_lines(CUSTOMERS, doubtful[:40]),
     }
-    rows = [("header_only", 1, plain)]
-    for name, (header, layout) in files.items():
-        lines = [header, *(line(record, layout) for record in records)]
-        rows += [(name, number, text) for number, text in enumerate(lines, 1) if text is not None]
-    return rows

@@ -1,8 +1,10 @@
 """Writing small deliveries and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import compress
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,16 @@ def write_feeds(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def write_csv_feeds(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """A folder with just the given feeds, as CSV files with headers."""
+    folder.mkdir(exist_ok=True)
+    for feed in FEEDS:
+        if feed.name in tables:
+            with open(folder / feed.file_name, "w", newline="", encoding="utf-8") as file:
+                csv.writer(file).writerows([feed.columns, *tables[feed.name]])
+    return str(folder)
+
+
 def feed_rows(folder: str, name: str) -> list[dict]:
     """The rows of a Parquet feed."""
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
@@ -97,24 +109,30 @@ def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [None if isinstance(value, float) else repr(value) for value in row]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+    """Exact values first, so that doubles that differ slightly cannot change the order."""
+    is_double = [isinstance(value, float) and not math.isnan(value) for value in row]
+    exact = [None if double else repr(value) for value, double in zip(row, is_double)]
+    return repr(exact), list(compress(row, is_double))
 
 
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-12)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return type(found) is type(wanted) and found == wanted
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
