@@ -1,5 +1,7 @@
 """The customer master: exactly one row per customer id, so that a join never multiplies sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ def master_attributes(delivery: Delivery, *attributes: str) -> DataFrame:
         erp_rows["bdate"] = keyed_demographics(delivery.staged(DEMOGRAPHICS), delivery.rules)
     if "cntry" in sources:
         erp_rows["cntry"] = keyed_locations(delivery.staged(LOCATIONS))
+    sizes = partial(key_sizes, customers, ["cst_key"])
     for source, rows in erp_rows.items():
         values = rows.groupBy("cst_key").agg(F.max(source).alias(source))
-        master = lookup(master, values, ["cst_key"], sizes=key_sizes(customers, ["cst_key"]))
+        master = lookup(master, values, ["cst_key"], sizes=sizes)
 
     return master.selectExpr(
         *(f"{_SOURCES[name]} AS {name}" for name in ("customer_id", *attributes))

@@ -72,7 +72,7 @@ def similar_customers(master: DataFrame) -> DataFrame:
     shared = spellings.where("row_count > 1").selectExpr("id AS id_a", "id AS id_b")
     matches = scratch_table(one_edit_pairs(spellings.drop("row_count")).union(shared))
 
-    bearers = lookup(people, spellings, ["block", "text"], "inner", sizes=spellings)
+    bearers = lookup(people, spellings, ["block", "text"], "inner", sizes=lambda: spellings)
     firsts = bearers.selectExpr("id AS id_a", "customer_id AS one", "block AS birth_date")
     seconds = bearers.selectExpr("id AS id_b", "customer_id AS other")
     return (

@@ -62,12 +62,13 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows)
 
 
-def learn_repeat_purchases(examples: DataFrame, path: str) -> LogisticRegressionModel:
+def learn_repeat_purchases(examples: DataFrame, store: TableStore) -> LogisticRegressionModel:
     """Fit a logistic regression to labelled `snapshots`, store it, and return it as read back.
 
     The stored copy lacks the training summary, which holds the session and cannot be sent to
     executors.
     """
+    path = store.path(MODEL_NAME)
     regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
     regression.fit(_with_features(examples)).write().overwrite().save(path)
     return LogisticRegressionModel.load(path)
@@ -100,7 +101,7 @@ def repeat_purchase_model(
         log.warning("no sales half a year before %s: no model is learned", cutoff)
         scored = customers.selectExpr("*", "0.5D AS probability")
     else:
-        model = learn_repeat_purchases(examples, TableStore(spark, target).path(MODEL_NAME))
+        model = learn_repeat_purchases(examples, TableStore(spark, target))
         scored = with_probability(customers, model)
         log.info("repeat purchases from %s on: %s", cutoff, holdout_quality(scored))
     return scored.selectExpr("customer_id", "probability", "label = 1 AS bought_again")

@@ -55,7 +55,7 @@ def frequent_itemsets(lines: DataFrame, min_support: int, sizes: range) -> dict[
         if size in sizes:
             found[size] = _decoded(frequent, items, size)
         if size < sizes[-1]:
-            occurrences = lookup(proposals, frequent.select(codes), codes, "semi", sizes=frequent)
+            occurrences = _only_frequent(proposals, frequent, codes)
     return found
 
 
@@ -88,7 +88,7 @@ def _proposing_items(contents: DataFrame, items: DataFrame, min_support: int) ->
     only if enough larger baskets hold it, so the basket keeps only items for which that is so.
     """
     return (
-        lookup(contents, items, ["item"], "inner", sizes=items)
+        lookup(contents, items, ["item"], "inner", sizes=lambda: items)
         .where(f"bit IS NULL OR bit_count(mask & (bit - 1)) + 1 >= {min_support:d}")
         .selectExpr("basket", "code AS code_1", "mask", "bit IS NOT NULL AS masked")
     )
@@ -105,11 +105,15 @@ def _extend(occurrences: DataFrame, codes: list[str]) -> DataFrame:
     )
 
 
+def _only_frequent(proposals: DataFrame, frequent: DataFrame, codes: list[str]) -> DataFrame:
+    return lookup(proposals, frequent.select(codes), codes, "semi", sizes=lambda: frequent)
+
+
 def _decoded(frequent: DataFrame, items: DataFrame, size: int) -> DataFrame:
     dictionary = items.select("code", "item", "row_count")
     sets = frequent.withColumnRenamed("row_count", "support")
     for place in range(1, size + 1):
         code = f"code_{place}"
         names = dictionary.toDF(code, f"item_{place}", f"support_{place}")
-        sets = lookup(sets, names, [code], sizes=key_sizes(frequent, [code])).drop(code)
+        sets = lookup(sets, names, [code], sizes=partial(key_sizes, frequent, [code])).drop(code)
     return sets

@@ -6,12 +6,12 @@ earlier join on the same key, and it never splits the right side of a left join.
 broadcast the right side if its files are small enough, and otherwise cut heavy keys into tiles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import heaviest, key_sizes
+from tallyhouse.operators.skew import heaviest, key_sizes, paired_sizes
 from tallyhouse.session import shuffle_partitions, size_setting
 from tallyhouse.sources import files
 
@@ -24,19 +24,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
-    sizes: DataFrame | None = None,
+    sizes: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join rows with a table that has at most one row per key.
 
     Args:
         how: ``left``, ``inner``, ``semi`` or ``anti``.
-        sizes: The keys with about how many `rows` each has, as ``row_count``. Pass it where it is
-            known or cheaper to get than by sampling `rows`.
+        sizes: Gives the keys with about how many `rows` each has, as ``row_count``, should the
+            join need them. Pass it where that is known or cheaper than sampling `rows`.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    sizes = key_sizes(rows, keys) if sizes is None else sizes
-    sides = sizes.selectExpr(*keys, "row_count AS left_rows", "1 AS right_rows")
+    left_sizes = sizes() if sizes else key_sizes(rows, keys)
+    sides = left_sizes.selectExpr(*keys, "row_count AS left_rows", "1 AS right_rows")
     return _join_in_tiles(rows, table, keys, how, sides, match_nulls=False)
 
 
@@ -47,19 +47,18 @@ def join_all(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    sizes: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join in which a key may be heavy on either side or on both."""
+    """An ``inner`` or ``left`` join in which a key may be heavy on either side or on both.
+
+    `sizes` describes the keys of the left side, as in `lookup`.
+    """
     if _fits_broadcast(right):
         return _join(left, F.broadcast(right), keys, how, match_nulls)
     if not match_nulls:
         right = right.dropna(subset=list(keys))
-    sides = (
-        key_sizes(left, keys)
-        .selectExpr(*keys, "row_count AS left_rows", "1 AS right_rows")
-        .union(key_sizes(right, keys).selectExpr(*keys, "1", "row_count"))
-        .groupBy(*keys)
-        .agg(F.max("left_rows").alias("left_rows"), F.max("right_rows").alias("right_rows"))
-    )
+    left_sizes = sizes() if sizes else key_sizes(left, keys)
+    sides = paired_sizes(left_sizes, key_sizes(right, keys), keys)
     return _join_in_tiles(left, right, keys, how, sides, match_nulls)
 
 

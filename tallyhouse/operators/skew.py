@@ -28,6 +28,18 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sample.groupBy(*keys).agg(F.expr(f"count(*) / {SAMPLE_FRACTION}D AS row_count"))
 
 
+def paired_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From two tables' key sizes: ``left_rows``, ``right_rows`` and their join's ``row_count``."""
+    sides = left.selectExpr(*keys, "row_count AS on_left", "1 AS on_right").union(
+        right.selectExpr(*keys, "1", "row_count")
+    )
+    return sides.groupBy(*keys).agg(
+        F.expr("max(on_left) AS left_rows"),
+        F.expr("max(on_right) AS right_rows"),
+        F.expr("max(on_left) * max(on_right) AS row_count"),
+    )
+
+
 def heaviest(sizes: DataFrame, weight: str) -> DataFrame:
     """A list of keys that is safe to broadcast, fixed once so that all its readers agree."""
     return checkpoint(sizes.orderBy(F.expr(weight).desc()).limit(MAX_HEAVY_KEYS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.groups import greatest_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.partitioned import in_partitions
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 # Of two records with one key, the one that is greater in these columns is the newer.
 VERSION = ("extracted_at", "update_id")
@@ -23,18 +23,20 @@ class Changes:
         partitions: The partitions that gain or lose a row.
         affected: The stored rows of those partitions.
         added: One row for each key that is inserted or replaced.
+        matched: The stored rows that an update names, in the columns that were read.
     """
 
     keys: Sequence[str]
     partitions: list[int]
     affected: DataFrame
     added: DataFrame
+    matched: DataFrame
     inserted_keys: int
     replaced_keys: int
 
     def removed(self) -> DataFrame:
         """The stored rows that give way."""
-        return lookup(self.affected, self.added.select(*self.keys), self.keys, "semi")
+        return lookup(self.matched, self.added.select(*self.keys), self.keys, "semi")
 
     def merged(self) -> DataFrame:
         """The new content of the changed partitions."""
@@ -43,23 +45,25 @@ class Changes:
 
 
 def find_changes(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], partition: str
+    stored: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    partition: str,
+    measures: Sequence[str] = (),
 ) -> Changes:
     """Let the newest update of each key replace all stored rows of that key.
 
     Stored rows remember their version, null if no update has touched them, and give way only to a
     newer one. So updates may come twice and in any order, within a batch or across batches.
-    Finding them reads only the key and version columns of the table.
+    Of the table, only keys, versions and the `measures` wanted of removed rows are read.
     """
     version = f"struct({', '.join(VERSION)})"
     winners = scratch_table(greatest_per_key(updates, keys, VERSION))
-    present = (
-        lookup(stored.select(*keys, *VERSION, partition), winners.select(*keys), keys, "semi")
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"max({version}) AS stored_version"),
-            F.expr(f"collect_set({partition}) AS stored_in"),
-        )
+    narrow = stored.select(*keys, *VERSION, partition, *measures)
+    matched = checkpoint(lookup(narrow, winners.select(*keys), keys, "semi"))
+    present = matched.groupBy(*keys).agg(
+        F.expr(f"max({version}) AS stored_version"),
+        F.expr(f"collect_set({partition}) AS stored_in"),
     )
     effective = scratch_table(
         winners.join(present, list(keys), "left").where(
@@ -76,4 +80,4 @@ def find_changes(
     )
     affected = stored.where(in_partitions(partition, partitions))
     added = effective.select(*stored.columns)
-    return Changes(keys, partitions, affected, added, inserted, replaced)
+    return Changes(keys, partitions, affected, added, matched, inserted, replaced)

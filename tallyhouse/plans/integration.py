@@ -45,20 +45,22 @@ def load_warehouse(
         ),
         "fact_sales": lambda: star.sales_fact(crm.read(SALES.table)),
     }
-    row_counts = warehouse.replace({name: builders[name]() for name in tables})
+    built = {name: builders[name]() for name in tables}
+    warehouse.create_tables(STAR_TABLES)
+    row_counts = warehouse.replace(built)
     publish_views(warehouse)
     return row_counts
 
 
 def publish_views(warehouse: Area) -> None:
-    """Create the typed warehouse tables if absent, and create or replace the three sales views."""
-    warehouse.create_tables(STAR_TABLES)
+    """Create or replace the three sales views over the warehouse's catalog tables."""
     names = {table: warehouse.name_of(table) for table in STAR_TABLES}
     warehouse.create_views({view: text.format(**names) for view, text in VIEWS.items()})
 
 
 def query_warehouse(warehouse: Area, statement: str) -> DataFrame:
     """The result of a SQL statement that names warehouse tables and views without a namespace."""
+    warehouse.create_tables(STAR_TABLES)
     publish_views(warehouse)
     catalog = warehouse.spark.catalog
     previous = catalog.currentDatabase()

@@ -50,6 +50,7 @@ class MergedTable(ABC):
     partition: str
     keys: Sequence[str]
     update_feed: Feed
+    measures: Sequence[str] = ()
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -77,7 +78,7 @@ class MergedTable(ABC):
     def _apply(self, accepted: DataFrame) -> Changes:
         self.table.finish_pending()
         updates = self._as_rows(accepted)
-        changes = find_changes(self.table.read(), updates, self.keys, self.partition)
+        changes = find_changes(self.table.read(), updates, self.keys, self.partition, self.measures)
         if changes.partitions:
             derived = self._derived_tables(changes)
             self.table.replace_partitions(changes.partitions, changes.merged(), derived)
@@ -129,6 +130,7 @@ class SalesLedger(MergedTable):
     partition = "order_month"
     keys = ("order_number", "product_key")
     update_feed = SALES_UPDATES
+    measures = ("sales_amount",)
 
     def load(self, sales: DataFrame) -> None:
         """Start from the rows of the fact table."""

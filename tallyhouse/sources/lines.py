@@ -39,5 +39,5 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.max("serial").alias("last_serial"))
         .selectExpr(*block, "row_count", f"{lines_so_far} - last_serial AS shift")
     )
-    numbered = lookup(lines, blocks.drop("row_count"), block, "inner", sizes=blocks)
+    numbered = lookup(lines, blocks.drop("row_count"), block, "inner", sizes=lambda: blocks)
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")

@@ -14,9 +14,9 @@ from tallyhouse.sources.store import TableStore
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, columns: Sequence[str], *, keep_others: bool = False
+    rows: DataFrame, store: TableStore, name: str, *columns: str, keep_others: bool = False
 ) -> None:
-    """Write one folder per value of `columns`, replacing the whole table or just those folders.
+    """Write a table in one folder per value of `columns`, replacing all or just those folders.
 
     Rebalancing gives a small partition one file and splits a large one among many tasks.
     """
@@ -25,7 +25,7 @@ def write_partitioned(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(*columns)
-        .parquet(path)
+        .parquet(store.path(name))
     )
 
 
@@ -69,7 +69,7 @@ class PartitionedTable:
         written, _ = run_together(
             self.store.spark,
             partial(self.store.write, along_with or {}),
-            partial(write_partitioned, rows, self.path, [self.partition]),
+            partial(write_partitioned, rows, self.store, self.name, self.partition),
         )
         properties.update(types=dict(rows.dtypes), pending=[])
         self.store.publish(written, {self.name: properties})
@@ -103,7 +103,7 @@ class PartitionedTable:
         if not properties["pending"]:
             return
         rows = self.store.read(self._pending_table)
-        write_partitioned(rows, self.path, [self.partition], keep_others=True)
+        write_partitioned(rows, self.store, self.name, self.partition, keep_others=True)
         (filled,) = rows.agg(F.collect_set(self.partition)).first()
         for emptied in set(properties["pending"]) - set(filled):
             folder = self.store.path(self.name, f"{self.partition}={emptied:d}")

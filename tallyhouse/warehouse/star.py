@@ -4,13 +4,14 @@ The sources enforce no keys and the star schema hides nothing: every CRM row sta
 once for each ERP row that it matches. `tallyhouse.masterdata` offers tables with unique keys.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import category_key, strip_token
 from tallyhouse.operators.joins import join_all
+from tallyhouse.operators.skew import key_sizes, paired_sizes
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CUSTOMER_LINEAGE, PRODUCT_LINEAGE, SALES_LINEAGE
 
@@ -43,11 +44,14 @@ def with_birth_dates(
 
 
 def with_countries(
-    customers: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES
+    customers: DataFrame,
+    locations: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    sizes: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Each staged customer row with the ``cntry`` of every matching ERP row, or with null."""
-    places = keyed_locations(locations)
-    return join_all(customers, places, ["cst_key"], "left", match_nulls=rules.match_null_keys)
+    places, match_nulls = keyed_locations(locations), rules.match_null_keys
+    return join_all(customers, places, ["cst_key"], "left", match_nulls=match_nulls, sizes=sizes)
 
 
 def with_categories(
@@ -66,8 +70,13 @@ def customer_dimension(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """CRM customers with ERP birth dates and countries: one row per combination of matches."""
+
+    def sizes_once_joined() -> DataFrame:
+        inputs = (customers, keyed_demographics(demographics, rules))
+        return paired_sizes(*(key_sizes(rows, ["cst_key"]) for rows in inputs), ["cst_key"])
+
     born = with_birth_dates(_sources(customers, CUSTOMER_LINEAGE), demographics, rules)
-    return _renamed(with_countries(born, locations, rules), CUSTOMER_LINEAGE)
+    return _renamed(with_countries(born, locations, rules, sizes_once_joined), CUSTOMER_LINEAGE)
 
 
 def product_dimension(

@@ -4,6 +4,9 @@ They are written in SQL because the catalog stores a view as text; the reports r
 DataFrames. The fact table is added up per key before it meets a dimension, so the join sees one
 row even for the walk-in account. A sale counts once for each dimension row with its key, which
 here is a multiplication by the number of such rows.
+
+A key can be heavy in the dimension as well. Joining with ``<=>``, after null keys are gone, makes
+both sides come straight from a shuffle, which is what adaptive execution needs to split that key.
 """
 
 from pyspark.sql import DataFrame
@@ -21,15 +24,15 @@ SOLD_PER_CUSTOMER = f"""
 """
 
 NAMED_CUSTOMER_TOTALS = """
-    SELECT customer_id, first_name, last_name, country,
+    SELECT named.customer_id, first_name, last_name, country,
            order_count * copies AS order_count,
            total_sales * copies AS total_sales
     FROM (
         SELECT customer_id, first_name, last_name, country, count(*) AS copies
         FROM {dim_customers}
         GROUP BY ALL
-    )
-    JOIN {sold} USING (customer_id)
+    ) named
+    JOIN {sold} sold ON named.customer_id <=> sold.customer_id
 """
 
 CUSTOMER_TOTALS = NAMED_CUSTOMER_TOTALS.replace("{sold}", f"({SOLD_PER_CUSTOMER})")
@@ -43,15 +46,16 @@ PRODUCT_TOTALS = f"""
         SELECT product_key, product_id, product_name, category, subcategory, count(*) AS copies
         FROM {{dim_products}}
         GROUP BY ALL
-    )
+    ) named
     JOIN (
         SELECT product_key,
                count(order_number) AS order_count,
                sum(quantity) AS total_quantity,
                {money_sum("sales_amount")} AS total_sales
         FROM {{fact_sales}}
+        WHERE product_key IS NOT NULL
         GROUP BY product_key
-    ) USING (product_key)
+    ) sold ON named.product_key <=> sold.product_key
     GROUP BY ALL
 """
 
@@ -59,14 +63,14 @@ SALES_BY_CUSTOMER = f"""
     SELECT customer_id, {full_name("first_name", "last_name")} AS customer_name, country,
            order_count, CAST(total_sales AS DOUBLE) AS total_sales
     FROM ({CUSTOMER_TOTALS})
-    ORDER BY total_sales DESC NULLS FIRST, customer_id
+    ORDER BY total_sales DESC NULLS FIRST, customer_id, customer_name, country
 """
 
 SALES_BY_PRODUCT = f"""
     SELECT product_id, product_name, category, subcategory,
            order_count, total_quantity, CAST(total_sales AS DOUBLE) AS total_sales
     FROM ({PRODUCT_TOTALS})
-    ORDER BY total_sales DESC NULLS FIRST, product_id NULLS LAST
+    ORDER BY total_sales DESC NULLS FIRST, product_id NULLS LAST, product_name
 """
 
 SOLD_PER_MONTH = f"""

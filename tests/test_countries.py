@@ -1,5 +1,6 @@
 """Unifying country spellings. The countries are made up for the tests."""
 
+from tallyhouse.analytics.markets import sales_by_unified_country
 from tallyhouse.masterdata import countries
 from tests.support import assert_same_rows, run_sql, table
 
@@ -42,3 +43,17 @@ def test_every_delivered_spelling_is_mapped_once(spark, sample_feeds, odd_feeds,
         mapping = countries.unify_country_spellings(spark, source)
         assert_same_rows(mapping.select("spelling", "row_count"), run_sql(source, counts))
     assert mapping.selectExpr("count(DISTINCT country)").first()[0] == 14
+
+
+def test_the_country_report_adds_up_all_spellings(spark, odd_feeds):
+    mapping = countries.unify_country_spellings(spark, odd_feeds).dropna().collect()
+    cases = " ".join(f"WHEN '{row.spelling}' THEN '{row.country}'" for row in mapping)
+    expected = f"""
+        SELECT CASE country {cases} END,
+               count(DISTINCT master.customer_id), count(DISTINCT sales.customer_id),
+               count(is_sale), coalesce(sum(amount), 0)::DOUBLE
+        FROM ${{customer_master}} master
+        FULL JOIN (SELECT *, true AS is_sale FROM ${{decimal_sales}}) sales USING (customer_id)
+        GROUP BY ALL
+    """
+    assert_same_rows(sales_by_unified_country(spark, odd_feeds), run_sql(odd_feeds, expected))

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.analytics import estimates, products, trends
 from tallyhouse.masterdata import identity
-from tallyhouse.warehouse import reports
+from tallyhouse.warehouse import reports, views
 from tallyhouse.warehouse.delivery import Delivery
 from tests.support import settings, write_csv_feeds
 
@@ -54,6 +54,23 @@ def test_the_walk_in_account_is_tiled_once_customers_outgrow_a_broadcast(
         assert "_tile" in explain(trends.country_moving_sales(spark, sample_feeds))
 
 
+def test_a_view_splits_a_key_that_is_heavy_in_the_dimension(spark, explain):
+    numbers = spark.range(30_000, numPartitions=8)
+    sales = numbers.selectExpr("id AS customer_id", "'O' AS order_number", "1D AS sales_amount")
+    names = (f"string(id) AS {name}" for name in ("first_name", "last_name", "country"))
+    customers = numbers.selectExpr("IF(id < 25000, 0, id) AS customer_id", *names)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scaled_down):
+        report = views.evaluate(views.SALES_BY_CUSTOMER, fact_sales=sales, dim_customers=customers)
+        assert len(report.collect()) == 30_000
+        assert "skew=true" in explain(report)
+
+
 def test_the_code_that_cleans_csv_sales_can_be_compiled(spark, tmp_path, explain):
     sales = Delivery(spark, write_csv_feeds(tmp_path, sales_details=[])).fact_sales()
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(sales, "codegen"))
