@@ -8,44 +8,55 @@ from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.masterdata.customers import master_attributes
 from tallyhouse.warehouse.delivery import Delivery
 
+DIMENSIONS = ("year", "country", "category")
+
 
 def drill_down(sales: DataFrame, countries: DataFrame) -> DataFrame:
     """The cube of sales that have a ``category``, given one ``country`` per ``customer_id``.
 
     ``rolled_up`` adds 4 if the row covers all years, 2 for all countries and 1 for all categories.
 
-    A plain cube with a distinct count would shuffle every sale eight times. Here sales are added
-    up per customer first. A customer has one country, so the buyers of all countries are simply
-    the sum of each country's, and only year and category need subtotals per customer.
+    A plain cube with a distinct count would shuffle every sale eight times. Here each customer is
+    credited, for every kind of subtotal, to just one of the cells in which they bought. Buyers then
+    add up like any other figure, and the cube is taken of the finest cells only. A customer has
+    one country, so only subtotals over year and category need such a credit.
     """
-    sums = (F.sum("lines").alias("lines"), F.sum("total").alias("total"))
-    per_customer = (
+
+    def credit(*kept: str) -> str:
+        group = ", ".join(["customer_id", *kept])
+        is_first = f"row_number() OVER (PARTITION BY {group} ORDER BY year, category) = 1"
+        return f"IF({is_first}, customer_id, NULL)"
+
+    cells = (
         sales.groupBy("customer_id", F.expr("year(order_date) AS year"), "category")
         .agg(F.expr("count(*) AS lines"), F.expr(f"{money_sum('sales_amount')} AS total"))
         .join(countries, "customer_id", "left")
         .selectExpr(
-            "customer_id",
-            "country",
-            "lines",
-            "total",
-            "stack(4, 0, year, category, 1, year, NULL, 4, NULL, category, 5, NULL, NULL) "
-            "AS (rolled_up, year, category)",
+            "*",
+            f"{credit()} AS overall",
+            f"{credit('year')} AS in_year",
+            f"{credit('category')} AS in_category",
         )
-        .groupBy("customer_id", "country", "rolled_up", "year", "category")
-        .agg(*sums)
-    )
-    return (
-        per_customer.selectExpr(
-            "* EXCEPT (rolled_up, country)",
-            "stack(2, rolled_up, country, rolled_up + 2, NULL) AS (rolled_up, country)",
-        )
-        .groupBy("rolled_up", "year", "country", "category")
+        .groupBy(*DIMENSIONS)
         .agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr("count(customer_id) AS customer_count"),
-            F.expr(f"{or_zero('sum(total)')} AS total_sales"),
+            F.sum("lines").alias("lines"),
+            F.sum("total").alias("total"),
+            F.count("customer_id").alias("in_cell"),
+            *(F.count(name).alias(name) for name in ("overall", "in_year", "in_category")),
         )
     )
+    buyers = """
+        CASE WHEN grouping(year) = 1 AND grouping(category) = 1 THEN sum(overall)
+             WHEN grouping(year) = 1 THEN sum(in_category)
+             WHEN grouping(category) = 1 THEN sum(in_year)
+             ELSE sum(in_cell) END"""
+    subtotals = cells.cube(*DIMENSIONS).agg(
+        F.expr("int(grouping_id()) AS rolled_up"),
+        F.expr("sum(lines) AS line_count"),
+        F.expr(f"{buyers} AS customer_count"),
+        F.expr(f"{or_zero('sum(total)')} AS total_sales"),
+    )
+    return subtotals.selectExpr("rolled_up", "* EXCEPT (rolled_up)")
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:

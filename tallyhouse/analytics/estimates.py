@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.context import with_category
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import money_sum, to_cent
-from tallyhouse.operators.groups import top_rows
-from tallyhouse.schemas import FACT_COLUMNS
+from tallyhouse.operators.groups import top_per_group
+from tallyhouse.schemas import FACT_COLUMNS, SALES
+from tallyhouse.sources.feeds import is_csv
 from tallyhouse.sources.store import store_table
 from tallyhouse.warehouse.delivery import Delivery
 
@@ -23,6 +24,12 @@ SKETCH_MERGERS = 256
 # Halfway between the share that must be reported and the share that must not.
 HEAVY_SHARE = 0.0075
 SAMPLE_PER_MONTH = 20
+# A month keeps about twice its sample and this many more lines before they are sorted. The chance
+# that too few remain is below 1e-300 for any size of sample.
+SPARE_LOTS = 2_000
+# Two ways to tell copies of a line apart. The second does not depend on the cluster's settings.
+PLACE_IN_TASK = "monotonically_increasing_id()"
+PLACE_IN_PARQUET_FILE = "_metadata.file_name, _metadata.row_index"
 
 _MONTH = f"{month_start('order_date')} AS month_start"
 
@@ -141,23 +148,29 @@ def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
     return heavy_keys(Delivery(spark, source).fact_sales())
 
 
-def monthly_sample(sales: DataFrame, size: int = SAMPLE_PER_MONTH, seed: int = 0) -> DataFrame:
+def monthly_sample(
+    sales: DataFrame, size: int = SAMPLE_PER_MONTH, seed: int = 0, position: str = PLACE_IN_TASK
+) -> DataFrame:
     """A uniform sample of `size` lines of every month, each weighted by the lines it stands for.
 
-    A line's lot is a hash of its values and its position in the input, so copies of a line are
-    drawn independently and the same input gives the same sample. The months' line counts are
+    The lowest lots win. A line's lot is a hash of its keys and its `position`, so copies of a line
+    are drawn independently and the same input gives the same sample. The months' line counts are
     broadcast: the supported dates span about 7,000 months.
     """
-    lot = f"xxhash64({seed:d}, monotonically_increasing_id(), {', '.join(FACT_COLUMNS)}) AS lot"
-    lines = sales.selectExpr(_MONTH, *FACT_COLUMNS, lot)
-    drawn = top_rows(lines, size, [F.asc("lot")], "draw", within=["month_start"])
+    hashed = f"xxhash64({seed:d}, {position}, order_number, product_key)"
     months = sales.groupBy(F.expr(_MONTH)).count().toDF("month", "month_lines")
-    weight = f"month_lines / least(month_lines, {size:d}) AS weight"
-    return drawn.join(F.broadcast(months), F.expr("month_start <=> month")).selectExpr(
-        "month_start", "month_lines", weight, *FACT_COLUMNS
+    contenders = (
+        sales.selectExpr(_MONTH, *FACT_COLUMNS, f"{hashed} / pow(2, 64) + 0.5D AS lot")
+        .join(F.broadcast(months), F.expr("month_start <=> month"))
+        .where(f"lot * month_lines <= {2 * size + SPARE_LOTS}")
     )
+    weight = f"month_lines / least(month_lines, {size:d}) AS weight"
+    drawn = top_per_group(contenders, ["month_start"], size, [F.asc("lot")], "draw")
+    return drawn.selectExpr("month_start", "month_lines", weight, *FACT_COLUMNS)
 
 
 def sales_preview_sample(spark: SparkSession, source: str) -> DataFrame:
     """Twenty random order lines of every month, for browsing a fact table too large to display."""
-    return monthly_sample(Delivery(spark, source).fact_sales())
+    delivery = Delivery(spark, source)
+    position = PLACE_IN_TASK if is_csv(delivery.path(SALES)) else PLACE_IN_PARQUET_FILE
+    return monthly_sample(delivery.fact_sales(), position=position)

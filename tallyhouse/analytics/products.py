@@ -9,7 +9,7 @@ from tallyhouse.analytics.context import with_customer
 from tallyhouse.functions.dates import day_literal, month_start
 from tallyhouse.functions.money import as_decimal, money_sum, or_zero, ratio, to_cent
 from tallyhouse.masterdata.products import product_categories, version_starts
-from tallyhouse.operators.groups import stack, top_rows
+from tallyhouse.operators.groups import stack, top_per_group
 from tallyhouse.operators.running import Running, accumulate
 from tallyhouse.schemas import PRODUCTS
 from tallyhouse.warehouse.delivery import Delivery
@@ -74,7 +74,7 @@ def best_sellers(sales: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr(f"{money_sum('sales_amount')} AS total"))
     )
     order = [F.expr(to_cent("total")).desc(), F.asc("product_key")]
-    return top_rows(totals, count, order, "sales_rank", within=["country", "year"]).selectExpr(
+    return top_per_group(totals, ["country", "year"], count, order, "sales_rank").selectExpr(
         "country", "year", "sales_rank", "product_key", "line_count", "double(total) AS total_sales"
     )
 

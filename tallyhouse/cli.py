@@ -4,8 +4,10 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import WarehouseError
@@ -46,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.action(build_session(f"tallyhouse {options.command}"), options)
-    except WarehouseError as error:
+    except (WarehouseError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if result is not None and options.output:
@@ -128,15 +130,21 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table under TARGET/streams current from an inbox of arriving files."""
     layout = _layout(spark, options)
     store = TableStore(spark, files.child(options.target, "streams", options.job))
-    pace = (options.format, options.files_per_batch, options.every, _rules(options))
-    inbox = Inbox(options.inbox, *pace)
+    inbox = Inbox(
+        options.inbox,
+        file_format=options.format,
+        files_per_batch=options.files_per_batch,
+        poll_interval=options.every,
+        state_partitions=options.state_partitions,
+        rules=_rules(options),
+    )
     if options.job in _SIMPLE_STREAMS:
         query = _SIMPLE_STREAMS[options.job](inbox, store)
     elif options.job == "top-customers":
         query = sales.track_top_customers(inbox, layout.warehouse, store)
     elif options.customer_inbox:
         known = layout.crm.read(CUSTOMERS.table).select(CUSTOMERS.key)
-        records = Inbox(options.customer_inbox, *pace)
+        records = replace(inbox, folder=options.customer_inbox)
         query = new_customers.match_new_customers(inbox, records, known, store)
     else:
         raise WarehouseError("the stream new-customers needs --customer-inbox")
@@ -181,6 +189,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--customer-inbox", help="for new-customers: arriving customer updates")
     stream.add_argument("--format", choices=["parquet", "csv"], default=Inbox.file_format)
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
     stream.add_argument("--every", help="keep running and poll this often, such as '1 minute'")
     return parser
 

@@ -2,7 +2,7 @@
 
 The ERP holds countries as names, in any case and padding, and as two-letter codes of its own that
 follow no standard. No list of countries is assumed. Every decision comes with the rule that made
-it, so that a data steward can review the guesses and pin them as aliases.
+it, so that a data steward can check the guesses and pin them as aliases.
 """
 
 import string

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.baskets import product_pairs
 from tallyhouse.functions.dates import day_literal
 from tallyhouse.models.holdout import HOLDOUT_START
-from tallyhouse.operators.groups import stack, top_rows
+from tallyhouse.operators.groups import stack, top_per_group
 from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.running import Running, accumulate
 from tallyhouse.session import run_together
@@ -96,7 +96,7 @@ def recommend(purchases: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
     )
     order = [F.desc("weight"), F.asc("product_key")]
     return (
-        top_rows(weighed, count, order, "rec_rank", within=["customer_id"])
+        top_per_group(weighed, ["customer_id"], count, order, "rec_rank")
         .join(ownership.customers, "customer_id")
         .selectExpr("customer_id", "rec_rank", "product_key", "weight / other_buyers AS score")
     )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import ratio
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, with null in the columns that a table lacks."""
@@ -22,20 +24,30 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*").selectExpr(*rows.columns)
 
 
-def top_rows(
-    rows: DataFrame,
-    count: int,
-    order: Sequence[Column],
-    rank: str,
-    within: Sequence[str] = (),
+def top_rows(rows: DataFrame, count: int, order: Sequence[str], rank: str) -> DataFrame:
+    """The first `count` rows, ascending by expressions with nulls last, numbered in `rank`.
+
+    Every task keeps only its own first rows, so the table is never sorted.
+    """
+    place = f"struct({', '.join(f'({key}) IS NULL, {key}' for key in order)}) AS _place"
+    return (
+        rows.selectExpr(place, "*")
+        .orderBy("_place")
+        .limit(count)
+        .selectExpr("posexplode(sort_array(collect_list(struct(*))))")
+        .selectExpr(f"pos + 1 AS {rank}", "col.*")
+        .drop("_place")
+    )
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], count: int, order: Sequence[Column], rank: str
 ) -> DataFrame:
-    """The first `count` rows in an order, overall or per group, numbered from 1 in `rank`.
+    """The first `count` rows of each group, numbered from 1 in `rank`.
 
     Spark applies the limit in every task before the shuffle, so no group is sorted whole.
     """
-    if not within:
-        rows = rows.orderBy(*order).limit(count)
-    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(f"{rank} <= {count:d}")
 
 
@@ -45,11 +57,13 @@ def count_known(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_share(totals: DataFrame, figure: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``share`` of the sum of a figure; null if that sum is 0.
+    """Add each row's ``share`` of a figure's sum, overall or `within` groups; null if that is 0.
 
-    Meant for the few aggregated rows behind a chart, since a group's rows meet in one task.
+    Meant for the aggregated rows behind a chart.
     """
-    whole = F.sum(figure).over(Window.partitionBy(*within))
-    return totals.withColumn(
-        "share", F.try_divide(F.col(figure).cast("double"), whole.cast("double"))
-    )
+    if within:
+        whole = F.sum(figure).over(Window.partitionBy(*within))
+    else:
+        whole = totals.agg(F.sum(figure)).scalar()
+    shares = totals.withColumn("_whole", whole)
+    return shares.selectExpr("* EXCEPT (_whole)", f"{ratio(figure, '_whole')} AS share")

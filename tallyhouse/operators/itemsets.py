@@ -61,8 +61,8 @@ def frequent_itemsets(lines: DataFrame, min_support: int, sizes: range) -> dict[
 
 def _basket_bits(lines: DataFrame) -> DataFrame:
     """The largest baskets, each with its own ``bit``; a larger basket has a lower bit."""
-    by_size = [F.desc("count"), F.asc("basket")]
-    largest = top_rows(lines.groupBy("basket").count(), MASKED_BASKETS, by_size, "place")
+    sizes = lines.groupBy("basket").count()
+    largest = top_rows(sizes, MASKED_BASKETS, ["-count", "basket"], "place")
     return checkpoint(largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit"))
 
 

@@ -4,6 +4,9 @@ A walk-in account or a missing key can hold a third of a table. Adaptive executi
 key only where both sides come straight from a shuffle, which is not so after an aggregation or an
 earlier join on the same key, and it never splits the right side of a left join. These joins
 broadcast the right side if its files are small enough, and otherwise cut heavy keys into tiles.
+
+The right side must be no larger than the files that it is read from. One that a join has enlarged
+goes through `scratch_table` first; one without files is never broadcast here.
 """
 
 from collections.abc import Callable, Sequence

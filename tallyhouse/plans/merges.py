@@ -18,7 +18,7 @@ from tallyhouse.operators.groups import stack
 from tallyhouse.operators.upsert import Changes, find_changes
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, FACT_COLUMNS, SALES_UPDATES, Feed
-from tallyhouse.session import run_together, shuffle_partitions
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.store import TableStore
@@ -110,8 +110,11 @@ class CustomerRecords(MergedTable):
     update_feed = CUSTOMER_UPDATES
 
     def load(self, customers: DataFrame, buckets: int | None = None) -> None:
-        """Start from staged customers. More `buckets` mean less to rewrite for a few updates."""
-        buckets = buckets or shuffle_partitions(self.store.spark)
+        """Start from staged customers, by default in one bucket per core of the cluster.
+
+        More `buckets` mean less to rewrite for a few updates. The number stays with the table.
+        """
+        buckets = buckets or self.store.spark.sparkContext.defaultParallelism
         rows = customers.selectExpr(*CUSTOMERS.columns, *_NEVER_UPDATED, _bucket(buckets))
         self.table.load(rows, buckets=buckets)
 

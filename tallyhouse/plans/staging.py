@@ -1,6 +1,7 @@
 """Loading delivered feeds into typed, cleaned staging tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.functions.quoting import literal
 from tallyhouse.operators.groups import stack
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CRM_FEEDS, ERP_FEEDS, Feed
+from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import Area
 from tallyhouse.sources.feeds import locate_feeds, read_feed
 from tallyhouse.warehouse.cleaning import clean, invalid_date_tests
@@ -27,9 +29,12 @@ def stage_files(
         InvalidDateError: Naming every create, start or end date column at fault.
     """
     area.create_tables({feed.table: feed.staged_types for feed in paths})
+    readers = (
+        partial(read_feed, area.spark, path, feed, rules, extra_columns=True)
+        for feed, path in paths.items()
+    )
     tables, audits = {}, []
-    for feed, path in paths.items():
-        rows = read_feed(area.spark, path, feed, rules, extra_columns=True)
+    for feed, rows in zip(paths, run_together(area.spark, *readers)):
         if tests := invalid_date_tests(feed, rules):
             audits.append(Observation())
             counts = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())

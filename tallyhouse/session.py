@@ -1,11 +1,12 @@
 """Building a Spark session for the jobs, and working with one that the caller built."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
@@ -14,9 +15,11 @@ _UNITS = ("", "k", "m", "g", "t", "p")
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and folders come from spark-submit."""
-    settings = SparkConf().setAppName(app_name)
-    settings.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,6 +33,22 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** _UNITS.index(unit)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
 

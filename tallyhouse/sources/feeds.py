@@ -17,9 +17,14 @@ from tallyhouse.schemas import Feed, Kind
 from tallyhouse.session import size_setting
 from tallyhouse.sources import files
 
-# With enforceSchema off, a part file whose header differs from the others fails the load
-# instead of being bound by position.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# A doubled quote is the only escape. With enforceSchema off, a part file whose header differs from
+# the others fails the load instead of being bound by position.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "enforceSchema": False,
+}
 
 _UNEVEN_RECORD = "_uneven_record"
 
@@ -39,6 +44,11 @@ def _find(spark: SparkSession, folder: str, feed: Feed) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
+def is_csv(path: str) -> bool:
+    """Whether a located feed is CSV rather than Parquet."""
+    return path.rstrip("/").lower().endswith(".csv")
+
+
 def read_feed(
     spark: SparkSession,
     path: str,
@@ -51,7 +61,7 @@ def read_feed(
 
     With `extra_columns`, columns that the feed does not declare follow the declared ones.
     """
-    if path.endswith(".csv"):
+    if is_csv(path):
         rows = typed_fields(_declared_first(_read_csv(spark, path), path, feed), feed, rules)
         return rows if extra_columns else rows.select(*feed.columns)
     if extra_columns:

@@ -64,7 +64,10 @@ def _near(events: DataFrame, arrived: DataFrame) -> DataFrame:
         F.expr(f"min(extracted_at) - {MATCH_WINDOW} AS first_at"),
         F.expr(f"max(extracted_at) + {MATCH_WINDOW} AS last_at"),
     )
-    concerned = lookup(events, periods, ["customer_id"], "inner")
+    # The batch's overall period lets the scan skip the files of long-past batches.
+    first, last = (periods.selectExpr(end).scalar() for end in ("min(first_at)", "max(last_at)"))
+    recent = events.where(F.col("extracted_at").between(first, last))
+    concerned = lookup(recent, periods, ["customer_id"], "inner")
     return concerned.where("extracted_at BETWEEN first_at AND last_at")
 
 

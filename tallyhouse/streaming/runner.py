@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.functions.quoting import schema_text
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import Feed
+from tallyhouse.session import settings
 from tallyhouse.sources.feeds import CSV_OPTIONS, typed_fields
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.cleaning import clean
@@ -23,19 +24,22 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files of one feed keep arriving.
+    """A folder in which files of one feed keep arriving, and how a job works through them.
 
     Attributes:
         file_format: CSV files need a header and the feed's columns in their usual order.
         files_per_batch: Limits a batch, so that a backlog is worked off in steps.
         poll_interval: How often to look for files, such as ``1 minute``. Without it a job
             processes what has arrived and stops.
+        state_partitions: How many parts a job's state has. The first start fixes this for good;
+            without it the session's number of shuffle partitions applies.
     """
 
     folder: str
     file_format: Literal["parquet", "csv"] = "parquet"
     files_per_batch: int = 1_000
     poll_interval: str | None = None
+    state_partitions: int | None = None
     rules: Rules = DEFAULT_RULES
 
     def raw(self, spark: SparkSession, feed: Feed) -> DataFrame:
@@ -68,15 +72,13 @@ def start(
     interval = inbox.poll_interval
     pace = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path("_progress", name)).trigger(**pace)
-    settings = store.spark.conf
-    borrowed = _STATE_ON_DISK if large_state and not settings.get(_STATE_SETTING, None) else {}
-    try:
-        for key, value in borrowed.items():
-            settings.set(key, value)
+    own_settings = {}
+    if large_state and not store.spark.conf.get(_STATE_SETTING, None):
+        own_settings.update(_STATE_ON_DISK)
+    if inbox.state_partitions:
+        own_settings["spark.sql.shuffle.partitions"] = str(inbox.state_partitions)
+    with settings(store.spark, own_settings):
         return writer.start()
-    finally:
-        for key in borrowed:
-            settings.unset(key)
 
 
 def appending(rows: DataFrame, name: str, store: TableStore) -> DataStreamWriter:

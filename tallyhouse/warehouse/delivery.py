@@ -20,10 +20,13 @@ class Delivery:
         self.folder = folder
         self.rules = rules
 
+    def path(self, feed: Feed) -> str:
+        """Where a feed lies. Raises `MissingFeedError` if it was not delivered."""
+        return locate_feeds(self.spark, {feed: self.folder})[feed]
+
     def raw(self, feed: Feed, *, extra_columns: bool = False) -> DataFrame:
         """A feed as delivered."""
-        path = locate_feeds(self.spark, {feed: self.folder})[feed]
-        return read_feed(self.spark, path, feed, self.rules, extra_columns=extra_columns)
+        return read_feed(self.spark, self.path(feed), feed, self.rules, extra_columns=extra_columns)
 
     def staged(self, feed: Feed, *, extra_columns: bool = False) -> DataFrame:
         """A feed as its staging table would hold it."""

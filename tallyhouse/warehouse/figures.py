@@ -113,15 +113,11 @@ def rank_customers(sold: DataFrame, customers: DataFrame, count: int = TOP_COUNT
 def best_products(sales: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The product versions with the highest sales. Versions of one product tie."""
     totals = views.evaluate(views.PRODUCT_TOTALS, fact_sales=sales, dim_products=products)
-    ranked = _best(totals, count, ["product_id", "product_name", "category", "subcategory"])
-    return ranked.selectExpr("sales_rank", *totals.columns)
+    return _best(totals, count, ["product_id", "product_name", "category", "subcategory"])
 
 
 def _best(totals: DataFrame, count: int, tie_breakers: Sequence[str]) -> DataFrame:
     """Rank by sales to the cent; rows without sales come last."""
-    order = [
-        F.expr(money.to_cent("total_sales")).desc_nulls_last(),
-        *map(F.asc_nulls_last, tie_breakers),
-    ]
-    ranked = top_rows(totals, count, order, "sales_rank").orderBy("sales_rank")
+    order = [f"-{money.to_cent('total_sales')}", *tie_breakers]
+    ranked = top_rows(totals, count, order, "sales_rank")
     return ranked.withColumn("total_sales", F.expr("CAST(total_sales AS DOUBLE)"))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators import joins, skew
+from tallyhouse.session import settings
 from tests.odd_rows import odd_tables
-from tests.support import settings, write_feeds
+from tests.support import write_feeds
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,9 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.crosscheck import plain_sql
+from tallyhouse.session import settings
 from tallyhouse.sources.database import SETTINGS_PREFIX, Database
-from tests.support import assert_matches_sql, feed_rows, settings, write_csv_feeds
+from tests.support import assert_matches_sql, feed_rows, write_csv_feeds
 
 
 @pytest.fixture(scope="module")

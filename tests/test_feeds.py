@@ -1,14 +1,17 @@
 """Reading delivered files. Their content, damaged or not, is made up for the tests."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import MissingColumnError, MissingFeedError
 from tallyhouse.schemas import ERP_FEEDS, LOCATIONS, SALES
+from tallyhouse.session import settings
 from tallyhouse.sources.feeds import locate_feeds
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.warehouse.delivery import Delivery
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
@@ -25,6 +28,22 @@ def test_columns_bind_by_name_and_values_stay_as_written(spark, tmp_path, ending
     assert_same_rows(staged, [("K1", " A "), ("K2", 'B, "C"\nD\\'), (None, None), (None, "#E")])
 
 
+def test_any_mix_of_special_characters_survives(spark, tmp_path):
+    texts = ["".join(characters) for characters in product('\r\n",\\ #\0', repeat=3)]
+    records = "".join('K,"' + text.replace('"', '""') + '"\n' for text in texts)
+    rows = deliver(spark, tmp_path, LOCATIONS, f"cid,cntry\n{records}").raw(LOCATIONS)
+    assert_same_rows(rows, [("K", text) for text in texts])
+
+
+def test_part_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
+    folder = tmp_path / LOCATIONS.file_name
+    folder.mkdir()
+    (folder / "one.csv").write_text("cid,cntry\nK1,A\n")
+    (folder / "two.csv").write_text("cntry,cid\nB,K2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Delivery(spark, str(tmp_path)).raw(LOCATIONS).collect()
+
+
 def test_numbers_are_typed_and_further_columns_pass_through(spark, tmp_path):
     content = f"shop.no,{','.join(SALES.columns)}\nN/A,O1,P,12.0,20240229.0,soon,,1.5,NaN,3\n"
     row = deliver(spark, tmp_path, SALES, content).fact_sales(extra_columns=True).first()

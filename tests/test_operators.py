@@ -11,7 +11,8 @@ from tallyhouse.operators.graphs import component_roots, page_rank
 from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.running import Running, accumulate, as_of
 from tallyhouse.operators.skew import split_by_weight
-from tests.support import assert_same_rows, settings, table
+from tallyhouse.session import settings
+from tests.support import assert_same_rows, table
 
 pytestmark = pytest.mark.usefixtures("tiled")
 

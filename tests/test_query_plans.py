@@ -6,9 +6,10 @@ import pytest
 
 from tallyhouse.analytics import estimates, products, trends
 from tallyhouse.masterdata import identity
+from tallyhouse.session import settings
 from tallyhouse.warehouse import reports, views
 from tallyhouse.warehouse.delivery import Delivery
-from tests.support import settings, write_csv_feeds
+from tests.support import write_csv_feeds
 
 # The Java virtual machine interprets, and never compiles, a method of more bytes than this.
 COMPILABLE_METHOD_BYTES = 8000

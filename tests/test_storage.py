@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import MissingTableError, WarehouseError
+from tallyhouse.session import settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.catalog import Area
 from tallyhouse.sources.database import SETTINGS_PREFIX, Database
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_same_rows, settings, table
+from tests.support import assert_same_rows, table
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
