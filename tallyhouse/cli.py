@@ -15,6 +15,7 @@ from tallyhouse.jobs import batch_jobs, purpose
 from tallyhouse.plans.dashboard import Dashboard
 from tallyhouse.plans.exports import publish_to_database
 from tallyhouse.plans.integration import load_warehouse, query_warehouse
+from tallyhouse.plans.inventory import stored_tables
 from tallyhouse.plans.refresh import Layout, refresh, replace_products
 from tallyhouse.plans.staging import stage_folder
 from tallyhouse.rules import DEFAULT_RULES, Rules
@@ -110,6 +111,12 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return query_warehouse(_layout(spark, options).warehouse, options.statement)
 
 
+def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the rows, and the rows without any null, of every stored table."""
+    layout = _layout(spark, options)
+    return stored_tables(crm=layout.crm, erp=layout.erp, warehouse=layout.warehouse)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Copy the star schema to the database in the spark.tallyhouse.jdbc.* settings."""
     publish_to_database(_layout(spark, options).warehouse, Database.from_settings(spark))
@@ -171,6 +178,7 @@ def _parser() -> ArgumentParser:
         staging.add_argument("--source", required=True, help="folder with the three feeds")
     command("load-warehouse", _load_warehouse, place, rules)
     command("replace-products", _replace_products, place, rules).add_argument("file")
+    command("inventory", _inventory, place, result)
     command("publish", _publish, place)
     command("sql", _sql, place, result).add_argument("statement")
     dashboard = command("dashboard", _dashboard, place, result)

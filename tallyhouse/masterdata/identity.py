@@ -9,6 +9,7 @@ from tallyhouse.operators.graphs import component_roots
 from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.near_matches import one_edit_pairs
 from tallyhouse.schemas import CUSTOMERS
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.warehouse.delivery import Delivery
 
@@ -75,8 +76,11 @@ def similar_customers(master: DataFrame) -> DataFrame:
     bearers = lookup(people, spellings, ["block", "text"], "inner", sizes=lambda: spellings)
     firsts = bearers.selectExpr("id AS id_a", "customer_id AS one", "block AS birth_date")
     seconds = bearers.selectExpr("id AS id_b", "customer_id AS other")
+    # One match can stand for many pairs, so its first customers are dealt out before the second.
+    tasks = shuffle_partitions(master.sparkSession)
+    half_pairs = join_all(matches, firsts, ["id_a"]).repartition(tasks, "one")
     return (
-        join_all(join_all(matches, firsts, ["id_a"]), seconds, ["id_b"])
+        join_all(half_pairs, seconds, ["id_b"])
         .where("id_a != id_b OR one < other")
         .selectExpr(
             "least(one, other) AS customer_id_a",

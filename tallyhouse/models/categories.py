@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, S
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.quoting import literal
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
@@ -17,12 +18,13 @@ log = logging.getLogger(__name__)
 MODEL_NAME = "product_category_model"
 HELD_OUT_SHARE = 0.1
 
-# Going through upper case also folds letters that have no single capital. The empty word, which
-# every name has, keeps the vocabulary from being empty.
-_WORDS = r"""
-    SELECT *, split(concat(' ', lower(upper(product_name))), r'[^\p{L}\p{N}]+') AS words
-    FROM __THIS__
-"""
+# Going through upper case also folds letters that have no single capital.
+_FOLDED_NAME = "lower(upper(product_name))"
+_SEPARATORS = literal(r"[^\p{L}\p{N}]+")
+# The leading space gives every name the empty word, so the vocabulary is never empty.
+_WORDS = f"SELECT *, split(concat(' ', {_FOLDED_NAME}), {_SEPARATORS}) AS words FROM __THIS__"
+# Products of one name fall on one side, so no held-out name has been seen in training.
+_IS_HELD_OUT = f"xxhash64({_FOLDED_NAME}) / pow(2, 64) + 0.5D < {HELD_OUT_SHARE}"
 
 
 def learn_categories(products: DataFrame) -> PipelineModel:
@@ -58,7 +60,7 @@ def product_category_model(
     if known.isEmpty():
         return products.selectExpr("*", "CAST(NULL AS STRING) AS predicted_category")
 
-    training, held_out = known.randomSplit([1 - HELD_OUT_SHARE, HELD_OUT_SHARE], seed=0)
+    training, held_out = known.where(f"NOT ({_IS_HELD_OUT})"), known.where(_IS_HELD_OUT)
     model = learn_categories(known if training.isEmpty() else training)
     model.write().overwrite().save(TableStore(spark, target).path(MODEL_NAME))
     log.info("accuracy on held-out products: %s", accuracy(held_out, model))

@@ -36,44 +36,47 @@ def forecast_months(sales: DataFrame, cutoff: date, months: int = HOLDOUT_MONTHS
         .groupBy("category", F.expr(f"{months_apart(first_month, 'order_date')} AS month"))
         .agg(F.expr(f"{or_zero(money_sum('sales_amount'))} AS sales"))
     )
-    by_season = ", ".join(f"sum(IF(pmod(month, 12) = {step}, sales, 0))" for step in range(months))
-    years = (
-        monthly.where("month < 0")
-        .groupBy("category", F.expr("floor(month / 12) AS year"))
-        .agg(
-            F.expr("sum(sales) AS total"),
-            F.expr(f"array({by_season}) AS by_season"),
-            F.expr(f"count(*) >= {MONTHS_OF_A_FULL_YEAR} AND sum(sales) > 0 AS is_full"),
-        )
-    )
-
-    def of_full_years(aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE is_full)"
-
-    shares = ", ".join(
-        f"{of_full_years(f'sum(by_season[{month}])')} / {of_full_years('sum(total)')}"
-        for month in range(months)
-    )
-    trend, level = of_full_years("regr_intercept(total, year)"), of_full_years("avg(total)")
     return (
-        years.groupBy("category")
-        .agg(
-            F.expr(f"coalesce({trend}, {level}) AS coming_year"),
-            F.expr(f"array({shares}) AS shares"),
-            F.expr("sum(IF(year = -1, total, 0)) / 12 AS flat_sales"),
-        )
+        _outlook(monthly.where("month < 0"), months)
         .selectExpr("*", "posexplode(shares) AS (month, share)")
         .join(monthly, ["category", "month"], "left")
         .selectExpr(
             "category",
             f"add_months({first_month}, month) AS month_start",
-            "greatest(coalesce(greatest(coming_year, 0) * share, flat_sales), 0) AS forecast_sales",
+            "greatest(coalesce(coming_year * share, flat_sales), 0) AS forecast_sales",
             "coalesce(sales, 0) AS actual_sales",
             "flat_sales",
         )
     )
 
 
+def _outlook(history: DataFrame, months: int) -> DataFrame:
+    """Per category, the ``coming_year`` and the ``shares`` of it that its first months will have.
+
+    Months and years count from the cutoff, so the coming year is the trend line's intercept.
+    """
+
+    def of_full_years(aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE is_full)"
+
+    by_season = ", ".join(f"sum(IF(pmod(month, 12) = {step}, sales, 0))" for step in range(months))
+    years = history.groupBy("category", F.expr("floor(month / 12) AS year")).agg(
+        F.expr("sum(sales) AS total"),
+        F.expr(f"array({by_season}) AS by_season"),
+        F.expr(f"count(*) >= {MONTHS_OF_A_FULL_YEAR} AND sum(sales) > 0 AS is_full"),
+    )
+    shares = ", ".join(
+        f"{of_full_years(f'sum(by_season[{step}])')} / {of_full_years('sum(total)')}"
+        for step in range(months)
+    )
+    trend, level = of_full_years("regr_intercept(total, year)"), of_full_years("avg(total)")
+    return years.groupBy("category").agg(
+        F.expr(f"greatest(coalesce({trend}, {level}), 0) AS coming_year"),
+        F.expr(f"array({shares}) AS shares"),
+        F.expr("sum(IF(year = -1, total, 0)) / 12 AS flat_sales"),
+    )
+
+
 def forecast_errors(forecast: DataFrame) -> dict[str, float]:
     """The summed absolute errors of the forecast and of the flat yardstick."""
     errors = forecast.selectExpr(

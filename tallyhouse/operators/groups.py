@@ -51,9 +51,9 @@ def top_per_group(
     return rows.withColumn(rank, position).where(f"{rank} <= {count:d}")
 
 
-def count_known(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows per combination of keys, as ``count``, leaving out rows with a null key."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).count()
+def count_known(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """The ``count`` of rows, each worth `weight`, per combination of keys that holds no null."""
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
 
 
 def with_share(totals: DataFrame, figure: str, within: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ goes through `scratch_table` first; one without files is never broadcast here.
 """
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
     spark = table.sparkSession
     limit = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     paths = table.inputFiles() if limit > 0 else []
-    return bool(paths) and files.fit_within(spark, paths, limit)
+    return bool(paths) and files.fit_within(spark, map(unquote, paths), limit)
 
 
 def _join(
@@ -105,7 +106,7 @@ def _join_in_tiles(
     right = _spread(right, grids, keys, "_width", column).drop("_height", "_width")
     joined = _join(left, right, [*keys, "_tile"], how, match_nulls)
     if how == "left":
-        # A key with several columns does have right rows, so an empty tile is not a miss.
+        # A grid is wider than 1 only if its key has right rows, so an empty tile is not a miss.
         joined = joined.where("_width = 1 OR _strip IS NOT NULL")
     return joined.drop("_tile", "_width", "_strip")
 

@@ -91,5 +91,5 @@ def _panel(
 def dashboard_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the star schema of a folder of feeds in `target` and return all dashboard figures."""
     warehouse = Area(spark, target)
-    warehouse.replace(Delivery(spark, source).star()._asdict())
+    warehouse.replace(Delivery(spark, source).star_schema()._asdict())
     return Dashboard(warehouse).extract()

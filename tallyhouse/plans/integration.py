@@ -17,9 +17,8 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.catalog import Area
 from tallyhouse.sources.store import TableStore, store_table
-from tallyhouse.warehouse import star
+from tallyhouse.warehouse import star, views
 from tallyhouse.warehouse.delivery import Delivery
-from tallyhouse.warehouse.views import VIEWS
 
 
 def load_warehouse(
@@ -55,7 +54,7 @@ def load_warehouse(
 def publish_views(warehouse: Area) -> None:
     """Create or replace the three sales views over the warehouse's catalog tables."""
     names = {table: warehouse.name_of(table) for table in STAR_TABLES}
-    warehouse.create_views({view: text.format(**names) for view, text in VIEWS.items()})
+    warehouse.create_views(views.definitions(**names))
 
 
 def query_warehouse(warehouse: Area, statement: str) -> DataFrame:

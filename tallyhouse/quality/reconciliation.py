@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.functions.quoting import literal
 from tallyhouse.warehouse.delivery import Delivery
-from tallyhouse.warehouse.star import Star
+from tallyhouse.warehouse.star import Star, with_copies
 
 
 def reconcile(star: Star) -> DataFrame:
@@ -15,18 +15,20 @@ def reconcile(star: Star) -> DataFrame:
     A report's total is the fact total, less the dropped sales, plus the extra sales.
     """
     customers, products, sales = star
-    return _bridge(sales, customers, "customer_id", sales_by_customer="*").union(
-        _bridge(sales, products, "product_key", sales_by_product="*", sales_by_category="category")
+    on_customers = {"sales_by_customer": "sum(copies)"}
+    on_products = {"sales_by_product": "count(*)", "sales_by_category": "count(category)"}
+    return _bridge(sales, with_copies(customers), "customer_id", **on_customers).union(
+        _bridge(sales, products, "product_key", **on_products)
     )
 
 
 def _bridge(sales: DataFrame, dimension: DataFrame, key: str, **reports: str) -> DataFrame:
-    """One row per report that joins on `key`. Each names what a dimension row needs to count."""
+    """One row per report that joins on `key`. Each gives the count of a key's matches."""
     sold = sales.groupBy(key).agg(
         F.expr("count(*) AS lines"), F.expr(f"{money_sum('sales_amount')} AS amount")
     )
     matches = dimension.groupBy(key).agg(
-        *(F.expr(f"count({needed}) AS {report}") for report, needed in reports.items())
+        *(F.expr(f"{count} AS {report}") for report, count in reports.items())
     )
     rows = ", ".join(_figures(report) for report in reports)
     return sold.join(matches, key, "left").selectExpr(f"inline(array({rows}))")
@@ -48,4 +50,4 @@ def _figures(report: str) -> str:
 
 def report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Bridge each report's total to total sales, for the feeds in a folder."""
-    return reconcile(Delivery(spark, source).star())
+    return reconcile(Delivery(spark, source).star_schema(counted=True))

@@ -37,6 +37,11 @@ class Delivery:
         feeds = map(self.staged, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS))
         return star.customer_dimension(*feeds, self.rules)
 
+    def counted_customers(self) -> DataFrame:
+        """The customer dimension in the compact form that is enough for reports."""
+        feeds = map(self.staged, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS))
+        return star.counted_customers(*feeds, self.rules)
+
     def dim_products(self) -> DataFrame:
         """The rows of the product dimension."""
         return star.product_dimension(self.staged(PRODUCTS), self.staged(CATEGORIES), self.rules)
@@ -45,6 +50,7 @@ class Delivery:
         """The rows of the fact table."""
         return star.sales_fact(self.staged(SALES, extra_columns=extra_columns))
 
-    def star(self) -> star.Star:
-        """The rows of all three warehouse tables."""
-        return star.Star(self.dim_customers(), self.dim_products(), self.fact_sales())
+    def star_schema(self, *, counted: bool = False) -> star.Star:
+        """The rows of all three warehouse tables, optionally with `counted_customers`."""
+        customers = self.counted_customers() if counted else self.dim_customers()
+        return star.Star(customers, self.dim_products(), self.fact_sales())

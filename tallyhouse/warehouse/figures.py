@@ -12,7 +12,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.groups import count_known, stack, top_rows, with_share
 from tallyhouse.warehouse import views
-from tallyhouse.warehouse.star import Star
+from tallyhouse.warehouse.star import Star, with_copies
 
 TOP_COUNT = 10
 KPI_FIGURES = (
@@ -27,10 +27,11 @@ KPI_FIGURES = (
 def headline_figures(star: Star) -> DataFrame:
     """One row with the five key figures and their display labels."""
     total = f"coalesce({money.money_sum('sales_amount')}, 0) AS sales"
+    customers = with_copies(star.dim_customers)
     parts = stack(
         [
             star.fact_sales.selectExpr(total, "count(*) AS total_orders"),
-            star.dim_customers.selectExpr("count(*) AS total_customers"),
+            customers.selectExpr("coalesce(sum(copies), 0) AS total_customers"),
             star.dim_products.selectExpr("count(*) AS total_products"),
         ]
     )
@@ -76,14 +77,15 @@ def demographic_counts(
     customers: DataFrame, attributes: Sequence[str] = ("gender", "marital_status")
 ) -> DataFrame:
     """Count and share of each known value of some customer attributes, in one pass."""
-    values = customers.unpivot([], list(attributes), "attribute", "value")
-    counts = with_share(count_known(values, ["attribute", "value"]), "count", ["attribute"])
-    return counts.orderBy("attribute", F.desc("count"), "value")
+    values = with_copies(customers).unpivot("copies", list(attributes), "attribute", "value")
+    counts = count_known(values, ["attribute", "value"], weight="copies")
+    return with_share(counts, "count", ["attribute"]).orderBy("attribute", F.desc("count"), "value")
 
 
 def country_counts(customers: DataFrame) -> DataFrame:
     """Customer rows per known country as it is spelled, largest first."""
-    return count_known(customers, ["country"]).orderBy(F.desc("count"), "country")
+    counts = count_known(with_copies(customers), ["country"], weight="copies")
+    return counts.orderBy(F.desc("count"), "country")
 
 
 def subcategory_counts(products: DataFrame) -> DataFrame:

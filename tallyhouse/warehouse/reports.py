@@ -15,7 +15,7 @@ def sales_by_customer(spark: SparkSession, source: str) -> DataFrame:
     return _published(
         "vw_sales_by_customer",
         fact_sales=delivery.fact_sales(),
-        dim_customers=delivery.dim_customers(),
+        dim_customers=delivery.counted_customers(),
     )
 
 
@@ -51,7 +51,7 @@ def sales_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
     """Total sales, order lines, customers, products and sales per line, with display labels."""
-    return figures.headline_figures(Delivery(spark, source).star())
+    return figures.headline_figures(Delivery(spark, source).star_schema(counted=True))
 
 
 def sales_by_category(spark: SparkSession, source: str) -> DataFrame:
@@ -62,12 +62,12 @@ def sales_by_category(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_demographics(spark: SparkSession, source: str) -> DataFrame:
     """Customer counts and shares by gender and by marital status."""
-    return figures.demographic_counts(Delivery(spark, source).dim_customers())
+    return figures.demographic_counts(Delivery(spark, source).counted_customers())
 
 
 def country_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Customer counts by country."""
-    return figures.country_counts(Delivery(spark, source).dim_customers())
+    return figures.country_counts(Delivery(spark, source).counted_customers())
 
 
 def category_breakdown(spark: SparkSession, source: str) -> DataFrame:
@@ -78,7 +78,7 @@ def category_breakdown(spark: SparkSession, source: str) -> DataFrame:
 def top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The ten customers with the highest sales."""
     delivery = Delivery(spark, source)
-    return figures.best_customers(delivery.fact_sales(), delivery.dim_customers())
+    return figures.best_customers(delivery.fact_sales(), delivery.counted_customers())
 
 
 def top_products(spark: SparkSession, source: str) -> DataFrame:

@@ -5,9 +5,11 @@ once for each ERP row that it matches. `tallyhouse.masterdata` offers tables wit
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import category_key, strip_token
 from tallyhouse.operators.joins import join_all
@@ -79,6 +81,39 @@ def customer_dimension(
     return _renamed(with_countries(born, locations, rules, sizes_once_joined), CUSTOMER_LINEAGE)
 
 
+def counted_customers(
+    customers: DataFrame,
+    demographics: DataFrame,
+    locations: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The customer dimension for reports: no birth date, and repeats as a number of ``copies``.
+
+    A key that repeats in all three feeds, as the missing key does, has the product of its repeats
+    in the dimension. Here the ERP rows are counted before the joins, so those rows never exist.
+    """
+    counted = _sources(customers, CUSTOMER_LINEAGE)
+    options = {
+        "match_nulls": rules.match_null_keys,
+        "sizes": partial(key_sizes, customers, ["cst_key"]),
+    }
+    erp_groups = {
+        "births": keyed_demographics(demographics, rules).groupBy("cst_key"),
+        "places": keyed_locations(locations).groupBy("cst_key", "cntry"),
+    }
+    for name, groups in erp_groups.items():
+        erp_counts = groups.agg(F.expr(f"count(*) AS {name}"))
+        counted = join_all(counted, erp_counts, ["cst_key"], "left", **options)
+    copies = "coalesce(births, 1) * coalesce(places, 1) AS copies"
+    counted = counted.selectExpr("* EXCEPT (births, places)", copies)
+    return counted.withColumnsRenamed(CUSTOMER_LINEAGE)
+
+
+def with_copies(customers: DataFrame) -> DataFrame:
+    """Either form of the customer dimension, with the ``copies`` that each row stands for."""
+    return customers if "copies" in customers.columns else customers.selectExpr("*", "1 AS copies")
+
+
 def product_dimension(
     products: DataFrame, categories: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.text import full_name
+from tallyhouse.warehouse.star import with_copies
 
 SOLD_PER_CUSTOMER = f"""
     SELECT customer_id,
@@ -28,7 +29,7 @@ NAMED_CUSTOMER_TOTALS = """
            order_count * copies AS order_count,
            total_sales * copies AS total_sales
     FROM (
-        SELECT customer_id, first_name, last_name, country, count(*) AS copies
+        SELECT customer_id, first_name, last_name, country, sum(copies) AS copies
         FROM {dim_customers}
         GROUP BY ALL
     ) named
@@ -90,6 +91,17 @@ VIEWS = {
 }
 
 
+def definitions(dim_customers: str, dim_products: str, fact_sales: str) -> dict[str, str]:
+    """The text of each view, given the catalog names of the three tables."""
+    customers = f"(SELECT *, 1 AS copies FROM {dim_customers})"
+    return {
+        view: text.format(dim_customers=customers, dim_products=dim_products, fact_sales=fact_sales)
+        for view, text in VIEWS.items()
+    }
+
+
 def evaluate(statement: str, **tables: DataFrame) -> DataFrame:
     """Run one of this module's statements on DataFrames in place of catalog tables."""
+    if "dim_customers" in tables:
+        tables["dim_customers"] = with_copies(tables["dim_customers"])
     return next(iter(tables.values())).sparkSession.sql(statement, **tables)

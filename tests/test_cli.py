@@ -31,6 +31,12 @@ def test_sql_finds_the_warehouse_tables(spark, small_feeds, target, capsys):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_the_inventory_lists_all_nine_tables(spark, target, tmp_path):
+    assert main(["inventory", "--target", str(tmp_path)]) == 1
+    assert main(["inventory", *target, "--output", str(tmp_path / "tables")]) == 0
+    assert spark.read.parquet(str(tmp_path / "tables")).count() == 9
+
+
 def test_publishing_needs_a_named_database(spark, small_feeds, target):
     assert main(["publish", *target]) == 1
     database = Database.embedded(spark)

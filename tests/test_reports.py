@@ -91,3 +91,15 @@ def test_null_keys_can_be_kept_apart(spark, source):
 def test_one_key_piece_matches_no_category(spark, source):
     products = Delivery(spark, source, Rules(category_segments=1)).dim_products()
     assert tuples(products.select("category")) == [(None,)] * 3
+
+
+def test_reports_count_matches_that_are_too_many_to_list(spark, tmp_path):
+    keyless = write_feeds(
+        tmp_path / "folder with spaces",
+        cust_info=[(1, None, "Ada", "King")] * 10_000,
+        cust_az12=[(None, "1980-01-01")] * 10_000,
+        loc_a101=[(None, "Zed")] * 10_000,
+        sales_details=[("O1", "P", 1, None, None, None, 2.0)],
+    )
+    assert reports.kpi_summary(spark, keyless).first().total_customers == 10**12
+    assert reports.top_customers(spark, keyless).first() == (1, 1, "Ada King", "Zed", 10**12, 2e12)
