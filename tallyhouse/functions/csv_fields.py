@@ -14,6 +14,11 @@ _UNPADDED_WHOLE = literal(r"^-?[1-9][0-9]{0,17}(?:\.0+)?\z")
 _ZERO_FRACTION = literal(r"^[^.]*\.0* *\z")
 
 
+def without_mark(line: str) -> str:
+    """A file's first line without its byte order mark."""
+    return rf"regexp_replace({line}, r'^\x{{FEFF}}', '')"
+
+
 def is_well_quoted(line: str) -> str:
     """Whether a line is a complete record: no stray quote and no quote left open."""
     return f"""(NOT contains({line}, '"') OR {line} RLIKE {_LINE_FORM})"""

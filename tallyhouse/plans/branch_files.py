@@ -33,11 +33,10 @@ _IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
 def _header_names(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file whose first line is neither empty nor ill quoted."""
-    without_byte_order_mark = r"regexp_replace(line_text, r'^\x{FEFF}', '')"
     names = f"transform({csv_fields.split_fields('header')}, name -> {csv_fields.unquote('name')})"
     return (
         lines.where("line_no = 1")
-        .selectExpr("file_name", f"nullif({without_byte_order_mark}, '') AS header")
+        .selectExpr("file_name", f"nullif({csv_fields.without_mark('line_text')}, '') AS header")
         .selectExpr("file_name", f"{names} AS names")
     )
 

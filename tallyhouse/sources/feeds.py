@@ -14,19 +14,8 @@ from tallyhouse.functions.missing import has_value, or_fail
 from tallyhouse.functions.quoting import identifier, schema_text
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import Feed, Kind
-from tallyhouse.session import size_setting
 from tallyhouse.sources import files
-
-# A doubled quote is the only escape. With enforceSchema off, a part file whose header differs from
-# the others fails the load instead of being bound by position.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "enforceSchema": False,
-}
-
-_UNEVEN_RECORD = "_uneven_record"
+from tallyhouse.sources.csv_files import read_csv
 
 
 def locate_feeds(spark: SparkSession, folders: Mapping[Feed, str]) -> dict[Feed, str]:
@@ -62,7 +51,7 @@ def read_feed(
     With `extra_columns`, columns that the feed does not declare follow the declared ones.
     """
     if is_csv(path):
-        rows = typed_fields(_declared_first(_read_csv(spark, path), path, feed), feed, rules)
+        rows = typed_fields(_declared_first(read_csv(spark, path), path, feed), feed, rules)
         return rows if extra_columns else rows.select(*feed.columns)
     if extra_columns:
         return _declared_first(spark.read.parquet(path), path, feed)
@@ -78,34 +67,6 @@ def _declared_first(rows: DataFrame, path: str, feed: Feed) -> DataFrame:
     return rows.selectExpr(*declared, *delivered.values())
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text. A short record is filled with nulls; an over-long one fails the job."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=not _should_split(spark, path))
-    header = reader.csv(path).columns
-    records = reader.csv(
-        path,
-        schema=schema_text(dict.fromkeys([*header, _UNEVEN_RECORD], "string")),
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-    )
-    record = rf"trim(TRAILING '\r\n' FROM {_UNEVEN_RECORD})"
-    too_long = f"array_size({csv_fields.split_fields(record)}) > {len(header)}"
-    failure = f"raise_error(concat('more fields than the header has: ', {record}))"
-    return records.where(f"CASE WHEN {too_long} THEN {failure} ELSE true END").drop(_UNEVEN_RECORD)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and cutting it at line ends is safe.
-
-    Quoted text may hold line breaks, and a file with such records can only be read from its start.
-    """
-    task_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if files.fit_within(spark, [path], task_bytes):
-        return False
-    if spark.read.format("binaryFile").load(path).where(f"length > {task_bytes}").isEmpty():
-        return False
-    return spark.read.text(path).where(f"NOT {csv_fields.is_well_quoted('value')}").isEmpty()
-
-
 def typed_fields(fields: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """CSV text converted to the feed's delivered types. An unreadable number fails the job."""
     return fields.selectExpr(

@@ -18,15 +18,16 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return number_lines(spark, files.child(folder, name))
 
 
-def number_lines(spark: SparkSession, path: str) -> DataFrame:
+def number_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """The lines of the text files in a folder, numbered from 1 in each file.
 
     A large file is read in blocks by many tasks. Each counts within its block, and only the line
-    counts of the blocks are brought together to learn where each block starts.
+    counts of the blocks are brought together to learn where each block starts. Without a
+    `separator`, any of the usual line endings ends a line.
     """
     block = ["file_name", "block_start"]
     lines = scratch_table(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, lineSep=separator).selectExpr(
             "_metadata.file_name AS file_name",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS serial",

@@ -11,7 +11,8 @@ from tallyhouse.functions.quoting import schema_text
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import Feed
 from tallyhouse.session import settings
-from tallyhouse.sources.feeds import CSV_OPTIONS, typed_fields
+from tallyhouse.sources.csv_files import CSV_OPTIONS
+from tallyhouse.sources.feeds import typed_fields
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.cleaning import clean
 

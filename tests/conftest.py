@@ -7,10 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import joins, skew
-from tallyhouse.session import settings
 from tests.odd_rows import odd_tables
-from tests.support import write_feeds
+from tests.support import as_if_huge, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -49,10 +47,6 @@ def empty_feeds(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def tiled(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make a few rows behave like huge tables: nothing is broadcast and heavy keys are split."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(skew, "HEAVY_ROWS", 8)
-    monkeypatch.setattr(joins, "ROWS_PER_TILE", 3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def tiled(spark: SparkSession) -> Iterator[None]:
+    with as_if_huge(spark):
         yield

@@ -2,9 +2,11 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import compress
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.crosscheck import expand
+from tallyhouse.operators import joins, skew
 from tallyhouse.schemas import CUSTOMER_UPDATES, FEEDS, NEXT_PRODUCTS, SALES_UPDATES, STAR_TABLES
+from tallyhouse.session import settings
 
 _LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 _TABLES = {
@@ -119,3 +123,14 @@ def _same(found: object, wanted: object) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return type(found) is type(wanted) and found == wanted
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows behave like huge tables: nothing is broadcast and heavy keys are split."""
+    with (
+        patch.multiple(skew, SAMPLE_FRACTION=0.5, HEAVY_ROWS=8),
+        patch.multiple(joins, ROWS_PER_TILE=3),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield

@@ -13,7 +13,10 @@ from tallyhouse.sources.lines import read_lines
 from tallyhouse.warehouse.delivery import Delivery
 from tests.support import assert_same_rows
 
-SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "2000"}
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "2000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def deliver(spark, folder, feed, content):
@@ -35,12 +38,13 @@ def test_any_mix_of_special_characters_survives(spark, tmp_path):
     assert_same_rows(rows, [("K", text) for text in texts])
 
 
-def test_part_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
+@pytest.mark.parametrize("records", [1, 1000])
+def test_part_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path, records):
     folder = tmp_path / LOCATIONS.file_name
     folder.mkdir()
-    (folder / "one.csv").write_text("cid,cntry\nK1,A\n")
+    (folder / "one.csv").write_text("cid,cntry\n" + 'K1,"A\nB"\n' * records)
     (folder / "two.csv").write_text("cntry,cid\nB,K2\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with settings(spark, SMALL_TASKS), pytest.raises(Exception, match="header does not conform"):
         Delivery(spark, str(tmp_path)).raw(LOCATIONS).collect()
 
 
@@ -69,13 +73,24 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         locate_feeds(spark, dict.fromkeys(ERP_FEEDS, delivery.folder))
 
 
-@pytest.mark.parametrize(("country", "is_split"), [("A, B", True), ("A\nB", False)])
-def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, country, is_split):
-    content = "cid,cntry\n" + "".join(f'K{number},"{country}"\n' for number in range(1000))
+@pytest.mark.parametrize(
+    ("field", "country", "ending", "is_split"),
+    [
+        ('"A, B"', "A, B", "\n", True),
+        ('"A\n\n""B"",\r\nC"', 'A\n\n"B",\r\nC', "\n", True),
+        ('"A\nB"', "A\nB", "\r\n", True),
+        ('12" wide', '12" wide', "\n", False),
+    ],
+)
+def test_a_large_file_is_read_in_parallel(spark, tmp_path, field, country, ending, is_split):
+    header = '\N{BYTE ORDER MARK}"CID",cntry'
+    records = [f"K{number},{field if number % 3 else 'plain'}" for number in range(1000)]
+    expected = [(f"K{number}", country if number % 3 else "plain") for number in range(1000)]
+    delivery = deliver(spark, tmp_path, LOCATIONS, ending.join([header, *records, "", "short", ""]))
     with settings(spark, SMALL_TASKS):
-        rows = deliver(spark, tmp_path, LOCATIONS, content).raw(LOCATIONS)
-        assert_same_rows(rows, [(f"K{number}", country) for number in range(1000)])
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        rows = delivery.raw(LOCATIONS)
+        assert_same_rows(rows, [*expected, ("short", None)])
+        assert (rows.rdd.getNumPartitions() > 2) == is_split
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
