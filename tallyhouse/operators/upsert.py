@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.groups import greatest_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.partitioned import in_partitions
-from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.sources.scratch import Workspace, checkpoint
 
 # Of two records with one key, the one that is greater in these columns is the newer.
 VERSION = ("extracted_at", "update_id")
@@ -49,6 +49,7 @@ def find_changes(
     updates: DataFrame,
     keys: Sequence[str],
     partition: str,
+    workspace: Workspace,
     measures: Sequence[str] = (),
 ) -> Changes:
     """Let the newest update of each key replace all stored rows of that key.
@@ -58,18 +59,16 @@ def find_changes(
     Of the table, only keys, versions and the `measures` wanted of removed rows are read.
     """
     version = f"struct({', '.join(VERSION)})"
-    winners = scratch_table(greatest_per_key(updates, keys, VERSION))
+    winners = workspace.table("winners", greatest_per_key(updates, keys, VERSION))
     narrow = stored.select(*keys, *VERSION, partition, *measures)
     matched = checkpoint(lookup(narrow, winners.select(*keys), keys, "semi"))
     present = matched.groupBy(*keys).agg(
         F.expr(f"max({version}) AS stored_version"),
         F.expr(f"collect_set({partition}) AS stored_in"),
     )
-    effective = scratch_table(
-        winners.join(present, list(keys), "left").where(
-            f"stored_in IS NULL OR {version} > stored_version"
-        )
-    )
+    is_newer = f"stored_in IS NULL OR {version} > stored_version"
+    compared = winners.join(present, list(keys), "left")
+    effective = workspace.table("effective", compared.where(is_newer))
     touched = f"concat(array({partition}), coalesce(stored_in, array()))"
     partitions, inserted, replaced = (
         effective.selectExpr("stored_in IS NULL AS is_new", f"posexplode({touched})")

@@ -8,7 +8,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, FACT_COLUMNS, SALES_
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
 from tallyhouse.warehouse.star import sales_fact
@@ -57,6 +58,10 @@ class MergedTable(ABC):
         self.table = PartitionedTable(store, self.name, self.partition)
         self._quarantine_path = store.path(f"{self.name}_rejects")
 
+    @cached_property
+    def _workspace(self) -> Workspace:
+        return Workspace(self.store.spark)
+
     def read(self) -> DataFrame:
         """The rows, with the ``update_id`` and ``extracted_at`` of those that were updated."""
         return self.table.read().drop(self.partition)
@@ -77,8 +82,10 @@ class MergedTable(ABC):
 
     def _apply(self, accepted: DataFrame) -> Changes:
         self.table.finish_pending()
-        updates = self._as_rows(accepted)
-        changes = find_changes(self.table.read(), updates, self.keys, self.partition, self.measures)
+        stored, updates = self.table.read(), self._as_rows(accepted)
+        changes = find_changes(
+            stored, updates, self.keys, self.partition, self._workspace, self.measures
+        )
         if changes.partitions:
             derived = self._derived_tables(changes)
             self.table.replace_partitions(changes.partitions, changes.merged(), derived)
