@@ -60,7 +60,7 @@ def drill_down(sales: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
-    """The drill-down cube of the delivered sales."""
+    """Sales and buyers by year, country and category with all subtotals, to drill down."""
     delivery = Delivery(spark, source)
     sales = delivery.fact_sales().select("product_key", "customer_id", "order_date", "sales_amount")
     return drill_down(with_category(sales, delivery), master_attributes(delivery, "country"))

@@ -84,7 +84,10 @@ def rolling_buyers(sketches: DataFrame, months: int) -> DataFrame:
 def approx_rolling_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Store ``buyer_sketches`` in `target`; return each category's monthly and yearly buyers."""
+    """Each category's distinct buyers per month and over the twelve months up to it, within 5%.
+
+    Both come from the monthly summaries that are stored as ``buyer_sketches`` in `target`.
+    """
     delivery = Delivery(spark, source)
     sales = delivery.fact_sales().select("product_key", "customer_id", "order_date")
     sketches = buyer_sketches(with_category(sales, delivery, "inner"))

@@ -117,7 +117,7 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 
 
 def product_abc(spark: SparkSession, source: str) -> DataFrame:
-    """The ABC classes of all products in the delivered sales."""
+    """Class all sold products A, B or C, to show the few that make most of the sales."""
     return abc_classes(Delivery(spark, source).fact_sales())
 
 

@@ -62,7 +62,10 @@ def master_attributes(delivery: Delivery, *attributes: str) -> DataFrame:
 
 
 def customer_master(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the table ``customer_master`` in `target` and return its rows."""
+    """One row per customer id, from its latest CRM record, so that joins never multiply sales.
+
+    Replaces ``customer_master`` in `target` and returns its rows.
+    """
     attributes = [name for name in _SOURCES if name != "customer_id"]
     master = master_attributes(Delivery(spark, source), *attributes)
     return store_table(master, "customer_master", target)

@@ -53,7 +53,10 @@ def _delivered_versions(delivery: Delivery) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the table ``customer_history`` in `target` and return its rows."""
+    """Each customer's names and marital status over time, as versions with their periods.
+
+    Replaces ``customer_history`` in `target` and returns its rows.
+    """
     return store_table(_delivered_versions(Delivery(spark, source)), "customer_history", target)
 
 

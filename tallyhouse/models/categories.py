@@ -48,7 +48,10 @@ def accuracy(products: DataFrame, model: PipelineModel) -> float | None:
 def product_category_model(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Each named product key with its known and its predicted category. Stores the model."""
+    """Propose a category for every product from its name, beside the category that is known.
+
+    Stores the model in `target` and logs its accuracy on products held out from training.
+    """
     products = checkpoint(
         Delivery(spark, source)
         .dim_products()

@@ -142,7 +142,10 @@ def count_hits(recommendations: DataFrame, later_purchases: DataFrame) -> int:
 def product_recommendations(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
-    """Learn from the purchases before the cutoff; store ``recommendations`` and return them."""
+    """Five new products for each customer, learned from the purchases before the cutoff.
+
+    Stores them as ``recommendations`` in `target` and logs how many were bought afterwards.
+    """
     sales = Delivery(spark, source).fact_sales()
     purchases = sales.where("customer_id IS NOT NULL AND product_key IS NOT NULL")
     earlier = f"order_date < {day_literal(cutoff)}"

@@ -75,7 +75,7 @@ def _declared_width(name: str, kind: Kind) -> str:
 
 
 def feed_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every column of the six feeds."""
+    """Count the missing, distinct, padded and over-long values in every column of the feeds."""
     delivery = Delivery(spark, source)
     return stack(profile_columns(delivery.raw(feed), feed) for feed in FEEDS)
 

@@ -39,7 +39,10 @@ def split_sales(sales: DataFrame, store: TableStore) -> dict[str, int]:
 
 
 def sales_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split the delivered order lines into two tables in `target`; return the quarantined ones."""
+    """The order lines that break a business rule, each with all the rules that it breaks.
+
+    Stores them and the accepted lines as two tables in `target`.
+    """
     store = TableStore(spark, target)
     split_sales(Delivery(spark, source).fact_sales(), store)
     return store.read("sales_quarantined")

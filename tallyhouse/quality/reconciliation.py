@@ -49,5 +49,5 @@ def _figures(report: str) -> str:
 
 
 def report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Bridge each report's total to total sales, for the feeds in a folder."""
+    """Explain the gap between each report's total and total sales: dropped and repeated lines."""
     return reconcile(Delivery(spark, source).star_schema(counted=True))

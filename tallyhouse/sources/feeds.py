@@ -48,7 +48,8 @@ def read_feed(
 ) -> DataFrame:
     """A feed's rows as delivered, with columns bound by name in any order and any case.
 
-    With `extra_columns`, columns that the feed does not declare follow the declared ones.
+    With `extra_columns`, columns that the feed does not declare follow the declared ones. Without,
+    Parquet files are not inspected beforehand, and a column that they lack reads as null.
     """
     if is_csv(path):
         rows = typed_fields(_declared_first(read_csv(spark, path), path, feed), feed, rules)

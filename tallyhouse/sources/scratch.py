@@ -42,13 +42,14 @@ class Workspace:
     """Named scratch tables. A job that repeats reuses the names, so that they do not pile up."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = scratch_folder(spark)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in place of the last ones of that name, and return them as read back."""
         path = files.child(self._folder, name)
         rows.write.mode("overwrite").parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

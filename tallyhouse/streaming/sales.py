@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.schemas import SALES, SALES_UPDATES
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import Inbox, appending, republishing, start
 from tallyhouse.warehouse import views
@@ -34,12 +34,13 @@ def track_top_customers(inbox: Inbox, warehouse: TableStore, store: TableStore)
     """Keep the table ``top_customers`` current, against the warehouse's customer dimension.
 
     Refunds can push a customer off the list, so the state holds a total for every customer id.
-    The dimension is joined with these totals and never with single order lines.
+    The dimension is joined with these totals and never with single order lines. They are stored
+    first, so that the join is an ordinary batch query, which adaptive execution can balance.
     """
+    workspace = Workspace(store.spark)
 
     def top_ten(sold: DataFrame) -> DataFrame:
-        customers = TableStore(sold.sparkSession, warehouse.folder).read("dim_customers")
-        return rank_customers(checkpoint(sold), customers)
+        return rank_customers(workspace.table("sold", sold), warehouse.read("dim_customers"))
 
     sales = sales_fact(inbox.staged(store.spark, SALES))
     totals = views.evaluate(views.SOLD_PER_CUSTOMER, fact_sales=sales)
