@@ -56,7 +56,8 @@ def find_changes(
 
     Stored rows remember their version, null if no update has touched them, and give way only to a
     newer one. So updates may come twice and in any order, within a batch or across batches.
-    Of the table, only keys, versions and the `measures` wanted of removed rows are read.
+    Of the table, only keys, versions and the `measures` wanted of removed rows are read, and the
+    only sets that are collected are sets of its partitions.
     """
     version = f"struct({', '.join(VERSION)})"
     winners = workspace.table("winners", greatest_per_key(updates, keys, VERSION))

@@ -1,4 +1,4 @@
--- Every value of the six feeds as text, null if missing. A column of an empty feed has a null row_no.
+-- Every value of the six feeds as text, null if missing. An empty feed has a null row_no.
 WITH feeds(table_name, names) AS (
     VALUES
     ('cust_info', [
@@ -18,7 +18,9 @@ WITH feeds(table_name, names) AS (
 ), feed_rows(table_name, cells) AS (
     SELECT 'cust_info', [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM cust_info)
     UNION ALL SELECT 'prd_info', [*COLUMNS(*)] FROM (
-        SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (prd_cost + 0.0 AS prd_cost) FROM prd_info)
+        SELECT COLUMNS(*)::VARCHAR FROM (
+            SELECT * REPLACE (prd_cost + 0.0 AS prd_cost) FROM prd_info
+        )
     )
     UNION ALL SELECT 'sales_details', [*COLUMNS(*)] FROM (
         SELECT COLUMNS(*)::VARCHAR FROM (

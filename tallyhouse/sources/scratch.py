@@ -32,9 +32,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, and cut their lineage."""
-    context = rows.sparkSession.sparkContext
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
