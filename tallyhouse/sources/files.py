@@ -39,13 +39,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new, unique name. It is removed when the application ends."""
-    path = child(parent, f"{label}_{uuid.uuid4().hex}")
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it is there."""
     system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+class TemporaryFolder:
+    """A new folder with a unique name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = child(parent, f"{label}_{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def fit_within(spark: SparkSession, paths: Iterable[str], limit: int) -> bool:
@@ -94,10 +110,6 @@ class Journal:
         """Write an entry; fails if another job has taken its number."""
         system, draft = _resolve(self._spark, child(self._folder, f"{uuid.uuid4().hex}.draft"))
         _, entry = _resolve(self._spark, child(self._folder, f"{number:012d}.json"))
-        stream = system.create(draft)
-        try:
-            stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, draft.toString(), json.dumps(content, indent=1).encode())
         if system.exists(entry) or not system.rename(draft, entry):
             raise WarehouseError(f"another job is writing to {self._folder}")

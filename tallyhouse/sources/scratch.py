@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise WarehouseError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), "tallyhouse")
+    return files.TemporaryFolder(spark, shared_folder(spark), "tallyhouse").path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,15 +40,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """Named scratch tables. A job that repeats reuses the names, so that they do not pile up."""
+    """Named scratch tables. A job that repeats reuses the names, so that they do not pile up.
+
+    The tables last as long as the application or, in a ``with`` statement, as long as its block.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = scratch_folder(spark)
+        self._folder = files.TemporaryFolder(spark, shared_folder(spark), "tallyhouse")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in place of the last ones of that name, and return them as read back."""
-        path = files.child(self._folder, name)
+        path = files.child(self._folder.path, name)
         rows.write.mode("overwrite").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
