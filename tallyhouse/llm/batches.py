@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.shipping import ship_library
 from tallyhouse.llm.tables import conforming
 from tallyhouse.operators.groups import stack
+from tallyhouse.session import shuffle_partitions
 
 BATCH_BYTES = 8 << 20
 # A small table is still spread over this many batches, as long as each gets 1/16 of the size.
@@ -57,9 +58,14 @@ class Batches:
         self.count = math.ceil(max(filled, min(16 * filled, spread)))
         # The count salts the hash, so that a table that was dealt before is dealt evenly again.
         batch = F.pmod(F.xxhash64(F.lit(self.count), *keys), F.lit(self.count))
-        self._grouped = rows.withColumn("batch", batch).groupBy("batch")
+        self._tasks = min(self.count, 4 * shuffle_partitions(rows.sparkSession))
+        self._grouped = self._deal(rows.withColumn("batch", batch.cast("int")), "batch")
         self._arrange = partial(_arrange, keys=list(keys), unique=unique)
 
+    def _deal(self, rows: DataFrame, number: str) -> GroupedData:
+        """Give numbered groups to the tasks in turn. Hashing would pile several on some tasks."""
+        return rows.repartitionById(self._tasks, number).groupBy(number)
+
     def map(self, function: Callable[[pa.Table], dict], schema: str) -> DataFrame:
         """The rows whose columns `function` makes from each batch."""
         arrange, conform = self._arrange, conforming(schema)
@@ -82,12 +88,12 @@ class Batches:
         Returns:
             The answers, to be stored and then passed to `map_with`.
         """
-        blocks = "batch long, part long, size long"
+        blocks = "batch int, part int, size long"
         packed = "".join(f", {name} binary" for name in fields)
         questions = self.map(partial(_cut, ask, fields, self.count), blocks + packed)
-        schema = "batch long, part long, answers binary"
+        schema = "batch int, part int, answers binary"
         conform = conforming(schema)
-        return questions.groupBy("part").applyInArrow(
+        return self._deal(questions, "part").applyInArrow(
             lambda rows: conform(_reply(answer, fields, rows)), schema
         )
 
@@ -114,7 +120,7 @@ class Batches:
             return conform(function(arrange(rows), *numbers))
 
         blocks = stack(answers[topic].withColumn("topic", F.lit(topic)) for topic in topics)
-        return self._grouped.cogroup(blocks.groupBy("batch")).applyInArrow(apply, schema)
+        return self._grouped.cogroup(self._deal(blocks, "batch")).applyInArrow(apply, schema)
 
 
 def home(answers: np.ndarray) -> np.ndarray:
@@ -150,7 +156,7 @@ def _cut(ask: Callable, fields: Mapping[str, DTypeLike], part_count: int, rows:
 def _reply(answer: Callable, fields: Mapping[str, DTypeLike], blocks: pa.Table) -> dict:
     sizes = blocks["size"].to_numpy()
     columns = {name: arrays.from_binary(blocks[name], kind)[0] for name, kind in fields.items()}
-    answers = answer(batch=np.repeat(blocks["batch"].to_numpy(), sizes), **columns)
+    answers = answer(batch=np.repeat(blocks["batch"].to_numpy().astype(np.int64), sizes), **columns)
     packed = arrays.to_binary(answers.astype(np.int64, copy=False), arrays.offsets_of(sizes))
     return {"batch": blocks["batch"], "part": blocks["part"], "answers": packed}
 
