@@ -1,23 +1,33 @@
 """Token ids from a byte-level BPE tokenizer, which sees each distinct word only once."""
 
+import codecs
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.tables import text_slices
-from tallyhouse.llm.text import NEWLINE, SPACE, strings
+from tallyhouse.llm.text import NEWLINE, SPACE
 
-# The memory that one worker spends on words and their ids before it forgets the newer half.
-MEMO_BYTES = 48 << 20
+# The memory that one worker spends on remembering words and their ids.
+MEMO_BYTES = 12 << 20
 
 # The first bytes of all white space beyond ASCII, such as U+00A0, U+1680, U+2003 and U+3000.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _OPENS_VISIBLE = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
-_BYTES_PER_CALL = 64 << 10
+_SLICE_BYTES = 4 << 20
+
+# A word of Latin-1 letters, which the tokenizer would hand to its model in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# The model spells a visible byte as its Latin-1 character, and the others as U+0100 and on.
+_HIDDEN_BYTES = (byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable())
+_STAND_INS = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
+_SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 
 
 def check_definition(definition: str) -> None:
@@ -42,48 +52,60 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._memo_bytes = memo_bytes
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
+        parts = [self._encode_slice(texts[part]) for part in text_slices(texts, _SLICE_BYTES)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, arrays.offsets_of(counts)
+
+    def _encode_slice(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.from_binary(texts.fill_null(""), np.uint8)
         cuts = _safe_cuts(data, offsets)
         ids = self._look_up(arrays.to_binary(data, cuts))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        ids_before = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return ids.values.to_numpy(), np.diff(ids_before)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        while self._words.nbytes + self._ids.nbytes > self._memo_bytes:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        if (size := self._words.nbytes + self._ids.nbytes) > self._memo_bytes:
+            # Frequent words were met early, so the oldest are the ones worth keeping.
+            kept = len(self._words) * self._memo_bytes // size
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = encoded.dictionary[known:]
-        found = [self._tokenize(new[part]) for part in text_slices(new, _BYTES_PER_CALL)]
-        self._words, self._ids = encoded.dictionary, pa.concat_arrays([self._ids, *found])
+        new = map(self._tokenize, encoded.dictionary[known:].to_numpy(zero_copy_only=False))
+        self._ids = pa.concat_arrays([self._ids, pa.array(new, self._ids.type)])
+        self._words = encoded.dictionary
         return self._ids.take(encoded.indices[known:])
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(strings(words), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _tokenize(self, word: bytes) -> list[int]:
+        if _PLAIN_WORD.fullmatch(word):
+            spelled, _ = codecs.charmap_decode(word, "strict", _SPELLING)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """The encoder of this process, whose memo serves one task after the other."""
-    return Encoder(definition)
+def worker_encoder(definition: Broadcast) -> Encoder:
+    """The encoder of this process, whose memo serves one task of a job after the other."""
+    return Encoder(definition.value)
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places that no token spans and that do not change how the text around them is split.
 
-    These are the ends of texts, a space before a visible character, and a line feed after one.
+    These are the ends of texts, a space before a visible character, a line feed after one, and a
+    comma or full stop after a letter.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
     is_cut[: len(before)] = (before == SPACE) & _OPENS_VISIBLE[after]
     is_cut[1 : len(data)] |= (after == NEWLINE) & (before > SPACE) & (before <= ord("~"))
+    is_stop = (after == ord(",")) | (after == ord("."))
+    is_cut[1 : len(data)] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

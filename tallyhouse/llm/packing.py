@@ -149,7 +149,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
 
 
 def _pack_stream(definition: Broadcast, capacity: int, end_id: int, documents: pa.Table) -> dict:
-    ids, offsets = byte_pairs.worker_encoder(definition.value).encode(documents["text"])
+    ids, offsets = byte_pairs.worker_encoder(definition).encode(documents["text"])
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     doc_tokens = np.diff(offsets) + 1
 
