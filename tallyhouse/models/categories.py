@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +17,15 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "product_category_model"
 HELD_OUT_SHARE = 0.1
+# Words are hashed into slots, so no vocabulary has to be gathered and no word is left out.
+WORD_SLOTS = 1 << 18
+# Smoothing credits each category with so many further words, spread over all slots.
+UNSEEN_WORDS = 500
 
 # Going through upper case also folds letters that have no single capital.
 _FOLDED_NAME = "lower(upper(product_name))"
 _SEPARATORS = literal(r"[^\p{L}\p{N}]+")
-# The leading space gives every name the empty word, so the vocabulary is never empty.
-_WORDS = f"SELECT *, split(concat(' ', {_FOLDED_NAME}), {_SEPARATORS}) AS words FROM __THIS__"
+_WORDS = f"SELECT *, split({_FOLDED_NAME}, {_SEPARATORS}) AS words FROM __THIS__"
 # Products of one name fall on one side, so no held-out name has been seen in training.
 _IS_HELD_OUT = f"xxhash64({_FOLDED_NAME}) / pow(2, 64) + 0.5D < {HELD_OUT_SHARE}"
 
@@ -32,8 +35,8 @@ def learn_categories(products: DataFrame) -> PipelineModel:
     labels = StringIndexer(inputCol="known_category", outputCol="label").fit(products)
     stages = [
         SQLTransformer(statement=_WORDS),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.5),
+        HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=WORD_SLOTS),
+        NaiveBayes(smoothing=UNSEEN_WORDS / WORD_SLOTS),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(products))

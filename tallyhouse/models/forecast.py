@@ -1,6 +1,6 @@
 """Each category's monthly sales half a year ahead, as trend times season.
 
-The history is cut into years of twelve months that end at the cutoff. A straight line through a
+The history is cut into years of twelve months that end at the cutoff. A weighted line through a
 category's yearly totals gives the coming year's total, and each month gets its usual share of it.
 """
 
@@ -19,16 +19,17 @@ from tallyhouse.warehouse.delivery import Delivery
 
 log = logging.getLogger(__name__)
 
-# A year with sales in fewer months, such as a category's first or one of a mistyped date, would
-# distort both trend and season.
-MONTHS_OF_A_FULL_YEAR = 10
+# The weight that a year keeps for each year of its age.
+YEARLY_DECAY = 0.8
+# A trend is damped unless the weighted years are spread at least this widely, as two full ones are.
+FULL_SPREAD = 0.3
 
 
 def forecast_months(sales: DataFrame, cutoff: date, months: int = HOLDOUT_MONTHS) -> DataFrame:
     """Forecast, actual and ``flat_sales`` for up to twelve months from the cutoff's month on.
 
-    ``flat_sales``, a twelfth of the last year, is the yardstick, and the forecast of a ``category``
-    without a full year. Sales from the cutoff's month on affect only the actual figures.
+    ``flat_sales``, a twelfth of the last year, is the yardstick, and the forecast for a season
+    that a ``category`` has not lived through. Later sales affect only the actual figures.
     """
     first_month = day_literal(cutoff.replace(day=1))
     monthly = checkpoint(
@@ -55,25 +56,56 @@ def _outlook(history: DataFrame, months: int) -> DataFrame:
 
     Months and years count from the cutoff, so the coming year is the trend line's intercept.
     """
+    shares = ", ".join(
+        f"IF(min(first_month) <= {step - 12} AND sum(weight * total) > 0, "
+        f"try_divide(sum(weight * by_season[{step}]), sum(weight * total)), NULL)"
+        for step in range(months)
+    )
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(weight * {value}), sum(weight))"
+
+    def with_year(value: str) -> str:
+        return f"(sum(weight * year * {value}) - sum(weight * year) * {mean(value)})"
+
+    slope = f"{with_year('total')} / greatest({with_year('year')}, {FULL_SPREAD})"
+    return (
+        _weighted_years(history, months)
+        .groupBy("category")
+        .agg(
+            F.expr(f"greatest({mean('total')} - {slope} * {mean('year')}, 0) AS coming_year"),
+            F.expr(f"array({shares}) AS shares"),
+            F.expr("sum(IF(year = -1, total, 0)) / 12 AS flat_sales"),
+        )
+    )
 
-    def of_full_years(aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE is_full)"
+
+def _weighted_years(history: DataFrame, months: int) -> DataFrame:
+    """Every year of a category from its first sale on, empty ones included, with its ``weight``.
+
+    A year weighs as much as the category had by then reached of its best year, in sales and, far
+    more steeply, in months with sales. So a mistyped date or a part of a first year counts little,
+    while a short season counts fully, and so does a year in which sales have ceased.
+    """
+
+    def reached(measure: str) -> str:
+        best = f"max(greatest({measure}, 0)) OVER (PARTITION BY category"
+        return f"try_divide({best} ORDER BY year), {best}))"
 
     by_season = ", ".join(f"sum(IF(pmod(month, 12) = {step}, sales, 0))" for step in range(months))
-    years = history.groupBy("category", F.expr("floor(month / 12) AS year")).agg(
+    sold = history.groupBy("category", F.expr("floor(month / 12) AS year")).agg(
         F.expr("sum(sales) AS total"),
+        F.expr("count(*) AS active"),
         F.expr(f"array({by_season}) AS by_season"),
-        F.expr(f"count(*) >= {MONTHS_OF_A_FULL_YEAR} AND sum(sales) > 0 AS is_full"),
     )
-    shares = ", ".join(
-        f"{of_full_years(f'sum(by_season[{step}])')} / {of_full_years('sum(total)')}"
-        for step in range(months)
-    )
-    trend, level = of_full_years("regr_intercept(total, year)"), of_full_years("avg(total)")
-    return years.groupBy("category").agg(
-        F.expr(f"greatest(coalesce({trend}, {level}), 0) AS coming_year"),
-        F.expr(f"array({shares}) AS shares"),
-        F.expr("sum(IF(year = -1, total, 0)) / 12 AS flat_sales"),
+    weight = f"{reached('total')} * pow({reached('active')}, 4) * pow({YEARLY_DECAY}, -1 - year)"
+    return (
+        history.groupBy("category")
+        .agg(F.expr("min(month) AS first_month"))
+        .selectExpr("*", "explode(sequence(floor(first_month / 12), -1)) AS year")
+        .join(sold, ["category", "year"], "left")
+        .fillna(0, ["total", "active"])
+        .selectExpr("*", f"{weight} AS weight")
     )
 
 

@@ -103,8 +103,10 @@ def test_the_forecast_continues_trend_and_season(spark):
     rows += [("unborn", date(2024, 1, 1), 1.0)]
     sales = table(spark, rows, category="string", order_date="date", sales_amount="double")
     found = forecast.forecast_months(sales, date(2024, 1, 1), months=2)
+    # The stray sale of 1700 keeps a tiny weight, so figures are compared to the cent.
+    to_cent = "round(forecast_sales, 2)"
     assert_same_rows(
-        found.selectExpr("category", "month(month_start)", "forecast_sales", "actual_sales"),
+        found.selectExpr("category", "month(month_start)", to_cent, "actual_sales"),
         [
             *[("steady", 1, 4.0, 0.0), ("steady", 2, 8.0, 7.0)],
             *[("young", 1, 2.0, 0.0), ("young", 2, 2.0, 0.0)],
@@ -128,6 +130,25 @@ def test_held_out_sales_do_not_affect_predictions(spark, odd_feeds, tmp_path, jo
     assert_same_rows(job(spark, odd_feeds).drop(outcome), blind.dropna())
 
 
+@pytest.mark.parametrize("first_month", [1, 4, 10])
+def test_a_short_season_keeps_its_peak(spark, first_month):
+    usual = {month: 900.0 if month == 12 else 10.0 for month in range(first_month, 13)}
+    days = [date(year, month, 1) for year in range(2020, 2025) for month in usual]
+    rows = [("gifts", day, usual[day.month]) for day in days if day >= date(2020, 7, 1)]
+    sales = table(spark, rows, category="string", order_date="date", sales_amount="double")
+    found = forecast.forecast_months(sales, date(2024, 7, 1))
+    expected = [(month, usual.get(month, 0.0)) for month in range(7, 13)]
+    assert_same_rows(found.selectExpr("month(month_start)", "forecast_sales"), expected)
+
+
+def test_a_rare_word_counts_in_a_huge_vocabulary(spark):
+    common = "array_join(transform(sequence(id * 1000, id * 1000 + 999), n -> string(n)), ' ')"
+    filler = spark.range(270).selectExpr(f"{common} AS product_name", "'Common' AS known_category")
+    rare = table(spark, [("zither", "Music")], product_name="string", known_category="string")
+    model = categories.learn_categories(filler.union(filler).union(rare))
+    assert model.transform(rare).first().features.numNonzeros() == 1
+
+
 def test_categories_are_learned_from_names_alone(spark, sample_feeds):
     products = categories.product_category_model(spark, sample_feeds)
     assert products.where("predicted_category IS NULL").isEmpty()
