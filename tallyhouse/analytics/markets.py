@@ -1,22 +1,30 @@
 """Sales by country, with each country in one row however the ERP spells it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum, or_zero
-from tallyhouse.masterdata.countries import map_spellings, with_unified_country
+from tallyhouse.masterdata.countries import map_spellings, with_codes
 from tallyhouse.masterdata.customers import master_attributes
-from tallyhouse.schemas import LOCATIONS
+from tallyhouse.schemas import COUNTRY_CODES, LOCATIONS
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.warehouse.delivery import Delivery
 
 
-def country_totals(sales: DataFrame, countries: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Customers, buyers, lines and sales per unified country; null holds all without one.
+def country_totals(
+    sales: DataFrame,
+    countries: DataFrame,
+    register: DataFrame,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Customers, buyers, lines and sales per ``country`` and ``status`` of `map_spellings`.
+
+    A doubtful spelling keeps a row of its own. Totals are mapped, not single sales.
 
     Args:
         countries: One ``country``, as spelled, per ``customer_id``.
-        mapping: The result of `map_spellings`. It is applied to totals, not to single sales.
     """
     sold = sales.groupBy("customer_id").agg(
         F.expr("count(*) AS lines"), F.expr(f"{money_sum('sales_amount')} AS total")
@@ -24,7 +32,7 @@ def country_totals(sales: DataFrame, countries: DataFrame, mapping: DataFrame) -
     per_spelling = checkpoint(
         countries.selectExpr("*", "true AS is_known")
         .join(sold, "customer_id", "full")
-        .groupBy("country")
+        .groupBy(F.col("country").alias("spelling"))
         .agg(
             F.expr("count(is_known) AS customer_count"),
             F.expr("count(customer_id, lines) AS buyer_count"),
@@ -34,15 +42,18 @@ def country_totals(sales: DataFrame, countries: DataFrame, mapping: DataFrame) -
     )
     counts = (F.sum(name).alias(name) for name in ("customer_count", "buyer_count", "line_count"))
     return (
-        with_unified_country(per_spelling, mapping)
-        .groupBy("country")
+        map_spellings(per_spelling, register, aliases)
+        .groupBy("country", "status")
         .agg(*counts, F.expr(f"{or_zero('sum(total)')} AS total_sales"))
     )
 
 
-def sales_by_unified_country(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_unified_country(
+    spark: SparkSession, source: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """The delivered customers and sales by country, with codes and variant spellings merged."""
     delivery = Delivery(spark, source)
-    mapping = map_spellings(delivery.staged(LOCATIONS).select("cntry"))
-    totals = country_totals(delivery.fact_sales(), master_attributes(delivery, "country"), mapping)
+    locations, register = (with_codes(delivery, feed) for feed in (LOCATIONS, COUNTRY_CODES))
+    countries = master_attributes(delivery, "country", locations=locations)
+    totals = country_totals(delivery.fact_sales(), countries, register, aliases)
     return totals.orderBy(F.desc("total_sales"), "country")

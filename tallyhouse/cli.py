@@ -16,11 +16,11 @@ from tallyhouse.plans.dashboard import Dashboard
 from tallyhouse.plans.exports import publish_to_database
 from tallyhouse.plans.integration import load_warehouse, query_warehouse
 from tallyhouse.plans.inventory import stored_tables
-from tallyhouse.plans.refresh import Layout, refresh, replace_products
+from tallyhouse.plans.refresh import Layout, refresh, replace_products, replace_sales
 from tallyhouse.plans.staging import stage_folder
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CRM_FEEDS, CUSTOMERS, ERP_FEEDS
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, settings
 from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import TableStore
@@ -38,6 +38,14 @@ _SIMPLE_STREAMS = {
 }
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_PAIRS = {"type": _pair, "action": "append", "default": []}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0 on success and 1 if a job refused its input."""
     options = _parser().parse_args(arguments)
@@ -70,6 +78,7 @@ def _rules(options: Namespace) -> Rules:
         key_token=options.key_token,
         category_segments=options.category_segments,
         match_null_keys=not options.keep_null_keys_apart,
+        column_types=dict(options.column_type),
     )
 
 
@@ -100,6 +109,11 @@ def _replace_products(spark: SparkSession, options: Namespace) -> None:
     replace_products(options.file, _layout(spark, options), _rules(options))
 
 
+def _replace_sales(spark: SparkSession, options: Namespace) -> None:
+    """Put a new full sales extract in place of the old one."""
+    replace_sales(options.file, _layout(spark, options), _rules(options))
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give every figure of the dashboard, or one of its reports or detail tables."""
     dashboard = Dashboard(_layout(spark, options).warehouse)
@@ -128,15 +142,19 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     if job is None:
         raise WarehouseError(f"there is no job {options.job}; the command 'jobs' lists them")
     given = {name: value for name in ("target", "cutoff") if (value := getattr(options, name))}
+    if options.alias:
+        given["aliases"] = dict(options.alias)
     for name in given.keys() - inspect.signature(job).parameters.keys():
-        raise WarehouseError(f"the job {options.job} takes no --{name}")
-    return job(spark, options.source, **given)
+        raise WarehouseError(f"the job {options.job} takes no {name}")
+    with settings(spark, _rules(options).as_settings()):
+        return job(spark, options.source, **given)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table under TARGET/streams current from an inbox of arriving files."""
+    """Keep the facts, the staged customers or a table under TARGET/streams current."""
     layout = _layout(spark, options)
-    store = TableStore(spark, files.child(options.target, "streams", options.job))
+    own_store = TableStore(spark, files.child(options.target, "streams", options.job))
+    store = {"facts": layout.warehouse, "customers": layout.crm}.get(options.job, own_store)
     inbox = Inbox(
         options.inbox,
         file_format=options.format,
@@ -178,6 +196,7 @@ def _parser() -> ArgumentParser:
         staging.add_argument("--source", required=True, help="folder with the three feeds")
     command("load-warehouse", _load_warehouse, place, rules)
     command("replace-products", _replace_products, place, rules).add_argument("file")
+    command("replace-sales", _replace_sales, place, rules).add_argument("file")
     command("inventory", _inventory, place, result)
     command("publish", _publish, place)
     command("sql", _sql, place, result).add_argument("statement")
@@ -185,11 +204,12 @@ def _parser() -> ArgumentParser:
     dashboard.add_argument("--table", choices=Dashboard.TABLE_NAMES)
 
     commands.add_parser("jobs", help="List the jobs that 'run' accepts.")
-    run = command("run", _run, result)
+    run = command("run", _run, rules, result)
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder with the feeds")
     run.add_argument("--target", help="folder that keeps the job's tables or model")
     run.add_argument("--cutoff", type=date.fromisoformat, help="the job's reporting day")
+    run.add_argument("--alias", metavar="SPELLING=COUNTRY", **_PAIRS)
 
     stream = command("stream", _stream, place, rules)
     stream.add_argument("job", choices=[*_SIMPLE_STREAMS, "top-customers", "new-customers"])
@@ -217,6 +237,7 @@ def _rule_options() -> ArgumentParser:
     rules.add_argument("--key-token", default=DEFAULT_RULES.key_token)
     rules.add_argument("--category-segments", type=int, default=DEFAULT_RULES.category_segments)
     rules.add_argument("--keep-null-keys-apart", action="store_true")
+    rules.add_argument("--column-type", metavar="COLUMN=TYPE", **_PAIRS)
     return options
 
 

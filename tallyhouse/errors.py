@@ -23,6 +23,13 @@ class MissingColumnError(WarehouseError):
         super().__init__(f"{path} lacks the columns {', '.join(self.columns)}")
 
 
+class MalformedFileError(WarehouseError):
+    """A delivered file cannot be read as a table."""
+
+    def __init__(self, path: str, fault: str):
+        super().__init__(f"{path} has {fault}")
+
+
 class InvalidDateError(WarehouseError):
     """A delivery holds create, start or end dates that are not calendar days."""
 

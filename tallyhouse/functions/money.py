@@ -4,16 +4,23 @@ Amounts are delivered as doubles, whose sum depends on the order of the rows. To
 kept as decimals, which give the same figure on any cluster, and become doubles again last.
 """
 
+_HIGH_CENTS = 2**27
+
 
 def money_sum(amount: str) -> str:
     """Aggregate: the decimal sum of double amounts to eight places; null if all are null.
 
-    Whole cents and the rare fractions of a cent are added up as two integers, so that only each
-    group's total, not each row, pays for decimal arithmetic.
+    The high and low bits of the cents and the rare fractions of a cent are added up as three
+    integers, so that only each group's total, not each row, pays for decimal arithmetic. Totals
+    may have 25 digits before the point.
     """
     cents = f"rint(({amount}) * 100D)"
     fraction = f"rint((({amount}) - {cents} / 100D) * 1E8)"
-    return f"(sum(CAST({cents} AS BIGINT)) * 0.01BD + sum(CAST({fraction} AS BIGINT)) * 1E-8BD)"
+    high = f"rint({cents} / {_HIGH_CENTS}D)"
+    low = f"{cents} - {high} * {_HIGH_CENTS}D"
+    highs, lows, fractions = (f"sum(CAST({part} AS BIGINT))" for part in (high, low, fraction))
+    whole = f"CAST(({highs} * {_HIGH_CENTS}BD + {lows}) * 0.01BD AS DECIMAL(28, 2))"
+    return f"({whole} + {fractions} * 1E-8BD)"
 
 
 def as_decimal(amount: str) -> str:
@@ -38,7 +45,7 @@ def ratio(part: str, whole: str) -> str:
 
 def average_amount(total: str, count: str) -> str:
     """A decimal total per counted row, 0 without rows, precise enough to be shown in cents."""
-    return f"coalesce(try_divide({as_decimal(total)}, {count}), 0)"
+    return f"coalesce(try_divide(CAST({total} AS DECIMAL(33, 8)), {count}), 0)"
 
 
 def money_label(total: str) -> str:

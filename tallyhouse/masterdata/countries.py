@@ -1,124 +1,79 @@
-"""One name per country, learned from the location feed itself.
+"""One name per country, from a register of codes and names.
 
-The ERP holds countries as names, in any case and padding, and as two-letter codes of its own that
-follow no standard. No list of countries is assumed. Every decision comes with the rule that made
-it, so that a data steward can check the guesses and pin them as aliases.
+The ERP holds countries as names, in any case and padding, and as codes. Nothing is guessed: a
+spelling that the register does not settle is reported, so that a data steward can add it there or
+pass it as an alias.
 """
 
-import string
-import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.quoting import literal, literals
-from tallyhouse.functions.text import recode
-from tallyhouse.operators.groups import greatest_per_key
+from tallyhouse.functions.missing import null_if_missing
+from tallyhouse.functions.quoting import literal
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import LOCATIONS
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.schemas import COUNTRY_CODES, LOCATIONS, Feed
+from tallyhouse.warehouse.cleaning import cleaned_value
 from tallyhouse.warehouse.delivery import Delivery
 
-# Lower-case Latin letters with a diacritic, and their base letters. Unicode does not decompose
-# the letters with a stroke.
-_BASE_LETTERS = {
-    letter: base
-    for letter in map(chr, range(0xE0, 0x180))
-    if (base := unicodedata.normalize("NFD", letter)[0]) in string.ascii_lowercase
-} | {"đ": "d", "ł": "l", "ø": "o"}
 
-# A code whose second letter occurs in a name may be this many times further from that name's
-# share of the rows than from another's, and still be given to it.
-LETTER_ADVANTAGE = 1.5
+def _form(text: str) -> str:
+    return f"nullif(upper(trim({text})), '')"
 
 
-def _folded(spelling: str) -> str:
-    """A spelling without case, diacritics, spaces and punctuation; null if nothing is left."""
-    accented, plain = literal("".join(_BASE_LETTERS)), literal("".join(_BASE_LETTERS.values()))
-    letters = f"translate(lower({spelling}), {accented}, {plain})"
-    return rf"nullif(regexp_replace({letters}, r'[^\p{{L}}\p{{N}}]', ''), '')"
+def map_spellings(
+    spellings: DataFrame, register: DataFrame, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the ``country`` and ``status`` of each ``spelling``, regardless of case and padding.
 
-
-def map_spellings(spellings: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Each distinct non-null ``spelling`` with its ``country``, ``rule`` and ``row_count``.
-
-    The rules, from the surest to the least sure:
-
-    * ``alias``: `aliases` says which spelling to read in its place.
-    * ``name`` and ``variant``: spellings that fold alike take the most frequent of them.
-    * ``code``: two letters take a name with their first letter; see `_decode`.
-    * ``unknown``: a code that fits no name stays as it is.
-    * ``blank``: a spelling without letters has no country.
+    A spelling is ``matched`` if it is the code or name of exactly one listed country. If it fits
+    several it is ``ambiguous``, and if none, ``unknown``; the country is then the spelling in upper
+    case. A null or blank one is ``missing``.
 
     Args:
-        spellings: One column with the country of each row.
+        register: Rows of a ``code`` and a ``name``.
+        aliases: The country of some spellings, which overrules the register.
     """
-    meant = recode("spelling", aliases) if aliases else "spelling"
-    is_alias = f"spelling IN ({literals(aliases)})" if aliases else "false"
-    counted = scratch_table(
-        spellings.toDF("spelling")
+    candidates = (
+        register.selectExpr(f"explode(array({_form('code')}, {_form('name')})) AS form", "name")
         .dropna()
-        .groupBy("spelling")
-        .agg(F.count("*").alias("row_count"))
-        .selectExpr("*", f"trim({meant}) AS tidy", f"{_folded(meant)} AS folded")
-    )
-    preferred = "max(struct(tidy != upper(tidy), row_count, tidy)).tidy AS usual"
-    forms = (
-        counted.dropna(subset="folded")
-        .groupBy("folded")
-        .agg(F.expr(preferred), F.sum("row_count").alias("rows"))
-    )
-    meanings = forms.join(_decode(forms), "folded", "left").select("folded", "usual", "decoded")
-    return lookup(counted, meanings, ["folded"]).selectExpr(
-        "spelling",
-        "coalesce(decoded, usual) AS country",
-        f"""CASE WHEN {is_alias} THEN 'alias'
-                 WHEN folded IS NULL THEN 'blank'
-                 WHEN decoded IS NOT NULL THEN 'code'
-                 WHEN {_is_code("folded")} THEN 'unknown'
-                 WHEN spelling = usual THEN 'name'
-                 ELSE 'variant' END AS rule""",
-        "row_count",
-    )
-
-
-def _is_code(folded: str) -> str:
-    return f"({folded} RLIKE '^[a-z][a-z]$')"
-
-
-def _decode(forms: DataFrame) -> DataFrame:
-    """The name, ``decoded``, that each code most likely stands for.
-
-    Of the names with the code's first letter, the one whose share of the named rows is nearest to
-    the code's share of the coded rows wins, with an advantage for names that hold its second
-    letter. There are at most 676 codes, and a name meets at most 26 of them.
-    """
-    is_code = _is_code("folded")
-    coded, named = forms.selectExpr(
-        f"sum(IF({is_code}, rows, 0))", f"sum(IF({is_code}, 0, rows))"
-    ).first()
-    codes = forms.where(is_code).selectExpr(
-        "folded AS code", "left(folded, 1) AS initial", f"rows / {coded or 1} AS code_share"
+        .groupBy("form")
+        .agg(F.expr("min(name) AS least"), F.expr("max(name) AS greatest"))
     )
-    names = forms.where(f"NOT {is_code}").selectExpr(
-        "*", "left(folded, 1) AS initial", f"rows / {named or 1} AS name_share"
+    pinned = " ".join(
+        f"WHEN form = {_form(literal(spelling))} THEN {literal(name)}"
+        for spelling, name in (aliases or {}).items()
     )
-    advantage = f"IF(contains(substr(folded, 2), right(code, 1)), ln({LETTER_ADVANTAGE}), 0)"
-    candidates = names.join(F.broadcast(codes), "initial").selectExpr(
-        "code", f"{advantage} - abs(ln(code_share / name_share)) AS fit", "usual AS decoded"
+    return (
+        lookup(spellings.selectExpr("*", f"{_form('spelling')} AS form"), candidates, ["form"])
+        .selectExpr("*", f"CASE {pinned} WHEN least = greatest THEN least END AS settled")
+        .selectExpr(
+            "spelling",
+            "coalesce(settled, form) AS country",
+            """CASE WHEN form IS NULL THEN 'missing'
+                    WHEN settled IS NOT NULL THEN 'matched'
+                    WHEN least IS NULL THEN 'unknown'
+                    ELSE 'ambiguous' END AS status""",
+            *(name for name in spellings.columns if name != "spelling"),
+        )
     )
-    return greatest_per_key(candidates, ["code"], ["fit"]).selectExpr("code AS folded", "decoded")
 
 
-def with_unified_country(rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Rows whose ``country`` is replaced as `map_spellings` says; other spellings stay."""
-    names = mapping.selectExpr("spelling AS country", "country AS _unified", "rule AS _rule")
-    unified = F.expr("IF(_rule IS NULL, country, _unified)")
-    return lookup(rows, names, ["country"]).withColumn("country", unified).select(*rows.columns)
+def with_codes(delivery: Delivery, feed: Feed) -> DataFrame:
+    """The staged locations or register, except that ``NA`` is a country code and no null token."""
+    tokens = [token for token in delivery.rules.null_tokens if token != "NA"] or [""]
+    values = {name: cleaned_value(feed, name, delivery.rules) for name in feed.columns}
+    for name in values.keys() & {"cntry", "code"}:
+        values[name] = null_if_missing(name, "string", tokens)
+    return delivery.raw(feed).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
-def unify_country_spellings(spark: SparkSession, source: str) -> DataFrame:
-    """Every spelling in the ERP's location feed with the one name of its country."""
-    mapping = map_spellings(Delivery(spark, source).staged(LOCATIONS).select("cntry"))
-    return mapping.orderBy(F.asc_nulls_last("country"), F.desc("row_count"), "spelling")
+def unify_country_spellings(
+    spark: SparkSession, source: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every spelling in the ERP's location feed with its country, or with why it has none."""
+    delivery = Delivery(spark, source)
+    by_spelling = with_codes(delivery, LOCATIONS).groupBy(F.col("cntry").alias("spelling"))
+    counted = by_spelling.agg(F.expr("count(*) AS row_count"))
+    return map_spellings(counted, with_codes(delivery, COUNTRY_CODES), aliases)

@@ -36,11 +36,13 @@ def latest_records(customers: DataFrame, *needed: str) -> DataFrame:
     return greatest_per_key(records, ["cst_id"], deciding)
 
 
-def master_attributes(delivery: Delivery, *attributes: str) -> DataFrame:
+def master_attributes(
+    delivery: Delivery, *attributes: str, locations: DataFrame | None = None
+) -> DataFrame:
     """``customer_id`` and the named columns of the master, from only the feeds that they need.
 
     A customer gets the latest valid birth date and the greatest country that the ERP holds for the
-    key of the latest record. A null key matches nothing.
+    key of the latest record. A null key matches nothing. `locations` stand in for the staged ones.
     """
     sources = [_SOURCES[name] for name in attributes]
     customers = delivery.staged(CUSTOMERS)
@@ -50,7 +52,7 @@ def master_attributes(delivery: Delivery, *attributes: str) -> DataFrame:
     if "bdate" in sources:
         erp_rows["bdate"] = keyed_demographics(delivery.staged(DEMOGRAPHICS), delivery.rules)
     if "cntry" in sources:
-        erp_rows["cntry"] = keyed_locations(delivery.staged(LOCATIONS))
+        erp_rows["cntry"] = keyed_locations(locations or delivery.staged(LOCATIONS))
     sizes = partial(key_sizes, customers, ["cst_key"])
     for source, rows in erp_rows.items():
         values = rows.groupBy("cst_key").agg(F.max(source).alias(source))

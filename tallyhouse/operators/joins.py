@@ -3,7 +3,7 @@
 A walk-in account or a missing key can hold a third of a table. Adaptive execution splits such a
 key only where both sides come straight from a shuffle, which is not so after an aggregation or an
 earlier join on the same key, and it never splits the right side of a left join. These joins
-broadcast the right side if its files are small enough, and otherwise cut heavy keys into tiles.
+broadcast the right side if it is small enough, and otherwise cut heavy keys into tiles.
 
 The right side must be no larger than the files that it is read from. One that a join has enlarged
 goes through `scratch_table` first; one without files is never broadcast here.
@@ -20,6 +20,10 @@ from tallyhouse.session import shuffle_partitions, size_setting
 from tallyhouse.sources import files
 
 ROWS_PER_TILE = 2_000
+# Repeated rows compress to nearly nothing, so each counts as this many bytes towards a broadcast.
+BYTES_PER_ROW = 8
+# Left rows that a broadcast side would multiply more often are first dealt out to all tasks.
+MAX_FAN_OUT = 32
 
 
 def lookup(
@@ -57,19 +61,35 @@ def join_all(
 
     `sizes` describes the keys of the left side, as in `lookup`.
     """
-    if _fits_broadcast(right):
-        return _join(left, F.broadcast(right), keys, how, match_nulls)
     if not match_nulls:
         right = right.dropna(subset=list(keys))
+    if looks_small := _fits_broadcast(right):
+        most_rows = _broadcast_limit(right) // BYTES_PER_ROW
+        repeats = right.select(*keys).coalesce(1).limit(most_rows + 1).groupBy(*keys).count()
+        row_count, fan_out = repeats.selectExpr("sum(count)", "max(count)").fillna(0).first()
+        if row_count <= most_rows:
+            if fan_out > MAX_FAN_OUT:
+                left = _deal_out(left, repeats.where(f"count > {MAX_FAN_OUT}"), keys)
+            return _join(left, F.broadcast(right), keys, how, match_nulls)
     left_sizes = sizes() if sizes else key_sizes(left, keys)
     sides = paired_sizes(left_sizes, key_sizes(right, keys), keys)
-    return _join_in_tiles(left, right, keys, how, sides, match_nulls)
+    return _join_in_tiles(left, right, keys, how, sides, match_nulls, shuffle=looks_small)
+
+
+def _deal_out(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread the rows with a listed key evenly over all tasks, and leave the others in place."""
+    listed = F.broadcast(listed.select(*keys))
+    heavy, light = (_join(rows, listed, keys, how, match_nulls=True) for how in ("semi", "anti"))
+    return light.union(heavy.repartition(shuffle_partitions(rows.sparkSession)))
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether the files that a table is read or condensed from are within the broadcast limit."""
-    spark = table.sparkSession
-    limit = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    spark, limit = table.sparkSession, _broadcast_limit(table)
     paths = table.inputFiles() if limit > 0 else []
     return bool(paths) and files.fit_within(spark, map(unquote, paths), limit)
 
@@ -92,18 +112,21 @@ def _join_in_tiles(
     how: str,
     sides: DataFrame,
     match_nulls: bool,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Lay a grid over each heavy key: a left row fills one line of it, a right row one column.
 
-    Every pair of rows then meets in exactly one tile, and the tiles go to different tasks.
+    Every pair of rows then meets in exactly one tile, and the tiles go to different tasks. With
+    `shuffle`, Spark is kept from broadcasting the right side because its files look small.
     """
     grids = _grids(sides, keys)
     if grids.isEmpty():
-        return _join(left, right, keys, how, match_nulls)
+        return _join(left, right.hint("merge") if shuffle else right, keys, how, match_nulls)
     line = "sequence(_strip * _width, (_strip + 1) * _width - 1)"
     column = "sequence(_strip, _height * _width - 1, _width)"
     left = _spread(left, grids, keys, "_height", line).drop("_height", "_strip")
     right = _spread(right, grids, keys, "_width", column).drop("_height", "_width")
+    right = right.hint("merge") if shuffle else right
     joined = _join(left, right, [*keys, "_tile"], how, match_nulls)
     if how == "left":
         # A grid is wider than 1 only if its key has right rows, so an empty tile is not a miss.

@@ -1,18 +1,23 @@
-"""Working out what a batch of whole-record updates does to a partitioned table."""
+"""Applying whole-record updates to a stored table, at once or by way of a log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import greatest_per_key
+from tallyhouse.functions.quoting import identifier
+from tallyhouse.operators.groups import greatest_per_key, stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.partitioned import in_partitions
-from tallyhouse.sources.scratch import Workspace, checkpoint
+from tallyhouse.sources.scratch import Workspace
+from tallyhouse.sources.store import TableStore
 
-# Of two records with one key, the one that is greater in these columns is the newer.
-VERSION = ("extracted_at", "update_id")
+# Of two records with one key, the one that is greater in these hidden columns is the newer.
+VERSION = {"_extracted_at": "timestamp_ntz", "_update_id": "bigint"}
+
+# A log is folded into its table once it has this share of the table's rows, or so many batches.
+FOLD_SHARE = 0.25
+FOLD_BATCHES = 1_000
 
 
 @dataclass(frozen=True)
@@ -21,14 +26,12 @@ class Changes:
 
     Attributes:
         partitions: The partitions that gain or lose a row.
-        affected: The stored rows of those partitions.
         added: One row for each key that is inserted or replaced.
         matched: The stored rows that an update names, in the columns that were read.
     """
 
     keys: Sequence[str]
     partitions: list[int]
-    affected: DataFrame
     added: DataFrame
     matched: DataFrame
     inserted_keys: int
@@ -38,31 +41,32 @@ class Changes:
         """The stored rows that give way."""
         return lookup(self.matched, self.added.select(*self.keys), self.keys, "semi")
 
-    def merged(self) -> DataFrame:
-        """The new content of the changed partitions."""
-        kept = lookup(self.affected, self.added.select(*self.keys), self.keys, "anti")
-        return self.added.unionByName(kept)
+    def merged(self, affected: DataFrame) -> DataFrame:
+        """The new content of the changed partitions, given their stored rows."""
+        kept = lookup(affected, self.added.select(*self.keys), self.keys, "anti")
+        return stack([kept, self.added])
 
 
 def find_changes(
     stored: DataFrame,
     updates: DataFrame,
     keys: Sequence[str],
-    partition: str,
     workspace: Workspace,
+    *,
+    partition: str = "0",
     measures: Sequence[str] = (),
 ) -> Changes:
     """Let the newest update of each key replace all stored rows of that key.
 
     Stored rows remember their version, null if no update has touched them, and give way only to a
     newer one. So updates may come twice and in any order, within a batch or across batches.
-    Of the table, only keys, versions and the `measures` wanted of removed rows are read, and the
-    only sets that are collected are sets of its partitions.
+    Of the table, only keys, versions and `measures` are read: the columns that the expression
+    `partition` needs, or that are wanted of removed rows. Only sets of partitions are collected.
     """
     version = f"struct({', '.join(VERSION)})"
     winners = workspace.table("winners", greatest_per_key(updates, keys, VERSION))
-    narrow = stored.select(*keys, *VERSION, partition, *measures)
-    matched = checkpoint(lookup(narrow, winners.select(*keys), keys, "semi"))
+    narrow = stored.select(*keys, *VERSION, *measures)
+    matched = workspace.table("matched", lookup(narrow, winners.select(*keys), keys, "semi"))
     present = matched.groupBy(*keys).agg(
         F.expr(f"max({version}) AS stored_version"),
         F.expr(f"collect_set({partition}) AS stored_in"),
@@ -78,6 +82,53 @@ def find_changes(
         )
         .first()
     )
-    affected = stored.where(in_partitions(partition, partitions))
-    added = effective.select(*stored.columns)
-    return Changes(keys, partitions, affected, added, matched, inserted, replaced)
+    return Changes(keys, partitions, effective.select(updates.columns), matched, inserted, replaced)
+
+
+class LatestRows:
+    """A stored table with a log of changes, of which readers see the newest version of each key.
+
+    Adding changes costs what they bring. The table is rewritten only when the log has grown in
+    proportion to it, and a new load of the table voids the log.
+    """
+
+    def __init__(
+        self, store: TableStore, name: str, keys: Sequence[str], version: Mapping[str, str]
+    ):
+        self._store = store
+        self._name = name
+        self._keys = keys
+        self._version = version
+        self._log = f"{name}_changes"
+
+    def read(self) -> DataFrame:
+        """The current rows with their version, which is null if no change has touched them."""
+        stored = self._store.read(self._name, hidden=self._version)
+        if not self._has_log():
+            return stored
+        changes, is_original = self._store.read(self._log), f"{list(self._version)[-1]} IS NULL"
+        versions = stored.where(f"NOT {is_original}").select(changes.columns).union(changes)
+        newest = greatest_per_key(versions, self._keys, self._version)
+        changed_keys = changes.select(*self._keys).distinct()
+        untouched = lookup(stored.where(is_original), changed_keys, self._keys, "anti")
+        return stack([untouched, newest]).select(*map(identifier, stored.columns))
+
+    def add(self, changes: DataFrame) -> None:
+        """Take in versions of rows. They may come twice and in any order."""
+        store, newest = self._store, greatest_per_key(changes, self._keys, self._version)
+        table = store.release().tables[self._name]
+        if self._has_log():
+            store.append(self._log, newest)
+        else:
+            store.publish(store.write({self._log: newest}), {self._log: table.load})
+        log = store.release().tables[self._log]
+        if log.row_count > FOLD_SHARE * table.row_count or log.revision >= FOLD_BATCHES:
+            self.rewrite(self.read())
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Put rows that derive from `read` in place of both table and log."""
+        self._store.publish({self._name: self._store.rewrite(self._name, rows)}, {self._log: None})
+
+    def _has_log(self) -> bool:
+        release = self._store.release()
+        return release.notes.get(self._log) == release.tables[self._name].load

@@ -156,7 +156,7 @@ def csv_rejects(spark: SparkSession, source: str, target: str | None = None) ->
     """Quarantine the faulty lines of all branch files in ``csv_rejects``, and return them."""
 
     def rejects(lines: DataFrame, feed: Feed) -> DataFrame:
-        return rejected_lines(parse_lines(lines, feed))
+        return rejected_lines(parse_lines(lines, feed, Rules.of(spark)))
 
     return store_table(_for_all_files(spark, source, rejects), "csv_rejects", target)
 
@@ -164,12 +164,12 @@ def csv_rejects(spark: SparkSession, source: str, target: str | None = None) ->
 def csv_sales_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the branches' sales files and return the staged order lines."""
     store = TableStore(spark, target)
-    load_branch_files(source, "sales_csv", store)
+    load_branch_files(source, "sales_csv", store, Rules.of(spark))
     return store.read("sales_csv_rows")
 
 
 def csv_customer_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the branches' customer files and return the staged customers."""
     store = TableStore(spark, target)
-    load_branch_files(source, "cust_csv", store)
+    load_branch_files(source, "cust_csv", store, Rules.of(spark))
     return store.read("cust_csv_rows")

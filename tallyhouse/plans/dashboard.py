@@ -1,16 +1,20 @@
 """Everything that a dashboard needs from the stored warehouse."""
 
 import logging
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import WarehouseError
 from tallyhouse.functions.quoting import literal
 from tallyhouse.operators.groups import stack
 from tallyhouse.plans.integration import publish_views
 from tallyhouse.schemas import STAR_TABLES
+from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import Area
+from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.warehouse import figures, views
 from tallyhouse.warehouse.delivery import Delivery
 from tallyhouse.warehouse.star import Star
@@ -55,19 +59,25 @@ class Dashboard:
     def extract(self) -> DataFrame:
         """One row of ``panel``, ``label``, ``detail`` and ``figure`` per figure on the pages.
 
-        All panels read the release that was current when the dashboard was opened.
+        All panels read the release that was current when the dashboard was opened. The fact table
+        is read three times: by month, by product and by customer.
         """
         customers, products, sales = self.star
         key_figures = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in figures.KPI_FIGURES)
-        headline = figures.headline_figures(self.star).selectExpr(f"explode(map({key_figures}))")
+        month = F.expr("trunc(order_date, 'month') AS month_start")
+        subtotals = (figures.lines_and_sales(sales, month), figures.sold_per_product(sales))
+        stores = (partial(scratch_table, each) for each in subtotals)
+        months, sold = run_together(sales.sparkSession, *stores)
+        headline = figures.headline_figures(self.star, months)
+        headline = headline.selectExpr(f"explode(map({key_figures}))")
         best_customers = figures.best_customers(sales, customers)
-        best_products = figures.best_products(sales, products)
+        best_products = figures.rank_products(sold, products)
         demographics = figures.demographic_counts(customers)
         subcategories = figures.subcategory_counts(products)
         panels = [
             _panel("kpi", headline, "key", figure="value"),
-            _panel("trend", figures.monthly_trend(sales), "left(string(month_start), 7)"),
-            _panel("category_sales", figures.category_sales(sales, products), "category"),
+            _panel("trend", months, "left(string(month_start), 7)"),
+            _panel("category_sales", figures.category_sales(sold, products), "category"),
             _panel("top_customers", best_customers, "customer_name", "country"),
             _panel("top_products", best_products, "product_name", "category"),
             _panel("demographics", demographics, "attribute", "value", figure="count"),

@@ -1,6 +1,7 @@
 """Building the stored star schema and publishing its views."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +9,18 @@ from tallyhouse.functions.quoting import identifier
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import (
     CATEGORIES,
-    CUSTOMERS,
     DEMOGRAPHICS,
     LOCATIONS,
     PRODUCTS,
     SALES,
     STAR_TABLES,
 )
+from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import Area
 from tallyhouse.sources.store import TableStore, store_table
 from tallyhouse.warehouse import star, views
 from tallyhouse.warehouse.delivery import Delivery
+from tallyhouse.warehouse.records import CustomerRecords
 
 
 def load_warehouse(
@@ -30,11 +32,13 @@ def load_warehouse(
 ) -> dict[str, int]:
     """Replace warehouse tables from the two staging areas, all or none, and publish the views.
 
-    Returns the rows loaded per table.
+    The fact table is replaced only if the sales have been staged anew since it was built, so the
+    lines that were merged or streamed into it last until the next full extract. Returns the rows
+    loaded per table.
     """
     builders = {
         "dim_customers": lambda: star.customer_dimension(
-            crm.read(CUSTOMERS.table),
+            CustomerRecords(crm).read(),
             erp.read(DEMOGRAPHICS.table),
             erp.read(LOCATIONS.table),
             rules,
@@ -44,9 +48,14 @@ def load_warehouse(
         ),
         "fact_sales": lambda: star.sales_fact(crm.read(SALES.table)),
     }
-    built = {name: builders[name]() for name in tables}
+    notes = {}
+    if "fact_sales" in tables and (staged := crm.release().tables.get(SALES.table)):
+        notes["staged_sales"] = staged.load
+        if warehouse.release().notes.get("staged_sales") == staged.load:
+            tables = [name for name in tables if name != "fact_sales"]
+    built = dict(zip(tables, run_together(warehouse.spark, *map(builders.get, tables))))
     warehouse.create_tables(STAR_TABLES)
-    row_counts = warehouse.replace(built)
+    row_counts = warehouse.publish(warehouse.write(built), notes)
     publish_views(warehouse)
     return row_counts
 
@@ -75,9 +84,17 @@ def dim_customers(spark: SparkSession, source: str, target: str | None = None) -
     return store_table(Delivery(spark, source).dim_customers(), "dim_customers", target)
 
 
-def dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace just the product dimension in `target`, straight from the feeds, and return it."""
-    return store_table(Delivery(spark, source).dim_products(), "dim_products", target)
+def dim_products(
+    spark: SparkSession, source: str, target: str | None = None, segments: int | None = None
+) -> DataFrame:
+    """Replace just the product dimension in `target`, straight from the feeds, and return it.
+
+    `segments` overrules how many leading pieces of a product key name its category.
+    """
+    rules = Rules.of(spark)
+    if segments is not None:
+        rules = replace(rules, category_segments=segments)
+    return store_table(Delivery(spark, source, rules).dim_products(), "dim_products", target)
 
 
 def fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,173 +1,36 @@
-"""Merging late and corrected records into stored tables, between full refreshes.
+"""Merging late and corrected records into an installation, between full refreshes."""
 
-Only partitions that change are rewritten. A merge may be stopped at any point and run again, and
-updates may be delivered twice or out of order.
-"""
-
-import logging
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import money_sum, or_zero
+from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.quoting import literal
 from tallyhouse.operators.groups import stack
-from tallyhouse.operators.upsert import Changes, find_changes
+from tallyhouse.plans.integration import load_warehouse
+from tallyhouse.plans.refresh import Layout, refresh
 from tallyhouse.rules import DEFAULT_RULES, Rules
-from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, FACT_COLUMNS, SALES_UPDATES, Feed
+from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, SALES_UPDATES, UNDATED_MONTH
 from tallyhouse.session import run_together
-from tallyhouse.sources import files
-from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.scratch import Workspace
-from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
-from tallyhouse.warehouse.star import sales_fact
-from tallyhouse.warehouse.updates import screen_updates
-
-log = logging.getLogger(__name__)
-
-UNDATED_MONTH = 0
-
-_NEVER_UPDATED = ("bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS extracted_at")
-_MONTH = f"coalesce(year(order_date) * 100 + month(order_date), {UNDATED_MONTH}) AS order_month"
-
-
-@dataclass(frozen=True)
-class MergeCounts:
-    """How many keys a merge inserted and replaced, and how many updates it rejected."""
-
-    inserted: int
-    replaced: int
-    rejected: int
-
-
-class MergedTable(ABC):
-    """A partitioned table that takes updates, and the quarantine of those that it rejected."""
-
-    name: str
-    partition: str
-    keys: Sequence[str]
-    update_feed: Feed
-    measures: Sequence[str] = ()
-
-    def __init__(self, store: TableStore):
-        self.store = store
-        self.table = PartitionedTable(store, self.name, self.partition)
-        self._quarantine_path = store.path(f"{self.name}_rejects")
-
-    @cached_property
-    def _workspace(self) -> Workspace:
-        return Workspace(self.store.spark)
-
-    def read(self) -> DataFrame:
-        """The rows, with the ``update_id`` and ``extracted_at`` of those that were updated."""
-        return self.table.read().drop(self.partition)
-
-    def rejects(self) -> DataFrame:
-        """Every update that was ever rejected, once, as delivered and with its reasons."""
-        return self.store.spark.read.parquet(self._quarantine_path)
-
-    def merge(self, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> MergeCounts:
-        """Apply delivered updates: the latest one of a key replaces all stored rows of that key."""
-        accepted, rejected = screen_updates(updates, self.update_feed, rules)
-        changes, rejected_count = run_together(
-            self.store.spark, partial(self._apply, accepted), partial(self._quarantine, rejected)
-        )
-        counts = MergeCounts(changes.inserted_keys, changes.replaced_keys, rejected_count)
-        log.info("merged into %s: %s", self.name, counts)
-        return counts
-
-    def _apply(self, accepted: DataFrame) -> Changes:
-        self.table.finish_pending()
-        stored, updates = self.table.read(), self._as_rows(accepted)
-        changes = find_changes(
-            stored, updates, self.keys, self.partition, self._workspace, self.measures
-        )
-        if changes.partitions:
-            derived = self._derived_tables(changes)
-            self.table.replace_partitions(changes.partitions, changes.merged(), derived)
-        return changes
-
-    def _quarantine(self, rejected: DataFrame) -> int:
-        rejected = unseen = rejected.distinct()
-        if files.exists(self.store.spark, self._quarantine_path):
-            seen = self.store.spark.read.schema("update_id bigint").parquet(self._quarantine_path)
-            unseen = rejected.join(seen, "update_id", "anti")
-        unseen.write.mode("append").parquet(self._quarantine_path)
-        return rejected.count()
-
-    @abstractmethod
-    def _as_rows(self, accepted: DataFrame) -> DataFrame:
-        """Cleaned updates in the columns of the table, its partition column included."""
-
-    def _derived_tables(self, changes: Changes) -> dict[str, DataFrame]:
-        """The new state of the tables that must change in the same release."""
-        return {}
-
-
-class CustomerRecords(MergedTable):
-    """Staged customers, kept current by their updates and stored in buckets of their id."""
-
-    name = "customer_records"
-    partition = "bucket"
-    keys = ("cst_id",)
-    update_feed = CUSTOMER_UPDATES
-
-    def load(self, customers: DataFrame, buckets: int | None = None) -> None:
-        """Start from staged customers, by default in one bucket per core of the cluster.
-
-        More `buckets` mean less to rewrite for a few updates. The number stays with the table.
-        """
-        buckets = buckets or self.store.spark.sparkContext.defaultParallelism
-        rows = customers.selectExpr(*CUSTOMERS.columns, *_NEVER_UPDATED, _bucket(buckets))
-        self.table.load(rows, buckets=buckets)
-
-    def _as_rows(self, accepted: DataFrame) -> DataFrame:
-        return accepted.selectExpr("*", _bucket(self.table.properties()["buckets"]))
+from tallyhouse.warehouse.records import CustomerRecords, MergeCounts, SalesLedger
+from tallyhouse.warehouse.views import VIEWS
 
 
-def _bucket(buckets: int) -> str:
-    return f"CAST(pmod(xxhash64(cst_id), {buckets:d}) AS INT) AS bucket"
+def apply_updates(
+    layout: Layout, customers: DataFrame, sales: DataFrame, rules: Rules = DEFAULT_RULES
+) -> dict[str, MergeCounts]:
+    """Bring a loaded warehouse up to date from both update feeds. Returns the counts by feed.
 
-
-class SalesLedger(MergedTable):
-    """The fact table by order month, with monthly totals that always agree with it."""
-
-    name = "sales_ledger"
-    partition = "order_month"
-    keys = ("order_number", "product_key")
-    update_feed = SALES_UPDATES
-    measures = ("sales_amount",)
-
-    def load(self, sales: DataFrame) -> None:
-        """Start from the rows of the fact table."""
-        lines = sales.selectExpr(*FACT_COLUMNS, *_NEVER_UPDATED, _MONTH)
-        self.table.load(lines, {"monthly_totals": _monthly_totals(lines)})
-
-    def monthly_totals(self) -> DataFrame:
-        """Lines and sales per ``order_month``, a yyyyMM number or 0 for undated lines."""
-        return self.store.read("monthly_totals")
-
-    def _as_rows(self, accepted: DataFrame) -> DataFrame:
-        return sales_fact(accepted).selectExpr("*", _MONTH)
-
-    def _derived_tables(self, changes: Changes) -> dict[str, DataFrame]:
-        """The totals move by the lines that come and go; they are not added up again."""
-        moves = [_monthly_totals(changes.added), _monthly_totals(changes.removed(), sign="-")]
-        sums = (F.sum(name).alias(name) for name in ("line_count", "order_count", "sales"))
-        totals = stack([self.monthly_totals(), *moves]).groupBy("order_month").agg(*sums)
-        return {"monthly_totals": totals.where("line_count > 0")}
-
-
-def _monthly_totals(lines: DataFrame, sign: str = "+") -> DataFrame:
-    return lines.groupBy("order_month").agg(
-        F.expr(f"{sign}count(*) AS line_count"),
-        F.expr(f"{sign}count(order_number) AS order_count"),
-        F.expr(f"{sign}coalesce({money_sum('sales_amount')}, 0) AS sales"),
+    No full feed is read again, and a run that was stopped can simply be repeated.
+    """
+    counts = run_together(
+        layout.warehouse.spark,
+        partial(CustomerRecords(layout.crm).merge, customers, rules),
+        partial(SalesLedger(layout.warehouse).merge, sales, rules),
     )
+    load_warehouse(layout.crm, layout.erp, layout.warehouse, rules, ["dim_customers"])
+    return dict(zip((CUSTOMER_UPDATES.name, SALES_UPDATES.name), counts))
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -187,34 +50,39 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the delivered customer updates into `target` and return the customer table.
-
-    A target without the table starts from the delivered customer extract.
-    """
-    delivery = Delivery(spark, source)
-    records = CustomerRecords(TableStore(spark, target))
-    if not records.table.exists():
+def _open_records(delivery: Delivery, layout: Layout) -> CustomerRecords:
+    records = CustomerRecords(layout.crm)
+    if not records.exists():
         records.load(delivery.staged(CUSTOMERS))
-    records.merge(delivery.raw(CUSTOMER_UPDATES))
-    return records.read().drop("extracted_at")
+    return records
 
 
-def _open_ledger(delivery: Delivery, target: str | None) -> SalesLedger:
-    ledger = SalesLedger(TableStore(delivery.spark, target))
-    if not ledger.table.exists():
+def _open_ledger(delivery: Delivery, layout: Layout) -> SalesLedger:
+    ledger = SalesLedger(layout.warehouse)
+    if not ledger.exists():
         ledger.load(delivery.fact_sales())
     return ledger
 
 
+def customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the delivered customer updates into the staged customers, and return those.
+
+    `target` is the folder of a refresh. One without the table starts from the delivered extract.
+    """
+    delivery = Delivery(spark, source)
+    records = _open_records(delivery, Layout.under(spark, target))
+    records.merge(delivery.raw(CUSTOMER_UPDATES), delivery.rules)
+    return records.read().drop("extracted_at")
+
+
 def sales_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the delivered sales updates into `target` and return the fact table.
+    """Merge the delivered sales updates into the warehouse's fact table, and return it.
 
-    A target without the table starts from the delivered sales extract.
+    `target` is the folder of a refresh. One without the table starts from the delivered extract.
     """
     delivery = Delivery(spark, source)
-    ledger = _open_ledger(delivery, target)
-    ledger.merge(delivery.raw(SALES_UPDATES))
+    ledger = _open_ledger(delivery, Layout.under(spark, target))
+    ledger.merge(delivery.raw(SALES_UPDATES), delivery.rules)
     return ledger.read().drop("extracted_at")
 
 
@@ -223,7 +91,25 @@ def monthly_sales_restatement(
 ) -> DataFrame:
     """Merge as `sales_merge` does, and show each month's totals before and after."""
     delivery = Delivery(spark, source)
-    ledger = _open_ledger(delivery, target)
+    ledger = _open_ledger(delivery, Layout.under(spark, target))
     before = ledger.monthly_totals()
-    ledger.merge(delivery.raw(SALES_UPDATES))
+    ledger.merge(delivery.raw(SALES_UPDATES), delivery.rules)
     return compare_totals(before, ledger.monthly_totals())
+
+
+def incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply both update feeds to the warehouse in `target`, and return the rows of its views.
+
+    A target without a warehouse is first refreshed from the full feeds.
+    """
+    delivery, layout = Delivery(spark, source), Layout.under(spark, target)
+    if "dim_customers" not in layout.warehouse.release().tables:
+        refresh(source, source, layout, delivery.rules)
+    updates = map(delivery.raw, (CUSTOMER_UPDATES, SALES_UPDATES))
+    apply_updates(layout, *updates, delivery.rules)
+    rows = stack(
+        spark.table(layout.warehouse.name_of(view)).selectExpr(f"{literal(view)} AS view_name", "*")
+        for view in VIEWS
+    )
+    totals = ("order_count", "total_quantity", "total_sales")
+    return rows.select(*(name for name in rows.columns if name not in totals), *totals)

@@ -7,15 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import WarehouseError
 from tallyhouse.plans.integration import load_warehouse
 from tallyhouse.plans.inventory import published_objects
 from tallyhouse.plans.staging import stage_files, stage_folder
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CATEGORIES, CRM_FEEDS, ERP_FEEDS, NEXT_PRODUCTS, PRODUCTS, SALES
 from tallyhouse.sources import files
-from tallyhouse.sources.catalog import Area, namespace_for
+from tallyhouse.sources.catalog import Area, namespace_for, recorded_namespace
 from tallyhouse.sources.feeds import locate_feeds
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,10 @@ class Layout:
     ) -> "Layout":
         """The usual layout below one folder. The staging namespaces end in _crm and _erp."""
         target = files.qualified(spark, target or scratch_folder(spark))
-        namespace = namespace or namespace_for(target)
+        if recorded_namespace(TableStore(spark, target)):
+            raise WarehouseError(f"{target} holds tables itself; name the folder of the refresh")
+        earlier = recorded_namespace(TableStore(spark, files.child(target, "warehouse")))
+        namespace = namespace or earlier or namespace_for(target)
         return cls(
             crm=Area(spark, files.child(target, "crm"), f"{namespace}_crm"),
             erp=Area(spark, files.child(target, "erp"), f"{namespace}_erp"),
@@ -154,21 +159,27 @@ def replace_products(path: str, layout: Layout, rules: Rules = DEFAULT_RULES) ->
     return staged | loaded
 
 
+def replace_sales(path: str, layout: Layout, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Put a new full sales extract, with whatever further columns it has, in place of the old."""
+    staged = stage_files({SALES: path}, layout.crm, rules)
+    return staged | load_warehouse(layout.crm, layout.erp, layout.warehouse, rules, ["fact_sales"])
+
+
 def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh `target` from one folder of feeds; return rows and sales of each table and view."""
     layout = Layout.under(spark, target)
-    refresh(source, source, layout)
+    refresh(source, source, layout, Rules.of(spark))
     return published_objects(layout.warehouse)
 
 
 def refresh_next_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load products and sales, move on to the next product extract, and return the product view."""
-    layout = Layout.under(spark, target)
-    stage_folder(source, [PRODUCTS, SALES], layout.crm)
-    stage_folder(source, [CATEGORIES], layout.erp)
-    load_warehouse(layout.crm, layout.erp, layout.warehouse, tables=["dim_products", "fact_sales"])
+    layout, rules = Layout.under(spark, target), Rules.of(spark)
+    stage_folder(source, [PRODUCTS, SALES], layout.crm, rules)
+    stage_folder(source, [CATEGORIES], layout.erp, rules)
+    load_warehouse(layout.crm, layout.erp, layout.warehouse, rules, ["dim_products", "fact_sales"])
     view = layout.warehouse.name_of("vw_sales_by_product")
     log.info("%d products have sales before the next extract", spark.table(view).count())
 
-    replace_products(locate_feeds(spark, {NEXT_PRODUCTS: source})[NEXT_PRODUCTS], layout)
+    replace_products(locate_feeds(spark, {NEXT_PRODUCTS: source})[NEXT_PRODUCTS], layout, rules)
     return spark.table(view)

@@ -67,12 +67,12 @@ def staged_rows(area: Area, feeds: Sequence[Feed]) -> DataFrame:
 def stage_crm(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage the CRM's customers, products and order lines, and return all staged rows."""
     area = Area(spark, target)
-    stage_folder(source, CRM_FEEDS, area)
+    stage_folder(source, CRM_FEEDS, area, Rules.of(spark))
     return staged_rows(area, CRM_FEEDS)
 
 
 def stage_erp(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage the ERP's demographics, locations and categories, and return all staged rows."""
     area = Area(spark, target)
-    stage_folder(source, ERP_FEEDS, area)
+    stage_folder(source, ERP_FEEDS, area, Rules.of(spark))
     return staged_rows(area, ERP_FEEDS)

@@ -77,7 +77,7 @@ def _declared_width(name: str, kind: Kind) -> str:
 def feed_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing, distinct, padded and over-long values in every column of the feeds."""
     delivery = Delivery(spark, source)
-    return stack(profile_columns(delivery.raw(feed), feed) for feed in FEEDS)
+    return stack(profile_columns(delivery.raw(feed), feed, delivery.rules) for feed in FEEDS)
 
 
 def audit_key(rows: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -109,7 +109,7 @@ def audit_key(rows: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> Data
 def declared_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Test whether each feed's declared primary key holds, and measure how badly it fails."""
     delivery = Delivery(spark, source)
-    return stack(audit_key(delivery.raw(feed), feed) for feed in FEEDS)
+    return stack(audit_key(delivery.raw(feed), feed, delivery.rules) for feed in FEEDS)
 
 
 def audit_dates(rows: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -138,4 +138,4 @@ def date_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show, before loading, which dates would become null and which would stop the load."""
     delivery = Delivery(spark, source)
     dated_feeds = [feed for feed in (*FEEDS, CUSTOMER_UPDATES) if feed.date_columns]
-    return stack(audit_dates(delivery.raw(feed), feed) for feed in dated_feeds)
+    return stack(audit_dates(delivery.raw(feed), feed, delivery.rules) for feed in dated_feeds)

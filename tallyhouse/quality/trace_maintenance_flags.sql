@@ -1,12 +1,11 @@
 SELECT
-    'maintenance' AS column_name, delivered,
-    CASE delivered WHEN 'Yes' THEN 'true' WHEN 'No' THEN 'false' ELSE delivered END AS cleaned,
-    count(*) AS row_count
-FROM ${staged_products} crm
+    'maintenance' AS column_name, maintenance AS delivered,
+    CASE WHEN maintenance = 'Yes' THEN 'true' WHEN maintenance = 'No' THEN 'false'
+        WHEN maintenance NOT IN ${null_tokens} THEN maintenance END AS cleaned,
+    count(*) AS row_count, coalesce(sum(products), 0)::BIGINT AS product_count
+FROM (SELECT CASE WHEN id NOT IN ${null_tokens} THEN id END AS id, maintenance FROM px_cat_g1v2) erp
 LEFT JOIN (
-    SELECT
-        CASE WHEN id NOT IN ${null_tokens} THEN id END AS id,
-        CASE WHEN maintenance NOT IN ${null_tokens} THEN maintenance END AS delivered
-    FROM px_cat_g1v2
-) erp ON array_to_string(string_split(prd_key, '-')[1:2], '_') IS NOT DISTINCT FROM id
-GROUP BY delivered
+    SELECT array_to_string(string_split(prd_key, '-')[1:2], '_') AS id, count(*) AS products
+    FROM ${staged_products} GROUP BY ALL
+) crm ON crm.id IS NOT DISTINCT FROM erp.id
+GROUP BY maintenance

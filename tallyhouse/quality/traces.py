@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.quoting import literal
 from tallyhouse.functions.text import category_key, strip_token
 from tallyhouse.operators.groups import stack
+from tallyhouse.operators.joins import join_all
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed
-from tallyhouse.warehouse.cleaning import cleaned_value, with_nulls
+from tallyhouse.warehouse.cleaning import cleaned_value
 from tallyhouse.warehouse.delivery import Delivery
-from tallyhouse.warehouse.star import with_categories
 
 
-def trace(rows: DataFrame, outcomes: Mapping[str, str]) -> DataFrame:
+def trace(rows: DataFrame, outcomes: Mapping[str, str], **aggregates: str) -> DataFrame:
     """Apply each column's expression once per distinct value of that column."""
+    measures = {"row_count": "count(*)", **aggregates}
     return stack(
         rows.groupBy(name)
-        .agg(F.count("*").alias("row_count"))
+        .agg(*(F.expr(f"{value} AS {measure}") for measure, value in measures.items()))
         .selectExpr(
             f"{literal(name)} AS column_name",
             f"{name} AS delivered",
             f"{outcome} AS cleaned",
-            "row_count",
+            *measures,
         )
         for name, outcome in outcomes.items()
     )
@@ -55,10 +56,16 @@ def trace_genders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def trace_maintenance_flags(spark: SparkSession, source: str) -> DataFrame:
-    """The categories' maintenance flags, counted by the product rows that they describe."""
+    """The categories' maintenance flags, with the ``product_count`` of the rows they describe."""
     delivery = Delivery(spark, source)
-    products = with_categories(delivery.staged(PRODUCTS), with_nulls(delivery.raw(CATEGORIES)))
-    return trace(products, {"maintenance": cleaned_value(CATEGORIES, "maintenance")})
+    rules = delivery.rules
+    key = F.expr(f"{category_key('prd_key', rules.category_segments)} AS id")
+    products = delivery.staged(PRODUCTS).groupBy(key).count()
+    staged_id = F.expr(cleaned_value(CATEGORIES, "id", rules))
+    flags = delivery.raw(CATEGORIES).withColumn("id", staged_id)
+    outcome = {"maintenance": cleaned_value(CATEGORIES, "maintenance", rules)}
+    used = join_all(flags, products, ["id"], "left", match_nulls=rules.match_null_keys)
+    return trace(used, outcome, product_count="coalesce(sum(count), 0)")
 
 
 def trace_record_dates(spark: SparkSession, source: str) -> DataFrame:
@@ -86,12 +93,13 @@ def trace_location_keys(spark: SparkSession, source: str) -> DataFrame:
 def trace_demographic_keys(spark: SparkSession, source: str) -> DataFrame:
     """The keys of the demographics feed, which lose the ERP's token to match the CRM's."""
     delivery = Delivery(spark, source)
-    key = strip_token(cleaned_value(DEMOGRAPHICS, "cid"), delivery.rules.key_token)
+    key = strip_token(cleaned_value(DEMOGRAPHICS, "cid", delivery.rules), delivery.rules.key_token)
     return trace(delivery.raw(DEMOGRAPHICS), {"cid": key})
 
 
 def trace_category_keys(spark: SparkSession, source: str) -> DataFrame:
     """Product keys and the category ids that they are looked up under."""
     delivery = Delivery(spark, source)
-    key = category_key(cleaned_value(PRODUCTS, "prd_key"), delivery.rules.category_segments)
+    rules = delivery.rules
+    key = category_key(cleaned_value(PRODUCTS, "prd_key", rules), rules.category_segments)
     return trace(delivery.raw(PRODUCTS), {"prd_key": key})

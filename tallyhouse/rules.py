@@ -1,9 +1,15 @@
 """The conventions of the source systems that an installation may need to change."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, field
+from typing import Self
+
+from pyspark.sql import SparkSession
 
 from tallyhouse.functions.missing import NULL_TOKENS
 
+RULES_SETTING = "spark.tallyhouse.rules"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -16,6 +22,7 @@ class Rules:
         category_segments: How many leading pieces of a product key name its category.
         match_null_keys: Whether a CRM row without a key matches the ERP rows without one.
             Such rows multiply each other, so turn this off for feeds with many missing keys.
+        column_types: SQL types of further CSV columns, by name. Other ones are inferred.
     """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
@@ -23,6 +30,17 @@ class Rules:
     key_token: str = "NASA"
     category_segments: int = 2
     match_null_keys: bool = True
+    column_types: dict[str, str] = field(default_factory=dict, hash=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        """The rules of a session's jobs: the defaults, changed by a JSON object in its settings."""
+        changed = json.loads(spark.conf.get(RULES_SETTING, "{}"))
+        return cls(**changed | {"null_tokens": tuple(changed.get("null_tokens", NULL_TOKENS))})
+
+    def as_settings(self) -> dict[str, str]:
+        """The session settings that put these rules in force."""
+        return {RULES_SETTING: json.dumps(asdict(self))}
 
     def __post_init__(self) -> None:
         if not self.null_tokens:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from typing import NamedTuple
 
 
 class Kind(Enum):
@@ -132,6 +133,12 @@ CATEGORIES = Feed(
     table="erp_product_categories",
     columns={"id": Kind.TEXT, "cat": Kind.TEXT, "subcat": Kind.TEXT, "maintenance": Kind.TEXT},
 )
+COUNTRY_CODES = Feed(
+    name="country_codes",
+    file_name="country_codes.csv",
+    table="country_codes",
+    columns={"code": Kind.TEXT, "name": Kind.TEXT},
+)
 
 CRM_FEEDS = (CUSTOMERS, PRODUCTS, SALES)
 ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS, CATEGORIES)
@@ -196,3 +203,23 @@ STAR_TABLES = {
     "dim_products": _warehouse_types(PRODUCT_LINEAGE),
     "fact_sales": _warehouse_types(SALES_LINEAGE),
 }
+
+
+class Partitioning(NamedTuple):
+    """The name of a table's partition column, and the whole number that it holds for a row."""
+
+    column: str
+    value: str
+
+
+UNDATED_MONTH = 0
+BY_ORDER_MONTH = Partitioning(
+    "_order_month", f"coalesce(year(order_date) * 100 + month(order_date), {UNDATED_MONTH})"
+)
+
+# The tables that are stored in a folder for each month or day, whichever job writes them.
+PARTITIONINGS = {
+    "fact_sales": BY_ORDER_MONTH,
+    "new_customer_events": Partitioning("_day", "unix_date(to_date(extracted_at))"),
+    "new_customer_sales": Partitioning("_day", "unix_date(to_date(sale_at))"),
+}

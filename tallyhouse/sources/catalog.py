@@ -1,5 +1,6 @@
 """Showing a store's tables, and views over them, to SQL users."""
 
+import json
 import re
 from collections.abc import Mapping
 from typing import Any
@@ -9,8 +10,9 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.errors import WarehouseError
 from tallyhouse.functions.quoting import identifier, literal, schema_text
+from tallyhouse.schemas import PARTITIONINGS
 from tallyhouse.sources import files
-from tallyhouse.sources.store import GREEN, StoredTable, TableStore
+from tallyhouse.sources.store import GREEN, WHOLE, StoredTable, TableStore
 
 
 def namespace_for(folder: str) -> str:
@@ -18,6 +20,11 @@ def namespace_for(folder: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", str(folder).rstrip("/").rpartition("/")[2].lower())
 
 
+def recorded_namespace(store: TableStore) -> str | None:
+    """The namespace under which a store's tables were last published, if any."""
+    return store.release().notes.get("namespace")
+
+
 class Area(TableStore):
     """A store whose tables are also external tables of one catalog namespace.
 
@@ -29,7 +36,7 @@ class Area(TableStore):
         self, spark: SparkSession, folder: str | None = None, namespace: str | None = None
     ):
         super().__init__(spark, folder)
-        self.namespace = namespace or namespace_for(self.folder)
+        self.namespace = namespace or recorded_namespace(self) or namespace_for(self.folder)
 
     def name_of(self, table: str) -> str:
         """The name under which SQL finds a table or view of this area."""
@@ -40,8 +47,9 @@ class Area(TableStore):
         self._claim_namespace()
         published = self.release().tables
         for name in tables.keys() - published.keys():
-            files.make_folder(self.spark, self.path(name, GREEN))
-            published[name] = StoredTable(GREEN, dict(tables[name]), 0)
+            sides = {} if name in PARTITIONINGS else {WHOLE: GREEN}
+            files.make_folder(self.spark, self.path(name, *sides.values()))
+            published[name] = StoredTable(sides, dict(tables[name]), 0)
         self._show({name: published[name] for name in tables})
 
     def create_views(self, definitions: Mapping[str, str]) -> None:
@@ -54,13 +62,13 @@ class Area(TableStore):
     ) -> dict[str, int]:
         """Publish written tables, then point the catalog at them."""
         self._claim_namespace()
-        row_counts = super().publish(written, notes)
+        row_counts = super().publish(written, {**(notes or {}), "namespace": self.namespace})
         self._show(written)
         return row_counts
 
     def _show(self, tables: Mapping[str, StoredTable]) -> None:
         for name, table in tables.items():
-            self._point(self.name_of(name), table.types, literal(self.path(name, table.side)))
+            self._point(name, table)
 
     def _claim_namespace(self) -> None:
         """Create the namespace. One that belongs to another folder is never touched."""
@@ -71,13 +79,41 @@ class Area(TableStore):
         if self.folder not in (owner, unquote(owner)):
             raise WarehouseError(f"namespace {self.namespace} belongs to {owner}; choose another")
 
-    def _point(self, table: str, types: Mapping[str, str], location: str) -> None:
-        sql = self.spark.sql
-        if not self.spark.catalog.tableExists(table):
-            sql(f"CREATE TABLE {table} ({schema_text(types)}) USING parquet LOCATION {location}")
-            return
-        known = {name.lower() for name in self.spark.table(table).columns}
-        added = {name: kind for name, kind in types.items() if name.lower() not in known}
-        if added:
-            sql(f"ALTER TABLE {table} ADD COLUMNS ({schema_text(added)})")
-        sql(f"ALTER TABLE {table} SET LOCATION {location}")
+    def _point(self, name: str, table: StoredTable) -> None:
+        """Make a catalog table show a stored one. It is defined anew if their columns differ."""
+        sql, catalog, entry = self.spark.sql, self.spark.catalog, self.name_of(name)
+        column = PARTITIONINGS[name].column if name in PARTITIONINGS else None
+        types = table.types | ({column: "int"} if column else {})
+        folder = self.path(name) if column else self.location(name, WHOLE, table.sides[WHOLE])
+        if catalog.tableExists(entry) and self.spark.table(entry).dtypes != list(types.items()):
+            if catalog.getTable(entry).tableType != "EXTERNAL":
+                raise WarehouseError(f"{entry} holds data of its own; choose another namespace")
+            sql(f"DROP TABLE {entry}")
+        if not catalog.tableExists(entry):
+            layout = f"USING parquet PARTITIONED BY ({column})" if column else "USING parquet"
+            sql(f"CREATE TABLE {entry} ({schema_text(types)}) {layout} LOCATION {literal(folder)}")
+        elif not column:
+            sql(f"ALTER TABLE {entry} SET LOCATION {literal(folder)}")
+        if column:
+            self._point_partitions(name, column, table.sides)
+
+    def _point_partitions(self, name: str, column: str, sides: Mapping[str, str]) -> None:
+        """Alter the partitions that have changed since a table property last recorded them."""
+        sql, entry = self.spark.sql, self.name_of(name)
+        shown = json.loads(dict(sql(f"SHOW TBLPROPERTIES {entry}").collect()).get("sides", "null"))
+        if shown != sides:
+            sql(f"ALTER TABLE {entry} UNSET TBLPROPERTIES IF EXISTS ('sides')")
+            known = {each.split("=")[1] for (each,) in sql(f"SHOW PARTITIONS {entry}").collect()}
+            places = {
+                each: f"PARTITION ({column} = {each}) "
+                f"{'SET' * (each in known)} LOCATION {literal(self.location(name, each, side))}"
+                for each, side in sides.items() - (shown or {}).items()
+            }
+            if added := [places.pop(each) for each in places.keys() - known]:
+                sql(f"ALTER TABLE {entry} ADD {' '.join(added)}")
+            for moved in places.values():
+                sql(f"ALTER TABLE {entry} {moved}")
+            for each in known - sides.keys():
+                sql(f"ALTER TABLE {entry} DROP PARTITION ({column} = {each})")
+            sql(f"ALTER TABLE {entry} SET TBLPROPERTIES ('sides' = {literal(json.dumps(sides))})")
+        self.spark.catalog.refreshTable(entry)

@@ -1,123 +1,228 @@
-"""Reading CSV files with a header as text fields, in parallel even if one file is huge.
+"""Reading CSV files with a header as text fields, by one grammar and in parallel at every size.
 
-Quoted text may hold line breaks, and Spark reads a file with such records in a single task. That is
-fine for files of ordinary size. A larger one is cut at line ends if none of its records spans
-lines, and otherwise has its records put together again from its numbered lines.
+A record ends at a line feed outside quotes, and one carriage return before it belongs to that end.
+A field is quoted if its first character is a quote, and must then end with the closing one. Inside,
+two quotes stand for one and all else, line breaks included, for itself. A quote anywhere else is
+ordinary text, as in ``12" wide``. Records of only spaces are skipped.
 """
 
-import logging
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_fields import is_well_quoted, split_fields, unquote, without_mark
-from tallyhouse.functions.quoting import identifier, literals, schema_text
-from tallyhouse.operators.running import Running, accumulate
-from tallyhouse.session import size_setting
-from tallyhouse.sources import files
+from tallyhouse.errors import MalformedFileError, MissingColumnError
+from tallyhouse.functions.csv_fields import unquote, without_mark
+from tallyhouse.functions.quoting import identifier, literal, literals
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.lines import number_lines
+from tallyhouse.sources.scratch import scratch_table
+
+MAX_HEADER_FORMS = 1_000
+LINES_PER_STRETCH = 100_000
+
+# The possessive quantifiers keep matching linear and off the call stack.
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+# Finding the end of a record is lenient, so that a faulty one can be reported as a whole.
+_ANY_FIELD = rf'(?:{_OPEN_FIELD}"?+)?+[^,\n]*+'
+_RECORD = literal(rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n?")
+_LEAVES_OPEN = literal(rf"^(?:{_ANY_FIELD},)*+{_OPEN_FIELD}\z")
+_WELL_FORMED = literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+    """A file or folder of files, each bound by the names in its own header, whatever their case.
+
+    A short record is filled with nulls. An over-long or ill-quoted one fails the job that reads it,
+    naming its file. Raises `MissingColumnError` if any file lacks a `required` column.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    lines = _tidy(lines.selectExpr("_metadata.file_name", "value AS text"))
+    first = lines.first()
+    if first is None:
+        records, headers = lines, {path: ""}
+    elif _needs_no_numbers(lines, first.text):
+        records, headers = lines.where(F.col("text") != first.text), {path: first.text}
+    else:
+        records, headers = _numbered_records(number_lines(spark, path, separator="\n"))
+
+    places: dict[str, dict[int, int]] = {}
+    spellings, widths = {}, {}
+    for form, (file_name, header) in enumerate(headers.items()):
+        names = _column_names(header)
+        if absent := [name for name in required if name not in map(str.lower, names)]:
+            raise MissingColumnError(file_name, absent)
+        widths[form] = len(names)
+        for place, name in enumerate(names):
+            places.setdefault(spellings.setdefault(name.lower(), name), {})[form] = place
+
+    def by_form(values: Mapping[int, int]) -> str:
+        cases = " ".join(f"WHEN {form} THEN {value}" for form, value in values.items())
+        return f"CASE form {cases} END" if len(headers) > 1 else str(values[0])
+
+    return _bind(records, {name: by_form(each) for name, each in places.items()}, by_form(widths))
+
+
+def parse_whole_files(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of files that each are one row of ``file_name`` and ``content``.
+
+    This needs no shuffle and no state, and so also works on a stream.
+    """
+    found = f"regexp_extract_all({without_mark('content')}, {_RECORD}, 1)"
+    texts = f"filter(transform({found}, text -> {_without_end('text')}), text -> trim(text) != '')"
+    names = f"transform({_fields('get(texts, 0)')}, name -> lower({unquote('name')}))"
+    absent = f"array_except(array({literals(columns)}), names)"
+    complaint = _failure("missing columns", f"array_join({absent}, ', ')")
+    places = f"transform(array({literals(columns)}), name -> int(array_position(names, name)) - 1)"
+    records = (
+        contents.selectExpr("file_name", f"{texts} AS texts")
+        .selectExpr("*", f"{names} AS names")
+        .selectExpr("*", f"IF(array_size({absent}) > 0, {complaint}, {places}) AS places")
+        .selectExpr("file_name", "places", "size(names) AS width", "posexplode(texts) AS (n, text)")
+    )
+    bound = {name: f"places[{number}]" for number, name in enumerate(columns)}
+    return _bind(records.where("n > 0"), bound, "width")
 
-log = logging.getLogger(__name__)
 
-# A doubled quote is the only escape. With enforceSchema off, a part file whose header differs from
-# the others fails the load instead of being bound by position.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "enforceSchema": False,
-}
+def _without_end(text: str) -> str:
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
-_UNEVEN_RECORD = "_uneven_record"
 
+def _tidy(records: DataFrame) -> DataFrame:
+    return records.withColumn("text", F.expr(_without_end("text"))).where("trim(text) != ''")
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder of files. A short record is filled with nulls; an over-long one fails."""
-    header = spark.read.csv(path, multiLine=True, **CSV_OPTIONS).columns
-    if not _has_large_file(spark, path):
-        return _read_directly(spark, path, header, multi_line=True)
-    if spark.read.text(path).where(f"NOT {is_well_quoted('value')}").isEmpty():
-        return _read_directly(spark, path, header, multi_line=False)
 
-    lines = _lines_with_quote_state(spark, path)
-    if _has_stray_quotes(lines):
-        log.warning("%s has stray quotes, so each of its files is read by one task", path)
-        return _read_directly(spark, path, header, multi_line=True)
-    return _as_fields(_records(lines), header)
+def _leaves_open(line: str) -> str:
+    return f"""(contains({line}, '"') AND {line} RLIKE {_LEAVES_OPEN})"""
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    task_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if files.fit_within(spark, [path], task_bytes):
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {task_bytes}").isEmpty()
+def _failure(complaint: str, detail: str) -> str:
+    return f"raise_error(concat(file_name, ': {complaint}: ', left({detail}, 200)))"
 
 
-def _fail_if(condition: str, complaint: str, record: str) -> str:
-    return f"IF({condition}, raise_error(concat('{complaint}: ', {record})), true)"
+def _fields(record: str) -> str:
+    return (
+        f"""CASE WHEN contains({record}, '"') IS NOT TRUE THEN split({record}, ',') """
+        f"WHEN {record} RLIKE {_WELL_FORMED} "
+        f"THEN regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1) "
+        f"ELSE {_failure('a quote is not closed at the end of its field', record)} END"
+    )
 
 
-def _fail_if_too_long(fields: str, header: Sequence[str], record: str) -> str:
-    return _fail_if(f"array_size({fields}) > {len(header)}", "more fields than the header", record)
+def _bind(records: DataFrame, places: Mapping[str, str], width: str) -> DataFrame:
+    too_long = _failure("more fields than the header", "text")
+    picked = {identifier(name): place for name, place in places.items()}
+    return (
+        records.selectExpr("*", f"{_fields('text')} AS fields")
+        .withColumn("fields", F.expr(f"IF(size(fields) > {width}, {too_long}, fields)"))
+        .selectExpr(*(f"get(fields, {place}) AS {name}" for name, place in picked.items()))
+        .selectExpr(*(f"nullif({unquote(name)}, '') AS {name}" for name in picked))
+    )
 
 
-def _read_directly(
-    spark: SparkSession, path: str, header: Sequence[str], multi_line: bool
-) -> DataFrame:
-    rows = spark.read.csv(
-        path,
-        schema=schema_text(dict.fromkeys([*header, _UNEVEN_RECORD], "string")),
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-        multiLine=multi_line,
-        **CSV_OPTIONS,
-    )
-    record = rf"trim(TRAILING '\r\n' FROM {_UNEVEN_RECORD})"
-    return rows.where(_fail_if_too_long(split_fields(record), header, record)).drop(_UNEVEN_RECORD)
+def _column_names(header: str) -> list[str]:
+    """The names in a header. An empty or repeated one is told apart by its place."""
+    names: list[str] = []
+    for place, name in enumerate(next(csv.reader(header.splitlines()[:1]), [])):
+        is_new = name and name.lower() not in map(str.lower, names)
+        names.append(name if is_new else f"{name}_{place}")
+    return names
 
 
-def _lines_with_quote_state(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with whether it starts and ends inside quotes, as the quotes before it tell."""
-    odd_quotes = """(length(line_text) - length(replace(line_text, '"'))) % 2"""
-    lines = number_lines(spark, path, separator="\n").selectExpr("*", f"{odd_quotes} AS toggles")
-    text = f"IF(line_no = 1, {without_mark('line_text')}, line_text)"
-    return accumulate(lines, ["file_name"], ["line_no"], seen=Running("sum", "toggles")).selectExpr(
+def _needs_no_numbers(lines: DataFrame, header: str) -> bool:
+    """Whether every line is a record, and each file's first line alone equals the header."""
+    marked = lines.select(
         "file_name",
-        "line_no",
-        "(seen - toggles) % 2 = 1 AS starts_quoted",
-        "seen % 2 = 1 AS ends_quoted",
-        "(seen + 1) div 2 AS spanning_record",
-        rf"IF(seen % 2 = 1, {text}, trim(TRAILING '\r' FROM {text})) AS text",
+        F.monotonically_increasing_id().alias("serial"),
+        (F.col("text") == header).alias("is_header"),
+        F.expr(f"{_leaves_open('text')} AS is_open"),
     )
+    is_plain = "min(serial) <=> max(IF(is_header, serial, NULL)) AND NOT any(is_open) AS is_plain"
+    return marked.groupBy("file_name").agg(F.expr(is_plain)).where("NOT is_plain").isEmpty()
 
 
-def _has_stray_quotes(lines: DataFrame) -> bool:
-    """Whether counting quotes misjudges some line, or leaves a file's last record open."""
-    closed = """concat(IF(starts_quoted, '"', ''), text, IF(ends_quoted, '"', ''))"""
-    all_end = "count_if(starts_quoted) = count_if(ends_quoted)"
-    return not lines.selectExpr(f"every({is_well_quoted(closed)}) AND {all_end}").first()[0]
+def _numbered_records(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The records with the ``form`` of their file's header, and a file and text for each form.
 
+    Only the lines of records that span several are shuffled to be put together.
+    """
+    lines = lines.withColumnRenamed("line_text", "text")
+    first_lines = _tidy(lines).groupBy("file_name").agg(F.expr("min(struct(line_no, text)) AS top"))
+    tops = scratch_table(first_lines)
+    forms = tops.groupBy("top.text").agg(F.min("file_name")).take(MAX_HEADER_FORMS + 1)
+    headers = dict(sorted((file_name, text) for text, file_name in forms))
+    if len(headers) > MAX_HEADER_FORMS:
+        raise MalformedFileError(max(headers), f"one of over {MAX_HEADER_FORMS} different headers")
 
-def _records(lines: DataFrame) -> DataFrame:
-    spans = "starts_quoted OR ends_quoted"
+    spanning, place = _spanning_lines(lines), ["file_name", "line_no"]
     pieces = "sort_array(collect_list(struct(line_no, text))).text"
     joined = (
-        lines.where(spans)
-        .groupBy("file_name", "spanning_record")
-        .agg(F.expr("min(line_no) AS line_no"), F.expr(rf"array_join({pieces}, '\n') AS text"))
+        lookup(lines, spanning, place, "inner")
+        .groupBy("file_name", "first_line")
+        .agg(F.expr(rf"array_join({pieces}, '\n') AS text"))
+    )
+    records = _tidy(lookup(lines, spanning, place, "anti").union(joined))
+    form = F.array_position(F.lit(list(headers.values())), F.col("top.text")) - 1
+    described = tops.select("file_name", F.col("top.line_no").alias("top"), form.alias("form"))
+    return lookup(records, described, ["file_name"]).where("line_no > top"), headers
+
+
+def _spanning_lines(lines: DataFrame) -> DataFrame:
+    """Each line of a record that has several, with that record's ``first_line``.
+
+    A line ``opens`` if it ends inside quotes after starting outside, and ``stays`` if it does so
+    after starting inside. These effects are chained within stretches of a file and then from
+    stretch to stretch, so that no task sees more than a stretch or a row for each.
+    """
+    stretch = "PARTITION BY file_name, stretch ORDER BY line_no"
+    in_file = "PARTITION BY file_name ORDER BY stretch"
+    effects = lines.where("""contains(text, '"')""").selectExpr(
+        "file_name",
+        "line_no",
+        f"line_no div {LINES_PER_STRETCH} AS stretch",
+        f"{_leaves_open('text')} AS opens",
+        f"""concat('"', text) RLIKE {_LEAVES_OPEN} AS stays""",
+    )
+    states = "transform(steps, step -> IF(starts_inside, step.stays, step.opens))"
+    is_change = "states[i] != coalesce(get(states, i - 1), starts_inside)"
+    last_line = "IF(pos + 1 < size(changes), changes[pos + 1], next_change)"
+    unclosed = _failure("a quote is not closed", "concat('line ', first_line)")
+    return scratch_table(
+        _chained(effects, stretch)
+        .groupBy("file_name", "stretch")
+        .agg(F.expr("sort_array(collect_list(struct(line_no, opens, stays))) AS steps"))
+        .selectExpr("*", *(f"element_at(steps, -1).{way} AS {way}" for way in ("opens", "stays")))
+        .transform(_chained, in_file)
+        .selectExpr("*", f"lag(opens, 1, false) OVER ({in_file}) AS starts_inside")
+        .selectExpr("*", f"{states} AS states")
+        .selectExpr("*", f"filter(steps.line_no, (line, i) -> {is_change}) AS changes")
+        .selectExpr(
+            *("file_name", "starts_inside", "changes"),
+            f"lead(get(changes, 0)) IGNORE NULLS OVER ({in_file}) AS next_change",
+        )
+        .selectExpr("*", "posexplode(changes) AS (pos, first_line)")
+        .where("(pos % 2 = 1) = starts_inside")
+        .selectExpr(
+            "file_name",
+            f"explode(sequence(first_line, coalesce({last_line}, {unclosed}))) AS line_no",
+            "first_line",
+        )
     )
-    single = lines.where(f"NOT ({spans}) AND trim(text) != ''")
-    return single.select("line_no", "text").union(joined.select("line_no", "text"))
-
-
-def _as_fields(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    names = f"transform({split_fields('text')}, name -> lower({unquote('name')}))"
-    differs = f"{names} != array({literals(name.lower() for name in header)})"
-    is_data = f"IF(line_no = 1, NOT {_fail_if(differs, 'header does not conform', 'text')}, true)"
-    fits = _fail_if_too_long("fields", header, "text")
-    values = (
-        f"nullif({unquote(f'get(fields, {place})')}, '') AS {identifier(name)}"
-        for place, name in enumerate(header)
+
+
+def _chained(effects: DataFrame, window: str) -> DataFrame:
+    """Replace each row's effect by that of all rows up to it.
+
+    A row either fixes the state, whatever it was, or keeps or flips it. So the outcome is the last
+    fixed state, flipped as often as rows have flipped since.
+    """
+    flipped = f"count_if(opens AND NOT stays) OVER ({window}) % 2 = 1"
+    fixed = f"last(IF(opens = stays, opens != flipped, NULL), true) OVER ({window})"
+    return (
+        effects.withColumn("flipped", F.expr(flipped))
+        .withColumn("fixed", F.expr(fixed))
+        .withColumn("opens", F.expr("coalesce(fixed, false) != flipped"))
+        .withColumn("stays", F.expr("coalesce(fixed, true) != flipped"))
     )
-    split = records.where(is_data).selectExpr("text", f"{split_fields('text')} AS fields")
-    return split.where(fits).selectExpr(*values)

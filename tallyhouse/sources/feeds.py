@@ -5,18 +5,23 @@ way it is read into the feed's delivered types, with its values not yet cleaned.
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnError, MissingFeedError
 from tallyhouse.functions import csv_fields
 from tallyhouse.functions.missing import has_value, or_fail
-from tallyhouse.functions.quoting import identifier, schema_text
+from tallyhouse.functions.quoting import identifier, literal, schema_text
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import Feed, Kind
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_csv
 
+_WHOLE = literal(r"^[+-]?[0-9]++\z")
+_NUMBER = literal(r"(?i)^[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z")
+
 
 def locate_feeds(spark: SparkSession, folders: Mapping[Feed, str]) -> dict[Feed, str]:
     """The path of each feed in its folder. Raises `MissingFeedError` naming all absent files."""
@@ -48,15 +53,50 @@ def read_feed(
 ) -> DataFrame:
     """A feed's rows as delivered, with columns bound by name in any order and any case.
 
-    With `extra_columns`, columns that the feed does not declare follow the declared ones. Without,
-    Parquet files are not inspected beforehand, and a column that they lack reads as null.
+    With `extra_columns`, columns that the feed does not declare follow the declared ones. Raises
+    `MissingColumnError` if a declared one is absent.
     """
-    if is_csv(path):
-        rows = typed_fields(_declared_first(read_csv(spark, path), path, feed), feed, rules)
-        return rows if extra_columns else rows.select(*feed.columns)
-    if extra_columns:
-        return _declared_first(spark.read.parquet(path), path, feed)
-    return spark.read.schema(schema_text(feed.delivered_types)).parquet(path)
+    if not is_csv(path):
+        if extra_columns:
+            return _declared_first(spark.read.parquet(path), path, feed)
+        _require_columns(spark, path, feed, files.fingerprint(spark, path))
+        return spark.read.schema(schema_text(feed.delivered_types)).parquet(path)
+    fields = _declared_first(read_csv(spark, path, feed.columns), path, feed)
+    if not extra_columns:
+        return typed_fields(fields.select(*feed.columns), feed, rules)
+    return typed_fields(_type_further_columns(fields, feed, rules), feed, rules)
+
+
+@lru_cache(maxsize=256)
+def _require_columns(spark: SparkSession, path: str, feed: Feed, fingerprint: str) -> None:
+    """Inspect Parquet files, which takes a job, once for each `fingerprint` of them."""
+    _declared_first(spark.read.parquet(path), path, feed)
+
+
+def _type_further_columns(fields: DataFrame, feed: Feed, rules: Rules) -> DataFrame:
+    """Give undeclared CSV columns the type that the rules name, or else that all their values have.
+
+    That is ``bigint`` for whole numbers without a gap, ``double`` for other numbers, or text.
+    """
+    declared = {name.lower(): kind for name, kind in rules.column_types.items()}
+    types = {name: declared.get(name.lower()) for name in fields.columns[len(feed.columns) :]}
+    if unknown := [name for name, kind in types.items() if not kind]:
+        found = fields.selectExpr(*(_inferred_type(identifier(name), rules) for name in unknown))
+        types.update(zip(unknown, found.first()))
+
+    def typed(name: str) -> Column:
+        text, complaint = identifier(name), f"unreadable value in {name}"
+        parsed = f"try_cast({text} AS {types[name]})"
+        return F.expr(or_fail(parsed, text, complaint, rules.null_tokens))
+
+    return fields.withColumns({name: typed(name) for name in types})
+
+
+def _inferred_type(text: str, rules: Rules) -> str:
+    is_filled = has_value(text, rules.null_tokens)
+    is_whole = f"{is_filled} AND {text} RLIKE {_WHOLE} AND try_cast({text} AS BIGINT) IS NOT NULL"
+    return f"""CASE WHEN any({is_filled} AND {text} NOT RLIKE {_NUMBER}) THEN 'string'
+                    WHEN any(NOT ({is_whole})) THEN 'double' ELSE 'bigint' END"""
 
 
 def _declared_first(rows: DataFrame, path: str, feed: Feed) -> DataFrame:

@@ -49,6 +49,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the uniquely named data files that Spark has written to one folder into another."""
+    system, pattern = _resolve(spark, child(source, "part-*"))
+    for status in system.globStatus(pattern) or []:
+        _, moved = _resolve(spark, child(target, status.getPath().getName()))
+        if not system.rename(status.getPath(), moved):
+            raise WarehouseError(f"cannot move the files of {source} to {target}")
+
+
 class TemporaryFolder:
     """A new folder with a unique name. It is removed when the application ends, if not before."""
 
@@ -91,25 +100,37 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._seen = 0
+
+    def _entry(self, number: int) -> str:
+        return child(self._folder, f"{number:012d}.json")
 
     def last(self) -> tuple[int, dict[str, Any]]:
-        """The number and content of the last entry; 0 and nothing if there is none."""
-        system, pattern = _resolve(self._spark, child(self._folder, "*.json"))
-        entries = system.globStatus(pattern)
-        if not entries:
+        """The number and content of the last entry; 0 and nothing if there is none.
+
+        Numbers have no gaps, so it is found in growing strides, without listing the folder.
+        """
+        number, stride = self._seen, 1
+        while stride:
+            if exists(self._spark, self._entry(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if not number:
             return 0, {}
-        location = entries[len(entries) - 1].getPath()
+        self._seen = number
+        system, location = _resolve(self._spark, self._entry(number))
         stream = system.open(location)
         try:
             content = json.loads(stream.readAllBytes())
         finally:
             stream.close()
-        return int(location.getName().removesuffix(".json")), content
+        return number, content
 
     def add(self, number: int, content: dict[str, Any]) -> None:
         """Write an entry; fails if another job has taken its number."""
         system, draft = _resolve(self._spark, child(self._folder, f"{uuid.uuid4().hex}.draft"))
-        _, entry = _resolve(self._spark, child(self._folder, f"{number:012d}.json"))
+        _, entry = _resolve(self._spark, self._entry(number))
         write_bytes(self._spark, draft.toString(), json.dumps(content, indent=1).encode())
         if system.exists(entry) or not system.rename(draft, entry):
             raise WarehouseError(f"another job is writing to {self._folder}")

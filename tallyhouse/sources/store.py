@@ -1,14 +1,16 @@
-"""Parquet tables that are replaced all at once or not at all.
+"""Parquet tables that change all at once or not at all.
 
-Overwriting a folder destroys the old rows before the new ones exist. So each table has a blue
-and a green folder: a job overwrites the one that readers are not using, and then a single journal
-entry, the release, sends the readers of all its tables over. A job that fails earlier changes
-nothing, and a table takes at most twice its size. One job writes to a store at a time.
+Overwriting a folder destroys the old rows before the new ones exist. So each table, or each
+partition of it, has a blue and a green folder: a job overwrites the one that readers are not using,
+and then a single journal entry, the release, sends the readers of all its tables over. A job that
+fails earlier changes nothing. One job writes to a store at a time.
 """
 
+import json
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -17,22 +19,39 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingTableError
 from tallyhouse.functions.quoting import schema_text
+from tallyhouse.schemas import PARTITIONINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-BLUE, GREEN = "blue", "green"
+BLUE, GREEN, INCOMING = "blue", "green", "incoming"
+# The only partition of a table that is not partitioned.
+WHOLE = ""
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Which of its two folders holds a table, with the column types and the number of rows."""
+    """A table's column types and number of rows, and which folder holds each partition.
 
-    side: str
+    Attributes:
+        load: Names the full load that the table descends from.
+        revision: Counts the changes since that load.
+        incoming: The partitions whose last appended files may not have been moved in yet.
+    """
+
+    sides: dict[str, str]
     types: dict[str, str]
     row_count: int
+    load: str = field(default_factory=lambda: uuid.uuid4().hex)
+    revision: int = 0
+    incoming: list[str] = field(default_factory=list)
+
+    def changed(self, sides: dict[str, str], gained_rows: int) -> "StoredTable":
+        """The next revision."""
+        row_count = self.row_count + gained_rows
+        return replace(self, sides=sides, row_count=row_count, revision=self.revision + 1)
 
 
 @dataclass(frozen=True)
@@ -56,47 +75,79 @@ class TableStore:
         """A path in the store's folder."""
         return files.child(self.folder, *names)
 
+    def location(self, name: str, partition: str, side: str) -> str:
+        """One of the folders of a table's partition."""
+        if partition == WHOLE:
+            return self.path(name, side)
+        return self.path(name, f"_side={side}", f"{PARTITIONINGS[name].column}={partition}")
+
     def release(self) -> Release:
         """What readers see now."""
         number, entry = self._releases.last()
         tables = {name: StoredTable(**table) for name, table in entry.get("tables", {}).items()}
         return Release(number, tables, entry.get("notes", {}))
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. The rows stay readable until it has been replaced twice."""
-        return self.read_all([name])[name]
+    def read(
+        self,
+        name: str,
+        partitions: Iterable[int] | None = None,
+        hidden: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """A table as it is now. The rows stay readable until they have been replaced twice.
+
+        Args:
+            partitions: Lists and reads just these folders.
+            hidden: The types of further columns that changes have stored, and other rows lack.
+        """
+        return self._scan(name, self._find([name])[name], partitions, hidden)
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables of one release. Raises `MissingTableError` naming all absent ones."""
-        published = self.release().tables
-        tables = {name: published.get(name) for name in names}
-        absent = [name for name, table in tables.items() if table is None]
-        if absent:
-            raise MissingTableError(self.folder, absent)
-        return {name: self._scan(name, table) for name, table in tables.items()}
-
-    def _scan(self, name: str, table: StoredTable) -> DataFrame:
-        return self.spark.read.schema(schema_text(table.types)).parquet(self.path(name, table.side))
+        return {name: self._scan(name, table) for name, table in self._find(names).items()}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Write and publish tables together. Returns the rows loaded into each."""
         return self.publish(self.write(tables))
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
-        """Write tables where no reader looks, ready for `publish`."""
+        """Load tables afresh where no reader looks, ready for `publish`."""
         published = self.release().tables
-        writes = (
-            partial(self._write_beside, published.get(name), name, rows)
-            for name, rows in tables.items()
-        )
+
+        def load(name: str, rows: DataFrame) -> StoredTable:
+            sides, row_count = self._put(name, rows, _spare_sides(published.get(name)))
+            return StoredTable(sides, dict(rows.dtypes), row_count)
+
+        writes = (partial(load, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def _write_beside(self, live: StoredTable | None, name: str, rows: DataFrame) -> StoredTable:
-        side = GREEN if live and live.side == BLUE else BLUE
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS row_count"))
-        counted.write.mode("overwrite").parquet(self.path(name, side))
-        return StoredTable(side, dict(rows.dtypes), written.get["row_count"])
+    def rewrite(
+        self, name: str, rows: DataFrame, partitions: Iterable[int] | None = None
+    ) -> StoredTable:
+        """Write the new content of some or all partitions, ready for `publish`.
+
+        Call `settle` before reading the table to derive the rows from it.
+        """
+        live = self.settle(name)
+        replaced = list(live.sides if partitions is None else map(str, partitions))
+        lost = live.row_count if partitions is None else self._scan(name, live, replaced).count()
+        sides, row_count = self._put(name, rows, _spare_sides(live))
+        kept = {each: side for each, side in live.sides.items() if each not in replaced}
+        return live.changed(kept | sides, row_count - lost)
+
+    def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add rows to a table, or start it, in one release with `notes`.
+
+        The new files are published where they were written, and then moved in beside the others.
+        """
+        if name not in self.release().tables:
+            self.publish(self.write({name: rows}), notes)
+            return
+        live = self.settle(name)
+        sides, row_count = self._put(name, rows, dict.fromkeys(live.sides, INCOMING))
+        grown = live.changed(sides | live.sides, row_count)
+        incoming = [each for each, side in sides.items() if side == INCOMING]
+        self.publish({name: replace(grown, incoming=incoming)}, notes)
+        self.settle(name)
 
     def publish(
         self, written: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None
@@ -107,9 +158,67 @@ class TableStore:
         entry = {"tables": tables, "notes": {**current.notes, **(notes or {})}}
         self._releases.add(current.number + 1, entry)
         for name, table in written.items():
-            log.info("loaded %d rows into %s", table.row_count, name)
+            log.info("%s holds %d rows", name, table.row_count)
         return {name: table.row_count for name, table in written.items()}
 
+    def _find(self, names: Iterable[str]) -> dict[str, StoredTable]:
+        published = self.release().tables
+        tables = {name: published.get(name) for name in names}
+        absent = [name for name, table in tables.items() if table is None]
+        if absent:
+            raise MissingTableError(self.folder, absent)
+        return tables
+
+    def _scan(
+        self,
+        name: str,
+        table: StoredTable,
+        partitions: Iterable[int | str] | None = None,
+        hidden: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        wanted = table.sides if partitions is None else set(map(str, partitions))
+        folders = [*table.sides.items(), *((each, INCOMING) for each in table.incoming)]
+        paths = (self.location(name, each, side) for each, side in folders if each in wanted)
+        return self.spark.read.schema(schema_text(table.types | (hidden or {}))).parquet(*paths)
+
+    def _put(self, name: str, rows: DataFrame, sides: Mapping[str, str]) -> tuple[dict, int]:
+        """Overwrite the given side of each partition, or else the blue; tell sides and rows."""
+        written, count = Observation(), F.expr("count(*) AS row_count")
+        if name not in PARTITIONINGS:
+            side = sides.get(WHOLE, BLUE)
+            rows.observe(written, count).write.parquet(self.path(name, side), "overwrite")
+            return {WHOLE: side}, written.get["row_count"]
+
+        column, value = PARTITIONINGS[name]
+        choices = ", ".join(f"{each}, '{side}'" for each, side in sides.items())
+        side = f"coalesce(map({choices})[{column}], '{BLUE}')" if sides else f"'{BLUE}'"
+        # Rebalancing gives a small partition one file and splits a large one among many tasks.
+        (
+            rows.withColumn(column, F.expr(value))
+            .hint("rebalance", column)
+            .observe(written, count, F.to_json(F.collect_set(column)).alias("partitions"))
+            .withColumn("_side", F.expr(side))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path(name), "overwrite", ["_side", column])
+        )
+        filled = map(str, sorted(json.loads(written.get["partitions"])))
+        return {each: sides.get(each, BLUE) for each in filled}, written.get["row_count"]
+
+    def settle(self, name: str) -> StoredTable:
+        """A table after moving its appended files in. That can be stopped and taken up again."""
+        table = self._find([name])[name]
+        if table.incoming:
+            for each in table.incoming:
+                folder = partial(self.location, name, each)
+                files.move_parts(self.spark, folder(INCOMING), folder(table.sides[each]))
+            table = replace(table, incoming=[])
+            self.publish({name: table})
+        return table
+
+
+def _spare_sides(live: StoredTable | None) -> dict[str, str]:
+    return {each: GREEN for each, side in live.sides.items() if side == BLUE} if live else {}
+
 
 def store_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Replace one table in a folder and return it as read back."""

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.quoting import schema_text
-from tallyhouse.plans.merges import CustomerRecords
 from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import Inbox, start
+from tallyhouse.warehouse.records import CustomerRecords
 
 
 def upsert_customers(inbox: Inbox, store: TableStore) -> StreamingQuery:
-    """Merge each batch of customer updates into the store's `CustomerRecords`.
+    """Merge each batch of customer updates into the staged customers of a store.
 
     The table starts empty unless it was loaded before. A merge can be repeated, so a replayed
     batch changes nothing, and a faulty update goes to the quarantine without stopping the stream.
     """
     records = CustomerRecords(store)
-    if not records.table.exists():
+    if not records.exists():
         records.load(store.spark.createDataFrame([], schema_text(CUSTOMERS.staged_types)))
 
     def merge(updates: DataFrame, _batch_id: int) -> None:
-        records.merge(updates, inbox.rules)
+        records.add(updates, inbox.rules)
 
     writer = inbox.raw(store.spark, CUSTOMER_UPDATES).writeStream.foreachBatch(merge)
-    return start(writer, records.table.name, store, inbox)
+    return start(writer, records.name, store, inbox)

@@ -4,28 +4,28 @@ A stream-stream outer join would need a watermark, which drops late rows, and wo
 of a busy customer with each record. Instead both streams are logged, and every batch decides anew
 on the sales near its own rows, with an as-of join. A later record can only improve a match, so the
 best decision ever stored for a sale is the right one, whatever the order of arrival.
+Both logs are stored by day, and a batch reads only the days around its own.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import as_of
-from tallyhouse.schemas import CUSTOMER_UPDATES, SALES_UPDATES
-from tallyhouse.sources import files
-from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.schemas import CUSTOMER_UPDATES, PARTITIONINGS, SALES_UPDATES
+from tallyhouse.sources.scratch import Workspace, scratch_table
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import Inbox, start
 
-MATCH_WINDOW = "INTERVAL 48 HOURS"
+MATCH_DAYS = 2
+MATCH_WINDOW = f"INTERVAL {24 * MATCH_DAYS} HOURS"
 
 _EVENTS = "new_customer_events"
 _DECISIONS = "new_customer_sales"
-_DECISION_SCHEMA = """
-    update_id bigint, customer_id bigint, sale_at timestamp_ntz,
-    record struct<customer_at: timestamp_ntz, customer_update_id: bigint>
-"""
 
 
 def match_new_customers(
@@ -44,15 +44,15 @@ def match_new_customers(
         "false AS is_sale", "update_id", "cst_id AS customer_id", "extracted_at"
     )
     known = scratch_table(known_ids.toDF("customer_id").distinct())
-    files.make_folder(spark, store.path(_DECISIONS))
+    workspace = Workspace(spark)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id}"
-        arrived = lookup(checkpoint(batch.distinct()), known, ["customer_id"], "anti")
-        arrived.write.mode("overwrite").parquet(store.path(_EVENTS, folder))
-        logged = spark.read.schema(arrived.schema).parquet
-        nearby = _near(logged(store.path(_EVENTS)), logged(store.path(_EVENTS, folder)))
-        _decide(nearby).write.mode("overwrite").parquet(store.path(_DECISIONS, folder))
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        events = workspace.table("events", batch.distinct())
+        arrived = workspace.table("arrived", lookup(events, known, ["customer_id"], "anti"))
+        store.append(_EVENTS, arrived)
+        (days,) = arrived.selectExpr(f"collect_set({PARTITIONINGS[_EVENTS].value})").first()
+        around = {day + shift for day in days for shift in range(-MATCH_DAYS, MATCH_DAYS + 1)}
+        store.append(_DECISIONS, _decide(_near(store.read(_EVENTS, around), arrived)))
 
     writer = sales.union(records).where("customer_id IS NOT NULL").writeStream.foreachBatch(process)
     return start(writer, _DECISIONS, store, sales_inbox)
@@ -64,10 +64,7 @@ def _near(events: DataFrame, arrived: DataFrame) -> DataFrame:
         F.expr(f"min(extracted_at) - {MATCH_WINDOW} AS first_at"),
         F.expr(f"max(extracted_at) + {MATCH_WINDOW} AS last_at"),
     )
-    # The batch's overall period lets the scan skip the files of long-past batches.
-    first, last = (periods.selectExpr(end).scalar() for end in ("min(first_at)", "max(last_at)"))
-    recent = events.where(F.col("extracted_at").between(first, last))
-    concerned = lookup(recent, periods, ["customer_id"], "inner")
+    concerned = lookup(events, periods, ["customer_id"], "inner")
     return concerned.where("extracted_at BETWEEN first_at AND last_at")
 
 
@@ -101,11 +98,14 @@ def _decide(events: DataFrame) -> DataFrame:
     )
 
 
-def new_customer_sales(store: TableStore) -> DataFrame:
-    """Each sale of an unknown customer with its earliest record so far; nulls while it has none."""
+def new_customer_sales(store: TableStore, days: Iterable[date] | None = None) -> DataFrame:
+    """Each sale of an unknown customer with its earliest record so far; nulls while it has none.
+
+    With `days`, only the sales that were extracted on those are read.
+    """
+    partitions = None if days is None else [(day - date(1970, 1, 1)).days for day in days]
     return (
-        store.spark.read.schema(_DECISION_SCHEMA)
-        .parquet(store.path(_DECISIONS))
+        store.read(_DECISIONS, partitions)
         .groupBy("update_id", "customer_id", "sale_at")
         .agg(F.min("record").alias("record"))
         .selectExpr("* EXCEPT (record)", "record.customer_update_id", "record.customer_at")

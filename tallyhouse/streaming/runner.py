@@ -11,7 +11,7 @@ from tallyhouse.functions.quoting import schema_text
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import Feed
 from tallyhouse.session import settings
-from tallyhouse.sources.csv_files import CSV_OPTIONS
+from tallyhouse.sources.csv_files import parse_whole_files
 from tallyhouse.sources.feeds import typed_fields
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.cleaning import clean
@@ -28,7 +28,7 @@ class Inbox:
     """A folder in which files of one feed keep arriving, and how a job works through them.
 
     Attributes:
-        file_format: CSV files need a header and the feed's columns in their usual order.
+        file_format: CSV files are bound by their headers, and a task holds one whole in memory.
         files_per_batch: Limits a batch, so that a backlog is worked off in steps.
         poll_interval: How often to look for files, such as ``1 minute``. Without it a job
             processes what has arrived and stops.
@@ -48,9 +48,9 @@ class Inbox:
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "parquet":
             return reader.schema(schema_text(feed.delivered_types)).parquet(self.folder)
-        reader = reader.schema(schema_text(dict.fromkeys(feed.columns, "string")))
-        fields = reader.csv(self.folder, multiLine=True, **CSV_OPTIONS)
-        return typed_fields(fields, feed, self.rules)
+        arrivals = reader.text(self.folder, wholetext=True)
+        contents = arrivals.selectExpr("_metadata.file_name", "value AS content")
+        return typed_fields(parse_whole_files(contents, list(feed.columns)), feed, self.rules)
 
     def staged(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The stream of the feed's rows, cleaned."""

@@ -6,20 +6,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.schemas import SALES, SALES_UPDATES
-from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.leaderboard import Leaderboard
 from tallyhouse.streaming.runner import Inbox, appending, republishing, start
 from tallyhouse.warehouse import views
-from tallyhouse.warehouse.figures import rank_customers
 from tallyhouse.warehouse.star import sales_fact
 
 LATE_AFTER_DAYS = 7
 
 
-def load_facts(inbox: Inbox, store: TableStore) -> StreamingQuery:
-    """Append arriving order lines, each exactly once, to the Parquet table ``streamed_sales``."""
-    sales = sales_fact(inbox.staged(store.spark, SALES))
-    return start(appending(sales, "streamed_sales", store), "streamed_sales", store, inbox)
+def load_facts(inbox: Inbox, warehouse: TableStore) -> StreamingQuery:
+    """Append arriving order lines, each exactly once, to the warehouse's ``fact_sales``.
+
+    A batch's number is published together with its rows, so a replayed batch adds none.
+    """
+
+    def append(sales: DataFrame, batch_id: int) -> None:
+        if warehouse.release().notes.get("streamed_batch") != batch_id:
+            warehouse.append("fact_sales", sales, {"streamed_batch": batch_id})
+        warehouse.settle("fact_sales")
+
+    writer = sales_fact(inbox.staged(warehouse.spark, SALES)).writeStream.foreachBatch(append)
+    return start(writer, "fact_sales", warehouse, inbox)
 
 
 def track_monthly_sales(inbox: Inbox, store: TableStore) -> StreamingQuery:
@@ -31,20 +39,15 @@ def track_monthly_sales(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
 
 def track_top_customers(inbox: Inbox, warehouse: TableStore, store: TableStore) -> StreamingQuery:
-    """Keep the table ``top_customers`` current, against the warehouse's customer dimension.
+    """Keep the table ``top_customers`` current, against the customer dimension as it is now.
 
-    Refunds can push a customer off the list, so the state holds a total for every customer id.
-    The dimension is joined with these totals and never with single order lines. They are stored
-    first, so that the join is an ordinary batch query, which adaptive execution can balance.
+    Refunds can push a customer off the list, so the state holds a total for every customer id. A
+    batch passes on only the totals that it has changed.
     """
-    workspace = Workspace(store.spark)
-
-    def top_ten(sold: DataFrame) -> DataFrame:
-        return rank_customers(workspace.table("sold", sold), warehouse.read("dim_customers"))
-
+    board = Leaderboard(store, warehouse.read("dim_customers"))
     sales = sales_fact(inbox.staged(store.spark, SALES))
     totals = views.evaluate(views.SOLD_PER_CUSTOMER, fact_sales=sales)
-    writer = republishing(totals, "top_customers", store, top_ten)
+    writer = totals.writeStream.outputMode("update").foreachBatch(board.update)
     return start(writer, "top_customers", store, inbox, large_state=True)
 
 

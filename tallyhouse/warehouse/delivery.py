@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.rules import DEFAULT_RULES, Rules
+from tallyhouse.rules import Rules
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed
 from tallyhouse.sources.feeds import locate_feeds, read_feed
 from tallyhouse.warehouse import star
@@ -15,10 +15,10 @@ class Delivery:
     Cleaning is part of the scan, so a report reads only the feeds and columns that it uses.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None):
         self.spark = spark
         self.folder = folder
-        self.rules = rules
+        self.rules = rules or Rules.of(spark)
 
     def path(self, feed: Feed) -> str:
         """Where a feed lies. Raises `MissingFeedError` if it was not delivered."""

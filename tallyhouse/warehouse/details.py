@@ -12,21 +12,22 @@ from tallyhouse.warehouse.delivery import Delivery
 def customer_birth_matches(spark: SparkSession, source: str) -> DataFrame:
     """Each staged customer row with the birth date of every ERP row that its key matches."""
     delivery = Delivery(spark, source)
-    matches = star.with_birth_dates(delivery.staged(CUSTOMERS), delivery.staged(DEMOGRAPHICS))
+    feeds = map(delivery.staged, (CUSTOMERS, DEMOGRAPHICS))
+    matches = star.with_birth_dates(*feeds, delivery.rules)
     return matches.select(*CUSTOMERS.columns, "bdate")
 
 
 def customer_country_matches(spark: SparkSession, source: str) -> DataFrame:
     """Each staged customer row with the country of every ERP row that its key matches."""
     delivery = Delivery(spark, source)
-    matches = star.with_countries(delivery.staged(CUSTOMERS), delivery.staged(LOCATIONS))
+    matches = star.with_countries(*map(delivery.staged, (CUSTOMERS, LOCATIONS)), delivery.rules)
     return matches.select(*CUSTOMERS.columns, "cntry")
 
 
 def product_category_matches(spark: SparkSession, source: str) -> DataFrame:
     """Each staged product row with its category id and every ERP category row of that id."""
     delivery = Delivery(spark, source)
-    matches = star.with_categories(delivery.staged(PRODUCTS), delivery.staged(CATEGORIES))
+    matches = star.with_categories(*map(delivery.staged, (PRODUCTS, CATEGORIES)), delivery.rules)
     return matches.select(*PRODUCTS.columns, *CATEGORIES.columns)
 
 

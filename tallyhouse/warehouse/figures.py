@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -15,6 +15,7 @@ from tallyhouse.warehouse import views
 from tallyhouse.warehouse.star import Star, with_copies
 
 TOP_COUNT = 10
+CUSTOMER_TIE_BREAKERS = ("customer_id", "first_name", "last_name", "country")
 KPI_FIGURES = (
     "total_sales",
     "total_orders",
@@ -24,13 +25,27 @@ KPI_FIGURES = (
 )
 
 
-def headline_figures(star: Star) -> DataFrame:
-    """One row with the five key figures and their display labels."""
-    total = f"coalesce({money.money_sum('sales_amount')}, 0) AS sales"
+def lines_and_sales(sales: DataFrame, *keys: Column) -> DataFrame:
+    """The number of ``lines`` and their decimal ``total_sales``, overall or by some keys."""
+    total = F.expr(f"{money.money_sum('sales_amount')} AS total_sales")
+    return sales.groupBy(*keys).agg(F.expr("count(*) AS lines"), total)
+
+
+def sold_per_product(sales: DataFrame) -> DataFrame:
+    """The totals of each product key, from which all product and category figures derive."""
+    return views.evaluate(views.SOLD_PER_PRODUCT, fact_sales=sales)
+
+
+def headline_figures(star: Star, subtotals: DataFrame | None = None) -> DataFrame:
+    """One row with the five key figures and their display labels.
+
+    Any `lines_and_sales` at hand can be passed as `subtotals` to spare a scan of the fact table.
+    """
+    sums = ("coalesce(sum(total_sales), 0) AS sales", "coalesce(sum(lines), 0) AS total_orders")
     customers = with_copies(star.dim_customers)
     parts = stack(
         [
-            star.fact_sales.selectExpr(total, "count(*) AS total_orders"),
+            (subtotals or lines_and_sales(star.fact_sales)).selectExpr(*sums),
             customers.selectExpr("coalesce(sum(copies), 0) AS total_customers"),
             star.dim_products.selectExpr("count(*) AS total_products"),
         ]
@@ -57,14 +72,13 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales and share of each known category. A sale counts once per version of its product."""
-    sold = sales.groupBy("product_key").agg(F.expr(f"{money.money_sum('sales_amount')} AS sold"))
+def category_sales(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and share of each known category, with `sold_per_product` once per product version."""
     totals = (
         count_known(products, ["product_key", "category"])
         .join(sold, "product_key")
         .groupBy("category")
-        .agg(F.expr("coalesce(sum(sold * count), 0) AS total"))
+        .agg(F.expr("coalesce(sum(total_sales * count), 0) AS total"))
     )
     return (
         with_share(totals, "total")
@@ -95,14 +109,13 @@ def subcategory_counts(products: DataFrame) -> DataFrame:
 
 def best_customers(sales: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The customers with the highest sales."""
-    sold = views.evaluate(views.SOLD_PER_CUSTOMER, fact_sales=sales)
-    return rank_customers(sold, customers, count)
+    totals = views.evaluate(views.CUSTOMER_TOTALS, fact_sales=sales, dim_customers=customers)
+    return rank_customers(totals, count)
 
 
-def rank_customers(sold: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """Like `best_customers`, from sales that are already added up per customer id."""
-    totals = views.evaluate(views.NAMED_CUSTOMER_TOTALS, sold=sold, dim_customers=customers)
-    return _best(totals, count, ["customer_id", "first_name", "last_name", "country"]).selectExpr(
+def rank_customers(totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """Like `best_customers`, from sales that are already added up per id, name and country."""
+    return _best(totals, count, CUSTOMER_TIE_BREAKERS).selectExpr(
         "sales_rank",
         "customer_id",
         f"{full_name('first_name', 'last_name')} AS customer_name",
@@ -114,12 +127,20 @@ def rank_customers(sold: DataFrame, customers: DataFrame, count: int = TOP_COUNT
 
 def best_products(sales: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The product versions with the highest sales. Versions of one product tie."""
-    totals = views.evaluate(views.PRODUCT_TOTALS, fact_sales=sales, dim_products=products)
+    return rank_products(sold_per_product(sales), products, count)
+
+
+def rank_products(sold: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """Like `best_products`, from `sold_per_product`."""
+    totals = views.evaluate(views.NAMED_PRODUCT_TOTALS, sold=sold, dim_products=products)
     return _best(totals, count, ["product_id", "product_name", "category", "subcategory"])
 
 
+def ranking(tie_breakers: Sequence[str]) -> list[str]:
+    """The order of a top list: by sales to the cent, with rows without sales last."""
+    return [f"-{money.to_cent('total_sales')}", *tie_breakers]
+
+
 def _best(totals: DataFrame, count: int, tie_breakers: Sequence[str]) -> DataFrame:
-    """Rank by sales to the cent; rows without sales come last."""
-    order = [f"-{money.to_cent('total_sales')}", *tie_breakers]
-    ranked = top_rows(totals, count, order, "sales_rank")
+    ranked = top_rows(totals, count, ranking(tie_breakers), "sales_rank")
     return ranked.withColumn("total_sales", F.expr("CAST(total_sales AS DOUBLE)"))

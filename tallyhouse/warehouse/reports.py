@@ -57,7 +57,8 @@ def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
 def sales_by_category(spark: SparkSession, source: str) -> DataFrame:
     """Sales per product category, with each category's share."""
     delivery = Delivery(spark, source)
-    return figures.category_sales(delivery.fact_sales(), delivery.dim_products())
+    sold = figures.sold_per_product(delivery.fact_sales())
+    return figures.category_sales(sold, delivery.dim_products())
 
 
 def customer_demographics(spark: SparkSession, source: str) -> DataFrame:

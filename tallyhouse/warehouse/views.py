@@ -24,42 +24,48 @@ SOLD_PER_CUSTOMER = f"""
     GROUP BY customer_id
 """
 
-NAMED_CUSTOMER_TOTALS = """
+CUSTOMER_NAMES = """
+    SELECT customer_id, first_name, last_name, country, sum(copies) AS copies
+    FROM {dim_customers}
+    GROUP BY ALL
+"""
+
+SOLD_PER_NAME = """
     SELECT named.customer_id, first_name, last_name, country,
            order_count * copies AS order_count,
            total_sales * copies AS total_sales
-    FROM (
-        SELECT customer_id, first_name, last_name, country, sum(copies) AS copies
-        FROM {dim_customers}
-        GROUP BY ALL
-    ) named
+    FROM {names} named
     JOIN {sold} sold ON named.customer_id <=> sold.customer_id
 """
 
-CUSTOMER_TOTALS = NAMED_CUSTOMER_TOTALS.replace("{sold}", f"({SOLD_PER_CUSTOMER})")
+CUSTOMER_TOTALS = SOLD_PER_NAME.format(names=f"({CUSTOMER_NAMES})", sold=f"({SOLD_PER_CUSTOMER})")
 
-PRODUCT_TOTALS = f"""
+SOLD_PER_PRODUCT = f"""
+    SELECT product_key,
+           count(order_number) AS order_count,
+           sum(quantity) AS total_quantity,
+           {money_sum("sales_amount")} AS total_sales
+    FROM {{fact_sales}}
+    WHERE product_key IS NOT NULL
+    GROUP BY product_key
+"""
+
+NAMED_PRODUCT_TOTALS = """
     SELECT product_id, product_name, category, subcategory,
            sum(order_count * copies) AS order_count,
            sum(total_quantity * copies) AS total_quantity,
            sum(total_sales * copies) AS total_sales
     FROM (
         SELECT product_key, product_id, product_name, category, subcategory, count(*) AS copies
-        FROM {{dim_products}}
+        FROM {dim_products}
         GROUP BY ALL
     ) named
-    JOIN (
-        SELECT product_key,
-               count(order_number) AS order_count,
-               sum(quantity) AS total_quantity,
-               {money_sum("sales_amount")} AS total_sales
-        FROM {{fact_sales}}
-        WHERE product_key IS NOT NULL
-        GROUP BY product_key
-    ) sold ON named.product_key <=> sold.product_key
+    JOIN {sold} sold ON named.product_key <=> sold.product_key
     GROUP BY ALL
 """
 
+PRODUCT_TOTALS = NAMED_PRODUCT_TOTALS.replace("{sold}", f"({SOLD_PER_PRODUCT})")
+
 SALES_BY_CUSTOMER = f"""
     SELECT customer_id, {full_name("first_name", "last_name")} AS customer_name, country,
            order_count, CAST(total_sales AS DOUBLE) AS total_sales

@@ -135,4 +135,5 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     return {name: draw.with_copies(rows) for name, rows in tables.items()} | {
         "sales_csv": draw.branch_lines(SALES, [draw.sale() for _ in range(40)]),
         "cust_csv": draw.branch_lines(CUSTOMERS, doubtful[:40]),
+        "country_codes": [(draw.location()[1], draw.location()[1]) for _ in range(5)],
     }

@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.crosscheck import expand
 from tallyhouse.operators import joins, skew
-from tallyhouse.schemas import CUSTOMER_UPDATES, FEEDS, NEXT_PRODUCTS, SALES_UPDATES, STAR_TABLES
+from tallyhouse.schemas import (
+    COUNTRY_CODES,
+    CUSTOMER_UPDATES,
+    FEEDS,
+    NEXT_PRODUCTS,
+    SALES_UPDATES,
+    STAR_TABLES,
+)
 from tallyhouse.session import settings
 
 _LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 _TABLES = {
     feed.name: feed.delivered_types
-    for feed in (*FEEDS, NEXT_PRODUCTS, CUSTOMER_UPDATES, SALES_UPDATES)
+    for feed in (*FEEDS, NEXT_PRODUCTS, CUSTOMER_UPDATES, SALES_UPDATES, COUNTRY_CODES)
 } | {"sales_csv": _LINES, "cust_csv": _LINES}
 _ARROW_TYPES = {
     "string": pa.string(),

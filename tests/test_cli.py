@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.crosscheck import plain_sql
+from tallyhouse.plans.refresh import Layout
 from tallyhouse.session import settings
 from tallyhouse.sources.database import SETTINGS_PREFIX, Database
 from tests.support import assert_matches_sql, feed_rows, write_csv_feeds
@@ -50,7 +51,7 @@ def test_a_stream_of_csv_files(spark, odd_feeds, tmp_path):
     inbox = write_csv_feeds(tmp_path / "inbox", sales_details=rows)
     options = ["--inbox", inbox, "--format", "csv", "--target", str(tmp_path)]
     assert main(["stream", "facts", *options]) == 0
-    stored = spark.read.parquet(str(tmp_path / "streams" / "facts" / "streamed_sales"))
+    stored = Layout.under(spark, str(tmp_path)).warehouse.read("fact_sales")
     assert_matches_sql(stored, odd_feeds, plain_sql("fact_sales"))
 
 
@@ -65,6 +66,13 @@ def test_jobs_are_listed_and_run_by_name(small_feeds, capsys):
     assert main(["run", "no_such_job", *options]) == 1
 
 
+def test_a_job_takes_the_rules_of_a_refresh(spark, small_feeds, tmp_path):
+    options = ["--source", small_feeds, "--output", str(tmp_path / "counts")]
+    rules = ["--category-segments", "1", "--keep-null-keys-apart"]
+    assert main(["run", "category_breakdown", *options, *rules]) == 0
+    assert spark.read.parquet(str(tmp_path / "counts")).isEmpty()
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_refused_delivery_is_an_exit_code_and_a_message(small_feeds, tmp_path, caplog):
     folder = str(tmp_path)

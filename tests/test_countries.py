@@ -1,59 +1,73 @@
-"""Unifying country spellings. The countries are made up for the tests."""
+"""Unifying country spellings, with a register that is made up for the tests."""
+
+import pytest
 
 from tallyhouse.analytics.markets import sales_by_unified_country
-from tallyhouse.masterdata import countries
-from tests.support import assert_same_rows, run_sql, table
+from tallyhouse.masterdata.countries import unify_country_spellings
+from tests.support import assert_same_rows, write_feeds
 
-# Spelling, its number of rows, and the expected country and rule.
+REGISTER = [
+    *[("US", "United States")] * 2,
+    (" usa", "United States"),
+    ("UK", "United Kingdom"),
+    ("NA", "Namibia"),
+    ("CG", "Congo"),
+    ("cg", "Montenegro"),
+    ("XX", "N/A"),
+    (None, "Curaçao"),
+]
+# A spelling with its country, its status and its number of rows.
 CASES = [
-    ("Orland", 100, "Orland", "name"),
-    ("ORLAND", 120, "Orland", "variant"),
-    (" orland ", 2, "Orland", "variant"),
-    ("Ølmark", 10, "Ølmark", "name"),
-    ("Évia, Isle of", 30, "Évia, Isle of", "name"),
-    ("Evia Isle of", 1, "Évia, Isle of", "variant"),
-    ("OL", 22, "Orland", "code"),
-    ("OR", 1, "Ølmark", "code"),
-    ("ex", 3, "Évia, Isle of", "code"),
-    ("QQ", 1, "QQ", "unknown"),
-    (" ", 1, None, "blank"),
+    ("United Kingdom", "United Kingdom", "matched", 50),
+    (" united STATES ", "United States", "matched", 2),
+    ("US", "United States", "matched", 50),
+    ("UK", "United Kingdom", "matched", 2),
+    ("USA", "United States", "matched", 1),
+    ("NA", "Namibia", "matched", 1),
+    ("curaçao", "Curaçao", "matched", 1),
+    ("Curacao", "CURACAO", "unknown", 1),
+    ("XX", "XX", "unknown", 1),
+    ("cg", "CG", "ambiguous", 3),
+    (" ", None, "missing", 1),
+    (None, None, "missing", 1),
 ]
 
 
-def spellings(spark):
-    rows = [(spelling,) for spelling, count, _, _ in CASES for _ in range(count)]
-    return table(spark, [*rows, (None,)], country="string")
-
-
-def test_variants_and_codes_find_their_name(spark):
-    mapping = countries.map_spellings(spellings(spark))
-    assert_same_rows(mapping.select("spelling", "row_count", "country", "rule"), CASES)
+@pytest.fixture(scope="module")
+def source(tmp_path_factory):
+    places = list(enumerate(spelling for spelling, _, _, count in CASES for _ in range(count)))
+    return write_feeds(
+        tmp_path_factory.mktemp("countries"),
+        country_codes=REGISTER,
+        loc_a101=[(f"K-{number}", spelling) for number, spelling in places],
+        cust_info=[(number, f"K{number}") for number, _ in places],
+        sales_details=[{"sls_cust_id": number, "sls_sales": 1.0} for number, _ in places],
+    )
 
 
-def test_aliases_overrule_guesses(spark):
-    mapping = countries.map_spellings(spellings(spark), {"OR": "Orland", "QQ": "Quay"})
-    rows = table(spark, [("OR",), ("QQ",), (" ",), ("Unseen",)], country="string")
-    unified = countries.with_unified_country(rows, mapping)
-    assert_same_rows(unified, [("Orland",), ("Quay",), (None,), ("Unseen",)])
+def test_only_the_register_decides_whatever_the_counts(spark, source):
+    assert_same_rows(unify_country_spellings(spark, source), CASES)
 
 
-def test_every_delivered_spelling_is_mapped_once(spark, sample_feeds, odd_feeds, empty_feeds):
-    counts = "SELECT cntry, count(*) FROM ${staged_locations} WHERE cntry IS NOT NULL GROUP BY ALL"
-    for source in (empty_feeds, odd_feeds, sample_feeds):
-        mapping = countries.unify_country_spellings(spark, source)
-        assert_same_rows(mapping.select("spelling", "row_count"), run_sql(source, counts))
-    assert mapping.selectExpr("count(DISTINCT country)").first()[0] == 14
+def test_aliases_overrule_the_register(spark, source):
+    mapping = unify_country_spellings(spark, source, {"CG": "Congo", "uk": "Ukraine"})
+    assert_same_rows(
+        mapping.where("spelling IN ('cg', 'UK')"),
+        [("cg", "Congo", "matched", 3), ("UK", "Ukraine", "matched", 2)],
+    )
 
 
-def test_the_country_report_adds_up_all_spellings(spark, odd_feeds):
-    mapping = countries.unify_country_spellings(spark, odd_feeds).dropna().collect()
-    cases = " ".join(f"WHEN '{row.spelling}' THEN '{row.country}'" for row in mapping)
-    expected = f"""
-        SELECT CASE country {cases} END,
-               count(DISTINCT master.customer_id), count(DISTINCT sales.customer_id),
-               count(is_sale), coalesce(sum(amount), 0)::DOUBLE
-        FROM ${{customer_master}} master
-        FULL JOIN (SELECT *, true AS is_sale FROM ${{decimal_sales}}) sales USING (customer_id)
-        GROUP BY ALL
-    """
-    assert_same_rows(sales_by_unified_country(spark, odd_feeds), run_sql(odd_feeds, expected))
+def test_the_report_merges_what_is_settled_and_flags_the_rest(spark, source):
+    report = sales_by_unified_country(spark, source, {"Curacao": "Curaçao"})
+    assert_same_rows(
+        report.select("country", "status", "total_sales"),
+        [
+            ("United States", "matched", 53.0),
+            ("United Kingdom", "matched", 52.0),
+            ("Curaçao", "matched", 2.0),
+            ("Namibia", "matched", 1.0),
+            ("CG", "ambiguous", 3.0),
+            ("XX", "unknown", 1.0),
+            (None, "missing", 2.0),
+        ],
+    )

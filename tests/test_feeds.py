@@ -1,6 +1,7 @@
 """Reading delivered files. Their content, damaged or not, is made up for the tests."""
 
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.errors import MissingColumnError, MissingFeedError
 from tallyhouse.schemas import ERP_FEEDS, LOCATIONS, SALES
 from tallyhouse.session import settings
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.feeds import locate_feeds
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.warehouse.delivery import Delivery
@@ -39,13 +41,88 @@ def test_any_mix_of_special_characters_survives(spark, tmp_path):
 
 
 @pytest.mark.parametrize("records", [1, 1000])
-def test_part_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path, records):
+def test_each_part_file_is_bound_by_its_own_header(spark, tmp_path, records):
     folder = tmp_path / LOCATIONS.file_name
     folder.mkdir()
     (folder / "one.csv").write_text("cid,cntry\n" + 'K1,"A\nB"\n' * records)
-    (folder / "two.csv").write_text("cntry,cid\nB,K2\n")
-    with settings(spark, SMALL_TASKS), pytest.raises(Exception, match="header does not conform"):
-        Delivery(spark, str(tmp_path)).raw(LOCATIONS).collect()
+    (folder / "two.csv").write_text("CNTRY,note,cid\nB,,K2\n")
+    with settings(spark, SMALL_TASKS):
+        rows = Delivery(spark, str(tmp_path)).raw(LOCATIONS)
+        assert_same_rows(rows, [("K1", "A\nB")] * records + [("K2", "B")])
+    (folder / "three.csv").write_text("cid\nK3\n")
+    with pytest.raises(MissingColumnError, match="three.csv"):
+        Delivery(spark, str(tmp_path)).raw(LOCATIONS)
+
+
+def read_in_one_task(spark, folder):
+    return Delivery(spark, folder).raw(LOCATIONS).collect()
+
+
+def read_in_many_tasks(spark, folder):
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}),
+        patch.object(csv_files, "LINES_PER_STRETCH", 2),
+    ):
+        return read_in_one_task(spark, folder)
+
+
+def read_as_a_stream_does(spark, folder):
+    files = spark.read.text(folder, wholetext=True)
+    contents = files.selectExpr("_metadata.file_name", "value AS content")
+    return csv_files.parse_whole_files(contents, list(LOCATIONS.columns)).collect()
+
+
+READERS = [read_in_one_task, read_in_many_tasks, read_as_a_stream_does]
+
+
+@pytest.mark.parametrize("read", READERS)
+@pytest.mark.parametrize(
+    ("content", "countries"),
+    [
+        ('cid,cntry\r\nK,"a\r\nb"\r\nK,c\r\n', ["a\r\nb", "c"]),
+        ("cid,cntry\nK,A\r\n   \nK,B\n", ["A", "B"]),
+        ('cntry,cid\r\n5" pan,K\n"",K\r\n', ['5" pan', None]),
+        (
+            '\ncid,cntry\nK,"\n""\n\n,\nx\nK,"\nK,1"\nK,",""\n"\nK,"b"',
+            ['\n"\n\n,\nx\nK,', '1"', ',"\n', "b"],
+        ),
+    ],
+)
+def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, read, content, countries):
+    folder = deliver(spark, tmp_path, LOCATIONS, content).folder
+    assert_same_rows(read(spark, folder), [("K", country) for country in countries])
+
+
+@pytest.mark.parametrize("read", READERS)
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [
+        ('K1,"open\n' + "K2,B\n" * 10, "a quote is not closed"),
+        ('K1,"open\nK2,B\nK3,"C"\n', "a quote is not closed"),
+        ('K1,5" pan,extra\n', "more fields"),
+    ],
+)
+def test_no_damage_swallows_rows_or_fields(spark, tmp_path, read, records, complaint):
+    folder = deliver(spark, tmp_path, LOCATIONS, f"cid,cntry\n{records}").folder
+    with pytest.raises(PySparkException, match=f"LOC_A101.csv: {complaint}"):
+        read(spark, folder)
+
+
+def test_a_repeated_header_is_a_row(spark, tmp_path):
+    rows = deliver(spark, tmp_path, LOCATIONS, "cid,cntry\nK,A\ncid,cntry\n").raw(LOCATIONS)
+    assert_same_rows(rows, [("K", "A"), ("cid", "cntry")])
+
+
+def test_further_columns_get_the_type_of_all_their_values(spark, tmp_path):
+    content = "cid,cntry,whole,gap,point,mixed\nK,A,-1,1,1,1\nK,A,2,N/A,2.0,2x\n"
+    rows = deliver(spark, tmp_path, LOCATIONS, content).raw(LOCATIONS, extra_columns=True)
+    assert_same_rows(rows.drop("cid", "cntry"), [(-1, 1.0, 1.0, "1"), (2, None, 2.0, "2x")])
+
+
+def test_a_parquet_file_must_have_its_columns(spark, tmp_path):
+    spark.sql("SELECT 'K' AS cid").write.parquet(str(tmp_path / "loc_a101.parquet"))
+    with pytest.raises(MissingColumnError, match="cntry"):
+        Delivery(spark, str(tmp_path)).raw(LOCATIONS)
 
 
 def test_numbers_are_typed_and_further_columns_pass_through(spark, tmp_path):
@@ -74,15 +151,15 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("field", "country", "ending", "is_split"),
+    ("field", "country", "ending"),
     [
-        ('"A, B"', "A, B", "\n", True),
-        ('"A\n\n""B"",\r\nC"', 'A\n\n"B",\r\nC', "\n", True),
-        ('"A\nB"', "A\nB", "\r\n", True),
-        ('12" wide', '12" wide', "\n", False),
+        ('"A, B"', "A, B", "\n"),
+        ('"A\n\n""B"",\r\nC"', 'A\n\n"B",\r\nC', "\n"),
+        ('"A\nB"', "A\nB", "\r\n"),
+        ('12" wide', '12" wide', "\n"),
     ],
 )
-def test_a_large_file_is_read_in_parallel(spark, tmp_path, field, country, ending, is_split):
+def test_a_large_file_is_read_in_parallel(spark, tmp_path, field, country, ending):
     header = '\N{BYTE ORDER MARK}"CID",cntry'
     records = [f"K{number},{field if number % 3 else 'plain'}" for number in range(1000)]
     expected = [(f"K{number}", country if number % 3 else "plain") for number in range(1000)]
@@ -90,7 +167,7 @@ def test_a_large_file_is_read_in_parallel(spark, tmp_path, field, country, endin
     with settings(spark, SMALL_TASKS):
         rows = delivery.raw(LOCATIONS)
         assert_same_rows(rows, [*expected, ("short", None)])
-        assert (rows.rdd.getNumPartitions() > 2) == is_split
+        assert rows.rdd.getNumPartitions() > 2
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

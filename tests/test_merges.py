@@ -5,11 +5,10 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.crosscheck import plain_sql
-from tallyhouse.plans.merges import CustomerRecords, MergeCounts, SalesLedger
 from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, SALES_UPDATES
-from tallyhouse.sources import partitioned
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
+from tallyhouse.warehouse.records import CustomerRecords, MergeCounts, SalesLedger
 from tests.support import assert_matches_sql, assert_same_rows, fact, table
 
 UPDATES = [
@@ -31,6 +30,7 @@ def ledger(spark, tmp_path):
     ]
     loaded = SalesLedger(TableStore(spark, str(tmp_path)))
     loaded.load(fact(spark, lines))
+    loaded.monthly_totals()
     return loaded
 
 
@@ -47,7 +47,7 @@ def assert_merged(ledger):
 
 def test_only_changed_months_are_rewritten_and_only_once(ledger, updates, tmp_path):
     def stored_files(month="*"):
-        return set(tmp_path.glob(f"sales_ledger/order_month={month}/*.parquet"))
+        return set(tmp_path.glob(f"fact_sales/*/_order_month={month}/*.parquet"))
 
     untouched = stored_files(202402)
     assert ledger.merge(updates) == MergeCounts(inserted=1, replaced=1, rejected=1)
@@ -61,27 +61,25 @@ def test_only_changed_months_are_rewritten_and_only_once(ledger, updates, tmp_pa
     assert_same_rows(ledger.rejects().select("update_id", "reasons"), [(4, "missing_key")])
 
 
-def test_a_merge_stopped_while_swapping_months_loses_nothing(ledger, updates, monkeypatch):
-    write = partitioned.write_partitioned
-
-    def stop_midway(rows, *arguments, **options):
-        write(rows.where("order_month = 202403"), *arguments, **options)
+def test_a_merge_stopped_before_its_release_loses_nothing(ledger, updates, monkeypatch):
+    def stop(*arguments):
         raise InterruptedError
 
+    lines, totals = ledger.read().collect(), ledger.monthly_totals().collect()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(partitioned, "write_partitioned", stop_midway)
+        patch.setattr(ledger.store, "publish", stop)
         ledger.merge(updates)
-    assert_merged(ledger)
+    assert_same_rows(ledger.read(), lines)
+    assert_same_rows(ledger.monthly_totals(), totals)
 
     ledger.merge(updates)
-    assert ledger.table.properties()["pending"] == []
     assert_merged(ledger)
 
 
 def test_older_updates_in_a_later_merge_overwrite_nothing(spark, odd_feeds):
     delivery = Delivery(spark, odd_feeds)
     records = CustomerRecords(TableStore(spark))
-    records.load(delivery.staged(CUSTOMERS), buckets=7)
+    records.load(delivery.staged(CUSTOMERS))
     for period in ("day(extracted_at) > 10", "day(extracted_at) <= 12"):
         records.merge(delivery.raw(CUSTOMER_UPDATES).where(period))
     assert_matches_sql(records.read().drop("extracted_at"), odd_feeds, plain_sql("customer_upsert"))

@@ -6,10 +6,13 @@ import pytest
 
 from tallyhouse.analytics import estimates, products, trends
 from tallyhouse.masterdata import identity
-from tallyhouse.session import settings
+from tallyhouse.operators.joins import join_all
+from tallyhouse.plans import dashboard
+from tallyhouse.session import settings, shuffle_partitions
+from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.warehouse import reports, views
 from tallyhouse.warehouse.delivery import Delivery
-from tests.support import write_csv_feeds
+from tests.support import write_csv_feeds, write_feeds
 
 # The Java virtual machine interprets, and never compiles, a method of more bytes than this.
 COMPILABLE_METHOD_BYTES = 8000
@@ -55,6 +58,31 @@ def test_the_walk_in_account_is_tiled_once_customers_outgrow_a_broadcast(
         assert "_tile" in explain(trends.country_moving_sales(spark, sample_feeds))
 
 
+def test_the_matches_of_a_repeated_key_are_made_by_all_tasks(spark, tmp_path):
+    keyless = dict.fromkeys(["cust_info", "cust_az12", "loc_a101"], [()] * 300)
+    customers = Delivery(spark, write_feeds(tmp_path, **keyless)).dim_customers()
+    by_task = customers.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in by_task.collect()]
+    assert sum(counts) == 300**3 and max(counts) < 1.1 * 300**3 / shuffle_partitions(spark)
+
+
+def test_many_rows_in_a_small_file_are_not_broadcast(spark, explain):
+    repeated = scratch_table(spark.range(3_000_000).selectExpr("id % 2 AS key"))
+    keys = spark.range(50_000_000).toDF("key")
+    all_light = keys.limit(0).selectExpr("*", "1 AS row_count")
+    assert "SortMergeJoin" in explain(join_all(keys, repeated, ["key"], sizes=lambda: all_light))
+
+
+def test_the_dashboard_reads_the_facts_three_times(spark, small_feeds, explain, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        dashboard, "scratch_table", lambda rows: stored.append(rows) or scratch_table(rows)
+    )
+    extract = dashboard.dashboard_extract(spark, small_feeds)
+    plans = "".join(map(explain, [extract, *stored]))
+    assert len(re.findall(r"ReadSchema: .*sales_amount", plans)) == 3
+
+
 def test_a_view_splits_a_key_that_is_heavy_in_the_dimension(spark, explain):
     numbers = spark.range(30_000, numPartitions=8)
     sales = numbers.selectExpr("id AS customer_id", "'O' AS order_number", "1D AS sales_amount")

@@ -6,8 +6,10 @@ from tallyhouse.errors import InvalidDateError, MissingFeedError, MissingTableEr
 from tallyhouse.plans.dashboard import Dashboard
 from tallyhouse.plans.inventory import stored_tables
 from tallyhouse.plans.refresh import Layout, refresh, refresh_steps
+from tallyhouse.rules import Rules
+from tallyhouse.schemas import SALES
 from tallyhouse.sources.catalog import Area
-from tests.support import assert_same_rows, tuples, write_csv_feeds
+from tests.support import assert_same_rows, fact, tuples, write_csv_feeds
 
 # All people and products are made up for these tests.
 TABLES = {
@@ -86,9 +88,30 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_has_changed(spark, tmp_
     assert customer_view(layout) == [(1, "Ada King", "Elsewhere", 2, 10.0)]
 
 
+def test_further_columns_come_change_their_type_and_go(spark, tmp_path):
+    source, layout = write_csv_feeds(tmp_path, **TABLES), Layout.under(spark)
+    line = ",".join(map(str, TABLES["sales_details"][0]))
+    deliveries = [
+        (",shop,zip,rate", ",7,01234,2.5", {"shop": 7, "zip": "01234", "rate": 2.5}),
+        (",shop", ",north", {"shop": "north"}),
+        ("", "", {}),
+    ]
+    for names, values, expected in deliveries:
+        header = ",".join(SALES.columns) + names
+        (tmp_path / SALES.file_name).write_text("\n".join([header, *[line + values] * 2]))
+        refresh(source, source, layout, Rules(column_types={"ZIP": "string"}))
+        named = layout.warehouse.name_of
+        stored = spark.table(named("fact_sales")).drop("_order_month")
+        assert stored.columns[9:] == list(expected)
+        assert_same_rows([row[9:] for row in stored.collect()], [expected.values()] * 2)
+        assert customer_view(layout) == CUSTOMER_VIEW
+        for view in ("vw_sales_by_product", "vw_sales_by_date"):
+            assert spark.table(named(view)).first().total_sales == 10
+
+
 def test_the_dashboard_names_missing_tables(spark):
     warehouse = Area(spark)
-    warehouse.replace({"fact_sales": spark.range(1)})
+    warehouse.replace({"fact_sales": fact(spark, [{}])})
     with pytest.raises(MissingTableError, match="dim_customers, dim_products"):
         Dashboard(warehouse)
 

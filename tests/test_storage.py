@@ -9,12 +9,12 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.errors import MissingTableError, WarehouseError
 from tallyhouse.session import settings
-from tallyhouse.sources import scratch
+from tallyhouse.sources import files, scratch
 from tallyhouse.sources.catalog import Area
 from tallyhouse.sources.database import SETTINGS_PREFIX, Database
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, fact, table
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
@@ -38,6 +38,30 @@ def test_one_failed_write_leaves_all_tables_as_they_were(spark):
         assert area.read(name).count() == spark.table(area.name_of(name)).count() == 1
 
 
+def test_an_append_stopped_while_moving_files_shows_each_row_once(spark, monkeypatch):
+    store, move = TableStore(spark), files.move_parts
+    sales = fact(spark, [{"order_date": date(2024, month, 1)} for month in (1, 2)])
+    store.replace({"fact_sales": sales})
+
+    def stop_after_one_month(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_parts", stop_after_one_month)
+        store.append("fact_sales", sales)
+    assert_same_rows(store.read("fact_sales"), sales.collect() * 2)
+    store.append("fact_sales", sales)
+    assert_same_rows(store.read("fact_sales", [202402]), sales.collect()[1:] * 3)
+
+
+def test_a_workspace_removes_its_own_folder(spark):
+    with scratch.Workspace(spark) as workspace:
+        (written, *_) = workspace.table("numbers", spark.range(3)).inputFiles()
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written)
+
+
 def test_missing_tables_are_named(spark):
     with pytest.raises(MissingTableError, match="one, two"):
         TableStore(spark).read_all(["one", "two"])

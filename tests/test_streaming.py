@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.crosscheck import plain_sql
-from tallyhouse.plans.merges import CustomerRecords
 from tallyhouse.schemas import CUSTOMERS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import customers, new_customers, sales
 from tallyhouse.streaming.runner import Inbox
 from tallyhouse.warehouse.delivery import Delivery
+from tallyhouse.warehouse.records import CustomerRecords
 from tests.support import assert_matches_sql, feed_rows, write_feed
 
 
@@ -36,8 +36,8 @@ def replay(spark, odd_feeds, tmp_path):
     return run
 
 
-def test_facts_are_appended_exactly_once(spark, replay, odd_feeds):
-    stored = spark.read.parquet(replay(sales.load_facts, "sales_details").path("streamed_sales"))
+def test_facts_are_appended_exactly_once(replay, odd_feeds):
+    stored = replay(sales.load_facts, "sales_details").read("fact_sales")
     assert_matches_sql(stored, odd_feeds, plain_sql("fact_sales"))
 
 
