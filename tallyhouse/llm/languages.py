@@ -145,16 +145,14 @@ def in_known_languages(
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Each language's rows with the least draws. Only their texts are shuffled."""
-    least = partial(top_per_group, keys=["lang"], count=size, rank="rank")
-    draws = least(labelled.drop("text"), order=[F.col("draw")])
-    limits = draws.groupBy("lang").agg(F.expr("max(draw) AS last_draw"))
-    limits = limits.limit(max_languages + 1).toArrow()
-    if len(limits) > max_languages:
+    """Each language's rows with the least draws. However many it has, about twice `size` move."""
+    counts = labelled.groupBy("lang").count().limit(max_languages + 1).toArrow()
+    if len(counts) > max_languages:
         raise ValueError(f"a model holds {MAX_CENTROIDS} centroids, for {max_languages} languages")
-    limits = F.broadcast(labelled.sparkSession.createDataFrame(limits))
-    drawn = labelled.join(limits, "lang").where("draw <= last_draw")
-    return least(drawn, order=[F.col("draw"), F.col("text")]).select("lang", "rank", "text")
+    counted = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
+    drawn = counted.where(f"draw / pow(2, 64) + 0.5D <= {2 * size + 50} / count")
+    least = top_per_group(drawn, ["lang"], size, [F.col("draw"), F.col("text")], "rank")
+    return least.select("lang", "rank", "text")
 
 
 def _has_letter(text: str) -> bool:

@@ -16,7 +16,8 @@ from tallyhouse.llm import packing, reports
 from tallyhouse.llm.byte_pairs import Encoder
 from tests.llm.corpora import documents, odd_documents, prose, stored_rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x7f\x85\xa0  　azZé×ÿ1.'日€", "  ", "'s", "<|endoftext|>", "the"]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u3000"
+FRAGMENTS = [*SPACES, *"\x7fazZé×ÿ1.'日€", "  ", "'s", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
