@@ -23,7 +23,7 @@ ROWS_PER_TILE = 2_000
 # Repeated rows compress to nearly nothing, so each counts as this many bytes towards a broadcast.
 BYTES_PER_ROW = 8
 # Left rows that a broadcast side would multiply more often are first dealt out to all tasks.
-MAX_FAN_OUT = 32
+MAX_FAN_OUT = 64
 
 
 def lookup(
@@ -32,9 +32,10 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
+    match_nulls: bool = False,
     sizes: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Join rows with a table that has at most one row per key.
+    """Join rows with a table that has one row per key, or by its nature only a few.
 
     Args:
         how: ``left``, ``inner``, ``semi`` or ``anti``.
@@ -42,10 +43,10 @@ def lookup(
             join need them. Pass it where that is known or cheaper than sampling `rows`.
     """
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+        return _join(rows, F.broadcast(table), keys, how, match_nulls)
     left_sizes = sizes() if sizes else key_sizes(rows, keys)
     sides = left_sizes.selectExpr(*keys, "row_count AS left_rows", "1 AS right_rows")
-    return _join_in_tiles(rows, table, keys, how, sides, match_nulls=False)
+    return _join_in_tiles(rows, table, keys, how, sides, match_nulls)
 
 
 def join_all(
@@ -64,6 +65,8 @@ def join_all(
     if not match_nulls:
         right = right.dropna(subset=list(keys))
     if looks_small := _fits_broadcast(right):
+        if _is_tiny(right):
+            return _join(left, F.broadcast(right), keys, how, match_nulls)
         most_rows = _broadcast_limit(right) // BYTES_PER_ROW
         repeats = right.select(*keys).coalesce(1).limit(most_rows + 1).groupBy(*keys).count()
         row_count, fan_out = repeats.selectExpr("sum(count)", "max(count)").fillna(0).first()
@@ -76,6 +79,14 @@ def join_all(
     return _join_in_tiles(left, right, keys, how, sides, match_nulls, shuffle=looks_small)
 
 
+def _is_tiny(table: DataFrame) -> bool:
+    """Whether a table's one Parquet file has too few rows for any key to be worth counting."""
+    path, *others = map(unquote, table.inputFiles())
+    if others or not path.endswith(".parquet"):
+        return False
+    return files.parquet_row_count(table.sparkSession, path) <= MAX_FAN_OUT
+
+
 def _deal_out(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread the rows with a listed key evenly over all tasks, and leave the others in place."""
     listed = F.broadcast(listed.select(*keys))

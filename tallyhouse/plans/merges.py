@@ -12,6 +12,7 @@ from tallyhouse.plans.refresh import Layout, refresh
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, SALES_UPDATES, UNDATED_MONTH
 from tallyhouse.session import run_together
+from tallyhouse.sources.catalog import Area
 from tallyhouse.warehouse.delivery import Delivery
 from tallyhouse.warehouse.records import CustomerRecords, MergeCounts, SalesLedger
 from tallyhouse.warehouse.views import VIEWS
@@ -50,15 +51,22 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _open_records(delivery: Delivery, layout: Layout) -> CustomerRecords:
-    records = CustomerRecords(layout.crm)
+def _area(spark: SparkSession, target: str | None, name: str) -> Area:
+    """The named area of a refresh's target, or the target itself if it holds tables."""
+    if target and (area := Area(spark, target)).release().tables:
+        return area
+    return getattr(Layout.under(spark, target), name)
+
+
+def _open_records(delivery: Delivery, target: str | None) -> CustomerRecords:
+    records = CustomerRecords(_area(delivery.spark, target, "crm"))
     if not records.exists():
         records.load(delivery.staged(CUSTOMERS))
     return records
 
 
-def _open_ledger(delivery: Delivery, layout: Layout) -> SalesLedger:
-    ledger = SalesLedger(layout.warehouse)
+def _open_ledger(delivery: Delivery, target: str | None) -> SalesLedger:
+    ledger = SalesLedger(_area(delivery.spark, target, "warehouse"))
     if not ledger.exists():
         ledger.load(delivery.fact_sales())
     return ledger
@@ -67,10 +75,10 @@ def _open_ledger(delivery: Delivery, layout: Layout) -> SalesLedger:
 def customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the delivered customer updates into the staged customers, and return those.
 
-    `target` is the folder of a refresh. One without the table starts from the delivered extract.
+    A `target` without the table starts from the delivered extract.
     """
     delivery = Delivery(spark, source)
-    records = _open_records(delivery, Layout.under(spark, target))
+    records = _open_records(delivery, target)
     records.merge(delivery.raw(CUSTOMER_UPDATES), delivery.rules)
     return records.read().drop("extracted_at")
 
@@ -78,10 +86,10 @@ def customer_upsert(spark: SparkSession, source: str, target: str | None = None)
 def sales_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the delivered sales updates into the warehouse's fact table, and return it.
 
-    `target` is the folder of a refresh. One without the table starts from the delivered extract.
+    A `target` without the table starts from the delivered extract.
     """
     delivery = Delivery(spark, source)
-    ledger = _open_ledger(delivery, Layout.under(spark, target))
+    ledger = _open_ledger(delivery, target)
     ledger.merge(delivery.raw(SALES_UPDATES), delivery.rules)
     return ledger.read().drop("extracted_at")
 
@@ -91,7 +99,7 @@ def monthly_sales_restatement(
 ) -> DataFrame:
     """Merge as `sales_merge` does, and show each month's totals before and after."""
     delivery = Delivery(spark, source)
-    ledger = _open_ledger(delivery, Layout.under(spark, target))
+    ledger = _open_ledger(delivery, target)
     before = ledger.monthly_totals()
     ledger.merge(delivery.raw(SALES_UPDATES), delivery.rules)
     return compare_totals(before, ledger.monthly_totals())

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import WarehouseError
 from tallyhouse.plans.integration import load_warehouse
 from tallyhouse.plans.inventory import published_objects
 from tallyhouse.plans.staging import stage_files, stage_folder
@@ -37,8 +36,6 @@ class Layout:
     ) -> "Layout":
         """The usual layout below one folder. The staging namespaces end in _crm and _erp."""
         target = files.qualified(spark, target or scratch_folder(spark))
-        if recorded_namespace(TableStore(spark, target)):
-            raise WarehouseError(f"{target} holds tables itself; name the folder of the refresh")
         earlier = recorded_namespace(TableStore(spark, files.child(target, "warehouse")))
         namespace = namespace or earlier or namespace_for(target)
         return cls(

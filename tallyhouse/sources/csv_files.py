@@ -7,20 +7,24 @@ ordinary text, as in ``12" wide``. Records of only spaces are skipped.
 """
 
 import csv
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedFileError, MissingColumnError
 from tallyhouse.functions.csv_fields import unquote, without_mark
 from tallyhouse.functions.quoting import identifier, literal, literals
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import size_setting
+from tallyhouse.sources import files
 from tallyhouse.sources.lines import number_lines
 from tallyhouse.sources.scratch import scratch_table
 
 MAX_HEADER_FORMS = 1_000
 LINES_PER_STRETCH = 100_000
+WHOLE_FILE_BYTES = 4 << 20
 
 # The possessive quantifiers keep matching linear and off the call stack.
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
@@ -38,16 +42,7 @@ def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> Da
     A short record is filled with nulls. An over-long or ill-quoted one fails the job that reads it,
     naming its file. Raises `MissingColumnError` if any file lacks a `required` column.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    lines = _tidy(lines.selectExpr("_metadata.file_name", "value AS text"))
-    first = lines.first()
-    if first is None:
-        records, headers = lines, {path: ""}
-    elif _needs_no_numbers(lines, first.text):
-        records, headers = lines.where(F.col("text") != first.text), {path: first.text}
-    else:
-        records, headers = _numbered_records(number_lines(spark, path, separator="\n"))
-
+    records, headers = _split(spark, path)
     places: dict[str, dict[int, int]] = {}
     spellings, widths = {}, {}
     for form, (file_name, header) in enumerate(headers.items()):
@@ -70,14 +65,12 @@ def parse_whole_files(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     This needs no shuffle and no state, and so also works on a stream.
     """
-    found = f"regexp_extract_all({without_mark('content')}, {_RECORD}, 1)"
-    texts = f"filter(transform({found}, text -> {_without_end('text')}), text -> trim(text) != '')"
     names = f"transform({_fields('get(texts, 0)')}, name -> lower({unquote('name')}))"
     absent = f"array_except(array({literals(columns)}), names)"
     complaint = _failure("missing columns", f"array_join({absent}, ', ')")
     places = f"transform(array({literals(columns)}), name -> int(array_position(names, name)) - 1)"
     records = (
-        contents.selectExpr("file_name", f"{texts} AS texts")
+        _record_lists(contents)
         .selectExpr("*", f"{names} AS names")
         .selectExpr("*", f"IF(array_size({absent}) > 0, {complaint}, {places}) AS places")
         .selectExpr("file_name", "places", "size(names) AS width", "posexplode(texts) AS (n, text)")
@@ -125,12 +118,54 @@ def _bind(records: DataFrame, places: Mapping[str, str], width: str) -> DataFram
 def _column_names(header: str) -> list[str]:
     """The names in a header. An empty or repeated one is told apart by its place."""
     names: list[str] = []
-    for place, name in enumerate(next(csv.reader(header.splitlines()[:1]), [])):
+    for place, name in enumerate(next(csv.reader(re.split(r"[\r\n]", header)[:1]), [])):
         is_new = name and name.lower() not in map(str.lower, names)
         names.append(name if is_new else f"{name}_{place}")
     return names
 
 
+def _split(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """The records with the ``form`` of their file's header, and a file and text for each form.
+
+    The three ways differ in how the work is divided, and find the same records.
+    """
+    task_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if files.fit_within(spark, [path], min(task_bytes, WHOLE_FILE_BYTES)):
+        contents = spark.read.text(path, wholetext=True)
+        lists = _record_lists(contents.selectExpr("_metadata.file_name", "value AS content"))
+        headers = _header_forms(lists.selectExpr("file_name", "get(texts, 0) AS text").coalesce(1))
+        records = lists.select("*", _form_of("get(texts, 0)", headers)).selectExpr(
+            "file_name", "form", "posexplode(texts) AS (n, text)"
+        )
+        return records.where("n > 0"), headers or {path: ""}
+
+    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name", "value AS text")
+    lines = _tidy(lines)
+    header = (lines.first() or {"text": ""})["text"]
+    if _needs_no_numbers(lines, header):
+        return lines.where(F.col("text") != header), {path: header}
+    return _numbered_records(number_lines(spark, path, separator="\n"))
+
+
+def _record_lists(contents: DataFrame) -> DataFrame:
+    found = f"regexp_extract_all({without_mark('content')}, {_RECORD}, 1)"
+    texts = f"filter(transform({found}, text -> {_without_end('text')}), text -> trim(text) != '')"
+    return contents.selectExpr("file_name", f"{texts} AS texts")
+
+
+def _header_forms(headers: DataFrame) -> dict[str, str]:
+    """Each different header ``text`` under the name of one file that has it."""
+    forms = headers.groupBy("text").agg(F.min("file_name")).take(MAX_HEADER_FORMS + 1)
+    if len(forms) > MAX_HEADER_FORMS:
+        raise MalformedFileError(forms[-1][1], f"one of over {MAX_HEADER_FORMS} different headers")
+    return dict(sorted((file_name, text) for text, file_name in forms if text))
+
+
+def _form_of(header: str, forms: Mapping[str, str]) -> Column:
+    texts = literals(forms.values() or [""])
+    return F.expr(f"array_position(array({texts}), {header}) - 1 AS form")
+
+
 def _needs_no_numbers(lines: DataFrame, header: str) -> bool:
     """Whether every line is a record, and each file's first line alone equals the header."""
     marked = lines.select(
@@ -144,17 +179,11 @@ def _needs_no_numbers(lines: DataFrame, header: str) -> bool:
 
 
 def _numbered_records(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """The records with the ``form`` of their file's header, and a file and text for each form.
-
-    Only the lines of records that span several are shuffled to be put together.
-    """
+    """Like `_split`. Only the lines of records that span several are shuffled to be joined."""
     lines = lines.withColumnRenamed("line_text", "text")
     first_lines = _tidy(lines).groupBy("file_name").agg(F.expr("min(struct(line_no, text)) AS top"))
     tops = scratch_table(first_lines)
-    forms = tops.groupBy("top.text").agg(F.min("file_name")).take(MAX_HEADER_FORMS + 1)
-    headers = dict(sorted((file_name, text) for text, file_name in forms))
-    if len(headers) > MAX_HEADER_FORMS:
-        raise MalformedFileError(max(headers), f"one of over {MAX_HEADER_FORMS} different headers")
+    headers = _header_forms(tops.select("file_name", "top.text"))
 
     spanning, place = _spanning_lines(lines), ["file_name", "line_no"]
     pieces = "sort_array(collect_list(struct(line_no, text))).text"
@@ -164,8 +193,8 @@ def _numbered_records(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         .agg(F.expr(rf"array_join({pieces}, '\n') AS text"))
     )
     records = _tidy(lookup(lines, spanning, place, "anti").union(joined))
-    form = F.array_position(F.lit(list(headers.values())), F.col("top.text")) - 1
-    described = tops.select("file_name", F.col("top.line_no").alias("top"), form.alias("form"))
+    form = _form_of("top.text", headers)
+    described = tops.select("file_name", F.col("top.line_no").alias("top"), form)
     return lookup(records, described, ["file_name"]).where("line_no > top"), headers
 
 

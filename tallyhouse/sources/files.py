@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +18,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,11 +43,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fails if it is there."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def move_parts(spark: SparkSession, source: str, target: str) -> None:
@@ -83,6 +81,14 @@ def fit_within(spark: SparkSession, paths: Iterable[str], limit: int) -> bool:
     return True
 
 
+def parquet_row_count(spark: SparkSession, path: str) -> int:
+    """The number of rows of one Parquet file, from its footer and without a job."""
+    parquet, (_, location) = spark._jvm.org.apache.parquet.hadoop, _resolve(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or a folder of files is delivered anew."""
     system, location = _resolve(spark, path)
@@ -120,12 +126,8 @@ class Journal:
             return 0, {}
         self._seen = number
         system, location = _resolve(self._spark, self._entry(number))
-        stream = system.open(location)
-        try:
-            content = json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-        return number, content
+        with closing(system.open(location)) as stream:
+            return number, json.loads(stream.readAllBytes())
 
     def add(self, number: int, content: dict[str, Any]) -> None:
         """Write an entry; fails if another job has taken its number."""

@@ -1,6 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +14,8 @@ from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_passing: ContextVar["Workspace | None"] = ContextVar("passing_results", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -33,6 +39,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, and cut their lineage."""
+    if _passing.get():
+        return scratch_table(rows)
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -64,4 +72,15 @@ class Workspace:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later joins know the true size of the rows."""
-    return Workspace(rows.sparkSession).table("rows", rows)
+    return (_passing.get() or Workspace(rows.sparkSession)).table(uuid.uuid4().hex, rows)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Let the checkpoints and scratch tables that this thread makes in a block end with it."""
+    with Workspace(spark) as workspace:
+        outer = _passing.set(workspace)
+        try:
+            yield
+        finally:
+            _passing.reset(outer)

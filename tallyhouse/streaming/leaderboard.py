@@ -5,10 +5,12 @@ ahead of (Yi et al., "Efficient Maintenance of Materialized Top-k Views", 2003).
 enter or leave it by their new totals. All are ranked again only if refunds have drained it.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import top_rows
+from tallyhouse.operators.groups import stack, top_rows
 from tallyhouse.operators.upsert import LatestRows
 from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.store import TableStore
@@ -29,6 +31,7 @@ class Leaderboard:
         self._names = self._workspace.table("names", names)
         self._totals = LatestRows(store, _TOTALS, ["customer_id"], {"_batch": "bigint"})
         self._shortlist: DataFrame | None = None
+        self._list_names = cycle(["one_shortlist", "other_shortlist"])
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Take in the new totals of some customers. Repeating an update changes nothing."""
@@ -41,9 +44,9 @@ class Leaderboard:
         if self._shortlist is not None:
             unchanged = self._shortlist.join(changed, "customer_id", "anti").where("NOT is_fence")
             fence = self._shortlist.where("is_fence")
-            self._shortlist = _cut(self._named(changed).unionByName(unchanged).unionByName(fence))
+            self._shortlist = self._cut(stack([self._named(changed), unchanged, fence]))
         if self._shortlist is None:
-            self._shortlist = _cut(self._named(self._totals.read()))
+            self._shortlist = self._cut(self._named(self._totals.read()))
         best = figures.rank_customers(self._shortlist.where("NOT is_fence"))
         self._store.replace({"top_customers": best})
 
@@ -51,16 +54,13 @@ class Leaderboard:
         named = views.evaluate(views.SOLD_PER_NAME, names=self._names, sold=totals)
         return named.withColumn("is_fence", F.lit(False))
 
-
-def _cut(contenders: DataFrame) -> DataFrame | None:
-    """The best rows down to the fence, which a full list moves up; None if too few are left."""
-    order = [*figures.ranking(figures.CUSTOMER_TIE_BREAKERS), "is_fence"]
-    best = sorted(top_rows(contenders, SHORTLIST_ROWS + 1, order, "place").collect())
-    rows = []
-    for place, *values, is_fence in best:
-        rows.append((*values, is_fence or place > SHORTLIST_ROWS))
-        if is_fence:
-            if place <= figures.TOP_COUNT:
-                return None
-            break
-    return contenders.sparkSession.createDataFrame(rows, contenders.schema)
+    def _cut(self, contenders: DataFrame) -> DataFrame | None:
+        """The best rows down to the fence, which a full list moves up; None if too few are left."""
+        order = [*figures.ranking(figures.CUSTOMER_TIE_BREAKERS), "is_fence"]
+        best = top_rows(contenders, SHORTLIST_ROWS + 1, order, "place")
+        best = self._workspace.table(next(self._list_names), best)
+        (fence,) = best.where("is_fence").select("place").first() or [SHORTLIST_ROWS + 1]
+        if fence <= figures.TOP_COUNT:
+            return None
+        listed = best.where(f"place <= {fence}").withColumn("is_fence", F.col("place") == fence)
+        return listed.drop("place")

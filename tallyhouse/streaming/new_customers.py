@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import as_of
 from tallyhouse.schemas import CUSTOMER_UPDATES, PARTITIONINGS, SALES_UPDATES
-from tallyhouse.sources.scratch import Workspace, scratch_table
+from tallyhouse.sources.scratch import passing_results, scratch_table
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import Inbox, start
 
@@ -44,11 +44,11 @@ def match_new_customers(
         "false AS is_sale", "update_id", "cst_id AS customer_id", "extracted_at"
     )
     known = scratch_table(known_ids.toDF("customer_id").distinct())
-    workspace = Workspace(spark)
 
+    @passing_results(spark)
     def process(batch: DataFrame, _batch_id: int) -> None:
-        events = workspace.table("events", batch.distinct())
-        arrived = workspace.table("arrived", lookup(events, known, ["customer_id"], "anti"))
+        events = scratch_table(batch.distinct())
+        arrived = scratch_table(lookup(events, known, ["customer_id"], "anti"))
         store.append(_EVENTS, arrived)
         (days,) = arrived.selectExpr(f"collect_set({PARTITIONINGS[_EVENTS].value})").first()
         around = {day + shift for day in days for shift in range(-MATCH_DAYS, MATCH_DAYS + 1)}

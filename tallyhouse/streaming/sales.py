@@ -14,6 +14,9 @@ from tallyhouse.warehouse.star import sales_fact
 
 LATE_AFTER_DAYS = 7
 
+# Names a stream across its restarts, for as long as its stored progress lasts.
+_QUERY_ID = "sql.streaming.queryId"
+
 
 def load_facts(inbox: Inbox, warehouse: TableStore) -> StreamingQuery:
     """Append arriving order lines, each exactly once, to the warehouse's ``fact_sales``.
@@ -22,8 +25,9 @@ def load_facts(inbox: Inbox, warehouse: TableStore) -> StreamingQuery:
     """
 
     def append(sales: DataFrame, batch_id: int) -> None:
-        if warehouse.release().notes.get("streamed_batch") != batch_id:
-            warehouse.append("fact_sales", sales, {"streamed_batch": batch_id})
+        batch = [sales.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id]
+        if warehouse.release().notes.get("streamed_batch") != batch:
+            warehouse.append("fact_sales", sales, {"streamed_batch": batch})
         warehouse.settle("fact_sales")
 
     writer = sales_fact(inbox.staged(warehouse.spark, SALES)).writeStream.foreachBatch(append)

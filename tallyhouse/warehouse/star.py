@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import category_key, strip_token
-from tallyhouse.operators.joins import join_all
+from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.skew import key_sizes, paired_sizes
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import CUSTOMER_LINEAGE, PRODUCT_LINEAGE, SALES_LINEAGE
@@ -103,7 +103,7 @@ def counted_customers(
     }
     for name, groups in erp_groups.items():
         erp_counts = groups.agg(F.expr(f"count(*) AS {name}"))
-        counted = join_all(counted, erp_counts, ["cst_key"], "left", **options)
+        counted = lookup(counted, erp_counts, ["cst_key"], **options)
     copies = "coalesce(births, 1) * coalesce(places, 1) AS copies"
     counted = counted.selectExpr("* EXCEPT (births, places)", copies)
     return counted.withColumnsRenamed(CUSTOMER_LINEAGE)

@@ -55,11 +55,12 @@ def test_an_append_stopped_while_moving_files_shows_each_row_once(spark, monkeyp
     assert_same_rows(store.read("fact_sales", [202402]), sales.collect()[1:] * 3)
 
 
-def test_a_workspace_removes_its_own_folder(spark):
-    with scratch.Workspace(spark) as workspace:
-        (written, *_) = workspace.table("numbers", spark.range(3)).inputFiles()
-        assert files.exists(spark, written)
-    assert not files.exists(spark, written)
+def test_passing_results_end_with_their_block(spark):
+    with scratch.passing_results(spark):
+        (passing, *_) = scratch.checkpoint(spark.range(3)).inputFiles()
+        assert files.exists(spark, passing)
+    (lasting, *_) = scratch.scratch_table(spark.range(3)).inputFiles()
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
 
 
 def test_missing_tables_are_named(spark):
