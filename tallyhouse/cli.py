@@ -173,6 +173,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         query = new_customers.match_new_customers(inbox, records, known, store)
     else:
         raise WarehouseError("the stream new-customers needs --customer-inbox")
+    if options.every:
+        spark.streams.awaitAnyTermination()
     query.awaitTermination()
 
 

@@ -8,7 +8,7 @@ ordinary text, as in ``12" wide``. Records of only spaces are skipped.
 
 import csv
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ MAX_HEADER_FORMS = 1_000
 LINES_PER_STRETCH = 100_000
 WHOLE_FILE_BYTES = 4 << 20
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 # The possessive quantifiers keep matching linear and off the call stack.
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
@@ -36,13 +38,14 @@ _LEAVES_OPEN = literal(rf"^(?:{_ANY_FIELD},)*+{_OPEN_FIELD}\z")
 _WELL_FORMED = literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """A file or folder of files, each bound by the names in its own header, whatever their case.
+def read_csv(spark: SparkSession, paths: list[str], required: Iterable[str] = ()) -> DataFrame:
+    """Files or folders of them, each bound by the names in its own header, whatever their case.
 
     A short record is filled with nulls. An over-long or ill-quoted one fails the job that reads it,
     naming its file. Raises `MissingColumnError` if any file lacks a `required` column.
     """
-    records, headers = _split(spark, path)
+    records, headers = _split(spark, paths)
+    headers = headers or {paths[0]: ""}
     places: dict[str, dict[int, int]] = {}
     spellings, widths = {}, {}
     for form, (file_name, header) in enumerate(headers.items()):
@@ -60,25 +63,6 @@ def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> Da
     return _bind(records, {name: by_form(each) for name, each in places.items()}, by_form(widths))
 
 
-def parse_whole_files(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The named columns of files that each are one row of ``file_name`` and ``content``.
-
-    This needs no shuffle and no state, and so also works on a stream.
-    """
-    names = f"transform({_fields('get(texts, 0)')}, name -> lower({unquote('name')}))"
-    absent = f"array_except(array({literals(columns)}), names)"
-    complaint = _failure("missing columns", f"array_join({absent}, ', ')")
-    places = f"transform(array({literals(columns)}), name -> int(array_position(names, name)) - 1)"
-    records = (
-        _record_lists(contents)
-        .selectExpr("*", f"{names} AS names")
-        .selectExpr("*", f"IF(array_size({absent}) > 0, {complaint}, {places}) AS places")
-        .selectExpr("file_name", "places", "size(names) AS width", "posexplode(texts) AS (n, text)")
-    )
-    bound = {name: f"places[{number}]" for number, name in enumerate(columns)}
-    return _bind(records.where("n > 0"), bound, "width")
-
-
 def _without_end(text: str) -> str:
     return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
@@ -124,33 +108,34 @@ def _column_names(header: str) -> list[str]:
     return names
 
 
-def _split(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
+def _split(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """The records with the ``form`` of their file's header, and a file and text for each form.
 
     The three ways differ in how the work is divided, and find the same records.
     """
+    patterns = [_WILDCARD.sub(r"\\\g<0>", path) for path in paths]
     task_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if files.fit_within(spark, [path], min(task_bytes, WHOLE_FILE_BYTES)):
-        contents = spark.read.text(path, wholetext=True)
-        lists = _record_lists(contents.selectExpr("_metadata.file_name", "value AS content"))
-        headers = _header_forms(lists.selectExpr("file_name", "get(texts, 0) AS text").coalesce(1))
-        records = lists.select("*", _form_of("get(texts, 0)", headers)).selectExpr(
-            "file_name", "form", "posexplode(texts) AS (n, text)"
-        )
-        return records.where("n > 0"), headers or {path: ""}
+    if files.fit_within(spark, paths, min(task_bytes, WHOLE_FILE_BYTES)):
+        contents = spark.read.text(patterns, wholetext=True)
+        return _whole_file_records(contents.selectExpr("_metadata.file_name", "value AS content"))
 
-    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_name", "value AS text")
-    lines = _tidy(lines)
-    header = (lines.first() or {"text": ""})["text"]
+    lines = spark.read.text(patterns, lineSep="\n")
+    lines = _tidy(lines.selectExpr("_metadata.file_name", "value AS text"))
+    file_name, header = lines.first() or (paths[0], "")
     if _needs_no_numbers(lines, header):
-        return lines.where(F.col("text") != header), {path: header}
-    return _numbered_records(number_lines(spark, path, separator="\n"))
+        return lines.where(F.col("text") != header), {file_name: header}
+    return _numbered_records(number_lines(spark, patterns, separator="\n"))
 
 
-def _record_lists(contents: DataFrame) -> DataFrame:
+def _whole_file_records(contents: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Like `_split`, for files that are each one row of ``file_name`` and ``content``."""
     found = f"regexp_extract_all({without_mark('content')}, {_RECORD}, 1)"
     texts = f"filter(transform({found}, text -> {_without_end('text')}), text -> trim(text) != '')"
-    return contents.selectExpr("file_name", f"{texts} AS texts")
+    lists = contents.selectExpr("file_name", f"{texts} AS texts")
+    headers = _header_forms(lists.selectExpr("file_name", "get(texts, 0) AS text").coalesce(1))
+    described = lists.select("*", _form_of("get(texts, 0)", headers))
+    records = described.selectExpr("file_name", "form", "posexplode(texts) AS (place, text)")
+    return records.where("place > 0"), headers
 
 
 def _header_forms(headers: DataFrame) -> dict[str, str]:

@@ -61,7 +61,7 @@ def read_feed(
             return _declared_first(spark.read.parquet(path), path, feed)
         _require_columns(spark, path, feed, files.fingerprint(spark, path))
         return spark.read.schema(schema_text(feed.delivered_types)).parquet(path)
-    fields = _declared_first(read_csv(spark, path, feed.columns), path, feed)
+    fields = _declared_first(read_csv(spark, [path], feed.columns), path, feed)
     if not extra_columns:
         return typed_fields(fields.select(*feed.columns), feed, rules)
     return typed_fields(_type_further_columns(fields, feed, rules), feed, rules)

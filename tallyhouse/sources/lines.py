@@ -18,7 +18,9 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return number_lines(spark, files.child(folder, name))
 
 
-def number_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+def number_lines(
+    spark: SparkSession, path: str | list[str], separator: str | None = None
+) -> DataFrame:
     """The lines of the text files in a folder, numbered from 1 in each file.
 
     A large file is read in blocks by many tasks. Each counts within its block, and only the line

@@ -178,8 +178,11 @@ class TableStore:
     ) -> DataFrame:
         wanted = table.sides if partitions is None else set(map(str, partitions))
         folders = [*table.sides.items(), *((each, INCOMING) for each in table.incoming)]
-        paths = (self.location(name, each, side) for each, side in folders if each in wanted)
-        return self.spark.read.schema(schema_text(table.types | (hidden or {}))).parquet(*paths)
+        paths = [self.location(name, each, side) for each, side in folders if each in wanted]
+        types = table.types | (hidden or {})
+        if not paths:
+            return empty_table(self.spark, types)
+        return self.spark.read.schema(schema_text(types)).parquet(*paths)
 
     def _put(self, name: str, rows: DataFrame, sides: Mapping[str, str]) -> tuple[dict, int]:
         """Overwrite the given side of each partition, or else the blue; tell sides and rows."""
@@ -220,6 +223,12 @@ def _spare_sides(live: StoredTable | None) -> dict[str, str]:
     return {each: GREEN for each, side in live.sides.items() if side == BLUE} if live else {}
 
 
+def empty_table(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """A table with the given column types and no rows."""
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in types.items())
+    return spark.range(0).select(*nulls)
+
+
 def store_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Replace one table in a folder and return it as read back."""
     store = TableStore(rows.sparkSession, folder)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.quoting import schema_text
 from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, empty_table
 from tallyhouse.streaming.runner import Inbox, start
 from tallyhouse.warehouse.records import CustomerRecords
 
@@ -18,10 +17,10 @@ def upsert_customers(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """
     records = CustomerRecords(store)
     if not records.exists():
-        records.load(store.spark.createDataFrame([], schema_text(CUSTOMERS.staged_types)))
+        records.load(empty_table(store.spark, CUSTOMERS.staged_types))
 
     def merge(updates: DataFrame, _batch_id: int) -> None:
         records.add(updates, inbox.rules)
 
-    writer = inbox.raw(store.spark, CUSTOMER_UPDATES).writeStream.foreachBatch(merge)
+    writer = inbox.raw(store, CUSTOMER_UPDATES).writeStream.foreachBatch(merge)
     return start(writer, records.name, store, inbox)

@@ -37,10 +37,10 @@ def match_new_customers(
         known_ids: One column with the ids of the customers whose sales need no match.
     """
     spark = store.spark
-    sales = sales_inbox.raw(spark, SALES_UPDATES).selectExpr(
+    sales = sales_inbox.raw(store, SALES_UPDATES).selectExpr(
         "true AS is_sale", "update_id", "sls_cust_id AS customer_id", "extracted_at"
     )
-    records = customer_inbox.raw(spark, CUSTOMER_UPDATES).selectExpr(
+    records = customer_inbox.raw(store, CUSTOMER_UPDATES).selectExpr(
         "false AS is_sale", "update_id", "cst_id AS customer_id", "extracted_at"
     )
     known = scratch_table(known_ids.toDF("customer_id").distinct())

@@ -1,19 +1,20 @@
 """Reading an inbox of arriving files, and starting a job on it."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.quoting import schema_text
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.schemas import Feed
 from tallyhouse.session import settings
-from tallyhouse.sources.csv_files import parse_whole_files
+from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.feeds import typed_fields
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import BLUE, TableStore, empty_table
 from tallyhouse.warehouse.cleaning import clean
 
 _STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
     _STATE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Names a stream across its restarts, for as long as its stored progress lasts.
+_QUERY_ID = "sql.streaming.queryId"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,8 @@ class Inbox:
     """A folder in which files of one feed keep arriving, and how a job works through them.
 
     Attributes:
-        file_format: CSV files are bound by their headers, and a task holds one whole in memory.
+        file_format: CSV files are converted by a second query. When polling, it runs beside the
+            job, so wait with ``spark.streams.awaitAnyTermination``.
         files_per_batch: Limits a batch, so that a backlog is worked off in steps.
         poll_interval: How often to look for files, such as ``1 minute``. Without it a job
             processes what has arrived and stops.
@@ -43,18 +48,38 @@ class Inbox:
     state_partitions: int | None = None
     rules: Rules = DEFAULT_RULES
 
-    def raw(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The stream of the feed's rows as delivered."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.file_format == "parquet":
-            return reader.schema(schema_text(feed.delivered_types)).parquet(self.folder)
-        arrivals = reader.text(self.folder, wholetext=True)
-        contents = arrivals.selectExpr("_metadata.file_name", "value AS content")
-        return typed_fields(parse_whole_files(contents, list(feed.columns)), feed, self.rules)
+    def raw(self, store: TableStore, feed: Feed) -> DataFrame:
+        """The stream of the feed's rows as delivered, for a job that writes to `store`."""
+        folder = self.folder if self.file_format == "parquet" else self._receive(store, feed)
+        reader = store.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(schema_text(feed.delivered_types)).parquet(folder)
 
-    def staged(self, spark: SparkSession, feed: Feed) -> DataFrame:
+    def staged(self, store: TableStore, feed: Feed) -> DataFrame:
         """The stream of the feed's rows, cleaned."""
-        return clean(self.raw(spark, feed), feed, self.rules)
+        return clean(self.raw(store, feed), feed, self.rules)
+
+    def _receive(self, store: TableStore, feed: Feed) -> str:
+        """Start turning the CSV files into Parquet, and name the folder where that arrives.
+
+        Only the names of the files are streamed, so each is read as in a batch load, by many tasks.
+        """
+        spark, inbox_id = store.spark, uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex
+        landing = TableStore(spark, store.path("_received", inbox_id))
+        if not landing.release().tables:
+            landing.replace({feed.name: empty_table(spark, feed.delivered_types)})
+
+        def convert(arrivals: DataFrame, batch_id: int) -> None:
+            # Spark repeats the files of a batch if one has a wildcard, such as "[", in its name.
+            paths = sorted({path for (path,) in arrivals.collect()})
+            fields = read_csv(spark, paths, feed.columns).selectExpr(*feed.columns)
+            append_once(landing, feed.name, typed_fields(fields, feed, self.rules), batch_id)
+
+        listing = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        names = listing.load(self.folder, "binaryFile", _LISTING_SCHEMA).select("path")
+        query = start(names.writeStream.foreachBatch(convert), feed.name, landing, self)
+        if not self.poll_interval:
+            query.awaitTermination()
+        return landing.path(feed.name, BLUE)
 
 
 def start(
@@ -82,6 +107,14 @@ def start(
         return writer.start()
 
 
+def append_once(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch to a table. Its number is published with it, so a replay adds nothing."""
+    note, batch = f"{name}_batch", [store.spark.sparkContext.getLocalProperty(_QUERY_ID), batch_id]
+    if store.release().notes.get(note) != batch:
+        store.append(name, rows, {note: batch})
+    store.settle(name)
+
+
 def appending(rows: DataFrame, name: str, store: TableStore) -> DataStreamWriter:
     """Append a stream to a Parquet table. The sink's log hides the files of a replayed batch."""
     return rows.writeStream.format("parquet").option("path", store.path(name))

@@ -1,6 +1,7 @@
 """Streaming jobs on order lines. Each returns the started query; await it to see the job end."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,35 +9,23 @@ from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.schemas import SALES, SALES_UPDATES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.leaderboard import Leaderboard
-from tallyhouse.streaming.runner import Inbox, appending, republishing, start
+from tallyhouse.streaming.runner import Inbox, append_once, appending, republishing, start
 from tallyhouse.warehouse import views
 from tallyhouse.warehouse.star import sales_fact
 
 LATE_AFTER_DAYS = 7
 
-# Names a stream across its restarts, for as long as its stored progress lasts.
-_QUERY_ID = "sql.streaming.queryId"
-
 
 def load_facts(inbox: Inbox, warehouse: TableStore) -> StreamingQuery:
-    """Append arriving order lines, each exactly once, to the warehouse's ``fact_sales``.
-
-    A batch's number is published together with its rows, so a replayed batch adds none.
-    """
-
-    def append(sales: DataFrame, batch_id: int) -> None:
-        batch = [sales.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id]
-        if warehouse.release().notes.get("streamed_batch") != batch:
-            warehouse.append("fact_sales", sales, {"streamed_batch": batch})
-        warehouse.settle("fact_sales")
-
-    writer = sales_fact(inbox.staged(warehouse.spark, SALES)).writeStream.foreachBatch(append)
+    """Append arriving order lines, each exactly once, to the warehouse's ``fact_sales``."""
+    sales = sales_fact(inbox.staged(warehouse, SALES))
+    writer = sales.writeStream.foreachBatch(partial(append_once, warehouse, "fact_sales"))
     return start(writer, "fact_sales", warehouse, inbox)
 
 
 def track_monthly_sales(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Keep the table ``sales_by_month`` current. The state is one row per month."""
-    sales = sales_fact(inbox.staged(store.spark, SALES))
+    sales = sales_fact(inbox.staged(store, SALES))
     totals = views.evaluate(views.SOLD_PER_MONTH, fact_sales=sales)
     writer = republishing(totals, "sales_by_month", store, lambda months: months)
     return start(writer, "sales_by_month", store, inbox)
@@ -49,7 +38,7 @@ def track_top_customers(inbox: Inbox, warehouse: TableStore, store: TableStore)
     batch passes on only the totals that it has changed.
     """
     board = Leaderboard(store, warehouse.read("dim_customers"))
-    sales = sales_fact(inbox.staged(store.spark, SALES))
+    sales = sales_fact(inbox.staged(store, SALES))
     totals = views.evaluate(views.SOLD_PER_CUSTOMER, fact_sales=sales)
     writer = totals.writeStream.outputMode("update").foreachBatch(board.update)
     return start(writer, "top_customers", store, inbox, large_state=True)
@@ -60,7 +49,7 @@ def store_first_deliveries(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
     A redelivery may come at any time, so the state remembers every update id.
     """
-    updates = sales_fact(inbox.staged(store.spark, SALES_UPDATES)).dropDuplicates(["update_id"])
+    updates = sales_fact(inbox.staged(store, SALES_UPDATES)).dropDuplicates(["update_id"])
     writer = appending(updates, "sales_deliveries", store)
     return start(writer, "sales_deliveries", store, inbox, large_state=True)
 
@@ -72,7 +61,7 @@ def track_feed_lateness(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """
     lag = "datediff(to_date(extracted_at), order_date)"
     days = (
-        sales_fact(inbox.staged(store.spark, SALES_UPDATES))
+        sales_fact(inbox.staged(store, SALES_UPDATES))
         .select("update_id", "extracted_at", "order_date", "sales_amount")
         .dropDuplicates(["update_id"])
         .groupBy(F.expr("to_date(extracted_at) AS extract_date"))

@@ -1,6 +1,7 @@
 """Reading delivered files. Their content, damaged or not, is made up for the tests."""
 
 from itertools import product
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -66,13 +67,7 @@ def read_in_many_tasks(spark, folder):
         return read_in_one_task(spark, folder)
 
 
-def read_as_a_stream_does(spark, folder):
-    files = spark.read.text(folder, wholetext=True)
-    contents = files.selectExpr("_metadata.file_name", "value AS content")
-    return csv_files.parse_whole_files(contents, list(LOCATIONS.columns)).collect()
-
-
-READERS = [read_in_one_task, read_in_many_tasks, read_as_a_stream_does]
+READERS = [read_in_one_task, read_in_many_tasks]
 
 
 @pytest.mark.parametrize("read", READERS)
@@ -108,6 +103,26 @@ def test_no_damage_swallows_rows_or_fields(spark, tmp_path, read, records, compl
         read(spark, folder)
 
 
+@pytest.mark.parametrize("task_bytes", ["300", "128m"])
+def test_random_files_are_read_as_they_were_written(spark, tmp_path, monkeypatch, task_bytes):
+    draw, folder, expected = Random(0), tmp_path / LOCATIONS.file_name, []
+    folder.mkdir()
+
+    def written(value):
+        is_plain = not value.startswith('"') and not set(value) & set(",\r\n")
+        return value if is_plain and draw.random() < 0.8 else '"' + value.replace('"', '""') + '"'
+
+    for number in range(10):
+        values = ("".join(draw.choices('"""",\n\n\r é', k=draw.randrange(5))) for _ in range(160))
+        rows = list(zip(values, values))
+        records = [",".join(map(written, row)) + draw.choice(["\n", "\r\n"]) for row in rows]
+        (folder / f"{number}.csv").write_bytes("".join(["cid,cntry\n", *records]).encode())
+        expected += [(key or None, country or None) for key, country in rows]
+    monkeypatch.setattr(csv_files, "LINES_PER_STRETCH", 5)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        assert_same_rows(Delivery(spark, str(tmp_path)).raw(LOCATIONS), expected)
+
+
 def test_a_repeated_header_is_a_row(spark, tmp_path):
     rows = deliver(spark, tmp_path, LOCATIONS, "cid,cntry\nK,A\ncid,cntry\n").raw(LOCATIONS)
     assert_same_rows(rows, [("K", "A"), ("cid", "cntry")])

@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.crosscheck import plain_sql
-from tallyhouse.schemas import CUSTOMERS
+from tallyhouse.schemas import CUSTOMERS, SALES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import customers, new_customers, sales
 from tallyhouse.streaming.runner import Inbox
 from tallyhouse.warehouse.delivery import Delivery
 from tallyhouse.warehouse.records import CustomerRecords
-from tests.support import assert_matches_sql, feed_rows, write_feed
+from tests.support import assert_matches_sql, assert_same_rows, feed_rows, write_feed
 
 
 @pytest.fixture
@@ -41,6 +41,18 @@ def test_facts_are_appended_exactly_once(replay, odd_feeds):
     assert_matches_sql(stored, odd_feeds, plain_sql("fact_sales"))
 
 
+def test_arriving_csv_files_are_bound_by_their_own_headers(spark, tmp_path):
+    store, inbox = TableStore(spark), Inbox(str(tmp_path), "csv")
+    usual, backwards = ",".join(SALES.columns), ",".join(reversed(SALES.columns)).upper()
+    (tmp_path / "usual.csv").write_text(f"{usual}\nO1,P,1\n")
+    (tmp_path / "odd [1].csv").write_text(f'shop,{backwards}\nx,,,,,,,2,P,"O\n2"\n')
+    sales.load_facts(inbox, store).awaitTermination()
+    (tmp_path / "later.csv").write_text(f"{usual}\nO3,P,3\n")
+    sales.load_facts(inbox, store).awaitTermination()
+    stored = store.read("fact_sales").select("order_number", "customer_id")
+    assert_same_rows(stored, [("O1", 1), ("O\n2", 2), ("O3", 3)])
+
+
 def test_monthly_sales_are_published_after_each_batch(replay, odd_feeds):
     store = replay(sales.track_monthly_sales, "sales_details")
     expected = "SELECT * EXCLUDE (month_start) FROM ${sales_by_month}"
