@@ -10,7 +10,6 @@ cosine of about ``sqrt(n / (n + scatter))``, and each language's scatter is lear
 """
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
