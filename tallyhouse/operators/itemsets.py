@@ -1,4 +1,4 @@
-"""Exact frequent itemsets, without ever holding a basket in one task.
+"""Exact frequent itemsets, without ever holding a large basket in one task.
 
 Sets grow one item at a time, as in AprioriTid (Agrawal and Srikant, 1994): a basket proposes a set
 only if it holds two frequent sets that differ in their last item. Four things keep that small:
@@ -16,9 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import top_rows
+from tallyhouse.operators.groups import stack, top_rows
 from tallyhouse.operators.joins import join_all, lookup
-from tallyhouse.operators.skew import key_sizes
+from tallyhouse.operators.skew import key_sizes, split_by_weight
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, scratch_table
 
@@ -96,6 +96,29 @@ def _proposing_items(contents: DataFrame, items: DataFrame, min_support: int) ->
 
 def _extend(occurrences: DataFrame, codes: list[str]) -> DataFrame:
     """Join the frequent sets of a basket that differ in their last item into sets one larger."""
+    return stack(
+        (_extend_in_tiles if part.is_heavy else _extend_in_row)(part.rows, codes)
+        for part in split_by_weight(occurrences, ["basket", *codes[:-2]])
+    )
+
+
+def _extend_in_row(occurrences: DataFrame, codes: list[str]) -> DataFrame:
+    """Gather an ordinary basket's sets once, in order, and pair each with the later ones."""
+    *prefix, last, added = codes
+    return (
+        occurrences.groupBy("basket", *prefix)
+        .agg(F.expr(f"sort_array(collect_list(struct({last}, mask, masked))) AS siblings"))
+        .selectExpr("*", "posexplode(siblings) AS (place, one)")
+        .selectExpr("*", "explode(slice(siblings, place + 2, size(siblings))) AS other")
+        .selectExpr(
+            *("basket", *prefix, f"one.{last}", f"other.{last} AS {added}"),
+            "one.mask & other.mask AS mask",
+            "one.masked AND other.masked AS masked",
+        )
+    )
+
+
+def _extend_in_tiles(occurrences: DataFrame, codes: list[str]) -> DataFrame:
     *prefix, last, added = codes
     siblings = occurrences.withColumnsRenamed({last: added, "mask": "mask_2", "masked": "masked_2"})
     return (
