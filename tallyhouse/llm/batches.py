@@ -5,6 +5,10 @@ of the text. Here a batch reduces its keys to the distinct ones and sends each h
 row with all that belong there. The partition answers in the same order, so no key travels back.
 However frequent a key is, its partition gets it once per batch.
 
+With millions of batches and partitions, such a row would be down to a single key. The keys of a
+very large corpus therefore change at a *relay*, which serves one group of batches and one group of
+partitions. Nobody then has more than the square root of all batches to send rows to.
+
 Which batch a row is in, and where, depends on the rows alone. A task that is run again therefore
 repeats its work exactly.
 """
@@ -29,10 +33,14 @@ from tallyhouse.session import shuffle_partitions
 BATCH_BYTES = 8 << 20
 # A small table is still spread over this many batches, as long as each gets 1/16 of the size.
 SPREAD = 32
+# With more batches than this, keys travel by way of relays. The answers are the same.
+MAX_FAN_OUT = 1 << 14
 LABEL_BITS, HOME_BITS = 16, 56
 
 _ROW_BYTES = 32
 
+Fields = Mapping[str, DTypeLike]
+
 
 class Batches:
     """Rows dealt into batches by the hash of their whole-number `keys`, and sorted by them.
@@ -75,7 +83,7 @@ class Batches:
         self,
         ask: Callable[[pa.Table], dict[str, np.ndarray]],
         answer: Callable[..., np.ndarray],
-        fields: Mapping[str, DTypeLike],
+        fields: Fields,
     ) -> DataFrame:
         """Bring equal keys of all batches together, and give each batch a number for each key.
 
@@ -88,14 +96,32 @@ class Batches:
         Returns:
             The answers, to be stored and then passed to `map_with`.
         """
-        blocks = "batch int, part int, size long"
-        packed = "".join(f", {name} binary" for name in fields)
-        questions = self.map(partial(_cut, ask, fields, self.count), blocks + packed)
-        schema = "batch int, part int, answers binary"
+        group = 1 if self.count <= MAX_FAN_OUT else math.isqrt(self.count - 1) + 1
+        # A row from or for a whole group names the first of it, and each entry its own member.
+        route = {"member": np.uint16} if group > 1 else {}
+        asked, told = {**fields, **route}, {"answers": np.int64, **route}
+        questions = self.map(partial(_cut, ask, asked, self.count, group), _packed_schema(asked))
+        questions = self._relay(questions, asked, group, "batch", "part")
+        answers = self._receive(questions, "part", partial(_reply, answer, asked), told)
+        return self._relay(answers, told, group, "part", "batch").select("batch", "part", "answers")
+
+    def _relay(
+        self, blocks: DataFrame, fields: Fields, group: int, sender: str, receiver: str
+    ) -> DataFrame:
+        """Turn rows from one sender for a group of receivers into rows from a group for one."""
+        if group == 1:
+            return blocks
+        relay = F.expr(f"int(batch - batch % {group} + part div {group})")
+        regroup = partial(_regroup, fields, group, sender, receiver)
+        return self._receive(blocks.withColumn("relay", relay), "relay", regroup, fields)
+
+    def _receive(
+        self, blocks: DataFrame, number: str, function: Callable[[pa.Table], dict], fields: Fields
+    ) -> DataFrame:
+        """The packed rows of `fields` that `function` makes from all blocks with one `number`."""
+        schema = _packed_schema(fields)
         conform = conforming(schema)
-        return self._deal(questions, "part").applyInArrow(
-            lambda rows: conform(_reply(answer, fields, rows)), schema
-        )
+        return self._deal(blocks, number).applyInArrow(lambda rows: conform(function(rows)), schema)
 
     def find_shared(self, occurrences: Callable[[pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
         """An `exchange` that tells which keys occur more than once in the corpus.
@@ -140,25 +166,56 @@ def _arrange(rows: pa.Table, keys: list[str], unique: bool) -> pa.Table:
     return rows.take(order)
 
 
-def _cut(ask: Callable, fields: Mapping[str, DTypeLike], part_count: int, rows: pa.Table) -> dict:
+def _packed_schema(fields: Fields) -> str:
+    return "batch int, part int, size long" + "".join(f", {name} binary" for name in fields)
+
+
+def _pack(columns: Mapping[str, np.ndarray], fields: Fields, offsets: np.ndarray) -> dict:
+    narrow = {name: columns[name].astype(kind, copy=False) for name, kind in fields.items()}
+    packed = {name: arrays.to_binary(values, offsets) for name, values in narrow.items()}
+    return {"size": np.diff(offsets), **packed}
+
+
+def _unpack(blocks: pa.Table, fields: Fields) -> dict[str, np.ndarray]:
+    return {name: arrays.from_binary(blocks[name], kind)[0] for name, kind in fields.items()}
+
+
+def _cut(ask: Callable, fields: Fields, part_count: int, group: int, rows: pa.Table) -> dict:
     columns = ask(rows)
     parts = (columns["key"] >> 32) * part_count >> 32
+    if group > 1:
+        columns["member"] = parts % group
+        parts -= columns["member"]
     offsets = arrays.runs(parts)
-    packed = {name: columns[name].astype(kind, copy=False) for name, kind in fields.items()}
     return {
         "batch": pa.repeat(rows["batch"][0], len(offsets) - 1),
         "part": parts[offsets[:-1]],
-        "size": np.diff(offsets),
-        **{name: arrays.to_binary(values, offsets) for name, values in packed.items()},
+        **_pack(columns, fields, offsets),
+    }
+
+
+def _regroup(fields: Fields, group: int, sender: str, receiver: str, blocks: pa.Table) -> dict:
+    """A relay's work. Each receiver gets its entries by sender, and otherwise as they came."""
+    blocks = blocks.sort_by(sender)
+    columns, senders = _unpack(blocks, fields), blocks[sender].to_numpy()
+    order = np.argsort(columns["member"], kind="stable")
+    receivers = columns["member"][order].astype(np.int32) + blocks[receiver][0].as_py()
+    columns["member"] = np.repeat(senders % group, blocks["size"].to_numpy())
+    offsets = arrays.runs(receivers)
+    return {
+        sender: np.full(len(offsets) - 1, senders[0] - senders[0] % group),
+        receiver: receivers[offsets[:-1]],
+        **_pack({name: values[order] for name, values in columns.items()}, fields, offsets),
     }
 
 
-def _reply(answer: Callable, fields: Mapping[str, DTypeLike], blocks: pa.Table) -> dict:
-    sizes = blocks["size"].to_numpy()
-    columns = {name: arrays.from_binary(blocks[name], kind)[0] for name, kind in fields.items()}
-    answers = answer(batch=np.repeat(blocks["batch"].to_numpy().astype(np.int64), sizes), **columns)
-    packed = arrays.to_binary(answers.astype(np.int64, copy=False), arrays.offsets_of(sizes))
-    return {"batch": blocks["batch"], "part": blocks["part"], "answers": packed}
+def _reply(answer: Callable, fields: Fields, blocks: pa.Table) -> dict:
+    sizes, columns = blocks["size"].to_numpy(), _unpack(blocks, fields)
+    senders = np.repeat(blocks["batch"].to_numpy().astype(np.int64), sizes)
+    senders += columns.pop("member", 0)
+    answers = answer(batch=senders, **columns).astype(np.int64, copy=False)
+    way_back = {name: blocks[name] for name in blocks.column_names if name not in columns}
+    return {**way_back, "answers": arrays.to_binary(answers, arrays.offsets_of(sizes))}
 
 
 def _tally(occurrences: Callable, rows: pa.Table) -> dict[str, np.ndarray]:

@@ -4,7 +4,8 @@ With A as the matrix of documents by shingles, A times its transpose holds the o
 documents. Only those blocks of the product are computed in which an overlap can be large enough:
 
 1. A column with a single entry adds nothing, and a row goes if too few of its entries are left.
-2. Equal rows become one.
+2. Rows of one size that are now equal become one, if what is left links them with each other. So the
+   copies of a template count once, whatever dates or serial numbers were filled in.
 3. Two similar rows share one of their rarest columns; how many count as rarest follows from the
    row's size. Each row goes to the homes of those columns, and the rows of a home form a block.
 4. A large block is cut into tiles for many tasks. A task accumulates the overlaps of its tile and
@@ -196,6 +197,10 @@ def _shingles(length: int, documents: pa.Table) -> tuple[np.ndarray, np.ndarray]
     return hashes[distinct], owners[distinct]
 
 
+def _are_linked(overlaps: np.ndarray, summed_sizes: np.ndarray, percent: int) -> np.ndarray:
+    return (100 + percent) * overlaps >= percent * summed_sizes
+
+
 def _matrix_rows(length: int, percent: int, documents: pa.Table, answers: np.ndarray) -> dict:
     """Each document's size and, if it can be linked, its shared columns and their rarest homes."""
     hashes, owners = _shingles(length, documents)
@@ -213,8 +218,11 @@ def _matrix_rows(length: int, percent: int, documents: pa.Table, answers: np.nda
     visits = np.stack([owners[is_rare], home(answers[is_rare])])
     visitors, homes = np.unique(visits[:, arrays.runs(*visits)[:-1]], axis=1)
 
+    # Where the shared entries alone link a row with its like, only the number of the others counts.
+    links_its_like = _are_linked(arrays.sums(is_shared, offsets), 2 * sizes, percent)
+    traits = np.where(links_its_like[owners] & ~is_shared, np.uint64(1), hashes)
     numbers = np.arange(len(sizes) + 1)
-    halves = np.column_stack([arrays.sums(each, offsets) for each in (hashes, arrays.mix(hashes))])
+    halves = np.column_stack([arrays.sums(each, offsets) for each in (traits, arrays.mix(traits))])
     fingerprints = arrays.to_binary(halves, 2 * numbers)
     return {
         "doc_id": documents["doc_id"],
@@ -237,7 +245,7 @@ def _link_tiles(percent: int, rows: pa.Table) -> dict:
         for first in range(0, len(all_left), _ROWS_AT_ONCE):
             left = all_left[first : first + _ROWS_AT_ONCE]
             overlaps = Incidence(shingles.take(left)).overlaps(columns)
-            is_link = (100 + percent) * overlaps >= percent * (sizes[left, None] + sizes[right])
+            is_link = _are_linked(overlaps, sizes[left, None] + sizes[right], percent)
             is_link &= left[:, None] != right
             if not is_link.any():
                 continue

@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC files in parallel, with every record boundary verified.
+"""Reading plain and gzipped WARC files in parallel, with every record boundary verified.
 
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 each task only reports *candidates*: places that look like a record, with the place where the next
@@ -6,15 +6,17 @@ record would then start. The true records are those on the chain that begins at
 byte. Pointer jumping finds that chain, first within each task's byte range and then across ranges,
 in a number of steps that grows with the logarithm of the file's size. No payload is shuffled.
 
+In a gzipped file the candidates are gzip members, of which there usually is one for each record.
+A file that was compressed as a whole is a single member, which one task reads as a stream.
+
 Executors read byte ranges through `pyarrow.fs`, which covers local and mounted folders, HDFS and
 the common object stores.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
-from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -23,19 +25,12 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
+from tallyhouse.llm import arrays, warc_records
 from tallyhouse.llm.tables import CorpusWorkspace, map_batches
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import scratch_table
 
 RANGE_BYTES = 16 << 20
-MAX_HEADER_BYTES = 1 << 20
-
-_BLANK_LINE = b"\r\n\r\n"
-_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_FIELDS = re.compile(rb"(?:[!-9;-~]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)++\r\n")
-_LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r", re.IGNORECASE)
-_FOLD = re.compile(r"\r\n[ \t]+")
 
 _LINKS = "path string, size long, offset long, successor long"
 _RECORDS = "path string, offset long, headers map<string, string>, http_head binary, payload binary"
@@ -49,22 +44,15 @@ class BrokenArchiveError(ValueError):
         super().__init__(f"{path} has no complete WARC record at byte {offset}")
 
 
-class _Header(NamedTuple):
-    """The field lines of a record, and where its block starts and ends."""
-
-    lines: bytes
-    block_start: int
-    block_end: int
-
-
 def read_records(
     spark: SparkSession, path: str, *, salvage: bool = False, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """The records of a WARC 1.0 or 1.1 file, or of a folder of such files.
 
+    A file's first bytes tell whether it is gzipped; a record then has the offset of its member.
     A record may be larger than a range, and an empty file has no records. Raises
-    `BrokenArchiveError` if a file is cut off or holds anything else, unless `salvage` asks for the
-    records before the damage.
+    `BrokenArchiveError` if a file is cut off, fails a checksum or holds anything else, unless
+    `salvage` asks for the records or members before the damage.
 
     Returns:
         The ``path`` and ``offset`` of each record, its ``headers`` by lower-case name (of repeated
@@ -81,10 +69,14 @@ def read_records(
     return _for_each(spans.drop("size"), _read_span, _RECORDS)
 
 
-def _for_each(ranges: DataFrame, read: Callable[..., dict], schema: str) -> DataFrame:
+def _for_each(ranges: DataFrame, read: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     """Spread byte ranges over the cluster, and call `read` with the columns of each."""
+
+    def read_all(batch: pa.RecordBatch) -> Iterator[dict]:
+        return (columns for row in batch.to_pylist() for columns in read(**row))
+
     spread = ranges.repartition(shuffle_partitions(ranges.sparkSession), *ranges.columns)
-    return map_batches(spread, lambda batch: (read(**row) for row in batch.to_pylist()), schema)
+    return map_batches(spread, read_all, schema)
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -95,33 +87,15 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(name)
 
 
-def _header(data: bytes, magic: re.Match) -> _Header | None:
-    fields = _FIELDS.match(data, magic.end(), magic.start() + MAX_HEADER_BYTES)
-    length = fields and _LENGTH.search(data, magic.start(), fields.end())
-    return length and _Header(fields[0], fields.end(), fields.end() + int(length[1]))
-
-
-def _scan(range_bytes: int, path: str, size: int, start: int) -> dict:
+def _scan(range_bytes: int, path: str, size: int, start: int) -> Iterator[dict]:
     """Link each candidate that starts in a range to where its chain leaves the range, or breaks."""
-    successors = {}
     with _open(path) as file:
-        data = file.read_at(min(range_bytes + MAX_HEADER_BYTES, size - start), start)
-        for magic in _MAGIC.finditer(data):
-            if magic.start() >= range_bytes:
-                break
-            header = _header(data, magic)
-            if not header or (end := header.block_end + len(_BLANK_LINE)) > size - start:
-                continue
-            closing = data[header.block_end : end]
-            if end > len(data):
-                closing = file.read_at(len(_BLANK_LINE), start + header.block_end)
-            if closing == _BLANK_LINE:
-                successors[start + magic.start()] = start + end
-
-    offsets, targets = np.array(list(successors.items()), np.int64).reshape(-1, 2).T
+        source = warc_records.FileRange(file, start, range_bytes + warc_records.MAX_HEADER_BYTES)
+        found = list(warc_records.candidates(source, start + range_bytes))
+    offsets, targets = np.array(found, np.int64).reshape(-1, 2).T
     onward = np.searchsorted(offsets, targets)
     last = arrays.chain_ends(np.where(np.isin(targets, offsets), onward, np.arange(len(offsets))))
-    return {
+    yield {
         "path": [path] * len(offsets),
         "size": [size] * len(offsets),
         "offset": offsets,
@@ -166,19 +140,16 @@ def _require_whole(archives: DataFrame, spans: DataFrame) -> None:
         raise BrokenArchiveError(*broken)
 
 
-def _read_span(path: str, offset: int, successor: int) -> dict:
-    """Parse bytes that are known to be whole records."""
+def _read_span(path: str, offset: int, successor: int) -> Iterator[dict]:
+    """Parse bytes that are known to be whole records, a range's worth of content at a time."""
+    names, rows, held = ("path", "offset", "headers", "http_head", "payload"), [], 0
     with _open(path) as file:
-        data = file.read_at(successor - offset, offset)
-    records, at = [], 0
-    while at < len(data):
-        header = _header(data, _MAGIC.match(data, at))
-        lines = _FOLD.sub(" ", header.lines.decode(errors="replace")).split("\r\n")
-        pairs = (line.split(":", 1) for line in lines if line)
-        fields = {name.lower(): value.strip(" \t") for name, value in pairs}
-        head, payload = None, data[header.block_start : header.block_end]
-        if fields.get("content-type", "").lower().startswith("application/http"):
-            head, _, payload = payload.partition(_BLANK_LINE)
-        records.append((path, offset + at, fields, head, payload))
-        at = header.block_end + len(_BLANK_LINE)
-    return dict(zip(("path", "offset", "headers", "http_head", "payload"), zip(*records)))
+        source = warc_records.FileRange(file, offset, successor - offset)
+        for place, record in warc_records.records(source):
+            rows.append((path, place, *record.contents()))
+            held += record.size
+            if held >= RANGE_BYTES:
+                yield dict(zip(names, zip(*rows)))
+                rows, held = [], 0
+    if rows:
+        yield dict(zip(names, zip(*rows)))

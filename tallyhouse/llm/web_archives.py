@@ -1,11 +1,14 @@
 """Storing web pages as WARC 1.1 files in which a large payload is kept only once."""
 
+import gzip
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.shipping import ship_library
 from tallyhouse.llm.warc_reader import read_records
+from tallyhouse.llm.warc_records import BLANK_LINE
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Workspace, scratch_table
 
@@ -21,6 +24,8 @@ def write_pages(
     folder: str,
     min_shared_bytes: int = MIN_SHARED_BYTES,
     captured_at: datetime | None = None,
+    *,
+    compress: bool = False,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder.
 
@@ -28,6 +33,9 @@ def write_pages(
     response and the others are revisits of it. A page without an id is always a response. Repeated
     rows give repeated records, a null html is empty, a null url is ``about:blank``, and further
     columns are ignored. Spark's own writer commits the files, so a task may safely run twice.
+
+    Args:
+        compress: Makes each record a gzip member of its own, so that files can still be split.
     """
     rows = pages.selectExpr(
         "CAST(page_id AS BIGINT) AS page_id",
@@ -40,7 +48,7 @@ def write_pages(
         revisits = _revisits(workspace.table("large", large.drop("html")), workspace)
         # Each page meets at most one row here, and none is shuffled while the revisits are few.
         records = rows.join(revisits, ["page_id", "digest"], "left").selectExpr(_record(date))
-        records.write.text(folder, compression="none", lineSep="\r\n\r\n")
+        _write_records(records.toDF("record"), folder, compress)
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +99,25 @@ def _revisits(large: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.table("revisits", revisits.distinct())
 
 
+def _write_records(records: DataFrame, folder: str, compress: bool) -> None:
+    """Write records as lines, whose separator supplies the last bytes of each."""
+    if compress:
+        ship_library(records.sparkSession)
+        member = F.udf(_open_member, "binary", useArrow=True)(F.col("record").cast("binary"))
+        records = records.select(member.cast("string"))
+    closing = "\0" if compress else BLANK_LINE.decode()
+    records.write.text(folder, compression="none", lineSep=closing)
+
+
+def _open_member(record: bytes) -> bytes:
+    """A gzipped record without its closing zero, the highest byte of its size.
+
+    From 16 MB on that byte is not zero, and an empty member follows.
+    """
+    member = gzip.compress(record + BLANK_LINE, compresslevel=6, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def _address(url: str) -> str:
     """A url that cannot break out of its header line."""
     for character in "\t\n\r ":

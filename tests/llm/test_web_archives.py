@@ -1,5 +1,6 @@
 """Round trips through WARC files, with made-up pages that imitate records."""
 
+import gzip
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -48,7 +49,50 @@ def test_a_damaged_file_is_refused_or_salvaged(spark, tmp_path):
     assert [row.payload for row in salvaged.collect()] == [b"whole"]
 
 
-def test_odd_pages_come_back_whole(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [997, 1 << 20])
+def test_members_inside_payloads_are_not_members(spark, tmp_path, range_bytes):
+    # Level 0 stores the first block, itself a gzipped archive, byte for byte.
+    blocks = [gzip.compress(record(b"inner")) * 30, b"", prose(1, 9000).encode(), b"\x1f\x8b\x08"]
+    members = [gzip.compress(record(block), level) for level in (0, 9) for block in blocks]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(map(record, blocks))))
+    (tmp_path / "c.warc").write_bytes(b"".join(map(record, blocks)))
+    found = sorted(
+        read_records(spark, str(tmp_path), range_bytes=range_bytes).collect(),
+        key=lambda row: (row.path, row.offset),
+    )
+    assert [row.payload for row in found] == blocks * 4
+    assert [row.offset for row in found[:12]] == [0, *accumulate(map(len, members[:-1])), *[0] * 4]
+
+
+def test_damaged_members_are_refused_or_salvaged(spark, tmp_path):
+    whole, second = gzip.compress(record(b"whole")), gzip.compress(record(b"second"), 0)
+    # Each second member is damaged on purpose.
+    damaged = {
+        "checksum": second.replace(b"second", b"Second") + whole,
+        "cut": second[:-3],
+        "half_record": gzip.compress(record(b"second")[:-9]) + whole,
+        "no_record": gzip.compress(bytes(3 << 20)) + whole,
+    }
+    for name, rest in damaged.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(whole + rest)
+    with pytest.raises(BrokenArchiveError, match="checksum") as failure:
+        read_records(spark, str(tmp_path))
+    assert failure.value.offset == len(whole)
+    salvaged = read_records(spark, str(tmp_path), salvage=True)
+    assert [row.payload for row in salvaged.collect()] == [b"whole"] * len(damaged)
+
+
+def test_a_gzipped_page_may_exceed_16_megabytes(spark, tmp_path):
+    html = "repeat(string(id), IF(id = 1, 17000000, 5)) AS html"
+    rows = spark.range(3, numPartitions=1).selectExpr("id AS page_id", "'' AS url", html)
+    write_pages(rows, str(tmp_path / "archives"), compress=True)
+    found = read_captures(spark, str(tmp_path / "archives")).selectExpr("page_id", "sha1(payload)")
+    assert sorted(found.collect()) == rows.selectExpr("page_id", "sha1(html)").collect()
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_odd_pages_come_back_whole(spark, tmp_path, compress):
     large, small, nested = "é" * 500, "x" * 999, record(b"inner").decode() * 20
     rows = [
         (1, "http://a.example/1", large),
@@ -64,8 +108,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
         (8, "http://a.example/8", nested),
         (9, "http://a.example/9", prose(1, 300_000)),
     ]
-    folder = str(tmp_path / "archives")
-    write_pages(pages(spark, rows), folder, captured_at=datetime(2024, 5, 6, tzinfo=UTC))
+    folder, moment = str(tmp_path / "archives"), datetime(2024, 5, 6, tzinfo=UTC)
+    write_pages(pages(spark, rows), folder, captured_at=moment, compress=compress)
     found = resolve_revisits(read_captures(spark, folder), "payload").collect()
     assert_same_rows(
         [(row.page_id, row.payload, row.refers_to) for row in found],
@@ -75,6 +119,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     urls = {row.page_id: row.url for row in found}
     assert (urls[2], urls[4]) == ("about:blank", "http://a.example/a%20b%0D%0A%0D%0AWARC/1.1")
     stored = b"".join(path.read_bytes() for path in (tmp_path / "archives").glob("part-*"))
+    stored = gzip.decompress(stored) if compress else stored
     assert stored.count(large.encode()) == 3
     assert stored.count(b"WARC-Date: 2024-05-06T00:00:00Z\r\n") == len(rows)
 
