@@ -4,8 +4,8 @@ With A as the matrix of documents by shingles, A times its transpose holds the o
 documents. Only those blocks of the product are computed in which an overlap can be large enough:
 
 1. A column with a single entry adds nothing, and a row goes if too few of its entries are left.
-2. Rows of one size that are now equal become one, if what is left links them with each other. So the
-   copies of a template count once, whatever dates or serial numbers were filled in.
+2. Rows of one size that are now equal become one, if what is left links them with each other. So
+   the copies of a template count once, whatever dates or serial numbers were filled in.
 3. Two similar rows share one of their rarest columns; how many count as rarest follows from the
    row's size. Each row goes to the homes of those columns, and the rows of a home form a block.
 4. A large block is cut into tiles for many tasks. A task accumulates the overlaps of its tile and

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import reports
+from tallyhouse.llm import batches, reports
 from tallyhouse.llm.backoff import score_documents
+from tallyhouse.llm.tables import read_table
 from tests.llm.corpora import by_document, documents, lower_words, odd_documents, stated_result
 from tests.support import assert_same_rows
 
@@ -57,6 +58,12 @@ def test_the_sample_corpus(spark, small_feeds):
     assert_same_rows(reports.fluency_scores(spark, small_feeds), expected)
 
 
+def test_counts_that_travel_by_relays_give_the_same_scores(spark, small_feeds, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_FAN_OUT", 1)
+    found = score_documents(read_table(spark, small_feeds, "documents"), batch_bytes=1 << 20)
+    assert_same_rows(found, stated_result("fluency_scores", small_feeds, "documents"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     expected = [(1, 0, 0, 0, 0.0, None)] * len(rows)

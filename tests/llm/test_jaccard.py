@@ -43,6 +43,15 @@ def drifting_copies():
     return [(number, " ".join(words)) for number, words in enumerate(texts)]
 
 
+def filled_templates():
+    """Texts of 60 common shingles and 1 to 21 of their own. Two with 10 each just link."""
+    endings = [count for count in (1, 9, 10, 11, 19, 20, 21) for _ in range(3)]
+    return [
+        (number, " ".join([prose(7, 64), *(f"no{number}-{place}" for place in range(count))]))
+        for number, count in enumerate(endings)
+    ]
+
+
 def test_sparse_and_dense_columns_add_up_to_the_product():
     draw = np.random.default_rng(0)
     left, right = (draw.random((rows, 3000)) < np.geomspace(0.001, 0.9, 3000) for rows in (90, 200))
@@ -70,6 +79,12 @@ def test_large_groups_are_cut_into_tiles(spark, count_links):
     assert sorted(found.collect()) == [row[: 3 + count_links] for row in expected_groups(rows)]
 
 
+def test_copies_of_a_template_keep_their_own_links(spark):
+    found = sorted(near_duplicate_groups(documents(spark, filled_templates())).collect())
+    assert found == expected_groups(filled_templates())
+    assert [row.n_links for row in found[::3]] == [14, 11, 8, 6, 3, 0, 0]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = documents(spark, odd_documents())
     kept = without_near_duplicates(rows, 2, 50)
