@@ -10,7 +10,8 @@ Row by row
 By document
     Documents are compared with each other and so need a name. A row without an id is left out,
     and rows that share an id are one document with the greatest of their texts. Further columns
-    are ignored, whatever they are called.
+    are ignored, whatever they are called. Where a whole row is kept, that with the greatest further
+    values wins a tie.
 
 A null text is an empty one, and an empty table gives an empty result. Texts are never shortened:
 one that exceeds the size of a batch is processed whole, in memory proportional to its length.

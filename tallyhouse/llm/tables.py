@@ -55,8 +55,14 @@ def unused_name() -> str:
 
 
 def one_row_each(documents: DataFrame) -> DataFrame:
-    """For each id the row with the greatest text. A join on the id can share this shuffle."""
-    place, by_text = unused_name(), Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    """For each id the row with the greatest text. A join on the id can share this shuffle.
+
+    Between equal texts the further columns decide, in their order and compared as text, so that a
+    task that is run again keeps the same row.
+    """
+    further = (identifier(name) for name in documents.columns if name not in ("doc_id", "text"))
+    ties = (F.col(name).cast("string").desc() for name in further)
+    place, by_text = unused_name(), Window.partitionBy("doc_id").orderBy(F.desc("text"), *ties)
     numbered = documents.where("doc_id IS NOT NULL").withColumn(place, F.row_number().over(by_text))
     return numbered.where(f"{place} = 1").drop(place)
 
