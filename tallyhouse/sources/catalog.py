@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.errors import WarehouseError
 from tallyhouse.functions.quoting import identifier, literal, schema_text
 from tallyhouse.schemas import PARTITIONINGS
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.store import GREEN, WHOLE, StoredTable, TableStore
 
@@ -67,8 +69,8 @@ class Area(TableStore):
         return row_counts
 
     def _show(self, tables: Mapping[str, StoredTable]) -> None:
-        for name, table in tables.items():
-            self._point(name, table)
+        """Point the tables side by side, as each mostly waits for the catalog to answer."""
+        run_together(self.spark, *(partial(self._point, *each) for each in tables.items()))
 
     def _claim_namespace(self) -> None:
         """Create the namespace. One that belongs to another folder is never touched."""
