@@ -10,6 +10,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -22,6 +23,7 @@ from tallyhouse.functions.quoting import schema_text
 from tallyhouse.schemas import PARTITIONINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
+from tallyhouse.sources.placement import gathered
 from tallyhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,7 @@ log = logging.getLogger(__name__)
 BLUE, GREEN, INCOMING = "blue", "green", "incoming"
 # The only partition of a table that is not partitioned.
 WHOLE = ""
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,8 @@ class TableStore:
         published = self.release().tables
 
         def load(name: str, rows: DataFrame) -> StoredTable:
-            sides, row_count = self._put(name, rows, _spare_sides(published.get(name)))
+            spare = _spare_sides(published.get(name))
+            sides, row_count = self._put(name, rows, spare, is_load=True)
             return StoredTable(sides, dict(rows.dtypes), row_count)
 
         writes = (partial(load, name, rows) for name, rows in tables.items())
@@ -184,26 +188,30 @@ class TableStore:
             return empty_table(self.spark, types)
         return self.spark.read.schema(schema_text(types)).parquet(*paths)
 
-    def _put(self, name: str, rows: DataFrame, sides: Mapping[str, str]) -> tuple[dict, int]:
+    def _put(
+        self, name: str, rows: DataFrame, sides: Mapping[str, str], *, is_load: bool = False
+    ) -> tuple[dict, int]:
         """Overwrite the given side of each partition, or else the blue; tell sides and rows."""
         written, count = Observation(), F.expr("count(*) AS row_count")
         if name not in PARTITIONINGS:
             side = sides.get(WHOLE, BLUE)
-            rows.observe(written, count).write.parquet(self.path(name, side), "overwrite")
+            writer = rows.observe(written, count).write
+            writer.parquet(self.path(name, side), "overwrite", compression=COMPRESSION)
             return {WHOLE: side}, written.get["row_count"]
 
         column, value = PARTITIONINGS[name]
         choices = ", ".join(f"{each}, '{side}'" for each, side in sides.items())
         side = f"coalesce(map({choices})[{column}], '{BLUE}')" if sides else f"'{BLUE}'"
+        rows = rows.withColumn(column, F.expr(value))
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        (
-            rows.withColumn(column, F.expr(value))
-            .hint("rebalance", column)
-            .observe(written, count, F.to_json(F.collect_set(column)).alias("partitions"))
-            .withColumn("_side", F.expr(side))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name), "overwrite", ["_side", column])
-        )
+        placing = gathered(rows, column) if is_load else nullcontext(rows.hint("rebalance", column))
+        with placing as placed:
+            (
+                placed.observe(written, count, F.to_json(F.collect_set(column)).alias("partitions"))
+                .withColumn("_side", F.expr(side))
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(self.path(name), "overwrite", ["_side", column], COMPRESSION)
+            )
         filled = map(str, sorted(json.loads(written.get["partitions"])))
         return {each: sides.get(each, BLUE) for each in filled}, written.get["row_count"]
 

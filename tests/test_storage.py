@@ -128,3 +128,23 @@ def test_connection_settings_come_from_the_session_and_stay_hidden(spark):
         database = Database.from_settings(spark)
     assert database == Database(options["url"], {"password": "hidden"}, 3)
     assert "hidden" not in repr(database)
+
+
+def test_a_large_load_leaves_long_runs_in_place_and_gathers_the_rest(spark, tmp_path):
+    days = "CASE id % 1000 WHEN 0 THEN NULL WHEN 1 THEN DATE'2023-05-01' ELSE DATE'2024-01-01' END"
+    lines = spark.range(200_000, numPartitions=2).selectExpr("id % 7 AS id", f"{days} order_date")
+    store = TableStore(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4kb"}):
+        assert store.replace({"fact_sales": scratch.scratch_table(lines)})["fact_sales"] == 200_000
+    months = [path.parent.name.split("=")[1] for path in tmp_path.rglob("*.parquet")]
+    assert sorted(months) == ["0", "202305", "202401", "202401"]
+    stored = store.read("fact_sales")
+    assert_same_rows(*(rows.groupBy(lines.columns).count() for rows in (stored, lines)))
+
+
+def test_a_large_load_may_come_from_several_sources(spark):
+    lines = scratch.scratch_table(fact(spark, [{"order_date": date(2024, 1, 1)}, {}]))
+    store = TableStore(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1kb"}):
+        store.replace({"fact_sales": lines.union(lines)})
+    assert_same_rows(store.read("fact_sales"), lines.union(lines))
