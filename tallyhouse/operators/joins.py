@@ -24,6 +24,8 @@ ROWS_PER_TILE = 2_000
 BYTES_PER_ROW = 8
 # Left rows that a broadcast side would multiply more often are first dealt out to all tasks.
 MAX_FAN_OUT = 64
+# The 64-bit words of a Bloom filter, which is broadcast. More keys only let more rows through.
+FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -79,6 +81,24 @@ def join_all(
     return _join_in_tiles(left, right, keys, how, sides, match_nulls, shuffle=looks_small)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have their key in a table, and the others, which surely do not.
+
+    A Bloom filter parts them without a shuffle, so that an exact join need only move the first.
+    Beside a table that is small enough to broadcast, no row would move and none is set aside.
+    """
+    hash_alike = rows.select(*keys).dtypes == table.select(*keys).dtypes
+    if not hash_alike or _fits_broadcast(table):
+        return rows, rows.limit(0)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (48, 56))
+    words = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tested.where(passes).drop(*words.columns), tested.where(~passes).drop(*words.columns)
+
+
 def _is_tiny(table: DataFrame) -> bool:
     """Whether a table's one Parquet file has too few rows for any key to be worth counting."""
     path, *others = map(unquote, table.inputFiles())

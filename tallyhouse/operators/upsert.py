@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import identifier
 from tallyhouse.operators.groups import greatest_per_key, stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
+from tallyhouse.operators.skew import key_sizes
 from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.store import TableStore
 
@@ -65,8 +67,10 @@ def find_changes(
     """
     version = f"struct({', '.join(VERSION)})"
     winners = workspace.table("winners", greatest_per_key(updates, keys, VERSION))
-    narrow = stored.select(*keys, *VERSION, *measures)
-    matched = workspace.table("matched", lookup(narrow, winners.select(*keys), keys, "semi"))
+    narrow, _ = sift(stored.select(*keys, *VERSION, *measures), winners, keys)
+    sizes = partial(key_sizes, stored, keys)
+    named = lookup(narrow, winners.select(*keys), keys, "semi", sizes=sizes)
+    matched = workspace.table("matched", named)
     present = matched.groupBy(*keys).agg(
         F.expr(f"max({version}) AS stored_version"),
         F.expr(f"collect_set({partition}) AS stored_in"),

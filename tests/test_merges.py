@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.crosscheck import plain_sql
+from tallyhouse.operators import joins, upsert
 from tallyhouse.schemas import CUSTOMER_UPDATES, CUSTOMERS, SALES_UPDATES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.delivery import Delivery
@@ -83,3 +84,22 @@ def test_older_updates_in_a_later_merge_overwrite_nothing(spark, odd_feeds):
     for period in ("day(extracted_at) > 10", "day(extracted_at) <= 12"):
         records.merge(delivery.raw(CUSTOMER_UPDATES).where(period))
     assert_matches_sql(records.read().drop("extracted_at"), odd_feeds, plain_sql("customer_upsert"))
+
+
+@pytest.fixture
+def joined_orders(monkeypatch, tiled):
+    """The stored orders that reach each kind of join in a merge too large for a broadcast."""
+    seen = {}
+
+    def lookup(rows, named, keys, how, **options):
+        seen[how] = {row.order_number for row in rows.collect()}
+        return joins.lookup(rows, named, keys, how, **options)
+
+    monkeypatch.setattr(upsert, "lookup", lookup)
+    return seen
+
+
+def test_lines_that_no_update_names_are_not_shuffled_to_be_matched(ledger, updates, joined_orders):
+    assert ledger.merge(updates) == MergeCounts(inserted=1, replaced=1, rejected=1)
+    assert joined_orders["semi"] == {"moved"}
+    assert_merged(ledger)
