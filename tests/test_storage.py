@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -148,3 +149,11 @@ def test_a_large_load_may_come_from_several_sources(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1kb"}):
         store.replace({"fact_sales": lines.union(lines)})
     assert_same_rows(store.read("fact_sales"), lines.union(lines))
+
+
+def test_both_copies_of_a_reloaded_table_are_compressed(spark, tmp_path):
+    store, lines = TableStore(spark, str(tmp_path)), fact(spark, [{"quantity": 1}]).coalesce(1)
+    for _ in range(2):
+        store.replace({"staged": lines, "fact_sales": lines})
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 4
