@@ -45,8 +45,10 @@ class Changes:
 
     def merged(self, affected: DataFrame) -> DataFrame:
         """The new content of the changed partitions, given their stored rows."""
-        kept = lookup(affected, self.added.select(*self.keys), self.keys, "anti")
-        return stack([kept, self.added])
+        doubtful, untouched = sift(affected, self.added, self.keys)
+        sizes = partial(key_sizes, affected, self.keys)
+        kept = lookup(doubtful, self.added.select(*self.keys), self.keys, "anti", sizes=sizes)
+        return stack([kept, untouched, self.added])
 
 
 def find_changes(

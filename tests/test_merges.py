@@ -103,3 +103,11 @@ def test_lines_that_no_update_names_are_not_shuffled_to_be_matched(ledger, updat
     assert ledger.merge(updates) == MergeCounts(inserted=1, replaced=1, rejected=1)
     assert joined_orders["semi"] == {"moved"}
     assert_merged(ledger)
+
+
+def test_untouched_lines_of_a_rewritten_month_skip_the_join(spark, ledger, joined_orders):
+    added = [(5, datetime(2025, 1, 3), "late", "P", 1, 20240209, None, None, 2.0)]
+    ledger.merge(table(spark, UPDATES + added, **SALES_UPDATES.delivered_types))
+    assert joined_orders["anti"] == {"moved"}
+    lines = ledger.read().select("order_number", "order_date", "update_id")
+    assert_same_rows(lines, [*LINES_AFTER, ("late", date(2024, 2, 9), 5)])
