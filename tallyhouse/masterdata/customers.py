@@ -56,7 +56,7 @@ def master_attributes(
     sizes = partial(key_sizes, customers, ["cst_key"])
     for source, rows in erp_rows.items():
         values = rows.groupBy("cst_key").agg(F.max(source).alias(source))
-        master = lookup(master, values, ["cst_key"], sizes=sizes)
+        master = lookup(master, values, ["cst_key"], sizes=sizes, is_peer=True)
 
     return master.selectExpr(
         *(f"{_SOURCES[name]} AS {name}" for name in ("customer_id", *attributes))

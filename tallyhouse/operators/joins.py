@@ -22,6 +22,8 @@ from tallyhouse.sources import files
 ROWS_PER_TILE = 2_000
 # Repeated rows compress to nearly nothing, so each counts as this many bytes towards a broadcast.
 BYTES_PER_ROW = 8
+# A table about as long as the other side saves little by a broadcast, and every task must hold it.
+MAX_PEER_ROWS = 100_000
 # Left rows that a broadcast side would multiply more often are first dealt out to all tasks.
 MAX_FAN_OUT = 64
 # The 64-bit words of a Bloom filter, which is broadcast. More keys only let more rows through.
@@ -36,6 +38,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     sizes: Callable[[], DataFrame] | None = None,
+    is_peer: bool = False,
 ) -> DataFrame:
     """Join rows with a table that has one row per key, or by its nature only a few.
 
@@ -43,12 +46,14 @@ def lookup(
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         sizes: Gives the keys with about how many `rows` each has, as ``row_count``, should the
             join need them. Pass it where that is known or cheaper than sampling `rows`.
+        is_peer: Whether the table is about as long as `rows`. It is then broadcast only if it is
+            short, however well its files compress.
     """
-    if _fits_broadcast(table):
+    if _fits_broadcast(table) and (not is_peer or _is_short(table)):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
     left_sizes = sizes() if sizes else key_sizes(rows, keys)
     sides = left_sizes.selectExpr(*keys, "row_count AS left_rows", "1 AS right_rows")
-    return _join_in_tiles(rows, table, keys, how, sides, match_nulls)
+    return _join_in_tiles(rows, table, keys, how, sides, match_nulls, shuffle=is_peer)
 
 
 def join_all(
@@ -99,6 +104,14 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return tested.where(passes).drop(*words.columns), tested.where(~passes).drop(*words.columns)
 
 
+def _is_short(table: DataFrame) -> bool:
+    """Whether a table's files hold few rows, by their Parquet footers or else by their size."""
+    spark, paths = table.sparkSession, list(map(unquote, table.inputFiles()))
+    if not all(path.endswith(".parquet") for path in paths):
+        return files.fit_within(spark, paths, MAX_PEER_ROWS * BYTES_PER_ROW)
+    return sum(files.parquet_row_count(spark, path) for path in paths) <= MAX_PEER_ROWS
+
+
 def _is_tiny(table: DataFrame) -> bool:
     """Whether a table's one Parquet file has too few rows for any key to be worth counting."""
     path, *others = map(unquote, table.inputFiles())

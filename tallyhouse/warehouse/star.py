@@ -103,7 +103,7 @@ def counted_customers(
     }
     for name, groups in erp_groups.items():
         erp_counts = groups.agg(F.expr(f"count(*) AS {name}"))
-        counted = lookup(counted, erp_counts, ["cst_key"], **options)
+        counted = lookup(counted, erp_counts, ["cst_key"], is_peer=True, **options)
     copies = "coalesce(births, 1) * coalesce(places, 1) AS copies"
     counted = counted.selectExpr("* EXCEPT (births, places)", copies)
     return counted.withColumnsRenamed(CUSTOMER_LINEAGE)

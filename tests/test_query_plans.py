@@ -73,6 +73,14 @@ def test_many_rows_in_a_small_file_are_not_broadcast(spark, explain):
     assert "SortMergeJoin" in explain(join_all(keys, repeated, ["key"], sizes=lambda: all_light))
 
 
+def test_long_erp_feeds_in_small_files_are_not_broadcast(spark, tmp_path, explain):
+    erp = dict.fromkeys(["cust_az12", "loc_a101"], [(f"K{number}",) for number in range(120_000)])
+    source = write_feeds(tmp_path, cust_info=[(1, "K1")], sales_details=[("O", "P", 1)], **erp)
+    report = reports.top_customers(spark, source)
+    assert not re.search(r"BroadcastHashJoin.*cst_key", explain(report, "simple"))
+    assert [(row.customer_id, row.order_count) for row in report.collect()] == [(1, 1)]
+
+
 def test_the_dashboard_reads_the_facts_three_times(spark, small_feeds, explain, monkeypatch):
     stored = []
     monkeypatch.setattr(
