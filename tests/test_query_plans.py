@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide whether a job still works at scale."""
 
 import re
+from random import Random
 
 import pytest
 
 from tallyhouse.analytics import estimates, products, trends
 from tallyhouse.masterdata import identity
+from tallyhouse.masterdata.customers import master_attributes
+from tallyhouse.masterdata.products import product_categories
 from tallyhouse.operators.joins import join_all
-from tallyhouse.plans import dashboard
+from tallyhouse.plans import dashboard, exports
 from tallyhouse.session import settings, shuffle_partitions
 from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.warehouse import reports, views
@@ -81,6 +84,20 @@ def test_long_erp_feeds_in_small_files_are_not_broadcast(spark, tmp_path, explai
     assert [(row.customer_id, row.order_count) for row in report.collect()] == [(1, 1)]
 
 
+def test_columns_that_an_export_lacks_do_not_shuffle_its_sales(spark, tmp_path, explain):
+    # The long product names are made up for this test.
+    versions = [(number, "A-B", Random(number).randbytes(500).hex()) for number in range(200)]
+    delivery = Delivery(spark, write_feeds(tmp_path, prd_info=versions, px_cat_g1v2=[("A_B", "C")]))
+    lines = spark.range(50_000).selectExpr("'A-B' AS product_key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        wide = exports.wide_sales(
+            delivery.fact_sales().unionByName(lines, allowMissingColumns=True),
+            master_attributes(delivery, "first_name", "last_name", "country"),
+            product_categories(delivery.dim_products()),
+        )
+        assert "SortMergeJoin" not in explain(wide)
+
+
 def test_the_dashboard_reads_the_facts_three_times(spark, small_feeds, explain, monkeypatch):
     stored = []
     monkeypatch.setattr(
