@@ -23,7 +23,8 @@ def stage_files(
     """Replace the staging tables of some feeds, all or none. Returns the rows loaded per table.
 
     Each feed is read once: its invalid dates are counted while it is written, and the tables are
-    published only if there were none.
+    published only if there were none. Feeds with such dates go first, so that a delivery is
+    rejected before its order lines are written.
 
     Raises:
         InvalidDateError: Naming every create, start or end date column at fault.
@@ -33,19 +34,20 @@ def stage_files(
         partial(read_feed, area.spark, path, feed, rules, extra_columns=True)
         for feed, path in paths.items()
     )
-    tables, audits = {}, []
+    tables, audits = {}, {}
     for feed, rows in zip(paths, run_together(area.spark, *readers)):
         if tests := invalid_date_tests(feed, rules):
-            audits.append(Observation())
+            audits[feed.table] = Observation()
             counts = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
-            rows = rows.observe(audits[-1], *counts)
+            rows = rows.observe(audits[feed.table], *counts)
         tables[feed.table] = clean(rows, feed, rules, strict=False)
 
-    written = area.write(tables)
-    faults = {name: count for audit in audits for name, count in audit.get.items() if count}
+    audited = area.write({table: tables.pop(table) for table in audits})
+    faults = {name: count for each in audits.values() for name, count in each.get.items() if count}
     if faults:
         raise InvalidDateError(faults)
-    return area.publish(written)
+    written = audited | area.write(tables)
+    return area.publish({feed.table: written[feed.table] for feed in paths})
 
 
 def stage_folder(

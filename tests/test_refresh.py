@@ -61,6 +61,15 @@ def test_a_missing_erp_file_stops_even_the_crm_load(source, layout, tmp_path):
     assert releases(layout) == before
 
 
+def test_the_order_lines_of_a_rejected_delivery_are_never_written(spark, source, tmp_path):
+    faulty = TABLES | {"cust_info": [(2, "K2", "Bo", "Fox", "S", "M", "2025-02-30")]}
+    target = tmp_path / "rejecting"
+    with pytest.raises(InvalidDateError):
+        refresh(write_csv_feeds(tmp_path, **faulty), source, Layout.under(spark, str(target)))
+    written = {path.parent.parent.name for path in target.rglob("*.parquet")}
+    assert written == {"crm_customer_info", "crm_product_info"}
+
+
 def test_invalid_dates_are_named_and_change_nothing(source, layout, tmp_path):
     before = releases(layout)
     faulty = TABLES | {
