@@ -22,10 +22,8 @@ def product_pairs(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
 
     ``lift`` is how many times more often they meet than they would by chance.
     """
-    lines = _basket_lines(sales)
-    pairs = frequent_itemsets(lines, min_orders, range(2, 3))[2]
-    baskets = lines.selectExpr("count(DISTINCT basket)").scalar()
-    return pairs.withColumn("baskets", baskets).selectExpr(
+    pairs = frequent_itemsets(_basket_lines(sales), min_orders, range(2, 3), count_baskets=True)[2]
+    return pairs.selectExpr(
         "least(item_1, item_2) AS product_a",
         "greatest(item_1, item_2) AS product_b",
         "support AS pair_orders",

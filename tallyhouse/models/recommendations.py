@@ -8,6 +8,7 @@ whole catalogue without pairing every customer with every product.
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from tallyhouse.models.holdout import HOLDOUT_START
 from tallyhouse.operators.groups import stack, top_per_group
 from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.running import Running, accumulate
-from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.operators.skew import HEAVY_ROWS, Part, split_by_weight
+from tallyhouse.session import run_together, shuffle_partitions
+from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.sources.store import store_table
 from tallyhouse.warehouse.delivery import Delivery
 
@@ -33,6 +35,10 @@ MIN_CONFIDENCE = 0.05
 MIN_LIFT = 2
 # A rule that always holds counts as much as this share of all purchases.
 RULE_WEIGHT = 0.01
+# The rules of a product travel to its buyers in lists of at most this length.
+LEADS_PER_ROW = 64
+
+_CONFIDENCE_TYPE = "DECIMAL(7, 6)"
 
 
 def association_rules(sales: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def association_rules(sales: DataFrame) -> DataFrame:
     The ``confidence`` is a decimal, so that its sums, and with them the ranks, are repeatable.
     """
     directions = "stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)"
-    confidence = "CAST(pair_orders / orders AS DECIMAL(7, 6)) AS confidence"
+    confidence = f"CAST(pair_orders / orders AS {_CONFIDENCE_TYPE}) AS confidence"
     return (
         product_pairs(sales)
         .where(f"lift >= {MIN_LIFT}")
@@ -56,7 +62,7 @@ class _Ownership(NamedTuple):
 
     Attributes:
         products: Each product's ``buyers``, its ``place`` by them, from 1, and ``all_buyers``.
-        owned: Each customer's products, with those columns.
+        owned: Those three columns for each product of each customer.
         customers: Each customer's ``owned_count``, and the ``other_buyers`` of all other products.
     """
 
@@ -66,14 +72,16 @@ class _Ownership(NamedTuple):
 
 
 def _ownership(purchases: DataFrame) -> _Ownership:
-    bought = checkpoint(purchases.select("customer_id", "product_key").distinct())
+    bought = scratch_table(purchases.select("customer_id", "product_key").distinct())
     buyers = bought.groupBy("product_key").agg(
         F.expr("count(*) AS buyers"), F.expr("-count(*) AS most_first")
     )
     ranked = accumulate(buyers, [], ["most_first", "product_key"], place=Running("sum", "1"))
     all_buyers = ranked.selectExpr("sum(buyers)").scalar().alias("all_buyers")
     products = scratch_table(ranked.select("product_key", "place", "buyers", all_buyers))
-    owned = checkpoint(lookup(bought, products, ["product_key"], "inner"))
+    sizes = partial(products.selectExpr, "product_key", "buyers AS row_count")
+    described = lookup(bought, products, ["product_key"], "inner", sizes=sizes)
+    owned = scratch_table(described.drop("product_key"))
     customers = owned.groupBy("customer_id").agg(
         F.expr("count(*) AS owned_count"), F.expr("max(all_buyers) - sum(buyers) AS other_buyers")
     )
@@ -90,7 +98,7 @@ def recommend(purchases: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
         lambda: _ownership(purchases),
         lambda: scratch_table(association_rules(purchases)),
     )
-    candidates = checkpoint(_candidates(ownership, rules, count))
+    candidates = scratch_table(_candidates(ownership, rules, count))
     weighed = lookup(candidates, ownership.products, ["place"], "inner").selectExpr(
         "customer_id", "product_key", f"buyers + {RULE_WEIGHT}D * all_buyers * bonus AS weight"
     )
@@ -103,31 +111,99 @@ def recommend(purchases: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
 
 
 def _candidates(ownership: _Ownership, rules: DataFrame, count: int) -> DataFrame:
-    """The places worth scoring for each customer, with the summed confidence of their rules."""
-    products, owned, _ = ownership
-    places = products.selectExpr("product_key AS companion", "place")
-    leads = scratch_table(lookup(rules, places, ["companion"], "inner").drop("companion"))
-    suggested = join_all(owned.select("customer_id", "product_key"), leads, ["product_key"])
-    excluded = owned.selectExpr("customer_id", "place", "true AS is_owned")
+    """The places worth scoring for each customer, with the summed confidence of their rules.
+
+    They are counted from votes. A vote has a ``confidence``, null if it vetoes an owned place, and
+    a ``shortfall``: the weight that rules must at least add to bring the place among the best.
+    """
+    products, owned, customers = ownership
+    leads = _leads(rules, products)
+    by_place = partial(products.selectExpr, "place", "buyers AS row_count")
+    by_customer = customers.selectExpr("customer_id", "owned_count AS row_count")
+    rule_weight = products.selectExpr(f"{RULE_WEIGHT}D * max(all_buyers)").scalar()
+
+    def contenders(part: Part) -> DataFrame:
+        reached = join_all(part.rows, leads, ["place"], "left", sizes=by_place)
+        if part.is_heavy:
+            votes = _spread_votes(reached, part.rows, by_customer, count)
+        else:
+            votes = _gathered_votes(reached, products, count)
+        return (
+            votes.groupBy("customer_id", "place")
+            .agg(
+                F.expr("any(confidence IS NULL) AS is_owned"),
+                F.expr("sum(confidence) AS bonus"),
+                F.expr("min(shortfall) AS shortfall"),
+            )
+            .where("NOT is_owned")
+            .where(F.ceil(rule_weight * F.col("bonus")) >= F.col("shortfall"))
+            .select("customer_id", "place", "bonus")
+        )
+
+    parts = split_by_weight(owned.select("customer_id", "place"), ["customer_id"], by_customer)
+    return stack(map(contenders, parts))
+
+
+def _leads(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """For a ``place``, lists of the ``leads`` of its rules: place, buyers and confidence."""
+    ends = products.selectExpr("product_key AS companion", "place", "buyers")
+    led = lookup(rules, ends, ["companion"], "inner").selectExpr(
+        "product_key", "struct(place, buyers, confidence) AS lead"
+    )
+    number = "row_number() OVER (PARTITION BY product_key ORDER BY lead.place)"
+    lists = scratch_table(
+        led.selectExpr("*", f"({number} - 1) div {LEADS_PER_ROW} AS list")
+        .groupBy("product_key", "list")
+        .agg(F.expr("collect_list(lead) AS leads"))
+    )
+    return scratch_table(lookup(lists, products, ["product_key"], "inner").select("place", "leads"))
+
+
+def _gathered_votes(reached: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The votes of ordinary customers, cast in the task that counts them and so never shuffled.
+
+    The last of the `count` most popular products that a customer lacks sets the ``bar``.
+    """
+    bars = products.where(f"place <= {HEAVY_ROWS + count:d}")
+    bars = F.broadcast(bars.selectExpr("place AS last_popular", "buyers AS bar"))
+    lacking = f"array_except(sequence(1L, size(owned) + {count:d}), owned)"
+
+    def votes(places: str, confidence: str) -> str:
+        typed = f"CAST({confidence} AS {_CONFIDENCE_TYPE})"
+        vote = f"named_struct('place', each, 'buyers', bar, 'confidence', {typed})"
+        return f"transform({places}, each -> {vote})"
+
+    all_votes = f"concat(leads, {votes('popular', '0BD')}, {votes('owned', 'NULL')})"
     return (
-        stack([suggested, _popular_places(ownership, count), excluded])
-        .groupBy("customer_id", "place")
-        .agg(F.expr("count(is_owned) AS owned"), F.expr("coalesce(sum(confidence), 0) AS bonus"))
-        .where("owned = 0")
+        reached.repartition(shuffle_partitions(reached.sparkSession), "customer_id")
+        .groupBy("customer_id")
+        .agg(F.expr("collect_set(place) AS owned"), F.expr("flatten(collect_list(leads)) AS leads"))
+        .withColumn("popular", F.expr(f"slice({lacking}, 1, {count:d})"))
+        .join(bars, F.expr("array_max(popular) = last_popular"), "left")
+        .selectExpr("customer_id", "bar", f"{all_votes} AS votes")
+        .selectExpr("customer_id", "bar", "inline_outer(votes)")
+        .selectExpr("customer_id", "place", "confidence", "coalesce(bar - buyers, 0) AS shortfall")
     )
 
 
-def _popular_places(ownership: _Ownership, count: int) -> DataFrame:
+def _spread_votes(reached: DataFrame, owned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """The votes of customers who own too many products for one task."""
+    suggested = reached.selectExpr("customer_id", "inline(leads)")
+    popular = _popular_places(owned, sizes, count).selectExpr("*", "0BD AS confidence")
+    return stack([suggested, popular, owned]).selectExpr("*", "0 AS shortfall")
+
+
+def _popular_places(owned: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
     """Places among which are the `count` best that a customer does not own.
 
     Each of those follows the start of the list or an owned place within `count` steps.
     """
     near_the_top = (
-        lookup(ownership.owned, ownership.customers, ["customer_id"], "inner")
-        .where(f"place < owned_count + {count:d}")
+        lookup(owned, sizes, ["customer_id"], "inner", sizes=lambda: sizes)
+        .where(f"place < row_count + {count:d}")
         .select("customer_id", "place")
     )
-    starts = near_the_top.union(ownership.customers.selectExpr("customer_id", "0"))
+    starts = near_the_top.union(owned.selectExpr("customer_id", "0").distinct())
     following = f"explode(sequence(place + 1, place + {count:d})) AS place"
     return starts.selectExpr("customer_id", following)
 

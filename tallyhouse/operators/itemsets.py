@@ -9,6 +9,8 @@ only if it holds two frequent sets that differ in their last item. Four things k
 * The largest baskets, whose pairs would outnumber all others, are not listed at all but counted
   through one bit per basket on each item.
 * What any other large basket proposes is spread over many tasks.
+
+A short basket proposes all its pairs, as that costs less than looking up which items are frequent.
 """
 
 from functools import partial
@@ -19,46 +21,65 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.groups import stack, top_rows
 from tallyhouse.operators.joins import join_all, lookup
 from tallyhouse.operators.skew import key_sizes, split_by_weight
-from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 # The largest baskets share the bits of one signed 64-bit number.
 MASKED_BASKETS = 63
+# The most items of a short basket.
+SHORT_BASKET = 32
+
+_PAIR = ["item_1", "item_2"]
 
 
-def frequent_itemsets(lines: DataFrame, min_support: int, sizes: range) -> dict[int, DataFrame]:
+def frequent_itemsets(
+    lines: DataFrame, min_support: int, sizes: range, *, count_baskets: bool = False
+) -> dict[int, DataFrame]:
     """The sets of items that at least `min_support` baskets hold, for each of `sizes`, from 2 up.
 
     Args:
         lines: Rows of a non-null ``basket`` and ``item``. Repeats count once.
+        count_baskets: Adds the number of all ``baskets`` to each row.
 
     Returns:
         For each size, one row per set with its ``support``. Its items, rarest first, are
         ``item_1``, ``item_2`` and so on, and their own supports ``support_1``, ``support_2``...
     """
-    distinct, bits = run_together(
-        lines.sparkSession, partial(checkpoint, lines.distinct()), partial(_basket_bits, lines)
-    )
-    contents = distinct.join(F.broadcast(bits), "basket", "left")
-    items = _frequent_items(contents, min_support)
-    occurrences = _proposing_items(contents, items, min_support)
-
-    found = {}
+    short, long = _contents(lines)
+    long = long.join(F.broadcast(_basket_bits(long)), "basket", "left")
+    items = _frequent_items(stack([_listed(short), long]), min_support)
+    proposing = checkpoint(_proposing_items(long, items, min_support))
+    proposals = stack([_all_pairs(short), _extend(proposing, _PAIR).drop("mask")])
+    frequent = _frequent_pairs(proposals, items, min_support)
+
+    found, keys = {}, _PAIR
     for size in range(2, sizes.stop):
         codes = [f"code_{place}" for place in range(1, size + 1)]
-        proposals = _extend(checkpoint(occurrences), codes)
-        frequent = scratch_table(
-            proposals.groupBy(*codes)
-            .agg(F.expr("count_if(NOT masked) + bit_count(max(mask)) AS row_count"))
-            .where(f"row_count >= {min_support:d}")
-        )
+        if size > 2:
+            proposals = _extend(checkpoint(_only_frequent(proposals, frequent, keys)), codes)
+            frequent, keys = _frequent_sets(proposals, codes, min_support), codes
         if size in sizes:
-            found[size] = _decoded(frequent, items, size)
-        if size < sizes[-1]:
-            occurrences = _only_frequent(proposals, frequent, codes)
+            found[size] = _decoded(frequent.select(*codes, "row_count"), items, size)
+    if count_baskets:
+        baskets = F.lit(short.count() + long.select("basket").distinct().count()).cast("bigint")
+        return {size: sets.withColumn("baskets", baskets) for size, sets in found.items()}
     return found
 
 
+def _contents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row for each short basket, with its ``items`` in order, and for each item of the others."""
+    light, *heavy = (part.rows for part in split_by_weight(lines, ["basket"]))
+    gathered = scratch_table(
+        light.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items"))
+    )
+    is_short = F.size("items") <= SHORT_BASKET
+    long = stack([_listed(gathered.where(~is_short)), *(rows.distinct() for rows in heavy)])
+    return gathered.where(is_short), scratch_table(long)
+
+
+def _listed(baskets: DataFrame) -> DataFrame:
+    return baskets.selectExpr("basket", "explode(items) AS item")
+
+
 def _basket_bits(lines: DataFrame) -> DataFrame:
     """The largest baskets, each with its own ``bit``; a larger basket has a lower bit."""
     sizes = lines.groupBy("basket").count()
@@ -90,7 +111,48 @@ def _proposing_items(contents: DataFrame, items: DataFrame, min_support: int) ->
     return (
         lookup(contents, items, ["item"], "inner", sizes=lambda: items)
         .where(f"bit IS NULL OR bit_count(mask & (bit - 1)) + 1 >= {min_support:d}")
-        .selectExpr("basket", "code AS code_1", "mask", "bit IS NOT NULL AS masked")
+        .selectExpr("basket", "item AS item_1", "mask", "bit IS NOT NULL AS masked")
+    )
+
+
+def _all_pairs(baskets: DataFrame) -> DataFrame:
+    return baskets.selectExpr("*", "posexplode(items) AS (place, item_1)").selectExpr(
+        "basket",
+        "item_1",
+        "explode(slice(items, place + 2, size(items))) AS item_2",
+        "false AS masked",
+    )
+
+
+def _frequent_pairs(proposals: DataFrame, items: DataFrame, min_support: int) -> DataFrame:
+    """The frequent ones among proposed pairs of items, with their ``mask`` and their two codes."""
+    masks = scratch_table(items.where("mask != 0").select("item", "mask"))
+
+    def describe(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        for place, key in enumerate(_PAIR, start=1):
+            values = table.select("item", column).toDF(key, f"{column}_{place}")
+            sizes = partial(items.withColumnRenamed, "item", key)
+            pairs = lookup(pairs, values, [key], sizes=sizes)
+        return pairs
+
+    frequent = scratch_table(
+        proposals.groupBy(*_PAIR)
+        .agg(F.expr("count_if(NOT masked) AS listed"))
+        .transform(describe, masks, "mask")
+        .selectExpr(*_PAIR, "listed", "coalesce(mask_1 & mask_2, 0L) AS mask")
+        .selectExpr(*_PAIR, "mask", "listed + bit_count(mask) AS row_count")
+        .where(f"row_count >= {min_support:d}")
+    )
+    codes = ("least(code_1, code_2) AS code_1", "greatest(code_1, code_2) AS code_2")
+    coded = describe(frequent, items, "code")
+    return scratch_table(coded.selectExpr(*_PAIR, *codes, "mask", "row_count"))
+
+
+def _frequent_sets(proposals: DataFrame, codes: list[str], min_support: int) -> DataFrame:
+    return scratch_table(
+        proposals.groupBy(*codes)
+        .agg(F.expr("count_if(NOT masked) + bit_count(max(mask)) AS row_count"))
+        .where(f"row_count >= {min_support:d}")
     )
 
 
@@ -128,8 +190,10 @@ def _extend_in_tiles(occurrences: DataFrame, codes: list[str]) -> DataFrame:
     )
 
 
-def _only_frequent(proposals: DataFrame, frequent: DataFrame, codes: list[str]) -> DataFrame:
-    return lookup(proposals, frequent.select(codes), codes, "semi", sizes=lambda: frequent)
+def _only_frequent(proposals: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+    """The proposals of frequent sets, under the codes of their items."""
+    known = frequent.drop("row_count")
+    return lookup(proposals, known, keys, "inner", sizes=lambda: frequent).drop(*_PAIR)
 
 
 def _decoded(frequent: DataFrame, items: DataFrame, size: int) -> DataFrame:

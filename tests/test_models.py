@@ -81,6 +81,25 @@ def test_recommendations_equal_scoring_every_product_from_earlier_sales(spark, o
     assert_same_rows(recommendations.product_recommendations(spark, odd_feeds), expected)
 
 
+def test_only_products_that_can_reach_the_top_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "RULE_WEIGHT", 0.5)
+    monkeypatch.setattr(recommendations, "LEADS_PER_ROW", 2)
+    bought = [(0, "own"), (0, "other"), (1, "tied"), (1, "weak")]
+    bought += [(customer, "best") for customer in range(2, 6)]
+    ownership = recommendations._ownership(
+        table(spark, bought, customer_id="bigint", product_key="string")
+    )
+    ruled = [("own", "tied", 0.5), ("other", "tied", 0.25), ("own", "weak", 0.5)]
+    ruled += [("own", "other", 1.0)]
+    rules = table(spark, ruled, product_key="string", companion="string", confidence="double")
+    rules = rules.withColumn("confidence", rules.confidence.cast("decimal(7, 6)"))
+    kept = recommendations._candidates(ownership, rules, 1).where("customer_id = 0")
+    assert_same_rows(
+        kept.join(ownership.products, "place").selectExpr("product_key", "double(bonus)"),
+        [("best", 0.0), ("tied", 0.75)],
+    )
+
+
 def test_the_forecast_beats_a_flat_one(spark, sample_feeds):
     last_year = """
         SELECT category, sum(amount)::DOUBLE / 12 FROM ${described_sales}

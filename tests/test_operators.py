@@ -131,6 +131,19 @@ def test_frequent_itemsets(spark, monkeypatch, masked_baskets):
         )
 
 
+@pytest.mark.parametrize("short_basket", [0, 3, 32])
+def test_short_and_long_baskets_count_together(spark, monkeypatch, short_basket):
+    monkeypatch.setattr(itemsets, "SHORT_BASKET", short_basket)
+    monkeypatch.setattr(itemsets, "MASKED_BASKETS", 1)
+    baskets = ["ab", "abb", "abcd", "abcde", "cdefghijklmnopqrstuvw", "z"]
+    lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    rows = table(spark, lines, basket="bigint", item="string")
+    pairs = itemsets.frequent_itemsets(rows, 3, range(2, 3), count_baskets=True)[2]
+    assert_same_rows(
+        pairs.select("item_1", "item_2", "support", "baskets"), [("a", "b", 4, 6), ("c", "d", 3, 6)]
+    )
+
+
 def one_edit_apart(one, other):
     shorter, longer = sorted((one, other), key=len)
     if len(shorter) == len(longer):
