@@ -15,10 +15,13 @@ from tallyhouse.sources import files
 
 # So many rows of one partition in one task are worth a file of their own.
 ROWS_PER_RUN = 50_000
-# A task sorts what it writes, and Parquet rows take over ten times their stored size in memory.
+# A task writes so many partitions side by side, and sorts its rows only if it meets more.
+OPEN_FILES = 128
+# Bounds that sort: Parquet rows take over ten times their stored size in memory.
 TASK_BYTES = 16 << 20
 
 _TASK_SETTING = "spark.sql.files.maxPartitionBytes"
+_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @contextmanager
@@ -34,7 +37,7 @@ def gathered(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     if traced is None:
         yield rows.hint("rebalance", column)
         return
-    with settings(spark, {_TASK_SETTING: str(task_bytes)}):
+    with settings(spark, {_TASK_SETTING: str(task_bytes), _FILES_SETTING: str(OPEN_FILES)}):
         sizes = key_sizes(traced, ["_file", "_block", column])
         runs = heaviest(sizes.where(f"row_count >= {ROWS_PER_RUN}"), "row_count")
         staying, moving = (

@@ -23,7 +23,7 @@ from tallyhouse.functions.quoting import schema_text
 from tallyhouse.schemas import PARTITIONINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
-from tallyhouse.sources.placement import gathered
+from tallyhouse.sources.placement import TASK_BYTES, gathered
 from tallyhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,8 @@ BLUE, GREEN, INCOMING = "blue", "green", "incoming"
 # The only partition of a table that is not partitioned.
 WHOLE = ""
 COMPRESSION = "zstd"
+# A row group is read by one task, however small the tasks are meant to be.
+_PARQUET = {"compression": COMPRESSION, "parquet.block.size": TASK_BYTES}
 
 
 @dataclass(frozen=True)
@@ -195,8 +197,8 @@ class TableStore:
         written, count = Observation(), F.expr("count(*) AS row_count")
         if name not in PARTITIONINGS:
             side = sides.get(WHOLE, BLUE)
-            writer = rows.observe(written, count).write
-            writer.parquet(self.path(name, side), "overwrite", compression=COMPRESSION)
+            writer = rows.observe(written, count).write.options(**_PARQUET)
+            writer.parquet(self.path(name, side), "overwrite")
             return {WHOLE: side}, written.get["row_count"]
 
         column, value = PARTITIONINGS[name]
@@ -209,8 +211,8 @@ class TableStore:
             (
                 placed.observe(written, count, F.to_json(F.collect_set(column)).alias("partitions"))
                 .withColumn("_side", F.expr(side))
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path(name), "overwrite", ["_side", column], COMPRESSION)
+                .write.options(partitionOverwriteMode="dynamic", **_PARQUET)
+                .parquet(self.path(name), "overwrite", ["_side", column])
             )
         filled = map(str, sorted(json.loads(written.get["partitions"])))
         return {each: sides.get(each, BLUE) for each in filled}, written.get["row_count"]

@@ -118,6 +118,13 @@ def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def last_plan(spark: SparkSession) -> str:
+    """The physical plan of the last action, which for a write cannot be had from `explain`."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return executions.last().physicalPlanDescription()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that doubles that differ slightly cannot change the order."""
     is_double = [isinstance(value, float) and not math.isnan(value) for value in row]

@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.errors import MissingTableError, WarehouseError
 from tallyhouse.session import settings
-from tallyhouse.sources import files, scratch
+from tallyhouse.sources import files, placement, scratch
 from tallyhouse.sources.catalog import Area
 from tallyhouse.sources.database import SETTINGS_PREFIX, Database
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_same_rows, fact, table
+from tests.support import assert_same_rows, fact, last_plan, table
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
@@ -157,3 +157,30 @@ def test_both_copies_of_a_reloaded_table_are_compressed(spark, tmp_path):
         store.replace({"staged": lines, "fact_sales": lines})
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 4
+
+
+def test_a_large_stored_file_can_be_divided_among_tasks(spark, tmp_path):
+    noise = spark.range(placement.TASK_BYTES // 4, numPartitions=1).selectExpr("xxhash64(id) AS id")
+    TableStore(spark, str(tmp_path)).replace({"staged": noise})
+    (footer,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    assert max(each.total_byte_size for each in groups) < 1.1 * placement.TASK_BYTES
+
+
+def test_a_large_load_does_not_sort_its_rows(spark):
+    days = "date_add(DATE'2024-01-01', int(id % 90)) AS order_date"
+    lines, store = scratch.scratch_table(spark.range(5_000).selectExpr(days)), TableStore(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500b"}):
+        store.replace({"fact_sales": lines})
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_same_rows(store.read("fact_sales"), lines)
+
+
+def test_a_large_load_may_span_more_months_than_a_task_keeps_open(spark, monkeypatch):
+    monkeypatch.setattr(placement, "OPEN_FILES", 2)
+    days = "add_months(DATE'2024-01-01', int(id % 7)) AS order_date"
+    lines, store = scratch.scratch_table(spark.range(500).selectExpr("id", days)), TableStore(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1kb"}):
+        store.replace({"fact_sales": lines})
+    assert_same_rows(store.read("fact_sales"), lines)
